@@ -1,0 +1 @@
+"""Jobs of several steps that check their inputs and publish their outputs all at once."""

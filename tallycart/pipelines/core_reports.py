@@ -1,0 +1,59 @@
+"""Store the five core reports, and the clean order table that further reporting can start from."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallycart.pipelines.reports import CORE_REPORTS, Report, describe_stored
+from tallycart.plans.quality import validate_orders
+from tallycart.session import side_by_side
+from tallycart.sources.shop import Shop, check_tables, open_shop
+from tallycart.sources.store import Store
+
+PUBLISHED_ORDERS = "published_orders"
+QUARANTINED_ORDERS = "quarantined_orders"
+
+
+def store_core_reports(shop: Shop, store: Store, **notes) -> None:
+    """Replace the five reports, each as its own table, in one commit."""
+    with store.transaction(**notes) as change:
+
+        def write(report: Report) -> None:
+            change.replace(report.stored_as, report.build(shop))
+
+        side_by_side(store.spark, (partial(write, report) for report in CORE_REPORTS))
+
+
+def publish_validated_orders(orders: DataFrame, customers: DataFrame, store: Store) -> None:
+    """Replace the published and the quarantined orders in one commit; each order is in one."""
+    checked = validate_orders(orders, customers)
+    outputs = {
+        PUBLISHED_ORDERS: checked.where(F.isnull("reason")).drop("reason"),
+        QUARANTINED_ORDERS: checked.where(F.isnotnull("reason")),
+    }
+    with store.transaction() as change:
+        side_by_side(store.spark, (partial(change.replace, *output) for output in outputs.items()))
+
+
+def run_core_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check the source tables, store the five core reports and describe what was stored."""
+    check_tables(spark, data_dir)
+    store = Store(spark, output_dir)
+    store_core_reports(open_shop(spark, data_dir), store)
+    return describe_stored(store, CORE_REPORTS, "report")
+
+
+def run_validated_orders_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the usable orders, quarantine the others, and list where each one went and why."""
+    shop, store = open_shop(spark, data_dir), Store(spark, output_dir)
+    publish_validated_orders(shop.orders, shop.customers, store)
+    published = store.read(PUBLISHED_ORDERS).withColumn("status", F.lit("published"))
+    quarantined = store.read(QUARANTINED_ORDERS).withColumn("status", F.lit("quarantined"))
+    return published.unionByName(quarantined, allowMissingColumns=True).select(
+        "order_id", "copies", "status", "reason"
+    )

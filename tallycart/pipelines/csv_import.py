@@ -1,0 +1,185 @@
+"""Import raw CSV lines into typed tables, accounting for every line.
+
+A file belongs to the table that its folder names. Its first line is the header, which has to name
+each of the table's columns once, in any order; other columns are ignored. A line that cannot be
+loaded is kept in ``rejected_lines`` with the reason. Any value but the id loads as null if it is
+unreadable, and repeated lines load again. Every row keeps the file and line that it came from.
+"""
+
+from collections.abc import Sequence
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallycart.errors import TotalsMismatch
+from tallycart.functions.csv_fields import field_text, field_value, raw_fields
+from tallycart.operators.joins import lookup
+from tallycart.session import side_by_side
+from tallycart.sources.csv_files import read_numbered_lines
+from tallycart.sources.schemas import CORE_TABLES, CUT_OFF_NAMES, ID
+from tallycart.sources.shop import open_shop
+from tallycart.sources.store import Store, Transaction
+
+REJECTED_LINES = "rejected_lines"
+IMPORTED_FILES = "imported_files"
+
+BYTE_ORDER_MARK = "﻿"
+
+
+def _belongs_to(table: str) -> Column:
+    return F.col("file_name").startswith(f"{table}/")
+
+
+def _table_name() -> Column:
+    return F.coalesce(*(F.when(_belongs_to(table), table) for table in CORE_TABLES))
+
+
+def _is_data_line() -> Column:
+    return (F.col("line_no") > 1) & (F.col("line_text") != "")
+
+
+def _full_name(name: Column) -> Column:
+    return F.coalesce(*(F.when(name == cut, full) for full, cut in CUT_OFF_NAMES.items()), name)
+
+
+def file_layouts(lines: DataFrame) -> DataFrame:
+    """Per file with a usable header: its ``width`` and the ``places`` of the table's columns."""
+    header = F.regexp_replace("line_text", rf"\A{BYTE_ORDER_MARK}", "")
+    declared = F.coalesce(
+        *(F.when(_belongs_to(table), ",".join(kind.names)) for table, kind in CORE_TABLES.items())
+    )
+
+    def named_once(column: Column) -> Column:
+        return F.size(F.filter("names", lambda name: name == column)) == 1
+
+    def place(column: Column) -> Column:
+        return (F.array_position("names", column) - 1).cast("int")
+
+    return (
+        lines.where(F.col("line_no") == 1)
+        .select(
+            "file_name",
+            F.transform(F.transform(raw_fields(header), field_text), _full_name).alias("names"),
+            F.split(declared, ",").alias("declared"),
+        )
+        .where(F.isnotnull("names") & F.forall("declared", named_once))
+        .select(
+            "file_name", F.size("names").alias("width"), F.transform("declared", place).alias("places")
+        )
+    )
+
+
+def _field(column_number: int) -> Column:
+    return F.get("fields", F.get("places", column_number))
+
+
+def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The data lines with their ``fields`` and the ``reason`` to reject them, if there is one."""
+    reason = (
+        F.when(F.isnull("places") & F.isnull(_table_name()), "unknown_table")
+        .when(F.isnull("places"), "unusable_header")
+        .when(F.isnull("fields"), "invalid_csv")
+        .when(F.size("fields") != F.col("width"), "wrong_field_count")
+        .when(F.isnull(field_value(_field(0), ID)), "unreadable_id")
+    )
+    # As the output of a generator, the split is not repeated inside every filter that uses it.
+    fields = F.explode(F.array(raw_fields(F.col("line_text"))))
+    return (
+        lookup(lines.where(_is_data_line()), layouts, "file_name", "left", keys_from=lines)
+        .withColumn("fields", fields)
+        .withColumn("reason", reason)
+    )
+
+
+def typed_rows(parsed: DataFrame, table: str) -> DataFrame:
+    """The parsed lines that load, read with the declared schema of ``table``."""
+    schema = CORE_TABLES[table]
+    raw = parsed.where(F.isnull("reason")).select(
+        "file_name", "line_no", *(_field(at).alias(name) for at, name in enumerate(schema.names))
+    )
+    return raw.withColumns({c.name: field_value(F.col(c.name), c.dataType) for c in schema})
+
+
+def import_lines(lines: DataFrame, store: Store, tables: Sequence[str] | None = None) -> None:
+    """Load the files that the store has not seen: all of them, or only those of ``tables``.
+
+    Rows, rejects and the list of files are committed together, so a run that was stopped leaves
+    nothing behind that a second run would load twice.
+    """
+    if tables:
+        lines = lines.where(reduce(lambda a, b: a | b, map(_belongs_to, tables)))
+    with store.transaction() as change:
+        if IMPORTED_FILES in store:
+            seen = store.read(IMPORTED_FILES).select("file_name")
+            lines = change.hold(lookup(lines, seen, "file_name", "left_anti"))
+            if lines.isEmpty():
+                return
+        layouts = change.hold(file_layouts(lines))
+
+        def load(table: str) -> DataFrame:
+            parsed = parse_lines(lines.where(_belongs_to(table)), layouts)
+            return change.append(table, typed_rows(parsed, table))
+
+        def reject() -> DataFrame:
+            rejects = parse_lines(lines, layouts).where(F.isnotnull("reason"))
+            return change.append(REJECTED_LINES, rejects.select(*lines.columns, "reason"))
+
+        loads = [partial(load, table) for table in tables or CORE_TABLES]
+        rejected, *loaded = side_by_side(store.spark, [reject, *loads])
+        _account(change, lines, loaded, rejected)
+
+
+def _account(
+    change: Transaction, lines: DataFrame, loaded: Sequence[DataFrame], rejected: DataFrame
+) -> None:
+    """Record each file's lines against what was written, and stop if they do not add up."""
+    entries = [
+        lines.select("file_name", F.when(_is_data_line(), "data_lines").alias("entry")),
+        rejected.select("file_name", F.lit("rejected_lines")),
+        *(rows.select("file_name", F.lit("loaded_rows")) for rows in loaded),
+    ]
+    counts = ("data_lines", "loaded_rows", "rejected_lines")
+    files = change.append(
+        IMPORTED_FILES,
+        reduce(DataFrame.union, entries)
+        .groupBy("file_name")
+        .agg(*(F.count_if(F.col("entry") == name).alias(name) for name in counts))
+        .select("file_name", _table_name().alias("table_name"), *counts),
+    )
+    if lost := files.where("data_lines != loaded_rows + rejected_lines").head():
+        raise TotalsMismatch([f"lines are unaccounted for: {lost.asDict()}"])
+
+
+def awaiting_import(spark: SparkSession, data_dir: str, raw_files: bool) -> DataFrame:
+    """The lines to import: the CSV lines table in ``data_dir``, or the raw files under it."""
+    return read_numbered_lines(spark, data_dir) if raw_files else open_shop(spark, data_dir).csv_lines
+
+
+def run_import_csv_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, raw_files: bool = False
+) -> DataFrame:
+    """Import all five tables, and report the loaded and rejected lines of every file."""
+    store = Store(spark, output_dir)
+    import_lines(awaiting_import(spark, data_dir, raw_files), store)
+    return store.read(IMPORTED_FILES)
+
+
+def run_import_csv_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    raw_files: bool = False,
+    table: str = "customers",
+) -> DataFrame:
+    """Import one table, and return its typed rows under their full column names."""
+    store = Store(spark, output_dir)
+    import_lines(awaiting_import(spark, data_dir, raw_files), store, [table])
+    return store.read(table)
+
+
+def run_import_csv_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, raw_files: bool = False
+) -> DataFrame:
+    """Import the order files as typed rows that can be traced back to their file and line."""
+    return run_import_csv_table(spark, data_dir, output_dir, raw_files, "orders")

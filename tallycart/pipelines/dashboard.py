@@ -1,0 +1,121 @@
+"""Export the dashboard's seven datasets as CSV, all together or one at a time.
+
+The datasets differ in what a row stands for, so each is a data source of its own and they are not
+meant to be joined. A job that exports a single dataset returns its rows as they read back.
+"""
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallycart.functions.money import as_double
+from tallycart.functions.rules import HIGH_DISCOUNT_PCT, NEW_CUSTOMER_DAYS, TEST_START
+from tallycart.pipelines import reports
+from tallycart.pipelines.reports import DASHBOARD_DATASETS, EXACT_AMOUNT, Report, describe_stored
+from tallycart.plans.revenue import check_control_totals, monthly_revenue_control_totals
+from tallycart.session import side_by_side
+from tallycart.sources.csv_files import in_written_order
+from tallycart.sources.shop import Shop, check_tables, open_shop
+from tallycart.sources.store import Store
+
+
+def export_datasets(shop: Shop, store: Store, **notes) -> None:
+    """Replace all seven datasets in one commit, if the monthly one matches the control totals."""
+    with store.transaction(**notes) as change:
+
+        def write(report: Report) -> None:
+            change.replace_csv(report.stored_as, report.build(shop))
+
+        writes = [partial(write, report) for report in DASHBOARD_DATASETS]
+        control = monthly_revenue_control_totals(shop.orders)
+        expected, *_ = side_by_side(store.spark, [control.first, *writes])
+        exported = _exported_totals(change.read(reports.BY_MONTH.stored_as))
+        check_control_totals(exported.first().asDict(), expected.asDict())
+
+
+def _exported_totals(months: DataFrame) -> DataFrame:
+    return months.agg(
+        F.count("*").alias("total_months"),
+        as_double(F.sum(F.col("total_net_revenue").cast(EXACT_AMOUNT))).alias("total_net_revenue"),
+        F.sum("total_orders").alias("total_orders"),
+        F.min("year_month").alias("first_month"),
+        F.max("year_month").alias("last_month"),
+    )
+
+
+def _export(
+    spark: SparkSession, data_dir: str, output_dir: str | None, report: Report, **options
+) -> DataFrame:
+    store = Store(spark, output_dir)
+    with store.transaction() as change:
+        change.replace_csv(report.stored_as, report.build(open_shop(spark, data_dir), **options))
+    return in_written_order(store.read(report.stored_as))
+
+
+def run_export_csv_datasets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export all seven dashboard datasets, checked against the control totals, and describe them."""
+    check_tables(spark, data_dir, sorted({t for report in DASHBOARD_DATASETS for t in report.tables}))
+    store = Store(spark, output_dir)
+    export_datasets(open_shop(spark, data_dir), store)
+    return describe_stored(store, DASHBOARD_DATASETS, "dataset")
+
+
+def run_monthly_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the monthly trend of net revenue, orders and average order value."""
+    return _export(spark, data_dir, output_dir, reports.BY_MONTH)
+
+
+def run_customer_spend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export one row per buyer, as the base of the Pareto and customer value views."""
+    return _export(spark, data_dir, output_dir, reports.BY_CUSTOMER)
+
+
+def run_discount_segments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = HIGH_DISCOUNT_PCT,
+) -> DataFrame:
+    """Export the comparison of high-discount customers with all others."""
+    return _export(spark, data_dir, output_dir, reports.BY_DISCOUNT, threshold=threshold)
+
+
+def run_ab_test_overall(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = TEST_START
+) -> DataFrame:
+    """Export the checkout test's results per variant."""
+    return _export(spark, data_dir, output_dir, reports.BY_VARIANT, start=start)
+
+
+def run_ab_test_by_customer_type(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = TEST_START,
+    new_days: int = NEW_CUSTOMER_DAYS,
+) -> DataFrame:
+    """Export the checkout test's results for new and for repeat customers."""
+    report = reports.BY_VARIANT_AND_TYPE
+    return _export(spark, data_dir, output_dir, report, start=start, new_days=new_days)
+
+
+def run_customer_value_by_channel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export buyers and their spend to date per acquisition channel."""
+    return _export(spark, data_dir, output_dir, reports.BY_CHANNEL)
+
+
+def run_order_line_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export every order line with its order, product and customer details."""
+    return _export(spark, data_dir, output_dir, reports.BY_LINE)

@@ -1,0 +1,48 @@
+"""The whole job, from raw CSV lines to stored reports and dashboard datasets."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallycart.pipelines.core_reports import store_core_reports
+from tallycart.pipelines.csv_import import awaiting_import, import_lines
+from tallycart.pipelines.dashboard import export_datasets
+from tallycart.pipelines.reports import CORE_REPORTS, DASHBOARD_DATASETS, describe_stored
+from tallycart.session import side_by_side
+from tallycart.sources.scratch import new_folder
+from tallycart.sources.shop import Shop
+from tallycart.sources.store import Store
+
+
+def csv_to_dashboard(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Fill the stores ``tables``, ``reports`` and ``dashboard``, and describe the twelve outputs.
+
+    Reports and datasets record the version of the imported tables that they were built from. A
+    restart therefore repeats only the steps that had not finished, and new files rerun them all.
+    """
+    spark = lines.sparkSession
+    tables, reports, dashboard = (
+        Store(spark, f"{output_dir}/{name}") for name in ("tables", "reports", "dashboard")
+    )
+    import_lines(lines, tables)
+
+    shop = Shop(lambda table: tables.read(table).drop("file_name", "line_no"))
+    side_by_side(
+        spark,
+        (
+            partial(step, shop, store, tables_version=tables.version)
+            for step, store in ((store_core_reports, reports), (export_datasets, dashboard))
+            if store.notes.get("tables_version") != tables.version
+        ),
+    )
+    return describe_stored(reports, CORE_REPORTS, "output_name").union(
+        describe_stored(dashboard, DASHBOARD_DATASETS, "output_name")
+    )
+
+
+def run_csv_to_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, raw_files: bool = False
+) -> DataFrame:
+    """Import the CSV files, store the core reports and export the dashboard datasets."""
+    lines = awaiting_import(spark, data_dir, raw_files)
+    return csv_to_dashboard(lines, output_dir or new_folder(spark, "output"))

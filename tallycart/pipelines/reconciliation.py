@@ -1,0 +1,69 @@
+"""Hold each report's revenue against its source, to show what its joins drop or add."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallycart.errors import TotalsMismatch
+from tallycart.functions.money import as_double, sum_or_zero
+from tallycart.functions.rules import in_test
+from tallycart.pipelines import reports
+from tallycart.sources.scratch import materialize
+from tallycart.sources.shop import Shop, open_shop
+
+# These reports join nothing, so they must account for every cent of their source.
+_COMPLETE = (reports.BY_MONTH, reports.BY_DISCOUNT, reports.BY_VARIANT)
+# These all drop the orders of unknown customers, so they must be short by the same amount.
+_OF_KNOWN_CUSTOMERS = (reports.BY_REGION, reports.BY_CUSTOMER, reports.BY_CHANNEL)
+
+
+def report_reconciliation(shop: Shop) -> DataFrame:
+    """Source revenue, reported revenue and their difference for nine reports, exact to the cent."""
+    sources = [
+        (shop.orders, "net_amount", (reports.BY_MONTH, reports.BY_DISCOUNT, *_OF_KNOWN_CUSTOMERS)),
+        (shop.orders.where(in_test()), "net_amount", (reports.BY_VARIANT, reports.BY_VARIANT_AND_TYPE)),
+        (shop.order_items, "line_total", (reports.BY_CATEGORY, reports.BY_LINE)),
+    ]
+    entries = []
+    for rows, amount, drawing_on_it in sources:
+        names = F.lit([report.name for report in drawing_on_it])
+        source = rows.agg(F.sum(amount).alias("source"))
+        entries.append(source.select(F.explode(names), "source", F.lit(None)))
+        entries += [
+            report.totals(report.build(shop)).select(F.lit(report.name), F.lit(None), "revenue")
+            for report in drawing_on_it
+        ]
+    source, reported = sum_or_zero("source"), sum_or_zero("reported")
+    return (
+        reduce(DataFrame.union, entries)
+        .toDF("report", "source", "reported")
+        .groupBy("report")
+        .agg(
+            as_double(source).alias("source_revenue"),
+            as_double(reported).alias("reported_revenue"),
+            as_double(reported - source).alias("difference"),
+        )
+    )
+
+
+def check_reconciliation(reconciliation: DataFrame) -> None:
+    """Raise ``TotalsMismatch`` for each difference that no unmatched or repeated row explains."""
+    differences = dict(reconciliation.select("report", "difference").collect())
+    problems = [
+        f"{report.name} differs from its source by {differences[report.name]}"
+        for report in _COMPLETE
+        if differences[report.name]
+    ]
+    shortfalls = {report.name: differences[report.name] for report in _OF_KNOWN_CUSTOMERS}
+    if len(set(shortfalls.values())) > 1:
+        problems.append(f"the reports on known customers disagree: {shortfalls}")
+    if problems:
+        raise TotalsMismatch(problems)
+
+
+def run_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each report's revenue with its source, and fail if reports that must agree do not."""
+    reconciliation = materialize(report_reconciliation(open_shop(spark, data_dir)))
+    check_reconciliation(reconciliation)
+    return reconciliation

@@ -1,0 +1,107 @@
+"""The reports that the pipelines publish, and how to total up what they hold."""
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallycart.functions.money import as_double
+from tallycart.plans import categories, customers, discounts, experiments, marketing, revenue
+from tallycart.sources.shop import Shop
+from tallycart.sources.store import Store
+
+# Reported amounts are doubles that stand for whole cents. As this type they add up exactly.
+EXACT_AMOUNT = "decimal(28,2)"
+
+
+@dataclass(frozen=True)
+class Report:
+    """A report's function, the source tables that it takes and the column that holds its revenue."""
+
+    compute: Callable[..., DataFrame]
+    tables: tuple[str, ...]
+    revenue_column: str
+    dataset: str | None = None
+
+    @property
+    def name(self) -> str:
+        """What the report is called."""
+        return self.compute.__name__
+
+    @property
+    def stored_as(self) -> str:
+        """The name of its table or CSV dataset in a store."""
+        return self.dataset or self.name
+
+    def build(self, shop: Shop, **options) -> DataFrame:
+        """The report's rows."""
+        return self.compute(*(getattr(shop, table) for table in self.tables), **options)
+
+    def totals(self, rows: DataFrame) -> DataFrame:
+        """One row: the ``row_count`` and the exact ``revenue`` of this report's ``rows``."""
+        amount = F.col(self.revenue_column).cast(EXACT_AMOUNT)
+        return rows.agg(F.count("*").alias("row_count"), F.sum(amount).alias("revenue"))
+
+
+_ORDERS = ("orders",)
+_BUYERS = ("orders", "customers")
+_LINES = ("order_items", "products", "orders")
+
+BY_REGION = Report(revenue.revenue_by_region_year, _BUYERS, "total_net_revenue")
+TOP_CUSTOMERS = Report(customers.top_customers_by_spend, _BUYERS, "total_spend")
+BY_CATEGORY = Report(categories.category_performance, _LINES, "total_revenue")
+ABOVE_AVERAGE = Report(customers.above_average_customers, _ORDERS, "above_average_revenue")
+MARKETING = Report(marketing.marketing_roi_by_channel, ("marketing",), "total_attributed_revenue")
+
+# The dataset names are those under which the dashboard's workbooks look for their data sources.
+BY_MONTH = Report(
+    revenue.monthly_revenue, _ORDERS, "total_net_revenue", "tableau_a1_monthly_revenue"
+)
+BY_CUSTOMER = Report(customers.customer_spend, _BUYERS, "total_spend", "tableau_a3_customer_pareto")
+BY_DISCOUNT = Report(
+    discounts.discount_segments, _ORDERS, "total_revenue", "tableau_a4_discount_segments"
+)
+BY_VARIANT = Report(
+    experiments.ab_test_overall, _ORDERS, "total_net_revenue", "tableau_a5_ab_overall"
+)
+BY_VARIANT_AND_TYPE = Report(
+    experiments.ab_test_by_customer_type, _BUYERS, "total_net_revenue", "tableau_a6_ab_segments"
+)
+BY_CHANNEL = Report(
+    customers.customer_value_by_channel,
+    _BUYERS,
+    "total_customer_revenue",
+    "tableau_a7_customer_value_by_channel",
+)
+BY_LINE = Report(
+    categories.order_line_dataset,
+    (*_LINES, "customers"),
+    "line_total",
+    "tableau_a8_category_interactive",
+)
+
+CORE_REPORTS = (BY_REGION, TOP_CUSTOMERS, BY_CATEGORY, ABOVE_AVERAGE, MARKETING)
+DASHBOARD_DATASETS = (
+    BY_MONTH,
+    BY_CUSTOMER,
+    BY_DISCOUNT,
+    BY_VARIANT,
+    BY_VARIANT_AND_TYPE,
+    BY_CHANNEL,
+    BY_LINE,
+)
+
+
+def describe_stored(store: Store, reports: Iterable[Report], name_column: str) -> DataFrame:
+    """Each report's name, ``row_count`` and ``revenue_total`` as it reads back from the store."""
+    described = (
+        report.totals(store.read(report.stored_as)).select(
+            F.lit(report.stored_as).alias(name_column),
+            "row_count",
+            as_double("revenue").alias("revenue_total"),
+        )
+        for report in reports
+    )
+    return reduce(DataFrame.union, described)
