@@ -47,7 +47,10 @@ def lookup(
         return facts.join(dimension, keys, how)
 
     lanes = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes_of_key = F.when(F.xxhash64(*keys).isin(hot), lanes).otherwise(1)
+    # Equal keys must hash alike on both sides, even if one side stores them in a wider type.
+    kinds = dict(sampled.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(kinds[key]) for key in keys))
+    lanes_of_key = F.when(key_hash.isin(hot), lanes).otherwise(1)
     # The partition number also separates rows that are copies of each other, and unlike a random
     # number it is the same when a lost task is run again.
     dealt = facts.withColumn(_LANE, F.spark_partition_id() % lanes_of_key)

@@ -1,0 +1,135 @@
+"""The pipelines store what the reports compute, check it first and survive a stop."""
+
+from dataclasses import replace
+from decimal import Decimal
+
+import pytest
+
+from tallycart import Store
+from tallycart.catalog import plain_sql
+from tallycart.errors import SchemaMismatch, TotalsMismatch
+from tallycart.pipelines import core_reports, dashboard, reconciliation, reports
+from tallycart.pipelines.end_to_end import run_csv_to_dashboard
+from tallycart.pipelines.reports import CORE_REPORTS, DASHBOARD_DATASETS
+from tallycart.plans import customers, revenue
+from tallycart.sources.csv_files import in_written_order
+from tallycart.sources.schemas import CORE_TABLES
+from tests import plain_import, shops
+from tests.support import add_file, assert_matches_sql, assert_same_rows, query, rows_of, write_shop
+
+
+def expected_description(data_dir, stored_reports):
+    described = []
+    for report in stored_reports:
+        amounts = query(data_dir, f"SELECT {report.revenue_column} FROM ({plain_sql(report.name)})")
+        exact = [Decimal(str(amount)) for (amount,) in amounts if amount is not None]
+        described.append((report.stored_as, len(amounts), float(sum(exact)) if exact else None))
+    return described
+
+
+def assert_holds(store, stored_reports, data_dir):
+    assert store.tables == sorted(report.stored_as for report in stored_reports)
+    for report in stored_reports:
+        assert_same_rows(rows_of(store.read(report.stored_as)), query(data_dir, plain_sql(report.name)))
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "empty_dir"])
+def test_core_reports_are_stored_and_described(spark, request, tmp_path, data):
+    data_dir = request.getfixturevalue(data)
+    found = core_reports.run_core_reports(spark, data_dir, tmp_path)
+    assert rows_of(found) == expected_description(data_dir, CORE_REPORTS)
+    assert_holds(Store(spark, tmp_path), CORE_REPORTS, data_dir)
+
+
+@pytest.mark.parametrize("data", ["messy_dir", "empty_dir"])
+def test_datasets_are_exported_in_order_and_described(spark, request, tmp_path, data):
+    data_dir = request.getfixturevalue(data)
+    found = dashboard.run_export_csv_datasets(spark, data_dir, tmp_path)
+    assert rows_of(found) == expected_description(data_dir, DASHBOARD_DATASETS)
+    for report in DASHBOARD_DATASETS:
+        exported = in_written_order(Store(spark, tmp_path).read(report.stored_as))
+        assert_matches_sql(exported, report.name, data_dir)
+
+
+@pytest.mark.parametrize(
+    "job, stored_reports",
+    [(core_reports.run_core_reports, CORE_REPORTS), (dashboard.run_export_csv_datasets, DASHBOARD_DATASETS)],
+)
+def test_a_stopped_run_keeps_the_old_outputs_and_a_rerun_replaces_them(
+    spark, worked_dir, messy_dir, tmp_path, stop_at_commit, job, stored_reports
+):
+    job(spark, worked_dir, tmp_path)
+    with stop_at_commit(1):
+        job(spark, messy_dir, tmp_path)
+    assert_holds(Store(spark, tmp_path), stored_reports, worked_dir)
+    job(spark, messy_dir, tmp_path)
+    assert_holds(Store(spark, tmp_path), stored_reports, messy_dir)
+
+
+def test_nothing_is_written_from_a_table_of_the_wrong_shape(spark, tmp_path):
+    for table in CORE_TABLES.keys() - {"marketing"}:
+        add_file(tmp_path / "in", table, [])
+    spark.range(1).write.parquet(f"{tmp_path}/in/shop_marketing.parquet")
+    with pytest.raises(SchemaMismatch, match="marketing.budget is missing"):
+        core_reports.run_core_reports(spark, f"{tmp_path}/in", tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_an_export_that_misses_its_control_totals_is_not_published(
+    spark, worked_dir, tmp_path, monkeypatch
+):
+    lossy = replace(reports.BY_MONTH, compute=lambda orders: revenue.monthly_revenue(orders).limit(6))
+    monkeypatch.setattr(dashboard, "DASHBOARD_DATASETS", (lossy,))
+    with pytest.raises(TotalsMismatch, match="total_net_revenue is 460.0, expected 480.0"):
+        dashboard.run_export_csv_datasets(spark, worked_dir, tmp_path)
+    assert Store(spark, tmp_path).tables == []
+
+
+def test_reconciliation_fails_when_reports_lose_revenue(spark, worked_dir, monkeypatch):
+    months, buyers = revenue.monthly_totals, customers.buyers
+    monkeypatch.setattr(revenue, "monthly_totals", lambda orders: months(orders.where("order_id > 101")))
+    monkeypatch.setattr(customers, "buyers", lambda *tables: buyers(*tables).where("customer_id > 1"))
+    with pytest.raises(TotalsMismatch) as failure:
+        reconciliation.run_report_reconciliation(spark, worked_dir)
+    first, second = failure.value.problems
+    assert first == "monthly_revenue differs from its source by -100.0"
+    assert second.startswith("the reports on known customers disagree")
+
+
+def test_every_order_is_stored_once_and_unchanged(spark, messy_dir, worked_dir, tmp_path):
+    core_reports.run_validated_orders_publish(spark, worked_dir, tmp_path)
+    core_reports.run_validated_orders_publish(spark, messy_dir, tmp_path)
+    store = Store(spark, tmp_path)
+    stored = [row for table in store.tables for row in rows_of(store.read(table).drop("copies", "reason"))]
+    assert_same_rows(stored, query(messy_dir, "SELECT DISTINCT * FROM shop_orders"))
+
+
+def assert_whole_run_is_right(spark, data_dir, folder):
+    tables, _ = plain_import.run(query(data_dir, "FROM shop_csv_lines"))
+    imported = write_shop(folder / "imported", **{t: [r[2:] for r in rows] for t, rows in tables.items()})
+    found = run_csv_to_dashboard(spark, data_dir, folder / "out")
+    assert rows_of(found) == expected_description(imported, CORE_REPORTS + DASHBOARD_DATASETS)
+    assert_holds(Store(spark, folder / "out/reports"), CORE_REPORTS, imported)
+    assert_holds(Store(spark, folder / "out/dashboard"), DASHBOARD_DATASETS, imported)
+
+
+def test_whole_run_restarts_without_repeating_finished_steps(spark, sample_dir, tmp_path, stop_at_commit):
+    with stop_at_commit(3):
+        run_csv_to_dashboard(spark, sample_dir, tmp_path / "out")
+    assert_whole_run_is_right(spark, sample_dir, tmp_path)
+    stores = [Store(spark, tmp_path / "out" / name) for name in ("tables", "reports", "dashboard")]
+    assert [store.version for store in stores] == [1, 1, 1]
+
+
+def test_imported_ids_may_repeat_with_other_values(spark, tmp_path):
+    tables = {table: list(rows) for table, rows in shops.WORKED_EXAMPLE.items()}
+    tables["customers"] += [tables["customers"][0], (2, "South", "Email", "2024-05-30")]
+    tables["products"] += [(1, "Audio", 40), (3, "Toys", 5)]
+    tables["orders"] += [(105, 3, "2024-07-01", 2024, 7, "5.00", 90, 0, "A", "mobile", "web")]
+    lines = []
+    for table, rows in tables.items():
+        names = CORE_TABLES[table].names
+        for number, row in enumerate([names, *rows], 1):
+            fields = ["" if value is None else str(value) for value in row]
+            lines.append((f"{table}/all.csv", number, ",".join(fields) + "," * (len(names) - len(row))))
+    assert_whole_run_is_right(spark, write_shop(tmp_path / "in", csv_lines=lines), tmp_path)
