@@ -7,7 +7,7 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
-JOB_PACKAGES = ("plans", "models", "pipelines", "incremental", "streaming")
+JOB_PACKAGES = ("plans", "models", "workflows", "incremental", "streaming")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -37,7 +37,7 @@ def field_value(field: Column, kind: DataType) -> Column:
     if isinstance(kind, DateType):
         form = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     elif isinstance(kind, DecimalType):
-        form = rf"-?[0-9]++(?:\.[0-9]{{0,{kind.scale}}})?"
+        form = rf"-?[0-9]++(?:\.[0-9]{{1,{kind.scale}}})?"
     else:
         form = "-?[0-9]++"
     return F.when(field.rlike(rf'\A"? *+{form} *+"?\z'), F.btrim(field, F.lit('" ')).try_cast(kind))

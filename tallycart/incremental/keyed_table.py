@@ -18,13 +18,16 @@ class KeyedTable:
 
     Changes land all over a table, so rewriting the files that they touch would mean rewriting
     nearly all of it. A patch costs only as much as the rows that changed.
+
+    Pass ``skewed`` if there is no bound on the rows of one key, so that reads look for hot keys.
     """
 
-    def __init__(self, store: Store, name: str, key: str):
+    def __init__(self, store: Store, name: str, key: str, skewed: bool = False):
         self._store = store
         self._name = name
         self._patches = f"{name}_patches"
         self._key = key
+        self._skewed = skewed
 
     def exists(self) -> bool:
         """Whether the table has been committed."""
@@ -35,9 +38,7 @@ class KeyedTable:
 
         def stored(table: str) -> DataFrame:
             rows = self._store.read(table)
-            if keys is None:
-                return rows
-            return lookup(rows, keys.select(self._key), self._key, "left_semi").select(rows.columns)
+            return rows if keys is None else self._sift(rows, keys.select(self._key), "left_semi")
 
         if self._patches not in self._store:
             return stored(self._name)
@@ -68,10 +69,15 @@ class KeyedTable:
             change.replace(self._name, self._overlay(base, merged))
             change.forget(self._patches)
 
+    def _sift(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        on = keys.columns
+        kept = lookup(rows, keys.distinct(), on, how) if self._skewed else rows.join(keys, on, how)
+        return kept.select(rows.columns)
+
     def _latest(self, patches: DataFrame) -> DataFrame:
         newest = patches.groupBy(self._key).agg(F.max("_version").alias("_version"))
-        return lookup(patches, newest, [self._key, "_version"], "left_semi")
+        return self._sift(patches, newest, "left_semi")
 
     def _overlay(self, base: DataFrame, patches: DataFrame) -> DataFrame:
-        untouched = lookup(base, patches.select(self._key).distinct(), self._key, "left_anti")
-        return untouched.select(base.columns).union(patches.where("_is_row").select(base.columns))
+        untouched = self._sift(base, patches.select(self._key), "left_anti")
+        return untouched.union(patches.where("_is_row").select(base.columns))

@@ -34,7 +34,9 @@ def _version() -> Column:
 
 def winning_changes(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each order's winning change. Any ``op`` but ``delete`` adds or wholly replaces the order."""
-    change = F.struct(*columns, "changed_at", "change_id", (F.col("op") == "delete").alias("deleted"))
+    change = F.struct(
+        *columns, "changed_at", "change_id", (F.col("op") == "delete").alias("deleted")
+    )
     winners = feed.groupBy("order_id").agg(F.max_by(change, _version()).alias("winner"))
     return winners.select("order_id", "winner.*")
 

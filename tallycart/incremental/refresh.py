@@ -12,6 +12,7 @@ from tallycart.functions.money import as_double, or_zero
 from tallycart.incremental.keyed_table import KeyedTable
 from tallycart.incremental.ledger import OrderLedger, arrival_batches
 from tallycart.incremental.totals import add_up
+from tallycart.operators.joins import lookup
 from tallycart.plans.categories import order_lines
 from tallycart.sources.shop import Shop, open_shop
 from tallycart.sources.store import Store
@@ -60,7 +61,9 @@ def restate_months(orders: DataFrame, feed: DataFrame, store: Store, batches: in
         with store.transaction() as change:
             if merged := ledger.merge(change, batch):
                 entering, leaving = map(_as_month_entries, (merged.after, merged.before))
-                months = add_up(["month"], figures, store.read(MONTHLY_TOTALS), entering, minus=leaving)
+                months = add_up(
+                    ["month"], figures, store.read(MONTHLY_TOTALS), entering, minus=leaving
+                )
                 change.replace(MONTHLY_TOTALS, months.where("orders_before + orders_after > 0"))
     return store.read(MONTHLY_TOTALS).select(
         year_month("month").alias("year_month"),
@@ -78,17 +81,21 @@ def refresh_order_lines(shop: Shop, store: Store, batches: int = 1) -> DataFrame
     It has one row per line: copies count once. The ledger here holds changed orders only.
     """
 
-    def lines_of(orders: DataFrame) -> DataFrame:
-        return order_lines(shop.order_items, shop.products, orders, shop.customers).distinct()
+    def build(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+        return order_lines(order_items, shop.products, orders, shop.customers).distinct()
 
-    dataset, ledger = KeyedTable(store, ORDER_LINES, "order_id"), OrderLedger(store)
+    dataset, ledger = KeyedTable(store, ORDER_LINES, "order_id", skewed=True), OrderLedger(store)
     if not dataset.exists():
+        orders = shop.orders.drop("net_amount", "discount_pct", "ab_variant").distinct()
         with store.transaction() as change:
-            dataset.write(change, lines_of(shop.orders.distinct()))
+            dataset.write(change, build(shop.order_items, change.hold(orders)))
     for batch in arrival_batches(shop.order_feed, batches):
         with store.transaction() as change:
             if merged := ledger.merge(change, batch):
-                dataset.write(change, lines_of(merged.after), cleared=merged.touched)
+                lines = change.hold(
+                    lookup(shop.order_items, merged.touched, "order_id", "left_semi")
+                )
+                dataset.write(change, build(lines, merged.after), cleared=merged.touched)
     return dataset.read()
 
 

@@ -16,5 +16,9 @@ def add_up(
     if minus is not None:
         rows = rows.union(minus.select(*keys, *(-F.col(name) for name in measures)))
     # Spark widens a decimal each time it is summed. A stored table has to keep one type.
-    kinds = {n: "decimal(28,2)" if kind.startswith("decimal") else "long" for n, kind in rows.dtypes}
-    return rows.groupBy(*keys).agg(*(F.sum(name).cast(kinds[name]).alias(name) for name in measures))
+    kinds = {
+        n: "decimal(28,2)" if kind.startswith("decimal") else "long" for n, kind in rows.dtypes
+    }
+    return rows.groupBy(*keys).agg(
+        *(F.sum(name).cast(kinds[name]).alias(name) for name in measures)
+    )

@@ -22,8 +22,9 @@ SETTLED = 0.02
 
 def _standardized(buyers: DataFrame, coordinates: list[Column]) -> list[Column]:
     """The coordinates that vary, scaled to mean 0 and variance 1."""
-    moments = buyers.agg(*(F.struct(F.avg(c), F.stddev_pop(c)) for c in coordinates)).first()
-    return [(c - mean) / spread for c, (mean, spread) in zip(coordinates, moments, strict=True) if spread]
+    moments = (F.when(F.max(c) > F.min(c), F.array(F.avg(c), F.stddev_pop(c))) for c in coordinates)
+    measured = zip(coordinates, buyers.agg(*moments).first(), strict=True)
+    return [(coordinate - found[0]) / found[1] for coordinate, found in measured if found]
 
 
 def customer_behaviour_clusters(
@@ -68,7 +69,9 @@ def customer_behaviour_clusters(
 def _nearest_centre(buyers: DataFrame, point: list[Column], clusters: int, seed: int) -> Column:
     """Fit the centres, and give the number of the one that is nearest to ``point``."""
     points = buyers.select(array_to_vector(F.array(*point)).alias("features"))
-    runs = (KMeans(k=clusters, seed=seed + start, maxIter=50, tol=SETTLED) for start in range(STARTS))
+    runs = (
+        KMeans(k=clusters, seed=seed + start, maxIter=50, tol=SETTLED) for start in range(STARTS)
+    )
     models = side_by_side(buyers.sparkSession, (partial(run.fit, points) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)
 

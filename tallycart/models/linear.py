@@ -5,16 +5,24 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.sources.scratch import materialize
+
 Features = Mapping[str, Column]
 
 # With fewer examples than this per feature, the plain mean predicts better than a fit.
 MIN_EXAMPLES_PER_FEATURE = 3
 # So many of a column's most common labels get a feature each. The others share the intercept.
 COMMON_LABELS = 12
+# Features are fitted at this resolution, so they should be scaled to vary by one or more.
+FEATURE_STEP = 0.25
+# Binomial and Poisson fits add this ridge term to the summed loss, so it fades as examples grow.
+RIDGE = 1.0
+# A Gaussian fit is a lasso that keeps the effects standing this many standard errors out of noise.
+LASSO_ERRORS = 1.5
 
 
 @dataclass(frozen=True)
@@ -39,29 +47,37 @@ def _number(feature: Column) -> Column:
     return F.coalesce(feature.cast("double"), F.lit(0.0))
 
 
-def fit(
-    examples: DataFrame, features: Features, label: Column, family: str, penalty: float = 1.0
-) -> LinearModel:
-    """Fit by iteratively reweighted least squares, which needs only a handful of passes.
+def fit(examples: DataFrame, features: Features, label: Column, family: str) -> LinearModel:
+    """Fit a model. Without enough examples, or if their labels are all equal, it is their mean.
 
-    ``penalty`` is a ridge term on the summed loss, so its pull fades as the examples grow. Without
-    enough examples, or if their labels are all equal, the model predicts their mean.
+    The examples are read once and summed into the cells of a grid over the features. The passes of
+    the fit run over those weighted cells, whose number levels off however many examples there are.
     """
-    table = examples.select(
-        _number(label).alias("label"), *(_number(f).alias(name) for name, f in features.items())
-    ).persist()
-    try:
-        varying = (f"max(`{name}`) > min(`{name}`)" for name in table.columns)
-        rows, total, label_varies, *varies = table.selectExpr("count(*)", "sum(label)", *varying).first()
-        used = [name for name, useful in zip(features, varies, strict=True) if useful]
-        if not (used and label_varies and rows >= MIN_EXAMPLES_PER_FEATURE * len(used)):
-            return LinearModel(family, _link_of_mean(family, total or 0.0, rows), {})
-        model = GeneralizedLinearRegression(family=family, regParam=penalty / rows, tol=1e-3).fit(
-            table.select("label", array_to_vector(F.array(*used)).alias("features"))
+    grid = (F.rint(_number(value) / FEATURE_STEP).alias(name) for name, value in features.items())
+    cells = materialize(
+        examples.groupBy(*grid).agg(
+            F.count("*").alias("weight"),
+            F.avg(_number(label)).alias("label"),
+            F.sum(_number(label) ** 2).alias("squares"),
         )
-    finally:
-        table.unpersist()
-    return LinearModel(family, model.intercept, dict(zip(used, model.coefficients.tolist(), strict=True)))
+    )
+    spreads = (f"max({name}) > min({name})" for name in ("label", *features))
+    summary = cells.selectExpr("sum(weight)", "sum(weight * label)", "sum(squares)", *spreads)
+    rows, total, squares, label_varies, *varies = summary.first()
+    used = [name for name, useful in zip(features, varies, strict=True) if useful]
+    if not (used and label_varies and rows >= MIN_EXAMPLES_PER_FEATURE * len(used)):
+        return LinearModel(family, _link_of_mean(family, total or 0.0, rows or 0), {})
+
+    if family == "gaussian":
+        standard_error = math.sqrt(max(squares - total**2 / rows, 0.0)) / rows
+        estimator = LinearRegression(elasticNetParam=1.0, regParam=LASSO_ERRORS * standard_error)
+    else:
+        ridge = RIDGE / FEATURE_STEP**2 / rows
+        estimator = GeneralizedLinearRegression(family=family, regParam=ridge, tol=1e-3)
+    vectors = cells.withColumn("features", array_to_vector(F.array(*used)))
+    model = estimator.setWeightCol("weight").fit(vectors)
+    weights = zip(used, (model.coefficients.toArray() / FEATURE_STEP).tolist(), strict=True)
+    return LinearModel(family, model.intercept, {name: value for name, value in weights if value})
 
 
 def _link_of_mean(family: str, total: float, rows: int) -> float:

@@ -53,7 +53,7 @@ def _standing(as_of: date, until: date) -> Column:
         F.max(past(age)).alias("days_since_first"),
         F.sum(past(F.exp(-age / 90))).alias("orders_lately"),
         F.sum(past(F.exp(-age / 365))).alias("orders_this_year"),
-        F.avg(past(as_double("discount_pct"))).alias("discount"),
+        as_double(F.avg(past(F.col("discount_pct")))).alias("discount"),
         as_double(sum_or_zero(past(F.col("net_amount")))).alias("spend"),
         F.count_if(ahead).alias("next_orders"),
         as_double(sum_or_zero(F.when(ahead, F.col("net_amount")))).alias("next_spend"),

@@ -33,7 +33,9 @@ CANDIDATE_BLOCK = 10_000
 
 
 def _purchases(shop: Shop, cut_off: date) -> DataFrame:
-    history = shop.orders.where((F.col("order_date") <= F.lit(cut_off)) & F.isnotnull("customer_id"))
+    history = shop.orders.where(
+        (F.col("order_date") <= F.lit(cut_off)) & F.isnotnull("customer_id")
+    )
     lines = with_product(shop.order_items, shop.products)
     return lookup(
         lines, history.dropDuplicates(["order_id"]), "order_id", keys_from=shop.order_items

@@ -10,7 +10,7 @@ from tallycart.functions.rules import is_new_customer
 from tallycart.models.linear import common_labels, fit, indicators
 from tallycart.models.outlook import CUT_OFF
 from tallycart.operators.joins import lookup
-from tallycart.plans.frames import dated, unique_lines, unique_orders, with_product
+from tallycart.plans.frames import dated, unique_orders, with_product
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import Shop, open_shop
 
@@ -19,18 +19,14 @@ PRIOR_ORDERS = 10
 PRIOR_RETURN_RATE = 0.1
 
 
-def _category_mix(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per order, the share of its lines in each common category, as ``category_<number>``."""
-    categories = common_labels(products, "category")
-    number = F.array_position(F.lit(categories).cast("array<string>"), F.col("category"))
-    lines = with_product(order_items, products.withColumn("number", number), "number")
-    shares = (
-        (F.count_if(F.col("number") == n) / F.count("*")).alias(f"category_{n}")
-        for n in range(1, len(categories) + 1)
-    )
-    return unique_lines(lines, "order_id", "number").groupBy("order_id").agg(
-        F.log(F.count("*")).alias("basket_size"), *shares
-    )
+def _categories_in_order(
+    order_items: DataFrame, products: DataFrame, categories: list[str]
+) -> DataFrame:
+    """Per order, ``categories``: bit n is set if it has a line of the n-th category."""
+    place = F.array_position(F.lit(categories).cast("array<string>"), F.col("category"))
+    bit = F.when(place > 0, F.pow(F.lit(2), place - 1).cast("int"))
+    lines = with_product(order_items, products.withColumn("bit", bit), "bit")
+    return lines.groupBy("order_id").agg(F.bit_or("bit").alias("categories"))
 
 
 def _customer_record() -> Column:
@@ -52,29 +48,30 @@ def order_return_risk(shop: Shop, cut_off: date = CUT_OFF) -> DataFrame:
     later = F.col("order_date") > F.lit(cut_off)
     flag = F.col("is_returned")
     details = ("customer_id", "order_date", "net_amount", "discount_pct", "channel", "is_returned")
-    orders = unique_orders(dated(shop.orders), *details).withColumn(
-        "outcome", F.when(~later & flag.isin(0, 1), flag)
+    orders = materialize(
+        unique_orders(dated(shop.orders), *details).withColumn(
+            "outcome", F.when(~later & flag.isin(0, 1), flag)
+        )
     )
     records = (
         orders.groupBy("customer_id")
         .agg(F.count("outcome").alias("settled"), F.sum("outcome").alias("returns"))
         .join(shop.customers.select("customer_id", "signup_date"), "customer_id", "left")
     )
-    mix = _category_mix(shop.order_items, shop.products)
+    categories = common_labels(shop.products, "category")
+    contents = _categories_in_order(shop.order_items, shop.products, categories)
     described = materialize(
-        lookup(orders, records, "customer_id", "left", keys_from=shop.orders).join(
-            mix, "order_id", "left"
-        )
+        lookup(orders, records, "customer_id", "left").join(contents, "order_id", "left")
     )
 
     settled = described.where(F.isnotnull("outcome"))
     discount = as_double("discount_pct")
     features = {
-        "amount": F.log1p(F.greatest(as_double("net_amount"), F.lit(0.0))),
-        "discount": F.when(discount.between(0, 100), discount / 10),
+        "amount": F.log1p(F.greatest(as_double("net_amount"), F.lit(0.0))) / 3,
+        "discount": F.when(discount.between(0, 100), discount / 20),
         "new_customer": is_new_customer(),
         "customer_record": _customer_record(),
-        **{name: F.col(name) for name in mix.columns if name != "order_id"},
+        **{f"category_{n}": F.getbit("categories", F.lit(n)) for n in range(len(categories))},
         **indicators(settled, "channel"),
     }
     probability = fit(settled, features, F.col("outcome"), "binomial").predict(features)

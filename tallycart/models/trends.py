@@ -18,10 +18,10 @@ LEVEL_MONTHS = 6
 def revenue_trend_and_season(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each region's yearly growth factor and its seasonal index for each month of the year.
 
-    Log revenue is fitted by least squares as a level per month of the year plus one slope over time.
-    With a level of its own for each month, the slope comes from the variation within those months
-    alone. Only months with positive revenue are used, and a region none of whose months is seen in
-    two years gets nulls.
+    Log revenue is fitted by least squares as a level per month of the year plus one slope over
+    time. With a level of its own for each month, the slope comes from the variation within those
+    months alone. Only months with positive revenue are used, and a region none of whose months is
+    seen in two years gets nulls.
     """
     time, log_revenue = month_number("month"), F.log("revenue")
     months = (
@@ -63,7 +63,7 @@ def regional_revenue_forecast(
     """
     if not 1 <= months <= 12 or (cut_off + timedelta(days=1)).day != 1:
         raise ValueError("the cut-off must end a month, and the horizon be 1 to 12 months")
-    # Months are counted from the cut-off: 0 is the last one of the history, 1 the first to forecast.
+    # Months count from the cut-off: 0 is the last of the history, 1 the first to forecast.
     offset = month_number("month") - month_number(F.lit(cut_off))
 
     def revenue(first: int, last: int) -> Column:

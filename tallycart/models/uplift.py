@@ -1,22 +1,21 @@
 """Which checkout variant suits which customer."""
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycart.functions.money import ratio
 from tallycart.functions.rules import CONTROL, NEW_CUSTOMER_DAYS, TEST_START, TREATMENT, in_test
-from tallycart.models.linear import Features, fit, indicators
+from tallycart.models.linear import Features, LinearModel, fit, indicators
 from tallycart.plans.frames import customer_orders
 from tallycart.session import side_by_side
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import open_shop
 
 FOLDS = 2
-# Order values are noisy. A trait has to show in about this many customers to get half its weight.
-SHRINKAGE_CUSTOMERS = 50
 
 
 def _mean(value: Column) -> Column:
@@ -36,7 +35,9 @@ def _accounts(orders: DataFrame, customers: DataFrame, start: date) -> DataFrame
             _mean(F.when(earlier, amount)).alias("earlier_value"),
             _mean(F.when(earlier, F.col("discount_pct"))).alias("earlier_discount"),
             F.when(one_variant, F.max(treated)).alias("treated"),
-            F.when(one_variant, _mean(F.when(in_test(start), amount))).alias("observed_order_value"),
+            F.when(
+                one_variant, _mean(F.when(in_test(start), amount))
+            ).alias("observed_order_value"),
         )
     )
     return customers.join(records, "customer_id", "left")
@@ -45,7 +46,9 @@ def _accounts(orders: DataFrame, customers: DataFrame, start: date) -> DataFrame
 def _with_variant(traits: Features, treated: Column) -> Features:
     """The traits, the variant as plus or minus a half, and each trait times the variant."""
     side = treated.cast("double") - 0.5
-    by_variant = {f"{name}_by_variant": trait.cast("double") * side for name, trait in traits.items()}
+    by_variant = {
+        f"{name}_by_variant": trait.cast("double") * side for name, trait in traits.items()
+    }
     return {**traits, "variant": side, **by_variant}
 
 
@@ -54,44 +57,52 @@ def ab_test_personal_uplift(
 ) -> DataFrame:
     """Every account's expected order value under A and under B, and the variant to give it.
 
-    A ridge regression lets the variant's effect depend on traits that the test cannot have changed:
-    the account's age, region and channel, and its orders before the test. It learns from customers
-    who ordered under exactly one variant. Each account is scored by the model of the other fold, so
-    its own outcome has no say and the observed columns can be used to judge the targeting.
+    A regression lets the variant's effect depend on traits that the test cannot have changed: the
+    account's age, region and channel, and its orders before the test. It learns from customers who
+    ordered under exactly one variant and drops the effects that noise explains, so an account stays
+    with A unless there is evidence for B. Each account is scored by the model of the other fold:
+    its own outcome has no say, and the observed columns can be used to judge the targeting.
     """
-    accounts = materialize(_accounts(orders, customers, start))
-    participants = accounts.where(F.isnotnull("treated"))
     days_before_start = F.datediff(F.lit(start), "signup_date")
-    traits = {
+    definitions = {
         "signed_up_during_test": days_before_start <= 0,
         "new_at_start": days_before_start.between(1, NEW_CUSTOMER_DAYS),
         "had_ordered": F.col("earlier_orders") > 0,
         "frequency": F.log1p("earlier_orders"),
         "order_value": F.log1p(F.greatest("earlier_value", F.lit(0.0))),
         "discount_use": F.least(F.greatest("earlier_discount", F.lit(0.0)), F.lit(50.0)) / 10,
-        **indicators(participants, "region", "acquisition_channel"),
+        **indicators(customers, "region", "acquisition_channel"),
     }
+    accounts = materialize(
+        _accounts(orders, customers, start)
+        .withColumns(definitions)
+        .select("customer_id", "treated", "observed_order_value", *definitions)
+    )
+    participants = accounts.where(F.isnotnull("treated"))
+    traits = {name: F.col(name) for name in definitions}
 
     fold = F.pmod(F.xxhash64("customer_id"), F.lit(FOLDS))
     as_observed, outcome = _with_variant(traits, F.col("treated")), F.col("observed_order_value")
     fits = [
-        partial(fit, participants.where(fold != k), as_observed, outcome, "gaussian", SHRINKAGE_CUSTOMERS)
+        partial(fit, participants.where(fold != k), as_observed, outcome, "gaussian")
         for k in range(FOLDS)
     ]
     models = side_by_side(orders.sparkSession, fits)
 
-    def expected(treated: bool) -> Column:
-        features = _with_variant(traits, F.lit(treated))
-        by_fold = (F.when(fold == k, model.predict(features)) for k, model in enumerate(models))
-        return F.round(F.coalesce(*by_fold), 2)
+    def scored(held_out: int, model: LinearModel) -> DataFrame:
+        sides = {"expected_value_a": False, "expected_value_b": True}
+        return accounts.where(fold == held_out).withColumns(
+            {
+                name: F.round(model.predict(_with_variant(traits, F.lit(treated))), 2)
+                for name, treated in sides.items()
+            }
+        )
 
     def variant(treated: Column) -> Column:
         return F.when(treated, TREATMENT).when(~treated, CONTROL)
 
     uplift = F.round(F.col("expected_value_b") - F.col("expected_value_a"), 2)
-    return accounts.withColumns(
-        {"expected_value_a": expected(False), "expected_value_b": expected(True)}
-    ).select(
+    return reduce(DataFrame.union, starmap(scored, enumerate(models))).select(
         "customer_id",
         "expected_value_a",
         "expected_value_b",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.operators.sizes import input_bytes, will_broadcast
+from tallycart.operators.sizes import fits_broadcast, input_bytes
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 500_000
@@ -16,8 +16,6 @@ MAX_HOT_KEYS = 1_000
 # One task gets through an input of this size faster than a job could look for its hot keys.
 SMALL_INPUT_BYTES = 32 * 2**20
 
-_LANE = "_lane"
-
 
 def lookup(
     facts: DataFrame,
@@ -26,36 +24,52 @@ def lookup(
     how: str = "inner",
     *,
     keys_from: DataFrame | None = None,
+    copies_from: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(dimension, on, how)``, without sending all rows of a hot key to one task.
 
-    A guest account or a best seller can hold a third of a table. If Spark broadcasts the dimension
-    the facts are not shuffled and that does no harm. Otherwise a sample finds the hot keys, their
-    facts are dealt out over lanes, and their dimension rows are copied to every lane. The sample
-    decides only how the work is spread, never the result.
+    A guest account or a best seller can hold a third of a table. A dimension within the session's
+    broadcast limit is broadcast, so the facts are not shuffled at all. Otherwise a sample finds the
+    hot keys, their facts are dealt out over lanes, and their dimension rows are copied to every
+    lane. The sample decides only how the work is spread, never the result.
 
-    ``keys_from`` is sampled in place of ``facts``; pass the source table when ``facts`` is costly
-    to compute. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``keys_from`` is sampled in
+    place of ``facts``; pass the source table when ``facts`` is costly to compute. If the dimension
+    of an inner join can repeat a key without bound too, pass its source table as ``copies_from``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
+    allowed = ("inner", "left", "left_semi", "left_anti") if copies_from is None else ("inner",)
+    if how not in allowed:
+        raise ValueError(f"this lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    sampled = facts if keys_from is None else keys_from
-    harmless = input_bytes(sampled) <= SMALL_INPUT_BYTES or will_broadcast(dimension)
-    hot = [] if harmless else hot_key_hashes(sampled, keys)
-    if not hot:
-        return facts.join(dimension, keys, how)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), keys, how)
+
+    source = facts if keys_from is None else keys_from
+    facts, dimension = _spread(facts, dimension, keys, source, "_fact_lane")
+    if copies_from is not None:
+        dimension, facts = _spread(dimension, facts, keys, copies_from, "_copy_lane")
+    lanes = [lane for lane in ("_fact_lane", "_copy_lane") if lane in facts.columns]
+    return facts.join(dimension, [*keys, *lanes], how).drop(*lanes)
 
-    lanes = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def _spread(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], source: DataFrame, lane: str
+) -> tuple[DataFrame, DataFrame]:
+    """For the hot keys of ``source``, put each dealt row in one lane and each copied row in all."""
+    hot = hot_key_hashes(source, keys) if input_bytes(source) > SMALL_INPUT_BYTES else []
+    if not hot:
+        return dealt, copied
     # Equal keys must hash alike on both sides, even if one side stores them in a wider type.
-    kinds = dict(sampled.dtypes)
+    kinds = dict(source.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(kinds[key]) for key in keys))
-    lanes_of_key = F.when(key_hash.isin(hot), lanes).otherwise(1)
+    partitions = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.when(key_hash.isin(hot), partitions).otherwise(1)
     # The partition number also separates rows that are copies of each other, and unlike a random
     # number it is the same when a lost task is run again.
-    dealt = facts.withColumn(_LANE, F.spark_partition_id() % lanes_of_key)
-    copied = dimension.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes_of_key - 1)))
-    return dealt.join(copied, [*keys, _LANE], how).drop(_LANE)
+    return (
+        dealt.withColumn(lane, F.spark_partition_id() % lanes),
+        copied.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1))),
+    )
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -1,4 +1,4 @@
-"""Exact ranks and running totals over groups too large for one task."""
+"""Sorting, exact ranks and running totals over groups too large for one task."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,15 @@ from tallycart.operators.joins import join_labels
 from tallycart.sources.scratch import materialize
 
 
+def sort_with_copies(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``rows.orderBy(*order)`` for rows of which any number may be equal.
+
+    Spark never cuts a run of equal sort keys between tasks. Breaking ties by the partition that a
+    row comes from lets it.
+    """
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def with_running_totals(
     rows: DataFrame, order: Sequence[Column | str], amount: str, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -9,7 +9,7 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
 
 
-def will_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.money import as_double, percent, ratio
 from tallycart.operators.components import connected_components
+from tallycart.operators.distinct import count_ids
 from tallycart.operators.itemsets import frequent_pairs, frequent_sets
 from tallycart.operators.joins import lookup
 from tallycart.sources.scratch import materialize
@@ -29,7 +30,7 @@ def _members(order_items: DataFrame) -> DataFrame:
 
 
 def _all_baskets(order_items: DataFrame) -> Column:
-    return _members(order_items).agg(F.count_distinct("basket")).scalar()
+    return count_ids(_members(order_items), "basket").scalar()
 
 
 def product_pairs(order_items: DataFrame, min_baskets: int) -> DataFrame:

@@ -17,6 +17,7 @@ from tallycart.functions.money import (
 )
 from tallycart.functions.rules import is_returned
 from tallycart.operators.joins import join_labels, lookup
+from tallycart.operators.ranking import sort_with_copies
 from tallycart.plans.frames import unique_lines, with_customer, with_product
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import open_shop
@@ -40,7 +41,7 @@ CATEGORY_TOTALS = ("revenue", "margin_sum", "margins", "total_orders", "returned
 
 
 def category_measures() -> dict[str, Column]:
-    """The reported measures. The margin is a plain mean over sold lines, not weighted by revenue."""
+    """The reported measures. The margin is a mean over sold lines, not weighted by revenue."""
     return {
         "total_revenue": as_double("revenue"),
         "average_margin_pct": rounded_ratio("margin_sum", "margins"),
@@ -169,9 +170,9 @@ def order_lines(
     order_items: DataFrame, products: DataFrame, orders: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Every line row paired with each row of its order, with product and customer details."""
-    sold = lookup(order_items, _with_dimensions(orders, customers), "order_id")
-    details = products.select("product_id", "category", "margin_pct")
-    return lookup(sold, details, "product_id", keys_from=order_items).select(
+    lines = with_product(order_items, products, "category", "margin_pct")
+    located = _with_dimensions(orders, customers)
+    return lookup(lines, located, "order_id", keys_from=order_items, copies_from=orders).select(
         "item_id",
         "order_id",
         "customer_id",
@@ -192,7 +193,8 @@ def order_line_dataset(
     order_items: DataFrame, products: DataFrame, orders: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """``order_lines`` by order date and line id, for a dashboard to filter as it likes."""
-    return order_lines(order_items, products, orders, customers).orderBy("order_date", "item_id")
+    lines = order_lines(order_items, products, orders, customers)
+    return sort_with_copies(lines, "order_date", "item_id")
 
 
 def category_profit_after_returns(

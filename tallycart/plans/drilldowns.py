@@ -5,7 +5,7 @@ Like the core reports they take the tables as loaded, so the two can be held aga
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallycart.functions.dates import month_start, year_month
@@ -29,16 +29,17 @@ from tallycart.functions.rules import (
     is_returned,
 )
 from tallycart.operators.joins import lookup
+from tallycart.operators.ranking import sort_with_copies
 from tallycart.plans.customers import spends_above_average
 from tallycart.plans.discounts import discount_habits
 from tallycart.plans.frames import buyers, dated, spend_by_customer, with_customer, with_product
-from tallycart.plans.revenue import monthly_totals, revenue_measures, revenue_totals
+from tallycart.plans.revenue import monthly_totals, revenue_by, revenue_measures, revenue_totals
 from tallycart.sources.shop import open_shop
 
 _ORDER_SUMMARY = ("order_id", "customer_id", "order_date", "net_amount")
 
 
-def _by_month(rows: DataFrame, day: str, *totals) -> DataFrame:
+def _by_month(rows: DataFrame, day: str, *totals: Column) -> DataFrame:
     months = rows.groupBy(month_start(day).alias("year_month")).agg(*totals)
     return months.withColumn("year_month", year_month("year_month"))
 
@@ -129,14 +130,16 @@ def run_monthly_revenue_by_customer_type(
         month_start("order_date").alias("month"),
         customer_type(new_days).alias("customer_type"),
     )
-    return totals.select(year_month("month").alias("year_month"), "customer_type", *revenue_measures())
+    return totals.select(
+        year_month("month").alias("year_month"), "customer_type", *revenue_measures()
+    )
 
 
 def run_channel_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales channel's monthly revenue against its last earlier month with orders."""
     orders = dated(open_shop(spark, data_dir).orders)
     previous = F.lag("revenue").over(Window.partitionBy("channel").orderBy("month"))
-    return revenue_totals(orders, "channel", month_start("order_date").alias("month")).select(
+    return revenue_by(orders, "channel", month_start("order_date").alias("month")).select(
         F.col("channel").alias("sales_channel"),
         year_month("month").alias("year_month"),
         as_double("revenue").alias("total_net_revenue"),
@@ -149,7 +152,7 @@ def run_regional_revenue_shares(spark: SparkSession, data_dir: str) -> DataFrame
     shop = open_shop(spark, data_dir)
     located = with_customer(shop.orders, shop.customers, "region")
     year_revenue = F.sum("revenue").over(Window.partitionBy("order_year"))
-    return revenue_totals(located, "order_year", "region").select(
+    return revenue_by(located, "order_year", "region").select(
         "order_year", "region", rounded_percent("revenue", year_revenue).alias("revenue_share_pct")
     )
 
@@ -278,7 +281,7 @@ def _sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = open_shop(spark, data_dir)
     lines = with_product(shop.order_items, shop.products, "category", "margin_pct")
     outcomes = shop.orders.select("order_id", "is_returned")
-    return lookup(lines, outcomes, "order_id", keys_from=shop.order_items)
+    return lookup(lines, outcomes, "order_id", keys_from=shop.order_items, copies_from=shop.orders)
 
 
 def run_sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,4 +325,4 @@ def run_campaign_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_campaigns_by_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """All campaign rows, from the largest budget down."""
     campaigns = open_shop(spark, data_dir).marketing.select("campaign_id", "channel", "budget")
-    return campaigns.orderBy(F.desc("budget"), "campaign_id")
+    return sort_with_copies(campaigns, F.desc("budget"), "campaign_id")

@@ -1,4 +1,4 @@
-"""Estimates from summaries of fixed size, for questions whose exact answer needs a large shuffle."""
+"""Estimates from summaries of fixed size, where the exact answer needs a large shuffle."""
 
 from collections.abc import Sequence
 
@@ -16,7 +16,8 @@ from tallycart.sources.store import publish
 # Distinct-count sketches have 2 ** 14 slots, for a standard error of about 0.8 percent.
 SKETCH_BITS = 14
 # A quantile's position is off by at most one part in this many.
-QUANTILE_ACCURACY = 5_000
+SPEND_ACCURACY = 2_500
+ORDER_VALUE_ACCURACY = 500
 TOP_PERCENTS = (1, 5, 10, 20, 50)
 # A best seller is on at least one in this many order lines.
 BEST_SELLER_ONE_IN = 1_000
@@ -57,7 +58,7 @@ def approx_spend_thresholds(
         buyers(orders, customers)
         .agg(
             F.count("spend").alias("buyers"),
-            F.percentile_approx(as_double("spend"), shares, QUANTILE_ACCURACY).alias("cuts"),
+            F.percentile_approx(as_double("spend"), shares, SPEND_ACCURACY).alias("cuts"),
         )
         .select("buyers", F.posexplode("cuts").alias("place", "spend_threshold"))
         .select(
@@ -69,10 +70,12 @@ def approx_spend_thresholds(
 
 
 def approx_order_value_quantiles(orders: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile amount per month and sales channel; copies count once."""
+    """Median, 90th and 99th percentile amount per month and sales channel. Copies count once."""
     priced = dated(orders).where(F.isnotnull("net_amount"))
     percentiles = (50, 90, 99)
-    cuts = F.percentile_approx("net_amount", [pct / 100 for pct in percentiles], QUANTILE_ACCURACY)
+    cuts = F.percentile_approx(
+        "net_amount", [pct / 100 for pct in percentiles], ORDER_VALUE_ACCURACY
+    )
     return (
         unique_orders(priced, month_start("order_date").alias("month"), "channel", "net_amount")
         .groupBy("month", "channel")
@@ -129,6 +132,7 @@ def approx_category_buyer_overlap(
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
         sketches.toDF("category_a", "sketch_a", "number")
+        .hint("shuffle_hash")
         .join(later.toDF("category_b", "sketch_b", "number"), "number")
         .withColumn("either_estimate", either)
         .select(

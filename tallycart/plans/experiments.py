@@ -163,7 +163,7 @@ def ab_test_cumulative_daily(orders: DataFrame, start: date = TEST_START) -> Dat
 
 
 def ab_test_assignment_check(orders: DataFrame, start: date = TEST_START) -> DataFrame:
-    """One row on whether the test can be trusted: stray assignments and the evenness of the split."""
+    """One row on whether the test can be trusted: stray assignments and an uneven split."""
     running = F.col("order_date") >= F.lit(start)
     relevant = dated(orders).where(running | has_variant()).withColumn("running", running)
     running = F.col("running")

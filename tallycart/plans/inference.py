@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycart.functions.money import as_double, percent, precise_ratio, ratio, sum_or_zero
-from tallycart.functions.rules import CONTROL, NEW_CUSTOMER_DAYS, TEST_START, TREATMENT, in_test
+from tallycart.functions.rules import (
+    CONTROL,
+    NEW_CUSTOMER_DAYS,
+    TEST_START,
+    TREATMENT,
+    in_test,
+    is_returned,
+)
 from tallycart.plans.experiments import of_variant, typed_test_orders
 from tallycart.plans.frames import customer_orders, unique_orders
 from tallycart.sources.scratch import materialize
@@ -30,15 +37,15 @@ RESAMPLES = 2003
 RESAMPLING_BLOCKS = 8192
 
 _SIDES = (("a", CONTROL), ("b", TREATMENT))
-_SIDE_TOTALS = ("orders_a", "spend_a", "orders_b", "spend_b")
+_SIDE_TOTALS = ("orders_a", "sum_a", "orders_b", "sum_b")
 
 
-def _side_totals() -> list[Column]:
-    """Aggregates: the number and the summed amount of the priced orders under each variant."""
+def _side_totals(column: str) -> list[Column]:
+    """Aggregates: under each variant, the orders with a value and the sum of the values."""
     totals = []
     for side, variant in _SIDES:
-        amount = of_variant(variant, "net_amount")
-        totals += [F.count(amount).alias(f"orders_{side}"), sum_or_zero(amount).alias(f"spend_{side}")]
+        value = of_variant(variant, column)
+        totals += [F.count(value).alias(f"orders_{side}"), sum_or_zero(value).alias(f"sum_{side}")]
     return totals
 
 
@@ -46,20 +53,15 @@ def _under_one_variant() -> Column:
     return (F.col("orders_a") > 0) != (F.col("orders_b") > 0)
 
 
-def ab_test_significance(
-    orders: DataFrame,
-    customers: DataFrame,
-    start: date = TEST_START,
-    new_days: int = NEW_CUSTOMER_DAYS,
-) -> DataFrame:
-    """A z-test of B's mean order amount against A's, with errors clustered by customer."""
-    priced = orders.where(F.isnotnull("net_amount"))
-    typed = typed_test_orders(priced, customers, start, new_days)
+def _compare_means(typed_orders: DataFrame, measure: Column, difference_name: str) -> DataFrame:
+    """Per segment, a z-test of B's mean ``measure`` against A's, clustered by customer."""
     clusters = materialize(
-        unique_orders(typed, "customer_id", "customer_type", "ab_variant", "net_amount")
+        unique_orders(
+            typed_orders, "customer_id", "customer_type", "ab_variant", measure.alias("value")
+        )
         .withColumn("segment", F.explode(F.array(F.lit("Overall"), "customer_type")))
         .groupBy("segment", "customer_id")
-        .agg(*_side_totals())
+        .agg(*_side_totals("value"))
     )
     # One row for each of the three segments.
     segments = clusters.groupBy("segment").agg(
@@ -68,12 +70,12 @@ def ab_test_significance(
     segments = segments.where((F.col("all_orders_a") > 0) & (F.col("all_orders_b") > 0))
 
     def mean(side: str) -> Column:
-        return precise_ratio(F.sum(f"spend_{side}"), F.sum(f"orders_{side}"))
+        return precise_ratio(F.sum(f"sum_{side}"), F.sum(f"orders_{side}"))
 
     def influence(side: str) -> Column:
         """How far a customer pulls a variant's mean. Exactly zero if they sit on it."""
-        all_orders, all_spend = F.col(f"all_orders_{side}"), F.col(f"all_spend_{side}")
-        excess = F.col(f"spend_{side}") * all_orders - all_spend * F.col(f"orders_{side}")
+        all_orders, all_sum = F.col(f"all_orders_{side}"), F.col(f"all_sum_{side}")
+        excess = F.col(f"sum_{side}") * all_orders - all_sum * F.col(f"orders_{side}")
         return ratio(excess, F.pow(all_orders, 2))
 
     tested = (
@@ -82,11 +84,11 @@ def ab_test_significance(
         .agg(
             F.sum("orders_a").alias("orders_a"),
             F.sum("orders_b").alias("orders_b"),
-            as_double(mean("b") - mean("a")).alias("aov_difference"),
+            as_double(mean("b") - mean("a")).alias(difference_name),
             F.sqrt(F.sum(F.pow(influence("b") - influence("a"), 2))).alias("standard_error"),
         )
     )
-    difference, error = F.col("aov_difference"), F.col("standard_error")
+    difference, error = F.col(difference_name), F.col("standard_error")
     z_score = ratio(difference, error)
     return tested.withColumns(
         {
@@ -98,6 +100,28 @@ def ab_test_significance(
     )
 
 
+def ab_test_significance(
+    orders: DataFrame,
+    customers: DataFrame,
+    start: date = TEST_START,
+    new_days: int = NEW_CUSTOMER_DAYS,
+) -> DataFrame:
+    """A z-test of B's mean order amount against A's, overall and per customer type."""
+    typed = typed_test_orders(orders.where(F.isnotnull("net_amount")), customers, start, new_days)
+    return _compare_means(typed, F.col("net_amount"), "aov_difference")
+
+
+def ab_test_return_guardrail(
+    orders: DataFrame,
+    customers: DataFrame,
+    start: date = TEST_START,
+    new_days: int = NEW_CUSTOMER_DAYS,
+) -> DataFrame:
+    """The same test on the return rate in percent: larger orders that come back are no gain."""
+    typed = typed_test_orders(orders, customers, start, new_days)
+    return _compare_means(typed, is_returned().cast("decimal(1,0)") * 100, "return_rate_difference")
+
+
 def ab_test_pre_period_adjusted(orders: DataFrame, start: date = TEST_START) -> DataFrame:
     """Each variant's mean order value per customer, adjusted for their orders before the test.
 
@@ -113,20 +137,21 @@ def ab_test_pre_period_adjusted(orders: DataFrame, start: date = TEST_START) ->
         customer_orders(relevant, test_variant, "net_amount")
         .groupBy("customer_id")
         .agg(
-            *_side_totals(),
+            *_side_totals("net_amount"),
             precise_ratio(F.sum(earlier_amount), F.count(earlier_amount)).alias("before"),
         )
         .where(_under_one_variant())
         .select(
             F.when(F.col("orders_a") > 0, CONTROL).otherwise(TREATMENT).alias("ab_variant"),
             as_double("before").alias("before"),
-            ratio(F.col("spend_a") + F.col("spend_b"), F.col("orders_a") + F.col("orders_b")).alias(
+            ratio(F.col("sum_a") + F.col("sum_b"), F.col("orders_a") + F.col("orders_b")).alias(
                 "during"
             ),
         )
     )
     # Customers without earlier orders are placed on the mean, where they add nothing to the slope.
-    slope, centre = participants.agg(F.regr_slope("during", "before"), F.avg("before")).first()
+    fitted = F.when(F.max("before") > F.min("before"), F.regr_slope("during", "before"))
+    slope, centre = participants.agg(fitted, F.avg("before")).first()
     theta = slope or 0.0
     adjusted = F.col("during") - theta * F.coalesce(F.col("before") - (centre or 0.0), F.lit(0.0))
     return participants.groupBy("ab_variant").agg(
@@ -165,7 +190,7 @@ def ab_test_bootstrap_interval(
     blocks = (
         customer_orders(test_orders, "ab_variant", "net_amount")
         .groupBy("customer_id")
-        .agg(*_side_totals())
+        .agg(*_side_totals("net_amount"))
         .where(_under_one_variant())
         .groupBy(draw("block", "customer_id", RESAMPLING_BLOCKS).alias("block"))
         .agg(
@@ -195,9 +220,9 @@ def ab_test_bootstrap_interval(
             )
         )
     )
-    mean_a, mean_b = ratio("spend_a", "orders_a"), ratio("spend_b", "orders_b")
+    mean_a, mean_b = ratio("sum_a", "orders_a"), ratio("sum_b", "orders_b")
     # Sums of cents that cancel out leave a speck of floating-point dust, which is no divisor.
-    uplift = F.when(F.round("spend_a", 2) != 0, percent(mean_b - mean_a, mean_a))
+    uplift = F.when(F.round("sum_a", 2) != 0, percent(mean_b - mean_a, mean_a))
     estimate = F.max(F.when(observed, uplift))
 
     def bound(share: float) -> Column:
@@ -221,6 +246,14 @@ def run_ab_test_significance(
     return ab_test_significance(shop.orders, shop.customers, start, new_days)
 
 
+def run_ab_test_return_guardrail(
+    spark: SparkSession, data_dir: str, start: date = TEST_START, new_days: int = NEW_CUSTOMER_DAYS
+) -> DataFrame:
+    """Whether variant B changes the return rate, overall and by customer type."""
+    shop = open_shop(spark, data_dir)
+    return ab_test_return_guardrail(shop.orders, shop.customers, start, new_days)
+
+
 def run_ab_test_pre_period_adjusted(
     spark: SparkSession, data_dir: str, start: date = TEST_START
 ) -> DataFrame:

@@ -65,10 +65,14 @@ def channel_value_curve(
     horizon only if the order history covers all of it. Copies count once.
     """
     early = with_customer(orders, customers, "acquisition_channel", "signup_date")
-    early = early.withColumn("age", days_since_signup()).where(F.col("age").between(0, max(horizons)))
+    early = early.withColumn("age", days_since_signup()).where(
+        F.col("age").between(0, max(horizons))
+    )
     spend_within = [F.sum(F.when(F.col("age") <= days, F.col("net_amount"))) for days in horizons]
     purchases = (
-        unique_orders(early, "customer_id", "acquisition_channel", "signup_date", "age", "net_amount")
+        unique_orders(
+            early, "customer_id", "acquisition_channel", "signup_date", "age", "net_amount"
+        )
         .groupBy("customer_id", "acquisition_channel", "signup_date")
         .agg(F.min("age").alias("first_age"), F.array(*spend_within).alias("spend_within"))
     )

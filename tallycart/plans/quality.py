@@ -3,14 +3,23 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallycart.functions.money import as_double, or_zero, sum_or_zero
 from tallycart.functions.rules import days_since_signup, discount_out_of_range, period_mismatch
+from tallycart.operators.distinct import count_ids
 from tallycart.plans.frames import unique_lines, with_customer
 from tallycart.sources.shop import Shop, open_shop
 
+# The text columns that reports group by.
+LABEL_COLUMNS = {
+    "customers": ("region", "acquisition_channel"),
+    "orders": ("ab_variant", "device", "channel"),
+    "products": ("category",),
+    "marketing": ("channel",),
+}
+
 
 def _report(
     rows: DataFrame, totals: Mapping[str, Column], failures: Mapping[tuple[str, str], Column]
@@ -36,8 +45,14 @@ def _nulls(column: str) -> Column:
     return F.count_if(F.isnull(column))
 
 
-def _repeats(column: str) -> Column:
-    return F.count("*") - F.count_distinct(column)
+def _checks_with_repeats(rows: DataFrame, table: str, **failed: Column) -> DataFrame:
+    """``_row_checks`` and, in the same pass, the rows beyond the first of their id."""
+    counts = count_ids(rows, rows.columns[0], rows_seen=F.count("*"), **failed)
+    total = sum_or_zero("rows_seen")
+    failures = {(table, name): sum_or_zero(name) for name in failed}
+    return _report(
+        counts, {table: total}, {(table, "repeated_id"): total - F.sum("ids"), **failures}
+    )
 
 
 def _order_id_checks(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -92,12 +107,7 @@ def source_integrity_audit(shop: Shop) -> DataFrame:
         ),
         _order_id_checks(shop.orders, shop.order_items),
         _product_id_check(shop.order_items, shop.products),
-        _row_checks(
-            shop.order_items,
-            "order_items",
-            repeated_id=_repeats("item_id"),
-            missing_amount=_nulls("line_total"),
-        ),
+        _checks_with_repeats(shop.order_items, "order_items", missing_amount=_nulls("line_total")),
         _row_checks(
             shop.customers,
             "customers",
@@ -111,12 +121,7 @@ def source_integrity_audit(shop: Shop) -> DataFrame:
             missing_category=_nulls("category"),
             missing_margin=_nulls("margin_pct"),
         ),
-        _row_checks(
-            shop.marketing,
-            "marketing",
-            repeated_id=_repeats("campaign_id"),
-            missing_budget=_nulls("budget"),
-        ),
+        _checks_with_repeats(shop.marketing, "marketing", missing_budget=_nulls("budget")),
     ]
     return reduce(DataFrame.union, parts)
 
@@ -159,8 +164,38 @@ def order_line_reconciliation(orders: DataFrame, order_items: DataFrame) -> Data
     )
 
 
+def label_spelling_variants(shop: Shop) -> DataFrame:
+    """The stray spellings of each label, beside the usual one and with their rows as loaded.
+
+    Reports compare text exactly, so every stray spelling is a group of its own in them. Spellings
+    are taken for one label if they differ only in case, outer spaces or Unicode form.
+    """
+    spellings = reduce(
+        DataFrame.union,
+        (
+            getattr(shop, table)
+            .unpivot(
+                [F.lit(f"shop_{table}").alias("table_name")], columns, "column_name", "spelling"
+            )
+            for table, columns in LABEL_COLUMNS.items()
+        ),
+    )
+    label = F.collate(F.trim("spelling"), "UNICODE_CI")
+    # The window runs over the spellings of one label.
+    commonest_first = Window.partitionBy("table_name", "column_name", label).orderBy(
+        F.desc("total_rows"), "spelling"
+    )
+    return (
+        spellings.where(F.isnotnull("spelling"))
+        .groupBy("table_name", "column_name", "spelling")
+        .agg(F.count("*").alias("total_rows"))
+        .withColumn("usual_spelling", F.first("spelling").over(commonest_first))
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )
+
+
 def validate_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each order once and unchanged, with its ``copies`` and the first ``reason`` to set it aside."""
+    """Each order once and unchanged, with its ``copies`` and the first ``reason`` against it."""
     reason = (
         F.when(F.isnull("order_date"), "missing_date")
         .when(F.isnull("net_amount"), "missing_amount")
@@ -184,3 +219,8 @@ def run_order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     """The orders that make category revenue differ from net revenue."""
     shop = open_shop(spark, data_dir)
     return order_line_reconciliation(shop.orders, shop.order_items)
+
+
+def run_label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stray spellings that split a region, channel, device or category in the reports."""
+    return label_spelling_variants(open_shop(spark, data_dir))

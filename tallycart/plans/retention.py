@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.dates import month_number, month_start, year_month
 from tallycart.functions.money import as_double, percent, ratio, sum_or_zero
+from tallycart.functions.rules import HIGH_DISCOUNT_PCT, discount_segment
 from tallycart.operators.ranking import with_running_totals
 from tallycart.plans.frames import customer_orders
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import open_shop
 
 RFM_SCORES = 5
+LOYALTY_DAYS = 180
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    """Buyers by the month of their first order: how many order in each later month, and for what."""
+    """Buyers by the month of their first order: how many order in each later month."""
     # After this step even the busiest account has only one row per month.
     active_months = (
         customer_orders(orders, "net_amount")
@@ -37,6 +39,39 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def first_order_discount_loyalty(
+    orders: DataFrame, days: int = LOYALTY_DAYS, threshold: float = HIGH_DISCOUNT_PCT
+) -> DataFrame:
+    """Whether buyers won with a deep discount come back, by the year of their first order.
+
+    A segment drawn from all of a customer's orders favours one-time buyers for the extremes. This
+    one is fixed by the first order day, and everyone is followed for the same number of ``days``;
+    buyers for whom the order history ends sooner are left out.
+    """
+    customer = Window.partitionBy("customer_id").orderBy("order_date")
+    latest_day = orders.agg(F.max("order_date")).scalar()
+    follows = F.datediff("order_date", "first_day").between(1, days)
+    followed = (
+        customer_orders(orders, "net_amount", "discount_pct")
+        .groupBy("customer_id", "order_date")
+        .agg(discount_segment(threshold).alias("segment"), F.sum("net_amount").alias("spend"))
+        .withColumn("first_day", F.first("order_date").over(customer))
+        .withColumn("discount_segment", F.first("segment").over(customer))
+        .where(F.date_add("first_day", days) <= latest_day)
+        .groupBy("customer_id", "first_day", "discount_segment")
+        .agg(
+            F.bool_or(follows).alias("came_back"),
+            F.sum(F.when(follows, F.col("spend"))).alias("spend"),
+        )
+    )
+    return followed.groupBy(F.year("first_day").alias("cohort_year"), "discount_segment").agg(
+        F.count("*").alias("buyers"),
+        F.count_if("came_back").alias("repeat_buyers"),
+        percent(F.count_if("came_back"), F.count("*")).alias("repeat_pct"),
+        ratio(sum_or_zero("spend"), F.count("*")).alias("later_revenue_per_buyer"),
+    )
+
+
 def repeat_purchase_intervals(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Repeat buyers and the days between their consecutive orders, per acquisition channel.
 
@@ -141,6 +176,16 @@ def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(open_shop(spark, data_dir).orders)
 
 
+def run_first_order_discount_loyalty(
+    spark: SparkSession,
+    data_dir: str,
+    days: int = LOYALTY_DAYS,
+    threshold: float = HIGH_DISCOUNT_PCT,
+) -> DataFrame:
+    """Whether buyers whose first order was deeply discounted come back as often as the others."""
+    return first_order_discount_loyalty(open_shop(spark, data_dir).orders, days, threshold)
+
+
 def run_repeat_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each channel's buyers order again, and how long they wait."""
     shop = open_shop(spark, data_dir)

@@ -10,11 +10,13 @@ from tallycart.errors import TotalsMismatch
 from tallycart.functions.dates import month_start, year_month
 from tallycart.functions.money import (
     as_double,
+    ratio,
     rounded_growth,
     rounded_percent,
     rounded_ratio,
     sum_or_zero,
 )
+from tallycart.operators.distinct import count_ids
 from tallycart.plans.frames import customer_orders, dated, unique_orders, with_customer
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import open_shop
@@ -23,11 +25,15 @@ WEEK_DAYS = 7
 FOUR_WEEK_DAYS = 28
 
 
+def revenue_by(orders: DataFrame, *keys: Column | str) -> DataFrame:
+    """Exact ``revenue`` per group of order rows as loaded."""
+    return orders.groupBy(*keys).agg(F.sum("net_amount").alias("revenue"))
+
+
 def revenue_totals(orders: DataFrame, *keys: Column | str) -> DataFrame:
     """Exact ``revenue`` and distinct ``total_orders`` per group of order rows as loaded."""
-    return orders.groupBy(*keys).agg(
-        F.sum("net_amount").alias("revenue"), F.count_distinct("order_id").alias("total_orders")
-    )
+    totals = count_ids(orders, "order_id", keys, revenue=F.sum("net_amount"))
+    return totals.withColumnRenamed("ids", "total_orders")
 
 
 def revenue_measures() -> list[Column]:
@@ -44,14 +50,10 @@ def monthly_totals(orders: DataFrame) -> DataFrame:
     return revenue_totals(orders, month_start("order_date").alias("month"))
 
 
-def _regional_years(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return revenue_totals(with_customer(orders, customers, "region"), "region", "order_year")
-
-
 def revenue_by_region_year(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, orders and average order value of known customers, by region and stored year."""
     return (
-        _regional_years(orders, customers)
+        revenue_totals(with_customer(orders, customers, "region"), "region", "order_year")
         .select("region", "order_year", *revenue_measures())
         .orderBy("region", "order_year")
     )
@@ -61,7 +63,7 @@ def regional_yoy_growth(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each region's yearly revenue, as loaded, beside that of its last earlier year with orders."""
     previous = F.lag("revenue").over(Window.partitionBy("region").orderBy("order_year"))
     return (
-        _regional_years(orders, customers)
+        revenue_by(with_customer(orders, customers, "region"), "region", "order_year")
         .withColumn("previous", previous)
         .select(
             "region",
@@ -114,7 +116,7 @@ def monthly_seasonality(orders: DataFrame) -> DataFrame:
     """
     year = Window.partitionBy("order_year")
     year_before = Window.partitionBy("order_month").orderBy("order_year").rangeBetween(-1, -1)
-    months = revenue_totals(
+    months = revenue_by(
         dated(orders),
         F.year("order_date").alias("order_year"),
         F.month("order_date").alias("order_month"),
@@ -180,6 +182,42 @@ def daily_revenue_rolling(orders: DataFrame) -> DataFrame:
     )
 
 
+def regional_growth_levers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Split each region's yearly change into more buyers, more orders per buyer and larger orders.
+
+    Revenue is the product of the three. They are moved from last year's value to this year's in
+    that order, so the effects add up to the change. Years come from the order date, copies count
+    once, and a region appears for the years in which it also had orders the year before.
+    """
+    located = with_customer(dated(orders), customers, "region")
+    figures = {
+        "buyers": F.count_distinct("customer_id"),
+        "total_orders": F.count("*"),
+        "revenue": sum_or_zero("net_amount"),
+    }
+    year_before = Window.partitionBy("region").orderBy("order_year").rangeBetween(-1, -1)
+    years = (
+        customer_orders(located, "region", "net_amount")
+        .groupBy("region", F.year("order_date").alias("order_year"))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .withColumns({f"earlier_{name}": F.max(name).over(year_before) for name in figures})
+        .where(F.isnotnull("earlier_buyers"))
+    )
+    revenue, earlier = F.col("revenue"), F.col("earlier_revenue")
+    with_new_buyers = ratio(earlier * F.col("buyers"), "earlier_buyers")
+    with_new_orders = ratio(earlier * F.col("total_orders"), "earlier_total_orders")
+    return years.select(
+        "region",
+        "order_year",
+        "buyers",
+        "total_orders",
+        as_double(revenue - earlier).alias("revenue_change"),
+        (with_new_buyers - earlier).alias("buyer_effect"),
+        (with_new_orders - with_new_buyers).alias("frequency_effect"),
+        (revenue - with_new_orders).alias("order_value_effect"),
+    )
+
+
 def regional_growth_bridge(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Split each region's yearly change into customers gained, lost, spending more and less.
 
@@ -253,6 +291,12 @@ def run_daily_revenue_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_revenue_rolling(open_shop(spark, data_dir).orders)
 
 
+def run_regional_growth_levers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each region grew through more buyers, more frequent orders or larger orders."""
+    shop = open_shop(spark, data_dir)
+    return regional_growth_levers(shop.orders, shop.customers)
+
+
 def run_regional_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's yearly revenue change, explained by what its customers did."""
     shop = open_shop(spark, data_dir)

@@ -34,7 +34,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def _without_exponent(number: Column) -> Column:
-    """Spark would write 12345678.9 as 1.23456789E7, which not every dashboard takes for a number."""
+    """Spark would write 12345678.9 as 1.23456789E7, which not every tool takes for a number."""
     digits = number.try_cast("decimal(38,10)").cast("string")
     large = F.when(F.abs(number) >= 1e7, F.regexp_replace(digits, r"(?<=\d)0+$", ""))
     return F.coalesce(large, number.cast("string"))
@@ -55,7 +55,9 @@ def in_written_order(dataset: DataFrame) -> DataFrame:
         return dataset
     if len(files) > MAX_CHAINED_FILES:
         return dataset.orderBy("_metadata.file_name", F.monotonically_increasing_id())
-    return reduce(DataFrame.union, (read_csv(dataset.sparkSession, f, dataset.schema) for f in files))
+    return reduce(
+        DataFrame.union, (read_csv(dataset.sparkSession, f, dataset.schema) for f in files)
+    )
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

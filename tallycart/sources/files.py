@@ -23,6 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    """The parent folder's name and the own name of everything that matches the pattern."""
+    storage, location = locate(spark, pattern)
+    paths = (match.getPath() for match in storage.globStatus(location) or [])
+    return [(path.getParent().getName(), path.getName()) for path in paths]
+
+
 def read_last(spark: SparkSession, pattern: str) -> str | None:
     """The text of the file that comes last by name among those that match, if any does."""
     storage, location = locate(spark, pattern)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallycart.sources.csv_files import read_csv, write_csv
-from tallycart.sources.files import create_whole, read_last
+from tallycart.sources.files import create_whole, names_matching, read_last
 from tallycart.sources.scratch import Scratch, new_folder
 
 
@@ -61,9 +61,15 @@ class Store:
         """The committed rows of a table."""
         return self._read(self._commit["tables"][table])
 
+    def unused_paths(self) -> list[str]:
+        """The folders of replaced tables and stopped runs, for housekeeping while no job runs."""
+        used = {path for table in self.tables for path in self.paths(table)}
+        found = names_matching(self.spark, f"{self.root}/v[0-9]*-*/*")
+        return sorted({f"{self.root}/{version}/{table}" for version, table in found} - used)
+
     @contextmanager
     def transaction(self, **notes) -> Iterator["Transaction"]:
-        """Commit the block's writes and ``notes`` at its end, unless it raises or changes nothing."""
+        """Commit the block's writes and ``notes``, unless it raises or changes nothing."""
         change = Transaction(self, dict(self._commit["tables"]))
         try:
             yield change

@@ -234,7 +234,9 @@ def live_customer_spend(feed: DataFrame, orders: DataFrame, customers: DataFrame
         if merged := ledger(change.store).merge(change, change.hold(batch)):
             spends = table(change.store)
             moves = change.hold(
-                add_up(["customer_id"], measures, entries(merged.after), minus=entries(merged.before))
+                add_up(
+                    ["customer_id"], measures, entries(merged.after), minus=entries(merged.before)
+                )
             )
             totals = add_up(["customer_id"], measures, spends.read(keys=moves), moves)
             spends.write(change, reported(totals), cleared=moves.dropna(subset="customer_id"))

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycart.pipelines.reports import CORE_REPORTS, Report, describe_stored
 from tallycart.plans.quality import validate_orders
 from tallycart.session import side_by_side
 from tallycart.sources.shop import Shop, check_tables, open_shop
 from tallycart.sources.store import Store
+from tallycart.workflows.reports import CORE_REPORTS, Report, describe_stored
 
 PUBLISHED_ORDERS = "published_orders"
 QUARANTINED_ORDERS = "quarantined_orders"

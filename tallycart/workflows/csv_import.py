@@ -24,7 +24,7 @@ from tallycart.sources.store import Store, Transaction
 REJECTED_LINES = "rejected_lines"
 IMPORTED_FILES = "imported_files"
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def _belongs_to(table: str) -> Column:
@@ -65,7 +65,9 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("names") & F.forall("declared", named_once))
         .select(
-            "file_name", F.size("names").alias("width"), F.transform("declared", place).alias("places")
+            "file_name", F.size("names").alias("width"), F.transform(
+                "declared", place
+            ).alias("places")
         )
     )
 
@@ -153,7 +155,9 @@ def _account(
 
 def awaiting_import(spark: SparkSession, data_dir: str, raw_files: bool) -> DataFrame:
     """The lines to import: the CSV lines table in ``data_dir``, or the raw files under it."""
-    return read_numbered_lines(spark, data_dir) if raw_files else open_shop(spark, data_dir).csv_lines
+    return (
+        read_numbered_lines(spark, data_dir) if raw_files else open_shop(spark, data_dir).csv_lines
+    )
 
 
 def run_import_csv_tables(

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.money import as_double
 from tallycart.functions.rules import HIGH_DISCOUNT_PCT, NEW_CUSTOMER_DAYS, TEST_START
-from tallycart.pipelines import reports
-from tallycart.pipelines.reports import DASHBOARD_DATASETS, EXACT_AMOUNT, Report, describe_stored
 from tallycart.plans.revenue import check_control_totals, monthly_revenue_control_totals
 from tallycart.session import side_by_side
 from tallycart.sources.csv_files import in_written_order
 from tallycart.sources.shop import Shop, check_tables, open_shop
 from tallycart.sources.store import Store
+from tallycart.workflows import reports
+from tallycart.workflows.reports import DASHBOARD_DATASETS, EXACT_AMOUNT, Report, describe_stored
 
 
 def export_datasets(shop: Shop, store: Store, **notes) -> None:
@@ -57,8 +57,10 @@ def _export(
 def run_export_csv_datasets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export all seven dashboard datasets, checked against the control totals, and describe them."""
-    check_tables(spark, data_dir, sorted({t for report in DASHBOARD_DATASETS for t in report.tables}))
+    """Export the seven dashboard datasets, checked against control totals, and describe them."""
+    check_tables(
+        spark, data_dir, sorted({t for report in DASHBOARD_DATASETS for t in report.tables})
+    )
     store = Store(spark, output_dir)
     export_datasets(open_shop(spark, data_dir), store)
     return describe_stored(store, DASHBOARD_DATASETS, "dataset")

@@ -4,14 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycart.pipelines.core_reports import store_core_reports
-from tallycart.pipelines.csv_import import awaiting_import, import_lines
-from tallycart.pipelines.dashboard import export_datasets
-from tallycart.pipelines.reports import CORE_REPORTS, DASHBOARD_DATASETS, describe_stored
 from tallycart.session import side_by_side
 from tallycart.sources.scratch import new_folder
 from tallycart.sources.shop import Shop
 from tallycart.sources.store import Store
+from tallycart.workflows.core_reports import store_core_reports
+from tallycart.workflows.csv_import import awaiting_import, import_lines
+from tallycart.workflows.dashboard import export_datasets
+from tallycart.workflows.reports import CORE_REPORTS, DASHBOARD_DATASETS, describe_stored
 
 
 def csv_to_dashboard(lines: DataFrame, output_dir: str) -> DataFrame:

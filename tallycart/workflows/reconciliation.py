@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallycart.errors import TotalsMismatch
 from tallycart.functions.money import as_double, sum_or_zero
 from tallycart.functions.rules import in_test
-from tallycart.pipelines import reports
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import Shop, open_shop
+from tallycart.workflows import reports
 
 # These reports join nothing, so they must account for every cent of their source.
 _COMPLETE = (reports.BY_MONTH, reports.BY_DISCOUNT, reports.BY_VARIANT)
@@ -22,7 +22,11 @@ def report_reconciliation(shop: Shop) -> DataFrame:
     """Source revenue, reported revenue and their difference for nine reports, exact to the cent."""
     sources = [
         (shop.orders, "net_amount", (reports.BY_MONTH, reports.BY_DISCOUNT, *_OF_KNOWN_CUSTOMERS)),
-        (shop.orders.where(in_test()), "net_amount", (reports.BY_VARIANT, reports.BY_VARIANT_AND_TYPE)),
+        (
+            shop.orders.where(in_test()),
+            "net_amount",
+            (reports.BY_VARIANT, reports.BY_VARIANT_AND_TYPE),
+        ),
         (shop.order_items, "line_total", (reports.BY_CATEGORY, reports.BY_LINE)),
     ]
     entries = []

@@ -1,4 +1,4 @@
-"""The reports that the pipelines publish, and how to total up what they hold."""
+"""The reports that the workflows publish, and how to total up what they hold."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ EXACT_AMOUNT = "decimal(28,2)"
 
 @dataclass(frozen=True)
 class Report:
-    """A report's function, the source tables that it takes and the column that holds its revenue."""
+    """A report's function, the source tables that it takes and its revenue column."""
 
     compute: Callable[..., DataFrame]
     tables: tuple[str, ...]

@@ -15,9 +15,13 @@ from tests.support import session_settings, write_shop
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "1m",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+    }
+    session = build_session("local[*]", settings)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")

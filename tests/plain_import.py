@@ -39,12 +39,16 @@ def value(text, kind):
     text = text.strip(" ")
     if kind.typeName() == "date":
         try:
-            return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.A) else None
+            return (
+                date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.A) else None
+            )
         except ValueError:
             return None
     if kind.typeName() == "decimal":
-        readable = re.fullmatch(r"-?\d+(\.\d{0,2})?", text, re.A)
-        return Decimal(text) if readable and abs(Decimal(text)) < 10 ** (kind.precision - 2) else None
+        readable = re.fullmatch(r"-?\d+(\.\d{1,2})?", text, re.A)
+        return (
+            Decimal(text) if readable and abs(Decimal(text)) < 10 ** (kind.precision - 2) else None
+        )
     limit = 2**63 if kind.typeName() == "long" else 2**31
     return int(text) if re.fullmatch(r"-?\d+", text, re.A) and -limit <= int(text) < limit else None
 
@@ -58,7 +62,7 @@ def run(lines):
     for file_name, texts in files.items():
         folder, slash, _ = file_name.partition("/")
         schema = CORE_TABLES.get(folder) if slash else None
-        header = split((texts.get(1) or "").removeprefix("﻿")) or []
+        header = split((texts.get(1) or "").removeprefix("\ufeff")) or []
         header = [FULL_NAMES.get(name, name) for name in header]
         usable = schema and all(header.count(name) == 1 for name in schema.names)
         data = {line_no: split(text) for line_no, text in texts.items() if line_no > 1 and text}

@@ -8,7 +8,7 @@ FEED_START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
 def order(order_id, customer_id, day, amount, **others):
-    """An order whose stored year and month agree with its date, and whose other columns are null."""
+    """An order whose stored year and month agree with its date. Other columns are null."""
     day = date.fromisoformat(day) if isinstance(day, str) else day
     period = {"order_year": day.year, "order_month": day.month} if day else {}
     known = {"order_id": order_id, "customer_id": customer_id, "order_date": day}
@@ -124,8 +124,18 @@ def messy_shop(seed, orders=500):
         return draw.sample(rows, len(rows))
 
     customers, products = max(orders // 6, 2), max(orders // 14, 2)
+    regions = ("North", "north", "Île", "I\N{COMBINING CIRCUMFLEX ACCENT}le", "", "Ｗest", "🌍")
     channels = ("Search", "Social", "search", " Email", "", "Ads|" + "x" * 300)
-    categories = ("Books", "Books ", "Toys, Games", '32" screens', "Café", "Café", "", "🌿")
+    categories = (
+        "Books",
+        "Books ",
+        "Toys, Games",
+        '32" screens',
+        "Café",
+        "Cafe\N{COMBINING ACUTE ACCENT}",
+        "",
+        "🌿",
+    )
     feed = []
     for number in range(max(orders // 3, 1)):
         op = draw.choice(["insert", "update", "update", "delete", "DELETE"])
@@ -134,7 +144,7 @@ def messy_shop(seed, orders=500):
         feed.append(change(number, op, draw.randrange(30) * 6, row, draw.choice([0, 24, 25, 300])))
     return {
         "customers": [
-            (big + n, pick("North", "north", "Île", "Île", "", "Ｗest", "🌍"), pick(*channels), day())
+            (big + n, pick(*regions), pick(*channels), day())
             for n in range(customers)
         ],
         "orders": with_copies([some_order(big + n) for n in range(orders)]),
@@ -145,12 +155,20 @@ def messy_shop(seed, orders=500):
             ]
         ),
         "products": [
-            (big + n, pick(*categories), pick(0, -12, 10, "33.33", "47.51"), pick("Mug", "a\nb" * 3000))
+            (
+                big + n,
+                pick(*categories),
+                pick(0, -12, 10, "33.33", "47.51"),
+                pick("Mug", "a\nb" * 3000),
+            )
             for n in range(products)
         ],
         "marketing": with_copies(
             [(1, "Free", 0, 75, day()), (2, "Flat", 50, 80, day()), (3, "Flat", 50, 90, day())]
-            + [(big + n, pick(*channels[:4]), amount(), amount(), day()) for n in range(orders // 8)]
+            + [
+                (big + n, pick(*channels[:4]), amount(), amount(), day())
+                for n in range(orders // 8)
+            ]
         ),
         "order_feed": with_copies(feed),
     }

@@ -84,7 +84,7 @@ def assert_same_rows(found, expected, ordered=False):
 
 
 def assert_matches_sql(result, job, data_dir):
-    """Names, types and rows must be those of the job's plain SQL, and in its order if it has one."""
+    """Names, types and rows must be those of the job's plain SQL, in its order if it has one."""
     sql = plain_sql(job)
     with duck(data_dir) as connection:
         described = connection.sql(f"DESCRIBE {sql}").fetchall()

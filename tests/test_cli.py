@@ -14,16 +14,22 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_report_is_printed_and_stored(spark, worked_dir, tmp_path, capsys):
-    assert main(["top_customers_by_spend", worked_dir, "--top", "2", "--output-dir", str(tmp_path)]) == 0
+    assert main(
+        ["top_customers_by_spend", worked_dir, "--top", "2", "--output-dir", str(tmp_path)]
+    ) == 0
     assert "total_spend" in capsys.readouterr().out
     assert Store(spark, tmp_path).read("top_customers_by_spend").count() == 2
 
 
 def test_a_job_that_stores_its_own_outputs_is_given_the_folder(spark, worked_dir, tmp_path):
-    assert main(["ab_test_overall", worked_dir, "--start", "2024-08-01", "--output-dir", str(tmp_path)]) == 0
+    assert main(
+        ["ab_test_overall", worked_dir, "--start", "2024-08-01", "--output-dir", str(tmp_path)]
+    ) == 0
     assert Store(spark, tmp_path).read("tableau_a5_ab_overall").count() == 1
 
 
 def test_a_failed_check_is_explained_and_fails_the_command(spark, worked_dir, capsys):
-    assert main(["monthly_revenue_control_totals", worked_dir, "--expected", '{"total_orders": 13}']) == 1
+    assert main(
+        ["monthly_revenue_control_totals", worked_dir, "--expected", '{"total_orders": 13}']
+    ) == 1
     assert "total_orders is 12, expected 13" in capsys.readouterr().err

@@ -5,18 +5,19 @@ import random
 import pytest
 
 from tallycart import Store
-from tallycart.pipelines import csv_import
 from tallycart.sources.schemas import ORDERS
+from tallycart.workflows import csv_import
 from tests import plain_import
 from tests.support import add_file, assert_same_rows, query, rows_of, write_shop
 
 # Made-up fields, most of them deliberately corrupt.
 ODD_FIELDS = [
-    *("", '""', " ", "7", "-7", "+7", "007", " 7 ", '"7"', '" 7 "', ' "7"', '"7" ', "7\t", "7\n", "٧"),
+    *("", '""', " ", "7", "-7", "+7", "007", " 7 ", '"7"', '" 7 "', ' "7"', '"7" '),
+    *("7\t", "7\n", "\N{ARABIC-INDIC DIGIT SEVEN}"),
     *("1e2", "1.5", "1.50", "1.505", "-0.00", ".5", "5.", "-", "999.99", "1000", "0" * 60 + "1"),
     *("2147483647", "2147483648", "-9223372036854775808", "9223372036854775808", "9" * 50),
     *("2024-02-29", "2023-02-29", "2024-2-9", "0000-01-01", "0001-01-01", "2024-01-01T00:00"),
-    *('"a,b"', '"a""b"', '""""', 'a"b', '"open', '"""7"""', '"two\nlines"', "Café 🌿", "﻿7"),
+    *('"a,b"', '"a""b"', '""""', 'a"b', '"open', '"""7"""', '"two\nlines"', "Café 🌿", "\ufeff7"),
 ]
 
 
@@ -26,7 +27,9 @@ def numbered(files):
 
 def assert_imports_like_plain_python(spark, data_dir, output_dir):
     tables, accounts = plain_import.run(query(data_dir, "FROM shop_csv_lines"))
-    assert_same_rows(rows_of(csv_import.run_import_csv_tables(spark, data_dir, output_dir)), accounts)
+    assert_same_rows(
+        rows_of(csv_import.run_import_csv_tables(spark, data_dir, output_dir)), accounts
+    )
     for table, rows in tables.items():
         assert_same_rows(rows_of(Store(spark, output_dir).read(table)), rows)
 
@@ -52,12 +55,18 @@ def test_rejected_lines_keep_their_place_and_reason(spark, tmp_path):
     header = "item_id,order_id,product_id,line_total"
     # Made-up files, deliberately broken.
     files = {
-        "order_items/good.csv": ['﻿"line_total",note,item_id,order_id,product_id,note', "1.5,,1,2,3,"],
+        "order_items/good.csv": [
+            '\ufeff"line_total",note,item_id,order_id,product_id,note',
+            "1.5,,1,2,3,",
+        ],
         "order_items/lines.csv": [header, "", None, header, "1,2,3", '1,2,3,"4', " "],
         "order_items/twice.csv": [header + ",item_id", "1,2,3,4,1"],
         "order_items/short.csv": ["item_id,order_id", "1,2"],
         "order_items/headless.csv": [None, "1,2,3,4"],
-        "customers/both.csv": ["customer_id,region,acquisition_chan,acquisition_channel,signup_date", "1,,,,"],
+        "customers/both.csv": [
+            "customer_id,region,acquisition_chan,acquisition_channel,signup_date",
+            "1,,,,",
+        ],
         "refunds/other.csv": [header, "1,2,3,4"],
         "order_items": [header, "1,2,3,4"],
     }

@@ -49,7 +49,9 @@ def test_spend_thresholds(spark, data_dir):
     )
     spends = [float(spend) for (spend,) in spends]
     found = rows_of(estimates.run_approx_spend_thresholds(spark, data_dir))
-    assert [row[:2] for row in found] == [(top, len(spends)) for top in (1, 5, 10, 20, 50) if spends]
+    assert [row[:2] for row in found] == [
+        (top, len(spends)) for top in (1, 5, 10, 20, 50) if spends
+    ]
     for top, _, threshold in found:
         assert_near_position(threshold, spends, top / 100, len(spends) / 1000 + 1)
 
@@ -61,7 +63,9 @@ def test_order_value_quantiles(spark, data_dir):
         " FROM (SELECT DISTINCT * FROM shop_orders)"
         " WHERE order_date IS NOT NULL AND net_amount IS NOT NULL GROUP BY ALL",
     )
-    found = {r[:2]: r[2:] for r in rows_of(estimates.run_approx_order_value_quantiles(spark, data_dir))}
+    found = {
+        r[:2]: r[2:] for r in rows_of(estimates.run_approx_order_value_quantiles(spark, data_dir))
+    }
     assert len(found) == len(groups)
     for month, channel, amounts in groups:
         count, *quantiles = found[month, channel]
@@ -100,7 +104,10 @@ def skewed_test_shop(folder):
     """A hundred customers per variant, one of whom spends as much as all the others."""
     amounts = np.random.default_rng(1).lognormal(4, 1, 200).round(2)
     amounts[1] = 9000
-    orders = [order(n, n, "2024-07-01", amount, ab_variant="AB"[n % 2]) for n, amount in enumerate(amounts)]
+    orders = [
+        order(n, n, "2024-07-01", amount, ab_variant="AB"[n % 2])
+        for n, amount in enumerate(amounts)
+    ]
     return write_shop(folder, orders=orders)
 
 
@@ -137,6 +144,8 @@ def test_bootstrap_interval_agrees_with_redrawing_customers(spark, request, tmp_
     ],
 )
 def test_bootstrap_has_no_interval_without_a_base(spark, tmp_path, amounts, customers):
-    orders = [order(n, n, "2024-07-01", amount, ab_variant=v) for n, (v, amount) in enumerate(amounts)]
+    orders = [
+        order(n, n, "2024-07-01", amount, ab_variant=v) for n, (v, amount) in enumerate(amounts)
+    ]
     found = run_ab_test_bootstrap_interval(spark, write_shop(tmp_path, orders=orders))
     assert rows_of(found) == [(*customers, None, None, None, 2003)]

@@ -7,7 +7,11 @@ import pytest
 from tallycart import Store
 from tallycart.catalog import jobs
 from tallycart.incremental import keyed_table
-from tallycart.incremental.refresh import ORDER_LINES, run_order_line_dataset_refresh, run_orders_upsert
+from tallycart.incremental.refresh import (
+    ORDER_LINES,
+    run_order_line_dataset_refresh,
+    run_orders_upsert,
+)
 from tests.shops import WORKED_EXAMPLE, change, messy_shop, order
 from tests.support import add_file, assert_matches_sql, assert_same_rows, rows_of, write_shop
 
@@ -52,7 +56,9 @@ def test_a_late_older_change_undoes_nothing(spark, tmp_path):
         change(5, "update", 5, order(3, 1, "2024-01-01", 33), delay_hours=200),
     ]
     merged = run_orders_upsert(spark, write_shop(tmp_path, orders=orders, order_feed=feed))
-    assert_same_rows(rows_of(merged.select("order_id", "net_amount")), [(2, 22), (3, None), (4, 10)])
+    assert_same_rows(
+        rows_of(merged.select("order_id", "net_amount")), [(2, 22), (3, None), (4, 10)]
+    )
 
 
 def test_a_refresh_writes_only_the_lines_of_changed_orders(spark, tmp_path):

@@ -57,7 +57,9 @@ def concordance(scores, happened):
 def test_everyone_gets_a_prediction_in_range(spark, request, name, data):
     data_dir, (population, column, limit) = request.getfixturevalue(data), COVERAGE[name]
     found = JOBS[name](spark, data_dir).collect()
-    assert Counter(row[0] for row in found) == Counter(row[0] for row in query(data_dir, population))
+    assert Counter(row[0] for row in found) == Counter(
+        row[0] for row in query(data_dir, population)
+    )
     assert all(0 <= row[column] <= limit for row in found)
 
 
@@ -72,8 +74,12 @@ def test_everyone_gets_a_prediction_in_range(spark, request, name, data):
 )
 def test_orders_after_the_cut_off_change_no_prediction(spark, messy_dir, tmp_path, name, outcome):
     tables = messy_shop(seed=1)
-    tables["orders"] = [row for row in tables["orders"] if (row["order_date"] or CUT_OFF) <= CUT_OFF]
-    full, cut = (JOBS[name](spark, folder) for folder in (messy_dir, write_shop(tmp_path, **tables)))
+    tables["orders"] = [
+        row for row in tables["orders"] if (row["order_date"] or CUT_OFF) <= CUT_OFF
+    ]
+    full, cut = (
+        JOBS[name](spark, folder) for folder in (messy_dir, write_shop(tmp_path, **tables))
+    )
     predicted = [column for column in full.columns if column != outcome]
     assert_same_rows(rows_of(full.select(predicted)), rows_of(cut.select(predicted)))
 
@@ -83,7 +89,10 @@ def test_later_return_flags_change_no_probability(spark, messy_dir, tmp_path):
     for row in tables["orders"]:
         if (row["order_date"] or CUT_OFF) > CUT_OFF:
             row["is_returned"] = 1
-    runs = (JOBS["order_return_risk"](spark, folder) for folder in (messy_dir, write_shop(tmp_path, **tables)))
+    runs = (
+        JOBS["order_return_risk"](spark, folder)
+        for folder in (messy_dir, write_shop(tmp_path, **tables))
+    )
     assert_same_rows(*(rows_of(run.drop("is_returned")) for run in runs))
 
 
@@ -93,7 +102,8 @@ def later_spend(data_dir):
             data_dir,
             "SELECT customer_id, coalesce(sum(net_amount), 0)::DOUBLE"
             " FROM (SELECT DISTINCT * FROM shop_orders)"
-            " WHERE order_date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31' GROUP BY customer_id",
+            " WHERE order_date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'"
+            " GROUP BY customer_id",
         )
     )
 
@@ -128,7 +138,9 @@ def test_regional_forecast_beats_repeating_the_last_half_year(spark, sample_dir)
     )
     revenue = defaultdict(float, {row[:2]: row[2] for row in monthly})
     error = naive_error = 0
-    for region, month, forecast, actual in rows_of(JOBS["regional_revenue_forecast"](spark, sample_dir)):
+    for region, month, forecast, actual in rows_of(
+        JOBS["regional_revenue_forecast"](spark, sample_dir)
+    ):
         assert actual == pytest.approx(revenue[region, int(month[-2:])])
         error += abs(forecast - actual)
         naive_error += abs(sum(revenue[region, m] for m in range(1, 7)) / 6 - actual)
@@ -138,7 +150,10 @@ def test_regional_forecast_beats_repeating_the_last_half_year(spark, sample_dir)
 def test_a_known_trend_and_season_are_recovered_and_continued(spark, tmp_path):
     season = [0.5, 1, 1, 1, 1, 1, 1, 1, 1, 1, 1, 2]
     days = [add_months(date(2022, 1, 15), n) for n in range(36)]
-    orders = [order(n, 1, day, round(1e6 * 1.2 ** (n / 12) * season[n % 12], 2)) for n, day in enumerate(days)]
+    orders = [
+        order(n, 1, day, round(1e6 * 1.2 ** (n / 12) * season[n % 12], 2))
+        for n, day in enumerate(days)
+    ]
     data_dir = write_shop(tmp_path, orders=orders, customers=[(1, None)])
     fitted = JOBS["revenue_trend_and_season"](spark, data_dir).orderBy("month_of_year").toPandas()
     assert np.allclose(fitted.seasonal_index, season)
@@ -198,7 +213,9 @@ def purchases(data_dir):
 
 def recommended(spark, data_dir):
     lists = defaultdict(list)
-    for customer, rank, product in sorted(rows_of(JOBS["product_recommendations"](spark, data_dir))):
+    for customer, rank, product in sorted(
+        rows_of(JOBS["product_recommendations"](spark, data_dir))
+    ):
         lists[customer].append(product)
         assert rank == len(lists[customer])
     return lists
@@ -213,9 +230,12 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, request, monke
     buyers = Counter(product for products in owned.values() for product in products)
     sold = Counter(product for basket in baskets for product in basket)
     strength = Counter()
-    for (a, b), shared in Counter(pair for basket in baskets for pair in permutations(basket, 2)).items():
+    for (a, b), shared in Counter(
+        pair for basket in baskets for pair in permutations(basket, 2)
+    ).items():
         confidence = shared / (sold[a] + recommendations.PRIOR_BASKETS)
-        if shared >= recommendations.MIN_SHARED_BASKETS and confidence >= recommendations.MIN_CONFIDENCE:
+        often_enough = shared >= recommendations.MIN_SHARED_BASKETS
+        if often_enough and confidence >= recommendations.MIN_CONFIDENCE:
             strength[a, b] = int(confidence * recommendations.SCORE_UNIT)
 
     def best_for(products):
@@ -234,7 +254,9 @@ def test_recommendations_beat_the_best_sellers_on_later_purchases(spark, sample_
     buyers = Counter(product for products in owned.values() for product in products)
     charts = sorted(buyers, key=lambda product: (-buyers[product], product))
     found = recommended(spark, sample_dir)
-    best_sellers = {c: [p for p in charts if p not in products][:10] for c, products in owned.items()}
+    best_sellers = {
+        c: [p for p in charts if p not in products][:10] for c, products in owned.items()
+    }
 
     def hits(lists):
         return sum(bool(later[customer] & set(products)) for customer, products in lists.items())
@@ -261,14 +283,16 @@ def test_uplift_finds_a_planted_difference_between_regions(spark, tmp_path):
 def test_customers_steered_to_b_gain_more_from_it(spark, large_sample_dir):
     found = JOBS["ab_test_personal_uplift"](spark, large_sample_dir).toPandas()
     means = found.groupby(["recommended_variant", "observed_variant"]).observed_order_value.mean()
-    assert means["B", "B"] - means["B", "A"] > max(means["A", "B"] - means["A", "A"], 0)
+    assert means["B", "B"] - means["B", "A"] > 2 * max(means["A", "B"] - means["A", "A"], 0)
 
 
 @pytest.mark.parametrize("data", SMALL_SHOPS)
 def test_every_account_gets_a_variant(spark, request, data):
     data_dir = request.getfixturevalue(data)
     found = JOBS["ab_test_personal_uplift"](spark, data_dir).collect()
-    assert_same_rows([row[:1] for row in found], query(data_dir, "SELECT customer_id FROM shop_customers"))
+    assert_same_rows(
+        [row[:1] for row in found], query(data_dir, "SELECT customer_id FROM shop_customers")
+    )
     assert all(row.recommended_variant == "AB"[row.expected_uplift > 0] for row in found)
 
 
@@ -296,11 +320,15 @@ def test_reallocation_keeps_the_total_and_leaves_no_better_move(spark, request,
 
 def test_of_two_equal_channels_the_one_with_better_customers_gains(spark, tmp_path):
     channels = ("Search", "Social")
-    marketing = [(n, channels[n % 2], 100 * (n // 2 + 1) ** 2, 900 * (n // 2 + 1)) for n in range(8)]
+    marketing = [
+        (n, channels[n % 2], 100 * (n // 2 + 1) ** 2, 900 * (n // 2 + 1)) for n in range(8)
+    ]
     customers = [(n, None, channels[n % 2]) for n in range(100)]
     orders = [order(n, n, "2024-01-01", 120 - 40 * (n % 2)) for n in range(100)]
     data_dir = write_shop(tmp_path, marketing=marketing, customers=customers, orders=orders)
-    search, social = JOBS["marketing_budget_reallocation"](spark, data_dir).orderBy("channel").collect()
+    search, social = (
+        JOBS["marketing_budget_reallocation"](spark, data_dir).orderBy("channel").collect()
+    )
     # With square-root curves the best budgets are in the ratio of the squared value indexes.
     assert (search.customer_value_index, social.customer_value_index) == pytest.approx((1.1, 0.9))
     assert search.proposed_budget / social.proposed_budget == pytest.approx((1.1 / 0.9) ** 2, 1e-4)

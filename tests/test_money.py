@@ -20,7 +20,14 @@ def round_exactly(dividend, divisor):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_quotients_round_as_in_rational_arithmetic(spark, ansi):
     draw = random.Random(3)
-    cents = [(2001, 200), (-2001, 200), (2001, -200), (5, 0), (10**18 - 1, 1), (499_999_999, 10**11)]
+    cents = [
+        (2001, 200),
+        (-2001, 200),
+        (2001, -200),
+        (5, 0),
+        (10**18 - 1, 1),
+        (499_999_999, 10**11),
+    ]
     cents += [(draw.randrange(-(10**12), 10**12), draw.choice([200, 800, 777])) for _ in range(300)]
     pairs = [(Decimal(a) / 100, Decimal(b) / 100) for a, b in cents] + [(None, Decimal(1))]
     frame = spark.createDataFrame(pairs, "a decimal(38,2), b decimal(38,2)")

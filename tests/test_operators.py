@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallycart.operators import itemsets
 from tallycart.operators.components import connected_components
+from tallycart.operators.distinct import count_ids
 from tallycart.operators.joins import join_labels, lookup
-from tallycart.operators.ranking import with_running_totals
+from tallycart.operators.ranking import sort_with_copies, with_running_totals
 from tallycart.sources.scratch import materialize
 from tests.support import assert_same_rows, rows_of
 
@@ -47,6 +48,22 @@ def test_lookup_spreads_identical_rows_of_one_key(spark):
     assert largest_partition_share(lookup(copies, dimension, "key")) <= 0.5
 
 
+def test_lookup_spreads_copies_on_the_dimension_side_too(spark):
+    copies = materialize(spark.range(0, 4000, numPartitions=4).selectExpr("id * 0 AS key"))
+    assert largest_partition_share(
+        lookup(spark.range(10).toDF("key"), copies, "key", copies_from=copies)
+    ) <= 0.5
+    both_hot = spark.range(0, 40, numPartitions=4).selectExpr("id % 2 AS key")
+    assert lookup(both_hot, copies, "key", copies_from=copies).count() == 20 * 4000
+
+
+def test_sorting_splits_a_run_of_copies(spark):
+    rows = spark.range(0, 4000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 2000) AS n")
+    ordered = sort_with_copies(rows, F.desc("n"))
+    assert rows_of(ordered) == sorted(rows_of(rows), reverse=True)
+    assert largest_partition_share(ordered) < 0.4
+
+
 def test_lookup_refuses_joins_that_lanes_would_change(spark):
     with pytest.raises(ValueError):
         lookup(spark.range(1), spark.range(1), "id", "full")
@@ -59,12 +76,26 @@ def test_null_labels_match_each_other(spark):
     assert_same_rows(found, [(None, 1, 4), ("", 2, None), ("a", 3, 5)])
 
 
+def test_count_ids_equals_count_distinct(spark):
+    ids = [None, -(2**63), 2**63 - 1, -65, -64, -1, 0, 0, 63, 63, 64, *range(100, 300, 3)]
+    rows = [(n % 3 or None, id_, n) for n, id_ in enumerate(ids * 2)] + [(7, None, None)]
+    frame = spark.createDataFrame(rows, "label int, id long, amount long")
+    expected = frame.groupBy("label").agg(F.sum("amount"), F.count_distinct("id"))
+    found = count_ids(frame, "id", ["label"], amount=F.sum("amount"))
+    assert_same_rows(rows_of(found), rows_of(expected))
+
+
 def test_running_totals_equal_a_sorted_scan(spark):
     draw = random.Random(5)
-    rows = [(draw.choice(["a", "a", "a", "b", None]), n, draw.choice([7, 7, 7, -2, None, n])) for n in range(400)]
+    rows = [
+        (draw.choice(["a", "a", "a", "b", None]), n, draw.choice([7, 7, 7, -2, None, n]))
+        for n in range(400)
+    ]
     expected = []
     for group in ("a", "b", None):
-        members = sorted((r for r in rows if r[0] == group), key=lambda r: (r[2] is None, -(r[2] or 0), r[1]))
+        members = sorted(
+            (r for r in rows if r[0] == group), key=lambda r: (r[2] is None, -(r[2] or 0), r[1])
+        )
         amounts = [row[2] or 0 for row in members]
         expected += [
             (*row, place, sum(amounts[:place]), len(members), sum(amounts))
@@ -93,7 +124,9 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, width, m
     baskets = [draw.choices(range(-3, 13), k=draw.randint(1, 8)) for _ in range(45)]
     baskets += [list(range(-3, 20)), list(range(5, 16)), [2] * 30]
     counts = Counter(
-        subset for basket in baskets for size in (2, 3, 4) for subset in combinations(sorted(set(basket)), size)
+        subset for basket in baskets for size in (2, 3, 4) for subset in combinations(
+            sorted(set(basket)), size
+        )
     )
     expected = [(list(items), n) for items, n in counts.items() if n >= min_baskets]
     found = itemsets.frequent_sets(members_frame(spark, baskets), min_baskets, 4)

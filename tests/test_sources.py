@@ -17,12 +17,33 @@ from tallycart.sources.shop import check_tables
 from tests.support import assert_same_rows, rows_of, session_settings, write_shop
 
 # Made-up values that are awkward to write as CSV.
-AWKWARD_TEXT = [None, "", " ", " pad ", "a,b", '"', '""', 'say "hi"', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#x", "null", "Café", "🌿", "\t"]
+AWKWARD_TEXT = [
+    None,
+    "",
+    " ",
+    " pad ",
+    "a,b",
+    '"',
+    '""',
+    'say "hi"',
+    "a\nb",
+    "a\r\nb",
+    "a\rb",
+    "\\",
+    '\\"',
+    "#x",
+    "null",
+    "Café",
+    "🌿",
+    "\t",
+]
 
 
 def test_cut_off_and_full_column_names_read_as_one_column(spark, tmp_path):
     data_dir = write_shop(tmp_path, customers=[(1, "North", "Search", "2024-01-01")])
-    renumbered = open_shop(spark, data_dir).customers.withColumn("customer_id", F.lit(2).cast("long"))
+    renumbered = open_shop(spark, data_dir).customers.withColumn(
+        "customer_id", F.lit(2).cast("long")
+    )
     renumbered.write.mode("append").parquet(f"{data_dir}/shop_customers.parquet")
     found = open_shop(spark, data_dir).customers.select("customer_id", "acquisition_channel")
     assert_same_rows(rows_of(found), [(1, "Search"), (2, "Search")])
@@ -61,7 +82,9 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
 def test_csv_reads_back_in_written_order(spark, tmp_path, monkeypatch, chained_files):
     monkeypatch.setattr(csv_files, "MAX_CHAINED_FILES", chained_files)
     # Later files are larger, so Spark by itself would read them first.
-    frame = spark.range(0, 60, numPartitions=6).selectExpr("id * 37 % 60 AS n", "repeat('x', id) AS pad")
+    frame = spark.range(0, 60, numPartitions=6).selectExpr(
+        "id * 37 % 60 AS n", "repeat('x', id) AS pad"
+    )
     path = f"{tmp_path}/100% a+b"
     csv_files.write_csv(frame, path)
     found = csv_files.in_written_order(csv_files.read_csv(spark, path, frame.schema))
@@ -69,7 +92,10 @@ def test_csv_reads_back_in_written_order(spark, tmp_path, monkeypatch, chained_f
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
-    files = {"orders/big 1+2%.csv": [f"line {n}" * (n % 3) for n in range(500)], "top.csv": ["only"]}
+    files = {
+        "orders/big 1+2%.csv": [f"line {n}" * (n % 3) for n in range(500)],
+        "top.csv": ["only"],
+    }
     for name, lines in files.items():
         path = tmp_path / "in box" / name
         path.parent.mkdir(parents=True, exist_ok=True)
@@ -91,13 +117,18 @@ def test_a_transaction_is_seen_whole_or_not_at_all(spark, tmp_path):
         raise RuntimeError("stopped")
 
     reopened = Store(spark, tmp_path)
-    assert (reopened.version, reopened.notes, reopened.tables) == (1, {"step": 1}, ["left", "right"])
+    assert (reopened.version, reopened.notes, reopened.tables) == (
+        1,
+        {"step": 1},
+        ["left", "right"],
+    )
     earlier = reopened.read("left")
     with reopened.transaction() as change:
         change.replace("left", spark.range(3))
         change.append("right", spark.range(4))
     assert [Store(spark, tmp_path).read(name).count() for name in ("left", "right")] == [3, 6]
     assert earlier.count() == 1
+    assert [spark.read.parquet(path).count() for path in reopened.unused_paths()] == [1, 10]
 
 
 def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):

@@ -46,7 +46,9 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, stop
 
 def test_a_running_stream_lets_lines_wait_for_their_orders(spark, tmp_path):
     data_dir = write_shop(tmp_path / "in", **{**WORKED_EXAMPLE, "orders": []})
-    lines, orders = (stream_table(spark, data_dir, t, files_per_batch=1) for t in ("order_items", "orders"))
+    lines, orders = (
+        stream_table(spark, data_dir, t, files_per_batch=1) for t in ("order_items", "orders")
+    )
     report = reports.live_category_performance(lines, orders, open_shop(spark, data_dir).products)
     running = report.start(Store(spark, tmp_path / "out"), every="100 milliseconds")
     try:

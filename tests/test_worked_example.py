@@ -92,7 +92,11 @@ def test_discount_threshold_moves_customers_and_labels(spark, worked_dir):
 
 def test_start_and_new_customer_window_can_be_chosen(spark, worked_dir):
     found = JOBS["ab_test_by_customer_type"](spark, worked_dir, start=date(2024, 6, 2), new_days=61)
-    assert [row[:3] for row in rows_of(found)] == [("B", "New", 2), ("A", "Repeat", 2), ("B", "Repeat", 1)]
+    assert [row[:3] for row in rows_of(found)] == [
+        ("B", "New", 2),
+        ("A", "Repeat", 2),
+        ("B", "Repeat", 1),
+    ]
 
 
 def test_top_percent_is_rounded_up_to_a_whole_buyer(spark, worked_dir):

@@ -1,4 +1,4 @@
-"""The pipelines store what the reports compute, check it first and survive a stop."""
+"""The workflows store what the reports compute, check it first and survive a stop."""
 
 from dataclasses import replace
 from decimal import Decimal
@@ -8,12 +8,12 @@ import pytest
 from tallycart import Store
 from tallycart.catalog import plain_sql
 from tallycart.errors import SchemaMismatch, TotalsMismatch
-from tallycart.pipelines import core_reports, dashboard, reconciliation, reports
-from tallycart.pipelines.end_to_end import run_csv_to_dashboard
-from tallycart.pipelines.reports import CORE_REPORTS, DASHBOARD_DATASETS
 from tallycart.plans import customers, revenue
 from tallycart.sources.csv_files import in_written_order
 from tallycart.sources.schemas import CORE_TABLES
+from tallycart.workflows import core_reports, dashboard, reconciliation, reports
+from tallycart.workflows.end_to_end import run_csv_to_dashboard
+from tallycart.workflows.reports import CORE_REPORTS, DASHBOARD_DATASETS
 from tests import plain_import, shops
 from tests.support import add_file, assert_matches_sql, assert_same_rows, query, rows_of, write_shop
 
@@ -30,7 +30,9 @@ def expected_description(data_dir, stored_reports):
 def assert_holds(store, stored_reports, data_dir):
     assert store.tables == sorted(report.stored_as for report in stored_reports)
     for report in stored_reports:
-        assert_same_rows(rows_of(store.read(report.stored_as)), query(data_dir, plain_sql(report.name)))
+        assert_same_rows(
+            rows_of(store.read(report.stored_as)), query(data_dir, plain_sql(report.name))
+        )
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "empty_dir"])
@@ -53,7 +55,10 @@ def test_datasets_are_exported_in_order_and_described(spark, request, tmp_path,
 
 @pytest.mark.parametrize(
     "job, stored_reports",
-    [(core_reports.run_core_reports, CORE_REPORTS), (dashboard.run_export_csv_datasets, DASHBOARD_DATASETS)],
+    [
+        (core_reports.run_core_reports, CORE_REPORTS),
+        (dashboard.run_export_csv_datasets, DASHBOARD_DATASETS),
+    ],
 )
 def test_a_stopped_run_keeps_the_old_outputs_and_a_rerun_replaces_them(
     spark, worked_dir, messy_dir, tmp_path, stop_at_commit, job, stored_reports
@@ -78,7 +83,9 @@ def test_nothing_is_written_from_a_table_of_the_wrong_shape(spark, tmp_path):
 def test_an_export_that_misses_its_control_totals_is_not_published(
     spark, worked_dir, tmp_path, monkeypatch
 ):
-    lossy = replace(reports.BY_MONTH, compute=lambda orders: revenue.monthly_revenue(orders).limit(6))
+    lossy = replace(
+        reports.BY_MONTH, compute=lambda orders: revenue.monthly_revenue(orders).limit(6)
+    )
     monkeypatch.setattr(dashboard, "DASHBOARD_DATASETS", (lossy,))
     with pytest.raises(TotalsMismatch, match="total_net_revenue is 460.0, expected 480.0"):
         dashboard.run_export_csv_datasets(spark, worked_dir, tmp_path)
@@ -87,8 +94,12 @@ def test_an_export_that_misses_its_control_totals_is_not_published(
 
 def test_reconciliation_fails_when_reports_lose_revenue(spark, worked_dir, monkeypatch):
     months, buyers = revenue.monthly_totals, customers.buyers
-    monkeypatch.setattr(revenue, "monthly_totals", lambda orders: months(orders.where("order_id > 101")))
-    monkeypatch.setattr(customers, "buyers", lambda *tables: buyers(*tables).where("customer_id > 1"))
+    monkeypatch.setattr(
+        revenue, "monthly_totals", lambda orders: months(orders.where("order_id > 101"))
+    )
+    monkeypatch.setattr(
+        customers, "buyers", lambda *tables: buyers(*tables).where("customer_id > 1")
+    )
     with pytest.raises(TotalsMismatch) as failure:
         reconciliation.run_report_reconciliation(spark, worked_dir)
     first, second = failure.value.problems
@@ -100,20 +111,26 @@ def test_every_order_is_stored_once_and_unchanged(spark, messy_dir, worked_dir,
     core_reports.run_validated_orders_publish(spark, worked_dir, tmp_path)
     core_reports.run_validated_orders_publish(spark, messy_dir, tmp_path)
     store = Store(spark, tmp_path)
-    stored = [row for table in store.tables for row in rows_of(store.read(table).drop("copies", "reason"))]
+    stored = [
+        row for table in store.tables for row in rows_of(store.read(table).drop("copies", "reason"))
+    ]
     assert_same_rows(stored, query(messy_dir, "SELECT DISTINCT * FROM shop_orders"))
 
 
 def assert_whole_run_is_right(spark, data_dir, folder):
     tables, _ = plain_import.run(query(data_dir, "FROM shop_csv_lines"))
-    imported = write_shop(folder / "imported", **{t: [r[2:] for r in rows] for t, rows in tables.items()})
+    imported = write_shop(
+        folder / "imported", **{t: [r[2:] for r in rows] for t, rows in tables.items()}
+    )
     found = run_csv_to_dashboard(spark, data_dir, folder / "out")
     assert rows_of(found) == expected_description(imported, CORE_REPORTS + DASHBOARD_DATASETS)
     assert_holds(Store(spark, folder / "out/reports"), CORE_REPORTS, imported)
     assert_holds(Store(spark, folder / "out/dashboard"), DASHBOARD_DATASETS, imported)
 
 
-def test_whole_run_restarts_without_repeating_finished_steps(spark, sample_dir, tmp_path, stop_at_commit):
+def test_whole_run_restarts_without_repeating_finished_steps(
+    spark, sample_dir, tmp_path, stop_at_commit
+):
     with stop_at_commit(3):
         run_csv_to_dashboard(spark, sample_dir, tmp_path / "out")
     assert_whole_run_is_right(spark, sample_dir, tmp_path)
@@ -131,5 +148,7 @@ def test_imported_ids_may_repeat_with_other_values(spark, tmp_path):
         names = CORE_TABLES[table].names
         for number, row in enumerate([names, *rows], 1):
             fields = ["" if value is None else str(value) for value in row]
-            lines.append((f"{table}/all.csv", number, ",".join(fields) + "," * (len(names) - len(row))))
+            lines.append(
+                (f"{table}/all.csv", number, ",".join(fields) + "," * (len(names) - len(row)))
+            )
     assert_whole_run_is_right(spark, write_shop(tmp_path / "in", csv_lines=lines), tmp_path)
