@@ -27,6 +27,7 @@ def _accounts(orders: DataFrame, customers: DataFrame, start: date) -> DataFrame
     earlier, amount = F.col("order_date") < F.lit(start), F.col("net_amount")
     treated = F.when(in_test(start) & amount.isNotNull(), F.col("ab_variant") == TREATMENT)
     one_variant = F.min(treated) == F.max(treated)
+    test_value = _mean(F.when(in_test(start), amount))
     records = (
         customer_orders(orders, "ab_variant", "net_amount", "discount_pct")
         .groupBy("customer_id")
@@ -35,9 +36,7 @@ def _accounts(orders: DataFrame, customers: DataFrame, start: date) -> DataFrame
             _mean(F.when(earlier, amount)).alias("earlier_value"),
             _mean(F.when(earlier, F.col("discount_pct"))).alias("earlier_discount"),
             F.when(one_variant, F.max(treated)).alias("treated"),
-            F.when(
-                one_variant, _mean(F.when(in_test(start), amount))
-            ).alias("observed_order_value"),
+            F.when(one_variant, test_value).alias("observed_order_value"),
         )
     )
     return customers.join(records, "customer_id", "left")

@@ -14,6 +14,7 @@ the same basket form a basket of their own, whose frequent pairs are the sets of
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -42,26 +43,21 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     """``items``, ascending, and ``baskets`` for the frequent sets of 2 to ``max_size`` items."""
     if max_size < 2:
         raise ValueError("a set has at least two items")
-    found = None
-    stem: list[str] = []
-    pairs = _find_pairs(members, stem, min_baskets)
-    while True:
+    levels, stem = [], []
+    # A basket of extensions is never wider than the basket that it came from.
+    may_be_wide = True
+    for size in range(2, max_size + 1):
+        frequent, occurrences, may_be_wide = _find_pairs(members, stem, min_baskets, may_be_wide)
         item_set = [*stem, "first", "second"]
-        level = pairs.frequent.select(F.array(*item_set).alias("items"), "baskets")
-        if len(item_set) == max_size:
-            return level if found is None else found.union(level)
-
-        frequent = materialize(pairs.frequent)
-        level = frequent.select(F.array(*item_set).alias("items"), "baskets")
-        found = level if found is None else found.union(level)
-        stem = [*stem, f"stem_{len(stem) + 1}"]
-        members = materialize(
-            lookup(pairs.occurrences, frequent, item_set, "left_semi").withColumnsRenamed(
-                {"first": stem[-1], "second": "item"}
+        if size < max_size:
+            frequent = materialize(frequent)
+            stem = [*stem, f"stem_{size - 1}"]
+            extensions = lookup(occurrences, frequent, item_set, "left_semi")
+            members = materialize(
+                extensions.select(*item_set, "basket").toDF(*stem, "item", "basket")
             )
-        )
-        # A basket of extensions is never wider than the basket that it came from.
-        pairs = _find_pairs(members, stem, min_baskets, pairs.met_wide_basket)
+        levels.append(frequent.select(F.array(*item_set).alias("items"), "baskets"))
+    return reduce(DataFrame.union, levels)
 
 
 def _find_pairs(
@@ -72,11 +68,17 @@ def _find_pairs(
     basket, pair = [*stem, "basket"], [*stem, "first", "second"]
     wide = members.groupBy(*basket).agg(F.count("*").alias("width"))
     wide = wide.where(F.col("width") > BASKET_WIDTH)
-    if not may_be_wide or wide.isEmpty():
-        listed = _pairs_of_narrow_baskets(members, basket)
-        return _Pairs(_at_least(listed, pair, min_baskets), listed, False)
+    if may_be_wide and not wide.isEmpty():
+        return _filter_by_prefix(members, materialize(wide), stem, min_baskets)
+    listed = _pairs_of_narrow_baskets(members, basket)
+    return _Pairs(_at_least(listed, pair, min_baskets), listed, False)
 
-    wide = materialize(wide)
+
+def _filter_by_prefix(
+    members: DataFrame, wide: DataFrame, stem: Sequence[str], min_baskets: int
+) -> _Pairs:
+    """Count pairs outside the baskets that their items set aside, then look the candidates up."""
+    basket, pair = [*stem, "basket"], [*stem, "first", "second"]
     wide_members = materialize(lookup(members, wide, basket).distinct())
     widest_first = Window.partitionBy(*stem, "item").orderBy(F.desc("width"), "basket")
     aside = materialize(
@@ -93,6 +95,7 @@ def _find_pairs(
     )
     most_missed = min(min_baskets - 1, wide.count())
     candidates = materialize(_at_least(listed, pair, min_baskets - most_missed))
+    # A missed basket was set aside by the first item, or else by the second one only.
     missed = _shared(candidates, stem, "first", aside, "second", wide_members).unionByName(
         _shared(candidates, stem, "second", aside, "first", kept)
     )

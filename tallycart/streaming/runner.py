@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Streams that start at once must not take each other's settings for the session's own.
+_SETTINGS_LOCK = Lock()
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -39,14 +42,15 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 @contextmanager
 def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, the settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)

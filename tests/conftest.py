@@ -7,10 +7,9 @@ from itertools import count
 import pytest
 
 from tallycart import build_session
-from tallycart.operators import components, itemsets, joins
 from tallycart.sources import store
 from tests import shops
-from tests.support import session_settings, write_shop
+from tests.support import large_table_paths, write_shop
 
 
 @pytest.fixture(scope="session")
@@ -61,18 +60,8 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, hot keys and many tasks."""
-    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 8)
-    monkeypatch.setattr(itemsets, "BASKET_WIDTH", 3)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark):
+    with large_table_paths(spark):
         yield
 
 

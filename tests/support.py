@@ -8,9 +8,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallycart.catalog import plain_sql
+from tallycart.operators import components, itemsets, joins
 from tallycart.sources.schemas import CUT_OFF_NAMES, TABLES
 
 ROWS_PER_FILE = 200
@@ -104,3 +106,19 @@ def session_settings(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def large_table_paths(spark):
+    """Make small tables take the paths of large ones: no broadcasts, hot keys and many tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
+        patch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+        patch.setattr(joins, "HOT_KEY_ROWS", 8)
+        patch.setattr(itemsets, "BASKET_WIDTH", 3)
+        patch.setattr(components, "EDGES_PER_TASK", 20)
+        yield

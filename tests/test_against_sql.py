@@ -1,22 +1,42 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job whose result SQL can state gives exactly that result.
+
+On tables this small a job mostly waits for Spark's scheduler, so several are checked at a time.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 import pytest
 
 from tallycart.catalog import jobs, plain_sql
-from tests.support import assert_matches_sql, session_settings
+from tests.support import assert_matches_sql, large_table_paths, session_settings
 
 STATED = {name: job for name, job in jobs().items() if plain_sql(name)}
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "blank_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(STATED[name](spark, data_dir), name, data_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "messy_dir", "blank_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The running comparison of each selected job on one data folder.
+
+    The messy shop is run through the large-table paths, in a time zone far from UTC.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(name):
+        assert_matches_sql(STATED[name](spark, data_dir), name, data_dir)
+
+    with ExitStack() as stack:
+        if request.param == "messy_dir":
+            far_from_utc = {"spark.sql.session.timeZone": "Pacific/Auckland"}
+            stack.enter_context(large_table_paths(spark))
+            stack.enter_context(session_settings(spark, far_from_utc))
+        pool = ThreadPoolExecutor(4)
+        stack.callback(pool.shutdown, cancel_futures=True)
+        yield {name: pool.submit(compare, name) for name in selected}
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_messy_skewed_tables_far_from_utc(spark, messy_dir, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_matches_sql(STATED[name](spark, messy_dir), name, messy_dir)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
