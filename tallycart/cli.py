@@ -10,6 +10,8 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from tallycart.catalog import jobs
 from tallycart.errors import CheckFailed
 from tallycart.session import build_session
@@ -38,7 +40,7 @@ def _add_job(commands, name: str, job: Callable) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and print the first rows of its result. A failed check gives exit status 1."""
+    """Run one job and print the first rows of its result. Unusable input gives exit status 1."""
     known = jobs()
     parser = argparse.ArgumentParser(prog="tallycart", description="Shop analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -56,6 +58,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except CheckFailed as failure:
         print("\n".join(failure.problems), file=sys.stderr)
         return 1
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        print(failure, file=sys.stderr)
+        return 1
     if result_dir:
         result = publish(result, name, result_dir)
     if rows_to_show:

@@ -15,7 +15,6 @@ the same basket form a basket of their own, whose frequent pairs are the sets of
 
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,140 +25,153 @@ from tallycart.sources.scratch import materialize
 BASKET_WIDTH = 256
 
 
-class _Pairs(NamedTuple):
-    # The stem, ``first``, ``second`` and ``baskets`` of every frequent pair.
-    frequent: DataFrame
-    # The stem, ``first``, ``second`` and ``basket`` of their occurrences, and of some others'.
-    occurrences: DataFrame
-    met_wide_basket: bool
-
-
 def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
-    """``first`` < ``second`` and ``baskets`` for the pairs in at least ``min_baskets`` baskets."""
-    return _find_pairs(members, [], min_baskets).frequent
+    """The pairs ``first`` < ``second`` that are in at least ``min_baskets`` baskets.
+
+    ``baskets`` counts those with both items, ``first_baskets`` and ``second_baskets`` those with
+    each. The latter come from the same pass, as the count of an item paired with itself.
+    """
+    found = materialize(_PairSearch(members, [], min_baskets, with_itself=True).frequent)
+    alone = F.col("first") == F.col("second")
+    singles, pairs = found.where(alone).select("first", "baskets"), found.where(~alone)
+    for item in ("first", "second"):
+        pairs = lookup(pairs, singles.toDF(item, f"{item}_baskets"), item, keys_from=found)
+    return pairs.select("first", "second", "baskets", "first_baskets", "second_baskets")
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """``items``, ascending, and ``baskets`` for the frequent sets of 2 to ``max_size`` items."""
     if max_size < 2:
         raise ValueError("a set has at least two items")
-    levels, stem = [], []
-    # A basket of extensions is never wider than the basket that it came from.
-    may_be_wide = True
+    levels, stem, all_narrow = [], [], False
     for size in range(2, max_size + 1):
-        frequent, occurrences, may_be_wide = _find_pairs(members, stem, min_baskets, may_be_wide)
-        item_set = [*stem, "first", "second"]
-        if size < max_size:
-            frequent = materialize(frequent)
+        grows = size < max_size
+        search = _PairSearch(members, stem, min_baskets, all_narrow=all_narrow, read_again=grows)
+        frequent = materialize(search.frequent) if grows else search.frequent
+        levels.append(frequent.select(F.array(*search.pair).alias("items"), "baskets"))
+        if grows:
             stem = [*stem, f"stem_{size - 1}"]
-            extensions = lookup(occurrences, frequent, item_set, "left_semi")
-            members = materialize(
-                extensions.select(*item_set, "basket").toDF(*stem, "item", "basket")
-            )
-        levels.append(frequent.select(F.array(*item_set).alias("items"), "baskets"))
+            kept = lookup(search.occurrences, frequent, search.pair, "left_semi")
+            members = materialize(kept.select(*search.pair, "basket").toDF(*stem, "item", "basket"))
+            # A basket of extensions is never wider than the basket that it came from.
+            all_narrow = not search.wide_baskets
     return reduce(DataFrame.union, levels)
 
 
-def _find_pairs(
-    members: DataFrame, stem: Sequence[str], min_baskets: int, may_be_wide: bool = True
-) -> _Pairs:
-    if min_baskets < 2:
-        raise ValueError("a frequent set has to be in at least two baskets")
-    basket, pair = [*stem, "basket"], [*stem, "first", "second"]
-    wide = members.groupBy(*basket).agg(F.count("*").alias("width"))
-    wide = wide.where(F.col("width") > BASKET_WIDTH)
-    if may_be_wide and not wide.isEmpty():
-        return _filter_by_prefix(members, materialize(wide), stem, min_baskets)
-    listed = _pairs_of_narrow_baskets(members, basket)
-    return _Pairs(_at_least(listed, pair, min_baskets), listed, False)
-
-
-def _filter_by_prefix(
-    members: DataFrame, wide: DataFrame, stem: Sequence[str], min_baskets: int
-) -> _Pairs:
-    """Count pairs outside the baskets that their items set aside, then look the candidates up."""
-    basket, pair = [*stem, "basket"], [*stem, "first", "second"]
-    wide_members = materialize(lookup(members, wide, basket).distinct())
-    widest_first = Window.partitionBy(*stem, "item").orderBy(F.desc("width"), "basket")
-    aside = materialize(
-        wide_members.withColumn("place", F.row_number().over(widest_first))
-        .where(F.col("place") < min_baskets)
-        .select(*basket, "item")
-    )
-    wide_members = wide_members.drop("width")
-    kept = materialize(wide_members.join(aside, [*basket, "item"], "left_anti"))
-
-    narrow_members = lookup(members, wide, basket, "left_anti")
-    listed = _pairs_of_narrow_baskets(narrow_members, basket).unionByName(
-        _pairs_by_tile(kept, basket)
-    )
-    most_missed = min(min_baskets - 1, wide.count())
-    candidates = materialize(_at_least(listed, pair, min_baskets - most_missed))
-    # A missed basket was set aside by the first item, or else by the second one only.
-    missed = _shared(candidates, stem, "first", aside, "second", wide_members).unionByName(
-        _shared(candidates, stem, "second", aside, "first", kept)
-    )
-    frequent = (
-        candidates.unionByName(missed.select(*pair, F.lit(1).alias("baskets")))
-        .groupBy(*pair)
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    return _Pairs(frequent, listed.unionByName(missed), True)
-
-
-def _at_least(occurrences: DataFrame, pair: Sequence[str], baskets: int) -> DataFrame:
-    counts = occurrences.groupBy(*pair).agg(F.count("*").alias("baskets"))
-    return counts.where(F.col("baskets") >= baskets)
-
-
-def _pairs_of_narrow_baskets(members: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """The pairs in baskets that are known to have at most ``BASKET_WIDTH`` rows."""
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    return (
-        members.groupBy(*basket)
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
-        .select(*basket, "items", F.posexplode("items").alias("place", "first"))
-        .select(*basket, "first", F.explode(later_items).alias("second"))
-    )
-
-
-def _pairs_by_tile(members: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """The pairs among what is left of wide baskets: items with many baskets that are wider still.
-
-    A basket is hashed into strips of about ``BASKET_WIDTH`` items and every two strips meet in a
-    tile of their own, so that no task holds more than a bounded piece of it.
+class _PairSearch:
+    """One search for the frequent pairs of items that share a stem.
+
+    ``frequent`` holds each ``pair`` with its number of ``baskets``. ``occurrences`` holds it with
+    each ``basket`` that it is in, among some pairs that are not frequent; pass ``read_again`` if
+    that frame will be used too.
     """
-    strips = members.groupBy(*basket).agg(F.ceil(F.count("*") / BASKET_WIDTH).alias("strips"))
-    pieces = (
-        lookup(members, strips, basket)
-        .groupBy(*basket, "strips", F.pmod(F.xxhash64("item"), F.col("strips")).alias("strip"))
-        .agg(F.collect_list("item").alias("items"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
-    )
-    firsts = pieces.select(*basket, "strip", "other", F.col("items").alias("firsts"))
-    seconds = pieces.select(
-        *basket, F.col("other").alias("strip"), F.col("strip").alias("other"), "items"
-    )
-    return (
-        firsts.join(seconds.hint("merge"), [*basket, "strip", "other"])
-        .select(*basket, "items", F.explode("firsts").alias("first"))
-        .select(*basket, "first", F.explode("items").alias("second"))
-        .where(F.col("first") < F.col("second"))
-    )
-
-
-def _shared(
-    candidates: DataFrame,
-    stem: Sequence[str],
-    item: str,
-    aside: DataFrame,
-    partner: str,
-    partner_members: DataFrame,
-) -> DataFrame:
-    """The baskets that one item of a candidate pair set aside and that hold its partner too."""
-    probes = lookup(
-        candidates.drop("baskets"), aside.withColumnRenamed("item", item), [*stem, item]
-    )
-    holders = partner_members.withColumnRenamed("item", partner)
-    return lookup(probes, holders, [*stem, "basket", partner], "left_semi")
+
+    def __init__(
+        self,
+        members: DataFrame,
+        stem: Sequence[str],
+        min_baskets: int,
+        *,
+        with_itself: bool = False,
+        all_narrow: bool = False,
+        read_again: bool = False,
+    ):
+        if min_baskets < 2:
+            raise ValueError("a frequent set has to be in at least two baskets")
+        self.pair = [*stem, "first", "second"]
+        self._stem = stem
+        self._basket = [*stem, "basket"]
+        self._min_baskets = min_baskets
+        self._with_itself = with_itself
+        self._read_again = read_again
+
+        wide = None if all_narrow else self._find_wide_baskets(members)
+        self.wide_baskets = 0 if all_narrow else wide.count()
+        if self.wide_baskets:
+            self.frequent, self.occurrences = self._filter_by_prefix(members, wide)
+        else:
+            self.occurrences = self._pairs_of_narrow_baskets(members)
+            self.frequent = self._at_least(self.occurrences, min_baskets)
+
+    def _find_wide_baskets(self, members: DataFrame) -> DataFrame:
+        widths = members.groupBy(*self._basket).agg(F.count("*").alias("width"))
+        return materialize(widths.where(F.col("width") > BASKET_WIDTH))
+
+    def _at_least(self, occurrences: DataFrame, baskets: int) -> DataFrame:
+        counts = occurrences.groupBy(*self.pair).agg(F.count("*").alias("baskets"))
+        return counts.where(F.col("baskets") >= baskets)
+
+    def _pairs_of_narrow_baskets(self, members: DataFrame) -> DataFrame:
+        """The pairs in baskets that are known to have at most ``BASKET_WIDTH`` rows."""
+        basket = self._basket
+        baskets = members.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
+        if self._read_again:
+            baskets = materialize(baskets.where(F.size("items") > 1))
+        partners = F.slice(
+            "items", F.col("place") + (1 if self._with_itself else 2), F.size("items")
+        )
+        firsts = baskets.select(*basket, "items", F.posexplode("items").alias("place", "first"))
+        return firsts.select(*basket, "first", F.explode(partners).alias("second"))
+
+    def _filter_by_prefix(self, members: DataFrame, wide: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Count pairs outside the baskets that their items set aside, then look those up."""
+        basket, min_baskets = self._basket, self._min_baskets
+        in_wide = materialize(lookup(members, wide, basket).distinct())
+        widest_first = Window.partitionBy(*self._stem, "item").orderBy(F.desc("width"), "basket")
+        aside = materialize(
+            in_wide.withColumn("place", F.row_number().over(widest_first))
+            .where(F.col("place") < min_baskets)
+            .select(*basket, "item")
+        )
+        kept = materialize(in_wide.drop("width").join(aside, [*basket, "item"], "left_anti"))
+
+        in_narrow = lookup(members, wide, basket, "left_anti")
+        listed = self._pairs_of_narrow_baskets(in_narrow).unionByName(self._pairs_by_tile(kept))
+        most_missed = min(min_baskets - 1, self.wide_baskets)
+        candidates = materialize(self._at_least(listed, min_baskets - most_missed))
+
+        # A missed basket was set aside by the first item, or else by the second one only.
+        missed = self._shared(candidates, "first", aside, "second", in_wide).unionByName(
+            self._shared(candidates, "second", aside, "first", kept)
+        )
+        frequent = (
+            candidates.unionByName(missed.select(*self.pair, F.lit(1).alias("baskets")))
+            .groupBy(*self.pair)
+            .agg(F.sum("baskets").alias("baskets"))
+            .where(F.col("baskets") >= min_baskets)
+        )
+        return frequent, listed.unionByName(missed)
+
+    def _pairs_by_tile(self, members: DataFrame) -> DataFrame:
+        """The pairs among what is left of wide baskets: items with several that are wider still.
+
+        A basket is hashed into strips of about ``BASKET_WIDTH`` items and every two strips meet in
+        a tile of their own, so that no task holds more than a bounded piece of it.
+        """
+        basket = self._basket
+        strips = members.groupBy(*basket).agg(F.ceil(F.count("*") / BASKET_WIDTH).alias("strips"))
+        pieces = (
+            lookup(members, strips, basket)
+            .groupBy(*basket, "strips", F.pmod(F.xxhash64("item"), F.col("strips")).alias("strip"))
+            .agg(F.collect_list("item").alias("items"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+        )
+        firsts = pieces.select(*basket, "strip", "other", F.col("items").alias("firsts"))
+        seconds = pieces.select(
+            *basket, F.col("other").alias("strip"), F.col("strip").alias("other"), "items"
+        )
+        return (
+            firsts.join(seconds.hint("merge"), [*basket, "strip", "other"])
+            .select(*basket, "items", F.explode("firsts").alias("first"))
+            .select(*basket, "first", F.explode("items").alias("second"))
+            .where("first <= second" if self._with_itself else "first < second")
+        )
+
+    def _shared(
+        self, candidates: DataFrame, item: str, aside: DataFrame, partner: str, members: DataFrame
+    ) -> DataFrame:
+        """The baskets that one item of a candidate set aside and that hold its partner too."""
+        set_aside = aside.withColumnRenamed("item", item)
+        probes = lookup(candidates.drop("baskets"), set_aside, [*self._stem, item])
+        holders = members.withColumnRenamed("item", partner)
+        return lookup(probes, holders, [*self._basket, partner], "left_semi")

@@ -5,16 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.operators.sizes import fits_broadcast, input_bytes
+from tallycart.operators.sizes import (
+    broadcast_limit,
+    fits_broadcast,
+    input_bytes,
+    shuffle_partitions,
+)
 
-# A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = 500_000
-# The sample that looks for hot keys is sized to meet each of them about this often.
-SAMPLED_ROWS_PER_HOT_KEY = 200
+# A key is hot if its rows alone would fill a shuffle partition, or are this share of all rows.
+HOT_KEY_SHARE = 0.1
+# The sample that looks for hot keys takes a few hundred rows for each partition.
+SAMPLE_BYTES_PER_PARTITION = 8192
+MIN_SAMPLE_FRACTION = 0.0001
+# Fewer sampled rows than this may be chance.
+MIN_SAMPLED_ROWS = 10
 # The largest keys are the ones spread. Any other key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-# One task gets through an input of this size faster than a job could look for its hot keys.
-SMALL_INPUT_BYTES = 32 * 2**20
 
 
 def lookup(
@@ -56,14 +62,13 @@ def _spread(
     dealt: DataFrame, copied: DataFrame, keys: Sequence[str], source: DataFrame, lane: str
 ) -> tuple[DataFrame, DataFrame]:
     """For the hot keys of ``source``, put each dealt row in one lane and each copied row in all."""
-    hot = hot_key_hashes(source, keys) if input_bytes(source) > SMALL_INPUT_BYTES else []
+    hot = hot_key_hashes(source, keys)
     if not hot:
         return dealt, copied
     # Equal keys must hash alike on both sides, even if one side stores them in a wider type.
     kinds = dict(source.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(kinds[key]) for key in keys))
-    partitions = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = F.when(key_hash.isin(hot), partitions).otherwise(1)
+    lanes = F.when(key_hash.isin(hot), shuffle_partitions(dealt.sparkSession)).otherwise(1)
     # The partition number also separates rows that are copies of each other, and unlike a random
     # number it is the same when a lost task is run again.
     return (
@@ -73,18 +78,18 @@ def _spread(
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each key that a sample shows to have about ``HOT_KEY_ROWS`` or more."""
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    hottest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * fraction)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-    )
-    return [row.key for row in hottest.collect()]
+    """The ``xxhash64`` of each hot key. An input small enough to broadcast has none that matter."""
+    size, partitions = input_bytes(rows), shuffle_partitions(rows.sparkSession)
+    if size <= max(broadcast_limit(rows.sparkSession), 0):
+        return []
+    fraction = max(SAMPLE_BYTES_PER_PARTITION * partitions / size, MIN_SAMPLE_FRACTION)
+    sample = rows.select(*keys).sample(min(fraction, 1.0), seed=0)
+    # The rollup's row without a key counts the whole sample, and so comes first.
+    counts = sample.rollup(F.xxhash64(*keys).alias("key")).count()
+    largest = counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1)
+    sampled = largest[0]["count"] if largest else 0
+    hot_from = max(sampled * min(HOT_KEY_SHARE, 1 / partitions), MIN_SAMPLED_ROWS)
+    return [key for key, count in largest[1:] if count >= hot_from]
 
 
 def join_labels(

@@ -13,7 +13,6 @@ from tallycart.functions.money import as_double, percent, ratio
 from tallycart.operators.components import connected_components
 from tallycart.operators.distinct import count_ids
 from tallycart.operators.itemsets import frequent_pairs, frequent_sets
-from tallycart.operators.joins import lookup
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import open_shop
 
@@ -35,16 +34,8 @@ def _all_baskets(order_items: DataFrame) -> Column:
 
 def product_pairs(order_items: DataFrame, min_baskets: int) -> DataFrame:
     """``pair_orders`` of ``product_a`` < ``product_b``, beside ``orders_a`` and ``orders_b``."""
-    members = _members(order_items)
-    pairs = materialize(
-        frequent_pairs(members, min_baskets).toDF("product_a", "product_b", "pair_orders")
-    )
-    popularity = members.groupBy("item").agg(F.count_distinct("basket"))
-    counted = pairs
-    for side in ("a", "b"):
-        named = popularity.toDF(f"product_{side}", f"orders_{side}")
-        counted = lookup(counted, named, f"product_{side}", keys_from=pairs)
-    return counted.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
+    pairs = frequent_pairs(_members(order_items), min_baskets)
+    return pairs.toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
 
 
 def product_pair_affinity(order_items: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:

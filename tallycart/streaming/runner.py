@@ -40,8 +40,12 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply, for the length of the block, the settings that the session has not chosen itself."""
+    settings = dict(_STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and one machine gains nothing from 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _SETTINGS_LOCK:
         unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
@@ -88,7 +92,7 @@ class LiveReport:
             with store.transaction() as change:
                 self.prepare(change)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _unless_set(store.spark, _STATE_ON_DISK):
+        with _stream_defaults(store.spark):
             return (
                 self.stream.writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{store.root}/_stream")

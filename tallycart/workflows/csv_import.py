@@ -8,6 +8,7 @@ unreadable, and repeated lines load again. Every row keeps the file and line tha
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,15 +108,16 @@ def import_lines(lines: DataFrame, store: Store, tables: Sequence[str] | None =
     """Load the files that the store has not seen: all of them, or only those of ``tables``.
 
     Rows, rejects and the list of files are committed together, so a run that was stopped leaves
-    nothing behind that a second run would load twice.
+    nothing behind that a second run would load twice. A file is known by its name, and has to be
+    complete when it is first offered.
     """
     if tables:
-        lines = lines.where(reduce(lambda a, b: a | b, map(_belongs_to, tables)))
+        lines = lines.where(reduce(or_, map(_belongs_to, tables)))
     with store.transaction() as change:
         if IMPORTED_FILES in store:
             seen = store.read(IMPORTED_FILES).select("file_name")
             lines = change.hold(lookup(lines, seen, "file_name", "left_anti"))
-            if lines.isEmpty():
+            if lines.isEmpty() and all(table in store for table in tables or CORE_TABLES):
                 return
         layouts = change.hold(file_layouts(lines))
 

@@ -117,8 +117,9 @@ def large_table_paths(spark):
         "spark.sql.shuffle.partitions": "4",
     }
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
-        patch.setattr(joins, "SMALL_INPUT_BYTES", 0)
-        patch.setattr(joins, "HOT_KEY_ROWS", 8)
+        patch.setattr(joins, "MIN_SAMPLE_FRACTION", 1.0)
+        patch.setattr(joins, "HOT_KEY_SHARE", 0.0)
+        patch.setattr(joins, "MIN_SAMPLED_ROWS", 8)
         patch.setattr(itemsets, "BASKET_WIDTH", 3)
         patch.setattr(components, "EDGES_PER_TASK", 20)
         yield

@@ -33,3 +33,8 @@ def test_a_failed_check_is_explained_and_fails_the_command(spark, worked_dir, ca
         ["monthly_revenue_control_totals", worked_dir, "--expected", '{"total_orders": 13}']
     ) == 1
     assert "total_orders is 12, expected 13" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_named(spark, tmp_path, capsys):
+    assert main(["monthly_seasonality", str(tmp_path)]) == 1
+    assert "shop_orders.parquet" in capsys.readouterr().err

@@ -137,7 +137,8 @@ def test_baskets_that_hold_the_whole_catalogue_list_no_pairs(spark):
     # Listing the pairs of these two baskets would take ten billion rows.
     giants = spark.range(200_000).selectExpr("-1 - id % 2 AS basket", "id div 2 AS item")
     members = giants.union(members_frame(spark, [[1, 2], [1, 2], [2, 3], [5, -5]]))
-    assert_same_rows(rows_of(itemsets.frequent_pairs(members, 3)), [(1, 2, 4), (2, 3, 3)])
+    found = rows_of(itemsets.frequent_pairs(members, 3))
+    assert_same_rows(found, [(1, 2, 4, 4, 5), (2, 3, 3, 5, 3)])
 
 
 def components_by_search(edges):

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallycart.catalog import jobs
+from tallycart.operators.joins import hot_key_hashes
+from tallycart.sources.scratch import materialize
 from tests.support import session_settings
 
 JOBS = jobs()
@@ -83,3 +85,12 @@ def test_the_buyer_rollup_reads_only_the_stored_sketches(spark, messy_dir):
 
 def test_reconciliation_skips_the_sorts_of_the_reports(plans_of):
     assert "rangepartitioning" not in plans_of("report_reconciliation")
+
+
+def test_a_sample_finds_the_hot_keys_and_no_others(spark):
+    keys = materialize(spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id div 50) AS key"))
+    (hot_hash,) = spark.range(-1, 0).selectExpr("xxhash64(id)").first()
+    assert hot_key_hashes(keys, ["key"]) == []
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert hot_key_hashes(keys, ["key"]) == [hot_hash]
+        assert hot_key_hashes(keys.where("key >= 0"), ["key"]) == []

@@ -1,5 +1,7 @@
 """The live reports are right after every delivery, however rows arrive and wherever a run stops."""
 
+import os
+
 import pytest
 
 from tallycart import Store, open_shop
@@ -78,6 +80,15 @@ def test_spend_follows_an_order_from_customer_to_customer(spark, tmp_path):
     assert after(change(4, "update", 4, order(10, 1, None, 5))) == [(1, 5.0, 1), (2, None, 1)]
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
+    data_dir = write_shop(tmp_path / "in", orders=[order(1, 1, "2024-01-01", 10)])
+    reports.run_stream_monthly_revenue(spark, data_dir, tmp_path / "out")
+    add_file(data_dir, "orders", [order(2, 1, "2024-01-02", 5)])
+    os.utime(max((tmp_path / "in/shop_orders.parquet").iterdir()), (10**9, 10**9))
+    found = reports.run_stream_monthly_revenue(spark, data_dir, tmp_path / "out")
+    assert rows_of(found) == [("2024-01", 15.0, 2, 7.5)]
+
+
 def test_a_stream_without_files_gives_an_empty_report_and_leaves_the_session_alone(spark, tmp_path):
     (tmp_path / "shop_orders.parquet").mkdir()
     settings = spark.conf.getAll
