@@ -5,6 +5,8 @@ become doubles only on the way out. The ``rounded_*`` functions round once, to t
 halves going away from zero. Every division gives null for a zero divisor.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,11 +41,24 @@ def precise_ratio(dividend: Value, divisor: Value) -> Column:
     return F.try_divide(_column(dividend).cast(_DIVIDEND), divisor)
 
 
+def precise_mean(value: Value) -> Column:
+    """Aggregate: the mean of the non-null values as a decimal of sixteen places."""
+    return precise_ratio(F.sum(value), F.count(value))
+
+
 def rounded(value: Value) -> Column:
     """An exact number rounded to two places."""
     return F.round(value, 2).cast("double")
 
 
+def rounded_near(value: Value, trusted_places: int) -> Column:
+    """``rounded`` for a value that is right to ``trusted_places`` only, such as a sum of thirds.
+
+    Dropping the other places first puts a value that is exactly a half cent back on the half cent.
+    """
+    return rounded(F.round(value, trusted_places))
+
+
 def rounded_ratio(dividend: Value, divisor: Value) -> Column:
     """The quotient of two exact numbers, rounded to two places."""
     return rounded(precise_ratio(dividend, divisor))
@@ -61,7 +76,7 @@ def rounded_growth(current: Value, previous: Value) -> Column:
 
 def rounded_mean(value: Value) -> Column:
     """Aggregate: the mean of the non-null values, rounded to two places."""
-    return rounded_ratio(F.sum(value), F.count(value))
+    return rounded(precise_mean(value))
 
 
 def ratio(dividend: Value, divisor: Value) -> Column:
@@ -72,3 +87,18 @@ def ratio(dividend: Value, divisor: Value) -> Column:
 def percent(part: Value, whole: Value) -> Column:
     """``part`` as an unrounded percentage of ``whole``."""
     return ratio(_column(part) * 100, whole)
+
+
+def mean(value: Value) -> Column:
+    """Aggregate: the unrounded mean of the non-null values as a double."""
+    return as_double(precise_mean(value))
+
+
+def clip(value: Value, low: float, high: float) -> Column:
+    """The value kept between ``low`` and ``high``; null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def same_total(one: float, other: float) -> bool:
+    """Whether two reported totals agree to the cent, or as closely as doubles that large can."""
+    return math.isclose(one, other, rel_tol=2**-50, abs_tol=0.001)

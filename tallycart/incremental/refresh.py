@@ -92,10 +92,9 @@ def refresh_order_lines(shop: Shop, store: Store, batches: int = 1) -> DataFrame
     for batch in arrival_batches(shop.order_feed, batches):
         with store.transaction() as change:
             if merged := ledger.merge(change, batch):
-                lines = change.hold(
-                    lookup(shop.order_items, merged.touched, "order_id", "left_semi")
-                )
-                dataset.write(change, build(lines, merged.after), cleared=merged.touched)
+                lines = lookup(shop.order_items, merged.touched, "order_id", "left_semi")
+                rebuilt = build(change.hold(lines.distinct()), merged.after)
+                dataset.write(change, rebuilt, cleared=merged.touched)
     return dataset.read()
 
 

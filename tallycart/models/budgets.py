@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallycart.functions.money import as_double, or_zero, ratio, sum_or_zero
+from tallycart.functions.money import as_double, clip, or_zero, ratio, sum_or_zero
 from tallycart.operators.joins import join_labels
-from tallycart.plans.frames import unique_orders
+from tallycart.plans.frames import unique_spend_by_customer
 from tallycart.sources.shop import open_shop
 
 # The curves are not trusted far from today's budgets: a channel moves by at most this share.
@@ -54,13 +54,8 @@ def campaign_response_curves(marketing: DataFrame) -> DataFrame:
 
 def _customer_value_index(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per channel, the spend per signup relative to that of the whole shop."""
-    spends = (
-        unique_orders(orders, "customer_id", "net_amount")
-        .groupBy("customer_id")
-        .agg(F.sum("net_amount").alias("spend"))
-    )
     channels = (
-        customers.join(spends, "customer_id", "left")
+        customers.join(unique_spend_by_customer(orders), "customer_id", "left")
         .groupBy(F.col("acquisition_channel").alias("channel"))
         .agg(F.count("*").alias("signups"), sum_or_zero("spend").alias("spend"))
     )
@@ -87,17 +82,13 @@ def _channel_curves(marketing: DataFrame, orders: DataFrame, customers: DataFram
         .join(_customer_value_index(orders, customers), "channel", "left")
         .select(
             *today.columns,
-            F.when(blended.isNotNull(), _clip(blended, *ELASTICITY_RANGE)).alias("elasticity"),
+            F.when(blended.isNotNull(), clip(blended, *ELASTICITY_RANGE)).alias("elasticity"),
             F.coalesce("value_index", F.lit(1.0)).alias("customer_value_index"),
         )
         .withColumn("log_worth", F.when(F.isnotnull("channel") & (F.col("roi") > 0), F.log(worth)))
     )
 
 
-def _clip(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
 def marketing_budget_reallocation(
     marketing: DataFrame, orders: DataFrame, customers: DataFrame, max_shift: float = MAX_SHIFT
 ) -> DataFrame:
@@ -118,7 +109,7 @@ def marketing_budget_reallocation(
     def scale_at(at: Column) -> Column:
         price = F.col("lowest") + (F.col("highest") - F.col("lowest")) * at / PRICE_STEPS
         wanted = F.exp((log_worth - price) / (1 - F.col("elasticity")))
-        return _clip(F.coalesce(wanted, F.lit(1.0)), 1 - max_shift, 1 + max_shift)
+        return clip(F.coalesce(wanted, F.lit(1.0)), 1 - max_shift, 1 + max_shift)
 
     def overspend_at(at: Column) -> Column:
         return F.sum((budget * (scale_at(at) - 1)).cast("decimal(28,4)")).over(same_step)

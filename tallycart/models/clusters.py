@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycart.functions.money import as_double, or_zero, precise_ratio, sum_or_zero
+from tallycart.functions.money import as_double, mean, or_zero, sum_or_zero
 from tallycart.plans.frames import customer_orders
 from tallycart.session import side_by_side
 from tallycart.sources.scratch import materialize
@@ -15,7 +15,7 @@ from tallycart.sources.shop import open_shop
 
 CLUSTERS = 5
 # K-means can settle in a poor split. The best of this many differently seeded runs is kept.
-STARTS = 2
+STARTS = 3
 # A run ends when no centre moves by more than this many standard deviations.
 SETTLED = 0.02
 
@@ -42,9 +42,7 @@ def customer_behaviour_clusters(
             F.count("*").alias("total_orders"),
             as_double(sum_or_zero("net_amount")).alias("total_spend"),
             F.unix_date(F.max("order_date")).alias("last_day"),
-            as_double(or_zero(precise_ratio(F.sum("discount_pct"), F.count("discount_pct")))).alias(
-                "average_discount_pct"
-            ),
+            or_zero(mean("discount_pct")).alias("average_discount_pct"),
         )
     )
     point = _standardized(
@@ -69,10 +67,10 @@ def customer_behaviour_clusters(
 def _nearest_centre(buyers: DataFrame, point: list[Column], clusters: int, seed: int) -> Column:
     """Fit the centres, and give the number of the one that is nearest to ``point``."""
     points = buyers.select(array_to_vector(F.array(*point)).alias("features"))
-    runs = (
-        KMeans(k=clusters, seed=seed + start, maxIter=50, tol=SETTLED) for start in range(STARTS)
-    )
-    models = side_by_side(buyers.sparkSession, (partial(run.fit, points) for run in runs))
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    kmeans = partial(KMeans, k=clusters, maxIter=50, tol=SETTLED, solver="row")
+    runs = (partial(kmeans(seed=seed + start).fit, points) for start in range(STARTS))
+    models = side_by_side(buyers.sparkSession, runs)
     best = min(models, key=lambda model: model.summary.trainingCost)
 
     def distance(centre: list[float]) -> Column:

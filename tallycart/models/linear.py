@@ -47,32 +47,41 @@ def _number(feature: Column) -> Column:
     return F.coalesce(feature.cast("double"), F.lit(0.0))
 
 
-def fit(examples: DataFrame, features: Features, label: Column, family: str) -> LinearModel:
-    """Fit a model. Without enough examples, or if their labels are all equal, it is their mean.
+def fit(
+    examples: DataFrame,
+    features: Features,
+    label: Column,
+    family: str,
+    exposure: Column | None = None,
+) -> LinearModel:
+    """Fit a model of the label or, given a positive ``exposure``, of the label per unit of it.
 
     The examples are read once and summed into the cells of a grid over the features. The passes of
     the fit run over those weighted cells, whose number levels off however many examples there are.
+    Without enough examples, or if their labels are all equal, the model is their mean.
     """
     grid = (F.rint(_number(value) / FEATURE_STEP).alias(name) for name, value in features.items())
+    cell_weight = F.count("*") if exposure is None else F.sum(exposure)
     cells = materialize(
         examples.groupBy(*grid).agg(
-            F.count("*").alias("weight"),
-            F.avg(_number(label)).alias("label"),
+            F.count("*").alias("examples"),
+            cell_weight.alias("weight"),
+            (F.sum(_number(label)) / cell_weight).alias("label"),
             F.sum(_number(label) ** 2).alias("squares"),
         )
     )
+    sums = ("sum(examples)", "sum(weight)", "sum(weight * label)", "sum(squares)")
     spreads = (f"max({name}) > min({name})" for name in ("label", *features))
-    summary = cells.selectExpr("sum(weight)", "sum(weight * label)", "sum(squares)", *spreads)
-    rows, total, squares, label_varies, *varies = summary.first()
+    rows, weight, total, squares, label_varies, *varies = cells.selectExpr(*sums, *spreads).first()
     used = [name for name, useful in zip(features, varies, strict=True) if useful]
     if not (used and label_varies and rows >= MIN_EXAMPLES_PER_FEATURE * len(used)):
-        return LinearModel(family, _link_of_mean(family, total or 0.0, rows or 0), {})
+        return LinearModel(family, _link_of_mean(family, total or 0.0, weight or 0.0), {})
 
     if family == "gaussian":
         standard_error = math.sqrt(max(squares - total**2 / rows, 0.0)) / rows
         estimator = LinearRegression(elasticNetParam=1.0, regParam=LASSO_ERRORS * standard_error)
     else:
-        ridge = RIDGE / FEATURE_STEP**2 / rows
+        ridge = RIDGE / FEATURE_STEP**2 / weight
         estimator = GeneralizedLinearRegression(family=family, regParam=ridge, tol=1e-3)
     vectors = cells.withColumn("features", array_to_vector(F.array(*used)))
     model = estimator.setWeightCol("weight").fit(vectors)
@@ -80,11 +89,11 @@ def fit(examples: DataFrame, features: Features, label: Column, family: str) ->
     return LinearModel(family, model.intercept, {name: value for name, value in weights if value})
 
 
-def _link_of_mean(family: str, total: float, rows: int) -> float:
+def _link_of_mean(family: str, total: float, weight: float) -> float:
     """Half an imagined event keeps a rate that was never observed away from zero."""
     if family == "gaussian":
-        return total / max(rows, 1)
-    mean = (total + 0.5) / (rows + 1)
+        return total / max(weight, 1)
+    mean = (total + 0.5) / (weight + 1)
     return math.log(mean / (1 - mean) if family == "binomial" else mean)
 
 

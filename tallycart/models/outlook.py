@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycart.functions.money import as_double, ratio, sum_or_zero
+from tallycart.functions.money import as_double, clip, mean, ratio, sum_or_zero
 from tallycart.models.linear import Features, fit, indicators
 from tallycart.plans.frames import customer_orders
 from tallycart.sources.scratch import materialize
@@ -23,6 +23,11 @@ HORIZON_MONTHS = 6
 
 # A buyer's order value is estimated as if they had also placed this many orders of the usual value.
 PRIOR_ORDERS = 3
+# Features count orders up to this many. A guest account with millions would otherwise lie so far
+# from everyone else that it throws the fit off; its volume enters the forecast as exposure.
+BUSY_ORDERS = 50
+# One account's sudden surge teaches the model no more than this multiple of its earlier pace.
+MAX_SURGE = 20
 
 
 def add_months(day: date, months: int) -> date:
@@ -53,13 +58,17 @@ def _standing(as_of: date, until: date) -> Column:
         F.max(past(age)).alias("days_since_first"),
         F.sum(past(F.exp(-age / 90))).alias("orders_lately"),
         F.sum(past(F.exp(-age / 365))).alias("orders_this_year"),
-        as_double(F.avg(past(F.col("discount_pct")))).alias("discount"),
+        mean(past(F.col("discount_pct"))).alias("discount"),
         as_double(sum_or_zero(past(F.col("net_amount")))).alias("spend"),
         F.count_if(ahead).alias("next_orders"),
         as_double(sum_or_zero(F.when(ahead, F.col("net_amount")))).alias("next_spend"),
     )
 
 
+def _log_count(column: str) -> Column:
+    return F.log(clip(column, 0, BUSY_ORDERS) + 0.1)
+
+
 def _rehearsal_and_present(
     orders: DataFrame, customers: DataFrame, cut_off: date, months: int
 ) -> tuple[DataFrame, DataFrame, Features]:
@@ -77,12 +86,12 @@ def _rehearsal_and_present(
     )
     rehearsal = buyers.select("acquisition_channel", "rehearsal.*").where("orders > 0")
     features = {
-        "frequency": F.log("orders"),
+        "frequency": _log_count("orders"),
         "recency": F.log1p(F.col("days_since_last") / 30),
         "tenure": F.log1p(F.col("days_since_first") / 30),
-        "recent_pace": F.log(F.col("orders_lately") + 0.1),
-        "yearly_pace": F.log(F.col("orders_this_year") + 0.1),
-        "discount_use": F.least(F.greatest("discount", F.lit(0)), F.lit(50)) / 10,
+        "recent_pace": _log_count("orders_lately"),
+        "yearly_pace": _log_count("orders_this_year"),
+        "discount_use": clip("discount", 0, 50) / 10,
         **indicators(rehearsal, "acquisition_channel"),
     }
     return rehearsal, buyers.select("customer_id", "acquisition_channel", "present.*"), features
@@ -105,7 +114,10 @@ def customer_value_forecast(
 ) -> DataFrame:
     """Each buyer's spend in the horizon, as expected orders times order value, and the true one."""
     rehearsal, present, features = _rehearsal_and_present(orders, customers, cut_off, months)
-    expected_orders = fit(rehearsal, features, F.col("next_orders"), "poisson").predict(features)
+    pace = F.col("orders_this_year") + 1
+    next_orders = F.least("next_orders", MAX_SURGE * pace)
+    model = fit(rehearsal, features, next_orders, "poisson", exposure=pace)
+    expected_orders = pace * model.predict(features)
     usual_value = present.agg(ratio(F.sum("spend"), F.sum("orders"))).scalar()
     order_value = (F.col("spend") + PRIOR_ORDERS * usual_value) / (F.col("orders") + PRIOR_ORDERS)
     return present.select(

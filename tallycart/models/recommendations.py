@@ -7,15 +7,18 @@ owns scores by popularity alone, so only the most popular of those can make the
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallycart.functions.money import or_zero, ratio
 from tallycart.models.outlook import CUT_OFF
 from tallycart.operators.joins import lookup
 from tallycart.operators.ranking import with_running_totals
+from tallycart.operators.sizes import shuffle_partitions
 from tallycart.plans.baskets import product_pairs
-from tallycart.plans.frames import with_product
+from tallycart.plans.frames import order_owners, sold_lines
 from tallycart.session import side_by_side
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import Shop, open_shop
@@ -33,13 +36,9 @@ CANDIDATE_BLOCK = 10_000
 
 
 def _purchases(shop: Shop, cut_off: date) -> DataFrame:
-    history = shop.orders.where(
-        (F.col("order_date") <= F.lit(cut_off)) & F.isnotnull("customer_id")
-    )
-    lines = with_product(shop.order_items, shop.products)
-    return lookup(
-        lines, history.dropDuplicates(["order_id"]), "order_id", keys_from=shop.order_items
-    ).select("customer_id", "order_id", "product_id")
+    history = order_owners(shop.orders.where(F.col("order_date") <= F.lit(cut_off)))
+    sold = sold_lines(shop.order_items, shop.products, history)
+    return sold.select("customer_id", "order_id", "product_id").distinct()
 
 
 def _links(purchases: DataFrame) -> DataFrame:
@@ -64,17 +63,15 @@ def _charts(owned: DataFrame) -> DataFrame:
     return materialize(ranked.select("position", "product_id", "buyers"))
 
 
-def _popular_candidates(owned: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+def _popular_candidates(buyers: DataFrame, charts: DataFrame, count: int) -> DataFrame:
     """For each customer, enough of the top of the charts to hold ``count`` products they lack."""
-    depth, start = F.col("depth"), F.col("start")
+    depth, start = F.col("products") + count, F.col("start")
+    in_block = F.sequence(start, F.least(depth, start + CANDIDATE_BLOCK - 1))
     positions = (
-        owned.groupBy("customer_id")
-        .agg((F.count("*") + count).alias("depth"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(CANDIDATE_BLOCK))))
-        .repartition("customer_id", "start")
+        buyers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(CANDIDATE_BLOCK))))
+        .repartition(shuffle_partitions(buyers.sparkSession), "customer_id", "start")
+        .select("customer_id", F.explode(in_block).alias("position"))
     )
-    in_block = F.sequence(start, F.least(depth, start + CANDIDATE_BLOCK - 1))
-    positions = materialize(positions).select("customer_id", F.explode(in_block).alias("position"))
     return lookup(positions, charts, "position").drop("position")
 
 
@@ -84,18 +81,17 @@ def product_recommendations(
     """For each customer with a purchase by the cut-off, the best products they have not bought."""
     purchases = materialize(_purchases(shop, cut_off))
     owned = materialize(purchases.select("customer_id", "product_id").distinct())
-    links, charts = side_by_side(
-        purchases.sparkSession, [lambda: _links(purchases), lambda: _charts(owned)]
-    )
-    links = materialize(lookup(links, charts.drop("position"), "product_id", keys_from=owned))
+    per_buyer = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
+    steps = (partial(_links, purchases), partial(_charts, owned), partial(materialize, per_buyer))
+    links, charts, buyers = side_by_side(purchases.sparkSession, steps)
+    links = materialize(lookup(links, charts.drop("position"), "product_id"))
     linked = lookup(owned.withColumnRenamed("product_id", "owned_id"), links, "owned_id")
 
-    all_buyers = owned.agg(F.count_distinct("customer_id")).scalar()
-    score = F.coalesce("strength", F.lit(0)) + F.col("buyers") / all_buyers * SCORE_UNIT
+    score = or_zero("strength") + ratio("buyers", F.lit(buyers.count())) * SCORE_UNIT
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     # Only the rows of owned products come without a number of buyers.
     return (
-        linked.unionByName(_popular_candidates(owned, charts, count), allowMissingColumns=True)
+        linked.unionByName(_popular_candidates(buyers, charts, count), allowMissingColumns=True)
         .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg(

@@ -7,7 +7,7 @@ from itertools import starmap
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycart.functions.money import ratio
+from tallycart.functions.money import clip, mean
 from tallycart.functions.rules import CONTROL, NEW_CUSTOMER_DAYS, TEST_START, TREATMENT, in_test
 from tallycart.models.linear import Features, LinearModel, fit, indicators
 from tallycart.plans.frames import customer_orders
@@ -18,23 +18,19 @@ from tallycart.sources.shop import open_shop
 FOLDS = 2
 
 
-def _mean(value: Column) -> Column:
-    return ratio(F.sum(value), F.count(value))
-
-
 def _accounts(orders: DataFrame, customers: DataFrame, start: date) -> DataFrame:
     """Every account's record before the test and, if it ordered under one variant, during it."""
     earlier, amount = F.col("order_date") < F.lit(start), F.col("net_amount")
     treated = F.when(in_test(start) & amount.isNotNull(), F.col("ab_variant") == TREATMENT)
     one_variant = F.min(treated) == F.max(treated)
-    test_value = _mean(F.when(in_test(start), amount))
+    test_value = mean(F.when(in_test(start), amount))
     records = (
         customer_orders(orders, "ab_variant", "net_amount", "discount_pct")
         .groupBy("customer_id")
         .agg(
             F.count_if(earlier).alias("earlier_orders"),
-            _mean(F.when(earlier, amount)).alias("earlier_value"),
-            _mean(F.when(earlier, F.col("discount_pct"))).alias("earlier_discount"),
+            mean(F.when(earlier, amount)).alias("earlier_value"),
+            mean(F.when(earlier, F.col("discount_pct"))).alias("earlier_discount"),
             F.when(one_variant, F.max(treated)).alias("treated"),
             F.when(one_variant, test_value).alias("observed_order_value"),
         )
@@ -69,7 +65,7 @@ def ab_test_personal_uplift(
         "had_ordered": F.col("earlier_orders") > 0,
         "frequency": F.log1p("earlier_orders"),
         "order_value": F.log1p(F.greatest("earlier_value", F.lit(0.0))),
-        "discount_use": F.least(F.greatest("earlier_discount", F.lit(0.0)), F.lit(50.0)) / 10,
+        "discount_use": clip("earlier_discount", 0, 50) / 10,
         **indicators(customers, "region", "acquisition_channel"),
     }
     accounts = materialize(

@@ -18,7 +18,7 @@ from tallycart.functions.money import (
 from tallycart.functions.rules import is_returned
 from tallycart.operators.joins import join_labels, lookup
 from tallycart.operators.ranking import sort_with_copies
-from tallycart.plans.frames import unique_lines, with_customer, with_product
+from tallycart.plans.frames import sold_lines, unique_lines, with_customer
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import open_shop
 from tallycart.sources.store import publish
@@ -60,9 +60,8 @@ def _category_totals(
     weighted_orders = orders.groupBy("order_id", *by).agg(
         F.count("*").alias("copies"), F.bool_or(is_returned()).alias("returned")
     )
-    lines = with_product(order_items, products, "category", "margin_pct")
     per_order = (
-        lookup(lines, weighted_orders, "order_id", keys_from=order_items)
+        sold_lines(order_items, products, weighted_orders, "category", "margin_pct")
         .groupBy("order_id", *by, "category", "copies", "returned")
         .agg(
             F.sum("line_total").alias("revenue"),
@@ -170,9 +169,9 @@ def order_lines(
     order_items: DataFrame, products: DataFrame, orders: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Every line row paired with each row of its order, with product and customer details."""
-    lines = with_product(order_items, products, "category", "margin_pct")
     located = _with_dimensions(orders, customers)
-    return lookup(lines, located, "order_id", keys_from=order_items, copies_from=orders).select(
+    lines = sold_lines(order_items, products, located, "category", "margin_pct", copies_from=orders)
+    return lines.select(
         "item_id",
         "order_id",
         "customer_id",
@@ -203,12 +202,8 @@ def category_profit_after_returns(
     """Kept revenue and the profit on it per category and stored year. Copies count once."""
     priced = order_items.where(F.isnotnull("line_total"))
     outcomes = orders.select("order_id", "order_year", is_returned().alias("returned"))
-    lines = lookup(
-        with_product(priced, products, "category", "margin_pct"),
-        outcomes.dropDuplicates(["order_id"]),
-        "order_id",
-        keys_from=priced,
-    )
+    outcomes = outcomes.dropDuplicates(["order_id"])
+    lines = sold_lines(priced, products, outcomes, "category", "margin_pct")
     lines = unique_lines(
         lines, "order_id", "order_year", "returned", "category", "margin_pct", "line_total"
     )

@@ -14,7 +14,7 @@ from tallycart.functions.money import (
     rounded_percent,
 )
 from tallycart.operators.ranking import with_running_totals
-from tallycart.plans.frames import buyers, unique_lines, unique_orders
+from tallycart.plans.frames import buyers, unique_lines, unique_spend_by_customer
 from tallycart.sources.shop import open_shop
 
 TOP_PERCENT = 5
@@ -74,9 +74,7 @@ def spend_concentration(orders: DataFrame, customers: DataFrame) -> DataFrame:
     ranked after it and subtracted once for each before it, so no pairs need to be formed.
     """
     spends = (
-        unique_orders(orders, "customer_id", "net_amount")
-        .groupBy("customer_id")
-        .agg(F.sum("net_amount").alias("spend"))
+        unique_spend_by_customer(orders)
         .where(F.col("spend") > 0)
         .join(customers.select("customer_id", "region"), "customer_id")
     )

@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.money import (
     as_double,
+    mean,
     or_zero,
-    ratio,
     rounded_mean,
     rounded_percent,
     sum_or_zero,
 )
 from tallycart.functions.rules import is_returned
-from tallycart.operators.joins import lookup
 from tallycart.plans.frames import (
     buyers,
+    order_owners,
+    sold_lines,
     spend_by_customer,
     unique_lines,
     unique_orders,
-    with_product,
 )
 from tallycart.sources.shop import open_shop
 from tallycart.sources.store import publish
@@ -89,9 +89,8 @@ def favourite_categories(
     orders: DataFrame, order_items: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Each customer's ``top_category`` by line revenue; ties go to the first name."""
-    owners = orders.where(F.isnotnull("customer_id")).dropDuplicates(["order_id"])
-    lines = with_product(order_items, products.where(F.isnotnull("category")), "category")
-    lines = lookup(lines, owners, "order_id", keys_from=order_items)
+    categorised = products.where(F.isnotnull("category"))
+    lines = sold_lines(order_items, categorised, order_owners(orders), "category")
     return (
         unique_lines(lines, "order_id", "customer_id", "category", "line_total")
         .groupBy("customer_id", "category")
@@ -114,7 +113,7 @@ def customer_profiles(
             F.count("*").alias("orders"),
             F.count_if(is_returned()).alias("returns"),
             F.sum("net_amount").alias("spend"),
-            ratio(F.sum("discount_pct"), F.count("discount_pct")).alias("average_discount_pct"),
+            mean("discount_pct").alias("average_discount_pct"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
         )

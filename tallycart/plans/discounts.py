@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallycart.functions.money import (
     as_double,
     percent,
-    precise_ratio,
+    precise_mean,
     ratio,
-    rounded,
     rounded_mean,
+    rounded_near,
     rounded_ratio,
     sum_or_zero,
 )
@@ -30,7 +30,7 @@ def discount_habits(orders: DataFrame, threshold: float = HIGH_DISCOUNT_PCT) ->
     """Segment, ``mean_discount``, orders and ``spend`` per ``customer_id``, as loaded."""
     return orders.groupBy("customer_id").agg(
         discount_segment(threshold).alias("discount_segment"),
-        precise_ratio(F.sum("discount_pct"), F.count("discount_pct")).alias("mean_discount"),
+        precise_mean("discount_pct").alias("mean_discount"),
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("net_amount").alias("spend"),
     )
@@ -38,15 +38,12 @@ def discount_habits(orders: DataFrame, threshold: float = HIGH_DISCOUNT_PCT) ->
 
 def discount_segments(orders: DataFrame, threshold: float = HIGH_DISCOUNT_PCT) -> DataFrame:
     """Customers whose mean discount exceeds ``threshold`` percent, compared with all others."""
-    # A customer's mean is cut off at 16 places. Rounding the last of them away again puts a mean
-    # of thirds that is exactly a half cent back on the half cent.
-    mean_of_means = F.round(precise_ratio(F.sum("mean_discount"), F.count("mean_discount")), 15)
     return (
         discount_habits(orders, threshold)
         .groupBy("discount_segment")
         .agg(
             F.count("*").alias("total_customers"),
-            rounded(mean_of_means).alias("average_discount_pct"),
+            rounded_near(precise_mean("mean_discount"), 15).alias("average_discount_pct"),
             rounded_mean("total_orders").alias("average_orders_per_customer"),
             rounded_mean("spend").alias("average_customer_spend"),
             as_double(F.sum("spend")).alias("total_revenue"),

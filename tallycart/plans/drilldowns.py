@@ -28,11 +28,10 @@ from tallycart.functions.rules import (
     is_new_customer,
     is_returned,
 )
-from tallycart.operators.joins import lookup
 from tallycart.operators.ranking import sort_with_copies
 from tallycart.plans.customers import spends_above_average
 from tallycart.plans.discounts import discount_habits
-from tallycart.plans.frames import buyers, dated, spend_by_customer, with_customer, with_product
+from tallycart.plans.frames import buyers, dated, sold_lines, spend_by_customer, with_customer
 from tallycart.plans.revenue import monthly_totals, revenue_by, revenue_measures, revenue_totals
 from tallycart.sources.shop import open_shop
 
@@ -277,22 +276,23 @@ def run_above_average_spenders_by_region(spark: SparkSession, data_dir: str) ->
 # Products
 
 
-def _sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _category_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = open_shop(spark, data_dir)
-    lines = with_product(shop.order_items, shop.products, "category", "margin_pct")
     outcomes = shop.orders.select("order_id", "is_returned")
-    return lookup(lines, outcomes, "order_id", keys_from=shop.order_items, copies_from=shop.orders)
+    return sold_lines(
+        shop.order_items, shop.products, outcomes, "category", "margin_pct", copies_from=outcomes
+    )
 
 
 def run_sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind category performance: each line with its product and its order's flag."""
     columns = ("item_id", "order_id", "category", "line_total", "margin_pct", "is_returned")
-    return _sold_lines(spark, data_dir).select(*columns)
+    return _category_lines(spark, data_dir).select(*columns)
 
 
 def run_orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct orders that touch each category: the base of its return rate."""
-    categories = _sold_lines(spark, data_dir).groupBy("category")
+    categories = _category_lines(spark, data_dir).groupBy("category")
     return categories.agg(F.count_distinct("order_id").alias("total_orders"))
 
 

@@ -1,23 +1,32 @@
 """Estimates from summaries of fixed size, where the exact answer needs a large shuffle."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallycart.functions.dates import month_start, year_month
 from tallycart.functions.money import as_double
-from tallycart.operators.joins import lookup
-from tallycart.plans.frames import buyers, dated, unique_orders, with_customer, with_product
+from tallycart.plans.frames import (
+    buyers,
+    dated,
+    order_owners,
+    sold_lines,
+    unique_orders,
+    with_customer,
+)
+from tallycart.sources.schemas import MONEY
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import open_shop
 from tallycart.sources.store import publish
 
 # Distinct-count sketches have 2 ** 14 slots, for a standard error of about 0.8 percent.
 SKETCH_BITS = 14
-# A quantile's position is off by at most one part in this many.
+# A spend threshold's position is off by at most one part in this many.
 SPEND_ACCURACY = 2_500
-ORDER_VALUE_ACCURACY = 500
+# A KLL sketch of this size places a quantile within 0.15 percent, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 2_048
 TOP_PERCENTS = (1, 5, 10, 20, 50)
 # A best seller is on at least one in this many order lines.
 BEST_SELLER_ONE_IN = 1_000
@@ -70,21 +79,29 @@ def approx_spend_thresholds(
 
 
 def approx_order_value_quantiles(orders: DataFrame) -> DataFrame:
-    """Median, 90th and 99th percentile amount per month and sales channel. Copies count once."""
+    """Median, 90th and 99th percentile amount per month and sales channel. Copies count once.
+
+    The sketches hold whole cents, so each estimate is exactly the amount of one of the orders.
+    """
     priced = dated(orders).where(F.isnotnull("net_amount"))
-    percentiles = (50, 90, 99)
-    cuts = F.percentile_approx(
-        "net_amount", [pct / 100 for pct in percentiles], ORDER_VALUE_ACCURACY
-    )
+    cents = (F.col("net_amount") * 100).cast("long")
+
+    def quantile(pct: int) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(pct / 100))
+        return (found * Decimal("0.01")).cast(MONEY).alias(f"p{pct}_amount")
+
     return (
         unique_orders(priced, month_start("order_date").alias("month"), "channel", "net_amount")
         .groupBy("month", "channel")
-        .agg(F.count("*").alias("total_orders"), cuts.alias("cuts"))
+        .agg(
+            F.count("*").alias("total_orders"),
+            F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .select(
             year_month("month").alias("year_month"),
             F.col("channel").alias("sales_channel"),
             "total_orders",
-            *(F.get("cuts", at).alias(f"p{pct}_amount") for at, pct in enumerate(percentiles)),
+            *map(quantile, (50, 90, 99)),
         )
     )
 
@@ -118,10 +135,9 @@ def approx_category_buyer_overlap(
 
     Each category's buyers are reduced to a theta sketch first; only the sketches are paired.
     """
-    owners = orders.where(F.isnotnull("customer_id")).dropDuplicates(["order_id"])
-    lines = with_product(order_items, products.where(F.isnotnull("category")), "category")
+    categorised = products.where(F.isnotnull("category"))
     sketches = materialize(
-        lookup(lines, owners, "order_id", keys_from=order_items)
+        sold_lines(order_items, categorised, order_owners(orders), "category")
         .groupBy("category")
         .agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
         .withColumn("number", F.row_number().over(Window.orderBy("category")))

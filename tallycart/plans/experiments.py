@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tallycart.functions.money import (
     as_double,
     percent,
+    precise_ratio,
     ratio,
+    rounded,
+    rounded_near,
     rounded_ratio,
     sum_or_zero,
 )
@@ -109,19 +112,15 @@ def ab_test_uplift(
         )
         .fillna(0, ["total_orders_a", "total_orders_b"])
     )
-    # Over a common denominator the two means can be compared before anything is divided.
-    scaled_a = F.col("revenue_a") * F.col("amounts_b")
-    gain = F.col("revenue_b") * F.col("amounts_a") - scaled_a
+    mean_a, mean_b = (precise_ratio(f"revenue_{side}", f"amounts_{side}") for side in "ab")
     return sides.select(
         "segment",
         F.col("total_orders_a").alias("orders_a"),
         F.col("total_orders_b").alias("orders_b"),
-        rounded_ratio("revenue_a", "amounts_a").alias("aov_a"),
-        rounded_ratio("revenue_b", "amounts_b").alias("aov_b"),
-        rounded_ratio(gain, F.col("amounts_a").cast("decimal(20,0)") * F.col("amounts_b")).alias(
-            "aov_difference"
-        ),
-        rounded_ratio(gain * 100, scaled_a).alias("aov_uplift_pct"),
+        rounded(mean_a).alias("aov_a"),
+        rounded(mean_b).alias("aov_b"),
+        rounded_near(mean_b - mean_a, 14).alias("aov_difference"),
+        rounded_near(percent(mean_b - mean_a, mean_a), 11).alias("aov_uplift_pct"),
     )
 
 

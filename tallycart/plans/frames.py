@@ -45,6 +45,33 @@ def with_product(order_items: DataFrame, products: DataFrame, *columns: str) ->
     return lookup(order_items, products.select("product_id", *columns), "product_id")
 
 
+def sold_lines(
+    order_items: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    *product_columns: str,
+    copies_from: DataFrame | None = None,
+) -> DataFrame:
+    """The line rows of known products, with ``product_columns`` and the columns of ``orders``.
+
+    If ``orders`` still holds the copies of an order, pass its source table as ``copies_from``.
+    """
+    lines = with_product(order_items, products, *product_columns)
+    return lookup(lines, orders, "order_id", keys_from=order_items, copies_from=copies_from)
+
+
+def order_owners(orders: DataFrame) -> DataFrame:
+    """``order_id`` and ``customer_id``, once for each order that names a customer."""
+    named = orders.where(F.isnotnull("customer_id")).select("order_id", "customer_id")
+    return named.dropDuplicates(["order_id"])
+
+
+def unique_spend_by_customer(orders: DataFrame) -> DataFrame:
+    """``spend`` per ``customer_id``, each order counted once."""
+    once = unique_orders(orders, "customer_id", "net_amount")
+    return once.groupBy("customer_id").agg(F.sum("net_amount").alias("spend"))
+
+
 def spend_by_customer(orders: DataFrame) -> DataFrame:
     """``spend`` and ``total_orders`` per ``customer_id`` as loaded; null ids are one customer."""
     return orders.groupBy("customer_id").agg(

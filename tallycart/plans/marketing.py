@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallycart.functions.money import as_double, percent, ratio, rounded_ratio, sum_or_zero
 from tallycart.functions.rules import days_since_signup
 from tallycart.plans.customers import customer_value_by_channel
-from tallycart.plans.frames import unique_orders, with_customer
+from tallycart.plans.frames import unique_orders, unique_spend_by_customer, with_customer
 from tallycart.sources.shop import open_shop
 
 HORIZON_DAYS = (60, 180, 365)
@@ -106,11 +106,7 @@ def channel_acquisition_payback(
 
     Copies count once. Campaigns and customers without a channel or a date are left out.
     """
-    spends = (
-        unique_orders(orders, "customer_id", "net_amount")
-        .groupBy("customer_id")
-        .agg(F.sum("net_amount").alias("spend"))
-    )
+    spends = unique_spend_by_customer(orders)
     signups = customers.join(spends, "customer_id", "left").select(
         F.col("acquisition_channel").alias("channel"),
         F.year("signup_date").alias("cohort_year"),

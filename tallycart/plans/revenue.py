@@ -1,7 +1,6 @@
 """Revenue over time and by region. Returned and negative orders count throughout."""
 
 from collections.abc import Mapping
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from tallycart.functions.money import (
     rounded_growth,
     rounded_percent,
     rounded_ratio,
+    same_total,
     sum_or_zero,
 )
 from tallycart.operators.distinct import count_ids
@@ -100,10 +100,16 @@ def check_control_totals(found: Mapping[str, object], expected: Mapping[str, obj
     """Raise ``TotalsMismatch`` naming each expected control total that differs from ``found``."""
     if unknown := sorted(set(expected) - set(found)):
         raise ValueError(f"no such control totals: {', '.join(unknown)}")
+
+    def agree(total: object, wanted: object) -> bool:
+        if isinstance(total, float) and wanted is not None:
+            return same_total(total, float(wanted))
+        return total == wanted
+
     problems = [
         f"{name} is {found[name]}, expected {value}"
         for name, value in expected.items()
-        if found[name] != (float(value) if isinstance(value, Decimal) else value)
+        if not agree(found[name], value)
     ]
     if problems:
         raise TotalsMismatch(problems)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycart.errors import TotalsMismatch
-from tallycart.functions.money import as_double, sum_or_zero
+from tallycart.functions.money import as_double, same_total, sum_or_zero
 from tallycart.functions.rules import in_test
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import Shop, open_shop
@@ -53,15 +53,16 @@ def report_reconciliation(shop: Shop) -> DataFrame:
 
 def check_reconciliation(reconciliation: DataFrame) -> None:
     """Raise ``TotalsMismatch`` for each difference that no unmatched or repeated row explains."""
-    differences = dict(reconciliation.select("report", "difference").collect())
+    rows = {row.report: row for row in reconciliation.collect()}
+    complete = [rows[report.name] for report in _COMPLETE]
     problems = [
-        f"{report.name} differs from its source by {differences[report.name]}"
-        for report in _COMPLETE
-        if differences[report.name]
+        f"{row.report} differs from its source by {row.difference}"
+        for row in complete
+        if not same_total(row.reported_revenue, row.source_revenue)
     ]
-    shortfalls = {report.name: differences[report.name] for report in _OF_KNOWN_CUSTOMERS}
-    if len(set(shortfalls.values())) > 1:
-        problems.append(f"the reports on known customers disagree: {shortfalls}")
+    revenues = {report.name: rows[report.name].reported_revenue for report in _OF_KNOWN_CUSTOMERS}
+    if not same_total(min(revenues.values()), max(revenues.values())):
+        problems.append(f"the reports on known customers disagree: {revenues}")
     if problems:
         raise TotalsMismatch(problems)
 

@@ -8,10 +8,12 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallycart import open_shop
 from tallycart.catalog import jobs
 from tallycart.models import recommendations
-from tallycart.models.outlook import CUT_OFF, add_months
+from tallycart.models.outlook import CUT_OFF, add_months, customer_value_forecast
 from tests.shops import messy_shop, order
 from tests.support import assert_same_rows, query, rows_of, write_shop
 
@@ -123,6 +125,16 @@ def test_value_forecast_finds_the_big_spenders_and_the_total(spark, sample_dir):
     assert found.predicted_spend.sum() == pytest.approx(found.actual_spend.sum(), rel=0.15)
 
 
+def test_value_forecast_holds_when_one_account_places_a_third_of_the_orders(
+    spark, large_sample_dir
+):
+    shop = open_shop(spark, large_sample_dir)
+    orders = shop.orders.withColumn("customer_id", F.expr("if(order_id % 3 = 0, 0, customer_id)"))
+    found = customer_value_forecast(orders, shop.customers).toPandas()
+    totals = found.groupby(found.customer_id == 0).sum()
+    assert list(totals.predicted_spend) == pytest.approx(list(totals.actual_spend), rel=0.15)
+
+
 def test_return_risk_ranks_and_is_calibrated(spark, sample_dir):
     found = JOBS["order_return_risk"](spark, sample_dir).where("is_returned IN (0, 1)").toPandas()
     assert concordance(found.return_probability, found.is_returned == 1) > 0.65

@@ -151,3 +151,13 @@ def test_a_mean_of_thirds_on_a_half_cent_rounds_up(spark, tmp_path):
     orders = [order(n, c, None, 1, discount_pct=d) for n, (c, d) in enumerate(discounts)]
     segments = JOBS["discount_segments"](spark, write_shop(tmp_path, orders=orders))
     assert segments.first().average_discount_pct == 0.01
+
+
+def test_an_uplift_between_thirds_on_a_half_cent_rounds_up(spark, tmp_path):
+    # The means are 800 / 3 and 803 / 3, which is 0.375 percent more.
+    amounts = zip("AAABBB", (800, 0, 0, 803, 0, 0))
+    orders = [
+        order(n, n, "2024-07-01", amount, ab_variant=v) for n, (v, amount) in enumerate(amounts)
+    ]
+    found = JOBS["ab_test_uplift"](spark, write_shop(tmp_path, orders=orders))
+    assert rows_of(found) == [("Overall", 3, 3, 266.67, 267.67, 1.0, 0.38)]
