@@ -11,11 +11,13 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from tallycart.catalog import jobs
 from tallycart.errors import CheckFailed
-from tallycart.session import build_session
-from tallycart.sources.shop import check_tables, tables_in
+from tallycart.operators.sizes import input_bytes
+from tallycart.session import build_session, size_shuffles
+from tallycart.sources.shop import check_tables, read_table, tables_in
 from tallycart.sources.store import publish
 
 _READERS = {int: int, float: float, str: str, date: date.fromisoformat}
@@ -39,6 +41,14 @@ def _add_job(commands, name: str, job: Callable) -> None:
             parser.add_argument(flag, type=json.loads, default=option.default, help=hint)
 
 
+def _prepare(spark: SparkSession, data_dir: str) -> None:
+    """Check the tables that the folder holds, and size the shuffles for the largest of them."""
+    tables = tables_in(spark, data_dir)
+    check_tables(spark, data_dir, tables)
+    sizes = (input_bytes(read_table(spark, data_dir, table)) for table in tables)
+    size_shuffles(spark, max(sizes, default=0))
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and print the first rows of its result. Unusable input gives exit status 1."""
     known = jobs()
@@ -53,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     spark = build_session()
     try:
-        check_tables(spark, options["data_dir"], tables_in(spark, options["data_dir"]))
+        _prepare(spark, options["data_dir"])
         result = known[name](spark, **options)
     except CheckFailed as failure:
         print("\n".join(failure.problems), file=sys.stderr)

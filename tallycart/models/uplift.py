@@ -56,7 +56,7 @@ def ab_test_personal_uplift(
     account's age, region and channel, and its orders before the test. It learns from customers who
     ordered under exactly one variant and drops the effects that noise explains, so an account stays
     with A unless there is evidence for B. Each account is scored by the model of the other fold:
-    its own outcome has no say, and the observed columns can be used to judge the targeting.
+    its own outcome has no say, and the observed columns can be used to check the targeting.
     """
     days_before_start = F.datediff(F.lit(start), "signup_date")
     definitions = {

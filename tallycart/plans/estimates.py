@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.dates import month_start, year_month
 from tallycart.functions.money import as_double
+from tallycart.operators.sizes import shuffle_partitions
 from tallycart.plans.frames import (
     buyers,
     dated,
@@ -113,8 +114,11 @@ def approx_best_sellers(order_items: DataFrame, one_in: int = BEST_SELLER_ONE_IN
     second pass counts only the products on it.
     """
     sold = order_items.where(F.isnotnull("product_id"))
-    short_list = sold.freqItems(["product_id"], 1 / (2 * one_in)).select(
-        F.explode("product_id_freqItems").alias("listed")
+    # Every partition's counters are merged by one task, so there should not be one per file block.
+    short_list = (
+        sold.coalesce(shuffle_partitions(sold.sparkSession))
+        .freqItems(["product_id"], 1 / (2 * one_in))
+        .select(F.explode("product_id_freqItems").alias("listed"))
     )
     # At most 2 * one_in rows, and one more for all the products that are not listed.
     counts = (

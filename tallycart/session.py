@@ -21,6 +21,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Rows take several times their Parquet size in memory, and this much still fits one task.
+PARQUET_BYTES_PER_PARTITION = 64 * 2**20
+# Beyond this, keeping track of the shuffle's blocks costs more than letting tasks spill.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,6 +35,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions for this much Parquet, unless the session has one."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        least = spark.sparkContext.defaultParallelism
+        if not spark.sparkContext.master.startswith("local"):
+            least = max(least, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = max(input_bytes // PARQUET_BYTES_PER_PARTITION, least)
+        spark.conf.set("spark.sql.shuffle.partitions", min(partitions, MAX_SHUFFLE_PARTITIONS))
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions at once, to keep the cluster full, and return their results.
 

@@ -5,6 +5,7 @@ import pytest
 from tallycart import Store
 from tallycart.catalog import jobs
 from tallycart.cli import main
+from tallycart.session import size_shuffles
 
 
 def test_help_lists_every_job(capsys):
@@ -38,3 +39,12 @@ def test_a_failed_check_is_explained_and_fails_the_command(spark, worked_dir, ca
 def test_a_missing_table_is_named(spark, tmp_path, capsys):
     assert main(["monthly_seasonality", str(tmp_path)]) == 1
     assert "shop_orders.parquet" in capsys.readouterr().err
+
+
+def test_shuffles_are_sized_to_the_input_unless_the_user_has(spark):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    size_shuffles(session, 2**40)
+    assert session.conf.get(setting) == "8"
+    session.conf.unset(setting)
+    size_shuffles(session, 2**40)
+    assert session.conf.get(setting) == "16384"
