@@ -47,6 +47,13 @@ class KeyedTable:
             patches = self._latest(patches)
         return self._overlay(stored(self._name), patches)
 
+    def read_with_replaced(self) -> DataFrame:
+        """The committed rows and some that they replaced, which takes no join to read."""
+        base = self._store.read(self._name)
+        if self._patches not in self._store:
+            return base
+        return base.union(self._store.read(self._patches).where("_is_row").select(base.columns))
+
     def write(self, change: Transaction, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys, and remove those of other ``cleared`` keys."""
         if not self.exists():

@@ -90,7 +90,7 @@ class OrderLedger:
         winners = winning_changes(feed, self._columns)
         if self.exists():
             # The filter lets the scan skip the starting orders on their file statistics alone.
-            applied = self._table.read().where(F.isnotnull("change_id"))
+            applied = self._table.read_with_replaced().where(F.isnotnull("change_id"))
             applied = applied.select(F.col("order_id").alias("id"), _version().alias("applied"))
             outdated = (F.col("order_id") == F.col("id")) & (_version() <= F.col("applied"))
             winners = winners.join(applied, outdated, "left_anti")

@@ -13,7 +13,7 @@ from tallycart.incremental.keyed_table import KeyedTable
 from tallycart.incremental.ledger import OrderLedger, arrival_batches
 from tallycart.incremental.totals import add_up
 from tallycart.operators.joins import lookup
-from tallycart.plans.categories import order_lines
+from tallycart.plans.categories import unique_order_lines
 from tallycart.sources.shop import Shop, open_shop
 from tallycart.sources.store import Store
 
@@ -82,13 +82,12 @@ def refresh_order_lines(shop: Shop, store: Store, batches: int = 1) -> DataFrame
     """
 
     def build(order_items: DataFrame, orders: DataFrame) -> DataFrame:
-        return order_lines(order_items, shop.products, orders, shop.customers).distinct()
+        return unique_order_lines(order_items, shop.products, orders, shop.customers)
 
     dataset, ledger = KeyedTable(store, ORDER_LINES, "order_id", skewed=True), OrderLedger(store)
     if not dataset.exists():
-        orders = shop.orders.drop("net_amount", "discount_pct", "ab_variant").distinct()
         with store.transaction() as change:
-            dataset.write(change, build(shop.order_items, change.hold(orders)))
+            dataset.write(change, build(shop.order_items, shop.orders))
     for batch in arrival_batches(shop.order_feed, batches):
         with store.transaction() as change:
             if merged := ledger.merge(change, batch):

@@ -36,6 +36,22 @@ OPENING_FILTERS = {
 
 TOP_PRODUCTS = 10
 
+LINE_COLUMNS = (
+    "item_id",
+    "order_id",
+    "customer_id",
+    "order_date",
+    "order_year",
+    "order_month",
+    "region",
+    "device",
+    "sales_channel",
+    "category",
+    "line_total",
+    "margin_pct",
+    "is_returned",
+)
+
 # What ``category_measures`` is computed from. Within a category, all of these add up over orders.
 CATEGORY_TOTALS = ("revenue", "margin_sum", "margins", "total_orders", "returned_orders")
 
@@ -165,35 +181,27 @@ def category_dashboard_cube(
     )
 
 
-def order_lines(
+def unique_order_lines(
     order_items: DataFrame, products: DataFrame, orders: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """Every line row paired with each row of its order, with product and customer details."""
+    """The rows of ``order_line_dataset``, unsorted and once for each line."""
     located = _with_dimensions(orders, customers)
-    lines = sold_lines(order_items, products, located, "category", "margin_pct", copies_from=orders)
-    return lines.select(
-        "item_id",
-        "order_id",
-        "customer_id",
-        "order_date",
-        "order_year",
-        "order_month",
-        "region",
-        "device",
-        "sales_channel",
-        "category",
-        "line_total",
-        "margin_pct",
-        "is_returned",
-    )
+    located = located.select([name for name in located.columns if name in LINE_COLUMNS]).distinct()
+    lines = sold_lines(order_items, products, located, "category", "margin_pct")
+    return lines.select(*LINE_COLUMNS).distinct()
 
 
 def order_line_dataset(
     order_items: DataFrame, products: DataFrame, orders: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """``order_lines`` by order date and line id, for a dashboard to filter as it likes."""
-    lines = order_lines(order_items, products, orders, customers)
-    return sort_with_copies(lines, "order_date", "item_id")
+    """Every line row paired with each row of its order, by order date and line id.
+
+    It carries the product's and the customer's details, for a dashboard to filter as it likes.
+    Lines with an unknown product, order or customer drop out.
+    """
+    located = _with_dimensions(orders, customers)
+    lines = sold_lines(order_items, products, located, "category", "margin_pct", copies_from=orders)
+    return sort_with_copies(lines.select(*LINE_COLUMNS), "order_date", "item_id")
 
 
 def category_profit_after_returns(

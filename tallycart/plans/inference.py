@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycart.functions.money import as_double, percent, precise_ratio, ratio, sum_or_zero
+from tallycart.functions.money import as_double, mean, percent, precise_ratio, ratio, sum_or_zero
 from tallycart.functions.rules import (
     CONTROL,
     NEW_CUSTOMER_DAYS,
@@ -55,10 +55,9 @@ def _under_one_variant() -> Column:
 
 def _compare_means(typed_orders: DataFrame, measure: Column, difference_name: str) -> DataFrame:
     """Per segment, a z-test of B's mean ``measure`` against A's, clustered by customer."""
+    measured = typed_orders.withColumn("value", measure)
     clusters = materialize(
-        unique_orders(
-            typed_orders, "customer_id", "customer_type", "ab_variant", measure.alias("value")
-        )
+        unique_orders(measured, "customer_id", "customer_type", "ab_variant", "value")
         .withColumn("segment", F.explode(F.array(F.lit("Overall"), "customer_type")))
         .groupBy("segment", "customer_id")
         .agg(*_side_totals("value"))
@@ -69,7 +68,7 @@ def _compare_means(typed_orders: DataFrame, measure: Column, difference_name: st
     )
     segments = segments.where((F.col("all_orders_a") > 0) & (F.col("all_orders_b") > 0))
 
-    def mean(side: str) -> Column:
+    def side_mean(side: str) -> Column:
         return precise_ratio(F.sum(f"sum_{side}"), F.sum(f"orders_{side}"))
 
     def influence(side: str) -> Column:
@@ -84,7 +83,7 @@ def _compare_means(typed_orders: DataFrame, measure: Column, difference_name: st
         .agg(
             F.sum("orders_a").alias("orders_a"),
             F.sum("orders_b").alias("orders_b"),
-            as_double(mean("b") - mean("a")).alias(difference_name),
+            as_double(side_mean("b") - side_mean("a")).alias(difference_name),
             F.sqrt(F.sum(F.pow(influence("b") - influence("a"), 2))).alias("standard_error"),
         )
     )
@@ -133,20 +132,16 @@ def ab_test_pre_period_adjusted(orders: DataFrame, start: date = TEST_START) ->
     relevant = orders.where(F.isnotnull("net_amount") & (earlier | in_test(start)))
     earlier_amount = F.when(earlier, F.col("net_amount"))
     test_variant = F.when(~earlier, F.col("ab_variant")).alias("ab_variant")
+    during = ratio(F.col("sum_a") + F.col("sum_b"), F.col("orders_a") + F.col("orders_b"))
     participants = materialize(
         customer_orders(relevant, test_variant, "net_amount")
         .groupBy("customer_id")
-        .agg(
-            *_side_totals("net_amount"),
-            precise_ratio(F.sum(earlier_amount), F.count(earlier_amount)).alias("before"),
-        )
+        .agg(*_side_totals("net_amount"), mean(earlier_amount).alias("before"))
         .where(_under_one_variant())
         .select(
             F.when(F.col("orders_a") > 0, CONTROL).otherwise(TREATMENT).alias("ab_variant"),
-            as_double("before").alias("before"),
-            ratio(F.col("sum_a") + F.col("sum_b"), F.col("orders_a") + F.col("orders_b")).alias(
-                "during"
-            ),
+            "before",
+            during.alias("during"),
         )
     )
     # Customers without earlier orders are placed on the mean, where they add nothing to the slope.

@@ -54,10 +54,10 @@ def in_written_order(dataset: DataFrame) -> DataFrame:
     if len(files) <= 1:
         return dataset
     if len(files) > MAX_CHAINED_FILES:
-        return dataset.orderBy("_metadata.file_name", F.monotonically_increasing_id())
-    return reduce(
-        DataFrame.union, (read_csv(dataset.sparkSession, f, dataset.schema) for f in files)
-    )
+        name = F.col("_metadata.file_name")
+        return dataset.orderBy(F.length(name), name, F.monotonically_increasing_id())
+    scans = (read_csv(dataset.sparkSession, file, dataset.schema) for file in files)
+    return reduce(DataFrame.union, scans)
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

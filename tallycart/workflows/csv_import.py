@@ -66,9 +66,9 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         )
         .where(F.isnotnull("names") & F.forall("declared", named_once))
         .select(
-            "file_name", F.size("names").alias("width"), F.transform(
-                "declared", place
-            ).alias("places")
+            "file_name",
+            F.size("names").alias("width"),
+            F.transform("declared", place).alias("places"),
         )
     )
 

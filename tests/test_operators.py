@@ -124,9 +124,10 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, width, m
     baskets = [draw.choices(range(-3, 13), k=draw.randint(1, 8)) for _ in range(45)]
     baskets += [list(range(-3, 20)), list(range(5, 16)), [2] * 30]
     counts = Counter(
-        subset for basket in baskets for size in (2, 3, 4) for subset in combinations(
-            sorted(set(basket)), size
-        )
+        subset
+        for basket in baskets
+        for size in (2, 3, 4)
+        for subset in combinations(sorted(set(basket)), size)
     )
     expected = [(list(items), n) for items, n in counts.items() if n >= min_baskets]
     found = itemsets.frequent_sets(members_frame(spark, baskets), min_baskets, 4)
