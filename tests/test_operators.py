@@ -134,6 +134,16 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark, monkeypatch, width, m
     assert_same_rows(rows_of(found), expected)
 
 
+def test_pairs_that_just_reach_the_threshold_in_wide_baskets_are_found(spark):
+    draw = random.Random(9)
+    baskets = [draw.sample(range(25), draw.randint(2, 9)) for _ in range(40)]
+    baskets += [[100, 101, 102, 103]] * 3
+    alone = Counter(item for basket in baskets for item in basket)
+    shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    expected = [(a, b, n, alone[a], alone[b]) for (a, b), n in shared.items() if n >= 3]
+    assert_same_rows(rows_of(itemsets.frequent_pairs(members_frame(spark, baskets), 3)), expected)
+
+
 def test_baskets_that_hold_the_whole_catalogue_list_no_pairs(spark):
     # Listing the pairs of these two baskets would take ten billion rows.
     giants = spark.range(200_000).selectExpr("-1 - id % 2 AS basket", "id div 2 AS item")
