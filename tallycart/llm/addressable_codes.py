@@ -78,8 +78,9 @@ class Codes:
     def __init__(self, sections: Sequence):
         self._symbols = np.frombuffer(sections[0], "<u4")
         sizes = np.frombuffer(sections[1], "<u8").tolist()
+        kinds = ("u1", "<u8", "<u4")
         self._levels = [
-            _Level(bits, size, *map(np.frombuffer, sections[first : first + 3], ("u1", "<u8", "<u4")))
+            _Level(bits, size, *map(np.frombuffer, sections[first : first + 3], kinds))
             for bits, size, first in zip(CHUNK_BITS, sizes, range(2, len(sections), 3))
         ]
 

@@ -1,10 +1,10 @@
 """Finding benchmark text in documents, also where it was edited, with the q-gram lemma.
 
 A passage of n characters that occurs with at most k edits shares at least n + 1 - q(k + 1) of its
-q-grams with the document, on at most k + 1 neighbouring diagonals of the alignment matrix. So shared
-q-grams are counted in overlapping bands of diagonals, and only the regions that reach the bound are
-aligned, within their band. The filter loses no match (Rasmussen, Stoye and Myers, "Efficient q-gram
-filters for finding all epsilon-matches over a given length", 2006).
+q-grams with the document, on at most k + 1 neighbouring diagonals of the alignment matrix. So
+shared q-grams are counted in overlapping bands of diagonals, and only the regions that reach the
+bound are aligned, within their band. The filter loses no match (Rasmussen, Stoye and Myers,
+"Efficient q-gram filters for finding all epsilon-matches over a given length", 2006).
 
 The benchmark goes to the tasks in blocks of bounded size, and the documents are never shuffled.
 """
@@ -37,11 +37,11 @@ _LOW_HALF = 2**32 - 1
 class MatchRule:
     """What counts as benchmark text.
 
-    Items are cut into passages of ``passage_chars`` characters that start every ``stride``, the last
-    one at the item's end. A shorter item is one passage, and one under ``min_chars`` is too short to
-    be evidence. A passage matches with edits to at most ``error_rate`` of its characters, and fewer
-    than it has disjoint q-grams. By default, any 79 consecutive characters, or about 13 words, that
-    are copied from an item hold a whole passage.
+    Items are cut into passages of ``passage_chars`` characters that start every ``stride``, the
+    last one at the item's end. A shorter item is one passage, and one under ``min_chars`` is too
+    short to be evidence. A passage matches with edits to at most ``error_rate`` of its characters,
+    and fewer than it has disjoint q-grams. By default, any 79 consecutive characters, or about 13
+    words, that are copied from an item hold a whole passage.
     """
 
     passage_chars: int = 64
@@ -70,9 +70,9 @@ def find_benchmark_text(
     item: its ``start`` and ``end`` in the document (code points, end exclusive), the ``item_id``,
     and the fewest ``edits`` of a passage in it.
 
-    Null and empty texts match nothing, on either side. Rows with a null or repeated id are judged by
-    their own text, and repeated items count once. Other columns are ignored. No documents give no
-    rows, and an empty benchmark gives no matches.
+    Null and empty texts match nothing, on either side. Rows with a null or repeated id are judged
+    by their own text, and repeated items count once. Other columns are ignored. No documents give
+    no rows, and an empty benchmark gives no matches.
     """
     match = F.struct("start", "end", "item_id", "edits")
     found = _matches(docs, benchmark, rule).groupBy(*ROW_KEY)
@@ -87,7 +87,7 @@ def find_benchmark_text(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
-    """The rows of ``docs`` in which ``find_benchmark_text`` finds nothing, with all their columns."""
+    """The rows in which ``find_benchmark_text`` finds nothing, with all their columns."""
     found = _matches(docs, benchmark, rule).select(*ROW_KEY).distinct()
     return join_findings(keyed_rows(docs), found, ROW_KEY, "left_anti").select("row.*")
 
@@ -172,7 +172,7 @@ class PassageIndex:
         return high_bits(deque(rolling_hashes(codes, self._rule.q), maxlen=1)[0], self._bits)
 
     def _shared_qgrams(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The band and the place among the items of each shared q-gram, in overlapping stretches."""
+        """Each shared q-gram's band and its place among the items, in overlapping stretches."""
         entries = self._entries.take(self._slots(text))
         positions = np.flatnonzero(entries >= 0)
         entries = entries[positions]
@@ -190,7 +190,8 @@ class PassageIndex:
         hits = np.sort(np.concatenate([hits, hits - 2**32]))
         # A hit starts a dense run if enough further hits of its band follow within one passage.
         item = self._item[hits & _LOW_HALF]
-        reach = np.append(hits, 2**62).take(np.arange(len(hits)) + self._needed[item] - 1, mode="clip")
+        last_needed = np.arange(len(hits)) + self._needed[item] - 1
+        reach = np.append(hits, 2**62).take(last_needed, mode="clip")
         dense = np.flatnonzero(reach - hits <= self._width[item] - q)
         hits, item, reach = hits[dense], item[dense], reach[dense]
 
@@ -202,8 +203,8 @@ class PassageIndex:
         highest = np.where(run_start >= last_start, -(-last_start // stride), run_start // stride)
         counts = np.where(run_end <= self._chars[item], np.maximum(highest - lowest + 1, 0), 0)
         run = np.repeat(np.arange(len(hits)), counts)
-        starts = self._start[item[run]] + np.minimum(ranges(lowest, counts) * stride, last_start[run])
-        return np.unique(hits[run] & ~_LOW_HALF | starts)
+        starts = np.minimum(ranges(lowest, counts) * stride, last_start[run])
+        return np.unique((hits[run] & ~_LOW_HALF) | (self._start[item[run]] + starts))
 
     def _align(self, text: np.ndarray, regions: np.ndarray) -> np.ndarray:
         """Item, start, end and edits of the regions whose passage aligns within its edit budget."""

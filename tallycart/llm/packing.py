@@ -83,7 +83,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "length",
-            F.aggregate("placed.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("placed.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("placed.doc_id").alias("doc_ids"),
             F.col("placed.offset").alias("offsets"),
         )

@@ -5,17 +5,37 @@ A data folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, qual
 here; call the operators themselves for the ids and spans.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycart.llm.decontamination import find_benchmark_text
+from tallycart.llm.html_templates import extract_main_text
+from tallycart.llm.language import identify_languages, train_language_filters
 from tallycart.llm.packing import pack_documents
+from tallycart.llm.quality import assess_quality, train_quality_model
+from tallycart.llm.secret_scan import BASE_RULES, scan_secrets
 from tallycart.llm.simhash import near_duplicate_groups
-from tallycart.llm.tables import read_table
+from tallycart.llm.tables import is_held_out, read_table
 from tallycart.llm.token_files import read_token_files, write_token_files
 from tallycart.llm.tokenizing import load_vocabulary
+from tallycart.llm.toxicity import score_toxicity, train_toxicity_model
+from tallycart.llm.url_examples import starter_urls
+from tallycart.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
 from tallycart.sources.scratch import new_folder
 
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
+
+def run_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its site's template and furniture."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its near duplicates."""
@@ -23,6 +43,26 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from the four fifths that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    filters = train_language_filters(docs.where(~is_held_out()))
+    return _with_held_out(identify_languages(docs, filters))
+
+
+def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, as learned from the labels that are not held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity_model(docs, labels.where(~is_held_out()))
+    return _with_held_out(score_toxicity(docs, model))
+
+
+def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words, symbols and repeats, and whether it is good enough."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return assess_quality(docs, train_quality_model(docs, labels))
+
+
 def run_sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
     vocabulary = load_vocabulary("byte_bpe_50k.json", end_id=0)
@@ -36,6 +76,31 @@ def run_benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame
     return find_benchmark_text(docs, benchmark)
 
 
+def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the base kinds, and the spans of all."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def run_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the crawl's rules or else by the classifier."""
+    model = train_url_model(starter_urls(spark))
+    return judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+
+
 def run_token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the corpus as binary token files, and list its documents as read back from them."""
     folder = output_dir or new_folder(spark, "tokens")
@@ -44,5 +109,9 @@ def run_token_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _with_ids_digest(read_token_files(spark, folder))
 
 
+def _with_held_out(scored: DataFrame) -> DataFrame:
+    return scored.select("doc_id", is_held_out().alias("held_out"), *scored.columns[1:])
+
+
 def _with_ids_digest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -1,13 +1,13 @@
 """Near duplicates by SimHash, found with covering locality-sensitive hashing.
 
-For a radius r, every bit position gets a non-zero vector of r + 1 bits, and every such vector v gets
-a table whose mask keeps the positions with an odd product with v. Any r positions are all orthogonal
-to some v, so two fingerprints within the radius agree under that table's mask, and no pair is missed
-(Pagh, "Locality-sensitive hashing without false negatives", 2016).
-
-Equal fingerprints enter the tables once. A crowded bucket is covered again on the bits that its mask
-left free, which leaves about 16 free bits and so bounds every bucket. A bucket gives a spanning
-forest of its links, never its pairs.
+For a radius r, every bit position gets a non-zero vector of r + 1 bits, and every such vector v
+gets a table whose mask keeps the positions with an odd product with v. Any r positions are all
+orthogonal to some v, so two fingerprints within the radius agree under that table's mask, and no
+pair is missed (Pagh, "Locality-sensitive hashing without false negatives", 2016).
+
+Equal fingerprints enter the tables once. A crowded bucket is covered again on the bits that its
+mask left free, which leaves about 16 free bits and so bounds every bucket. A bucket gives a
+spanning forest of its links, never its pairs.
 """
 
 from collections.abc import Iterator, Sequence
@@ -69,8 +69,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of near duplicates, with all its columns: that of the smallest id.
 
-    Null ids come last. Among rows with one id a hash of the text decides, and of rows that are equal
-    in id and text, one stays.
+    Null ids come last. Among rows with one id a hash of the text decides, and of rows that are
+    equal in id and text, one stays.
     """
     first = F.col("first")
     is_first = (first.id_hash == F.col("id_hash")) & (first.text_hash == F.col("text_hash"))

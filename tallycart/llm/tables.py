@@ -26,7 +26,7 @@ def whole_text(column: Column | str = "text") -> Column:
 
 
 def is_held_out() -> Column:
-    """Whether a row belongs to the fifth of the ids that is kept for testing. A null id does not."""
+    """Whether a row is in the fifth of the ids that is kept for testing. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 

@@ -58,7 +58,7 @@ def text_function(compute: Callable[[pa.Array], dict], fields: str) -> Callable[
 
 
 def number_parts(parts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """For the non-empty parts of split texts: their texts, their numbers, and the distinct parts."""
+    """The text and the number of each non-empty part of split texts, and the distinct parts."""
     encoded = parts.flatten().dictionary_encode()
     numbers = encoded.indices.to_numpy().astype(np.int64)
     owners = np.repeat(np.arange(len(parts)), parts.value_lengths().to_numpy())
@@ -94,7 +94,7 @@ def fold(texts: Sequence[str], categories: str) -> tuple[np.ndarray, np.ndarray,
 
 
 def rolling_hashes(symbols: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """For n from 1 to ``longest``, a hash of the n symbols from each place on. Use its high bits."""
+    """For n from 1 to ``longest``, a hash of the n symbols from each place. Use its high bits."""
     symbols = symbols.astype(np.uint64)
     hashes = symbols * _MULTIPLIER
     yield hashes

@@ -6,9 +6,9 @@ shard is the 8 bytes ``TOKDAC01``, the number of its sections and their sizes (u
 sections, each padded to 8 bytes: document ids (int64), flags for null ids (uint8), the place where
 each document ends (int64), and the ids as described in ``addressable_codes``. All is little-endian.
 
-Every attempt of a task writes under new names, and the manifest lists only the files of the attempts
-that Spark accepted. So lost executors leave unlisted files at worst, and a folder whose manifest is
-committed is complete.
+Every attempt of a task writes under new names, and the manifest lists only the files of the
+attempts that Spark accepted. So lost executors leave unlisted files at worst, and a folder whose
+manifest is committed is complete.
 """
 
 import re
