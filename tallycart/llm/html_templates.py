@@ -12,6 +12,9 @@ counts towards its host's template, and the pages of a host never meet in one ta
 
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
+from functools import reduce
+from heapq import nlargest
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ from tallycart.sources.scratch import materialize
 PART_SHARE = 1 / 3
 # Elements of one kind are a menu if links make up more than this share of their text.
 MENU_SHARE = 2 / 3
+# Pages have the same content if so many of their longest blocks agree, whatever adverts they show.
+CONTENT_BLOCKS = 3
 
 _OCCURRENCE = "host page content token parent slot is_text count first last prose".split()
 
@@ -151,9 +156,9 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in page.blocks:
                 role = block.token, block.element.role, block.element.container.role, 1
                 found.setdefault(role, []).append((block.place, block.place, block.prose))
-            # The longest block stands for the page's content.
             candidates = ((b.prose, b.token) for b in page.blocks if not b.element.is_furniture)
-            known = host, page_hash, max(candidates, default=(0, 0))[1]
+            content = reduce(xor, (token for _, token in nlargest(CONTENT_BLOCKS, candidates)), 0)
+            known = host, page_hash, content
             for role, uses in found.items():
                 firsts, lasts, prose = zip(*uses)
                 rows.append((*known, *role, len(uses), firsts[0], lasts[-1], sum(prose)))
@@ -207,6 +212,15 @@ def _article_slots(page: Page, blocks: list[Block], slots: Mapping[int, Mapping]
         return []
     core = max(usual, key=lambda e: usual[e] * (prose[e] + usual[e] / 10))
     enough = PART_SHARE * usual[core]
-    alike = [e for e in usual if e.kind == core.kind and e is not core]
+    shared = _wider(core)
+    alike = [e for e in usual if e.kind == core.kind and e is not core and _wider(e) is shared]
     around = [e for e in core.lineage()[1:] if usual.get(e, 0) >= enough]
     return [core, *around, *(alike if sum(map(usual.get, alike)) >= enough else [])]
+
+
+def _wider(element: Element) -> Element | None:
+    """The nearest element around this one that holds other text as well."""
+    outer = element.parent
+    while outer is not None and outer.chars == element.chars:
+        outer = outer.parent
+    return outer
