@@ -8,6 +8,7 @@ The model is linear in the frequencies, so scoring a text only averages the weig
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from string import ascii_uppercase, digits, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,22 @@ KEEP_FROM = 0.5
 HIGH_FROM = 0.9
 
 WORD_ORDERS = (1, 2)
-CHARACTER_ORDERS = (1, 2, 3)
+CHARACTER_ORDERS = (2, 3)
+# Characters also form n-grams by their class, so that one kind of noise teaches about its like.
+CLASS_ORDERS = (1, 2)
+CHARACTER_CLASSES = (whitespace, ascii_uppercase, digits, ".,", punctuation)
 FEATURE_BITS = 16
 
 # Stands for a word that equals the one before it, so that stuttering looks alike for all words.
 _DITTO = np.uint64(2**63 + 1)
+# For each ASCII character, a symbol beyond Unicode for its classes. The last serves all the others.
+_CLASS_SYMBOLS = np.array(
+    [
+        2**21 + sum((chr(code) in members) << n for n, members in enumerate(CHARACTER_CLASSES))
+        for code in range(128)
+    ],
+    np.uint32,
+)
 _ASSESSMENT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, probability double, grade string"
@@ -174,8 +186,11 @@ class _Parsed:
         spelled = self._distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         words = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64)[self._words]
         words[1:][(np.diff(self._words) == 0) & (np.diff(self._word_owners) == 0)] = _DITTO
-        of_words = ngrams(self._word_owners, words, WORD_ORDERS)
-        for owners, hashes in chain(of_words, ngrams(self._owners, self._codes, CHARACTER_ORDERS)):
+        for owners, hashes in chain(
+            ngrams(self._word_owners, words, WORD_ORDERS),
+            ngrams(self._owners, self._codes, CHARACTER_ORDERS),
+            ngrams(self._owners, _CLASS_SYMBOLS.take(self._codes, mode="clip"), CLASS_ORDERS),
+        ):
             yield owners, high_bits(hashes, FEATURE_BITS), self.total(owners)
 
     def counts(self) -> dict[str, np.ndarray]:

@@ -34,6 +34,8 @@ _FORMS = (
     "http://m.the-%s.example.net/en/2041",
     "https://blog.%s-online.example.com/posts/768/",
     "http://%s24.test/page?id=359",
+    "https://my%sworld.test/",
+    "https://top%s365.example.org/fr/58",
     "https://shop.example.net/%s/list.php",
 )
 
