@@ -41,17 +41,17 @@ def _purchases(shop: Shop, cut_off: date) -> DataFrame:
     return sold.select("customer_id", "order_id", "product_id").distinct()
 
 
-def _links(purchases: DataFrame) -> DataFrame:
+def _links(purchases: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     """The ``strength`` with which an ``owned_id`` leads to a ``product_id``."""
     confidence = F.col("pair_orders") / (F.col("baskets") + PRIOR_BASKETS)
-    return (
-        product_pairs(purchases, MIN_SHARED_BASKETS)
+    return materialize(
+        product_pairs(purchases, min_baskets)
         .selectExpr(
             "pair_orders",
             "stack(2, product_a, product_b, orders_a, product_b, product_a, orders_b)"
             " AS (owned_id, product_id, baskets)",
         )
-        .where(confidence >= MIN_CONFIDENCE)
+        .where(confidence >= min_confidence)
         .select("owned_id", "product_id", (confidence * SCORE_UNIT).cast("long").alias("strength"))
     )
 
@@ -66,26 +66,36 @@ def _charts(owned: DataFrame) -> DataFrame:
 def _popular_candidates(buyers: DataFrame, charts: DataFrame, count: int) -> DataFrame:
     """For each customer, enough of the top of the charts to hold ``count`` products they lack."""
     depth, start = F.col("products") + count, F.col("start")
+    partitions = shuffle_partitions(buyers.sparkSession)
     in_block = F.sequence(start, F.least(depth, start + CANDIDATE_BLOCK - 1))
     positions = (
         buyers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(CANDIDATE_BLOCK))))
-        .repartition(shuffle_partitions(buyers.sparkSession), "customer_id", "start")
+        .repartition(partitions, "customer_id", "start")
         .select("customer_id", F.explode(in_block).alias("position"))
     )
-    return lookup(positions, charts, "position").drop("position")
+    # No position is listed more often than the one before it, so only the first ones can be hot.
+    first_ones = F.explode(F.sequence(F.lit(1), F.least(depth, F.lit(partitions))))
+    counts = buyers.groupBy("products").count().select("count", first_ones.alias("position"))
+    return lookup(positions, charts, "position", key_counts=counts).drop("position")
 
 
 def product_recommendations(
-    shop: Shop, cut_off: date = CUT_OFF, count: int = RECOMMENDATIONS
+    shop: Shop,
+    cut_off: date = CUT_OFF,
+    count: int = RECOMMENDATIONS,
+    min_baskets: int = MIN_SHARED_BASKETS,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """For each customer with a purchase by the cut-off, the best products they have not bought."""
     purchases = materialize(_purchases(shop, cut_off))
     owned = materialize(purchases.select("customer_id", "product_id").distinct())
     per_buyer = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
-    steps = (partial(_links, purchases), partial(_charts, owned), partial(materialize, per_buyer))
+    linking = partial(_links, purchases, min_baskets, min_confidence)
+    steps = (linking, partial(_charts, owned), partial(materialize, per_buyer))
     links, charts, buyers = side_by_side(purchases.sparkSession, steps)
-    links = materialize(lookup(links, charts.drop("position"), "product_id"))
-    linked = lookup(owned.withColumnRenamed("product_id", "owned_id"), links, "owned_id")
+    links = lookup(links, charts.drop("position"), "product_id", spread_by=["owned_id"])
+    owners = owned.withColumnRenamed("product_id", "owned_id")
+    linked = lookup(owners, materialize(links), "owned_id")
 
     score = or_zero("strength") + ratio("buyers", F.lit(buyers.count())) * SCORE_UNIT
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
@@ -108,7 +118,13 @@ def product_recommendations(
 
 
 def run_product_recommendations(
-    spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF, count: int = RECOMMENDATIONS
+    spark: SparkSession,
+    data_dir: str,
+    cut_off: date = CUT_OFF,
+    count: int = RECOMMENDATIONS,
+    min_baskets: int = MIN_SHARED_BASKETS,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Recommend to each buyer the products they are most likely to want next."""
-    return product_recommendations(open_shop(spark, data_dir), cut_off, count)
+    shop = open_shop(spark, data_dir)
+    return product_recommendations(shop, cut_off, count, min_baskets, min_confidence)

@@ -41,14 +41,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while passes:
         later = leaders.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
         leaders = materialize(
-            lookup(passes.pop(), later, "leader", "left").select(
+            lookup(passes.pop(), later, "leader", "left", spread_by=["node"]).select(
                 "node", F.coalesce("final", "leader").alias("leader")
             )
         )
     components = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return lookup(leaders, components, "leader").drop("leader")
+    return lookup(leaders, components, "leader", spread_by=["node"]).drop("leader")
 
 
 def _choose_leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
@@ -88,7 +88,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     moved = edges
     for end in ("source", "target"):
         named = leaders.select(F.col("node").alias(end), F.col("leader").alias(f"{end}_leader"))
-        moved = lookup(moved, named, end, keys_from=edges)
+        moved = lookup(moved, named, end, spread_by=["source", "target"], keys_from=edges)
     ends = ("source_leader", "target_leader")
     return (
         moved.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))

@@ -14,7 +14,7 @@ the same basket form a basket of their own, whose frequent pairs are the sets of
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from tallycart.sources.scratch import materialize
 
 BASKET_WIDTH = 256
 
+_lookup = partial(lookup, spread_by=["basket", "item", "first", "second"])
+
 
 def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs ``first`` < ``second`` that are in at least ``min_baskets`` baskets.
@@ -32,10 +34,11 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     each. The latter come from the same pass, as the count of an item paired with itself.
     """
     found = materialize(_PairSearch(members, [], min_baskets, with_itself=True).frequent)
-    alone = F.col("first") == F.col("second")
-    singles, pairs = found.where(alone).select("first", "baskets"), found.where(~alone)
+    is_single = F.col("first") == F.col("second")
+    singles, pairs = found.where(is_single).select("first", "baskets"), found.where(~is_single)
     for item in ("first", "second"):
-        pairs = lookup(pairs, singles.toDF(item, f"{item}_baskets"), item, keys_from=found)
+        alone = singles.toDF(item, f"{item}_baskets")
+        pairs = _lookup(pairs, alone, item, keys_from=found)
     return pairs.select("first", "second", "baskets", "first_baskets", "second_baskets")
 
 
@@ -51,7 +54,8 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
         levels.append(frequent.select(F.array(*search.pair).alias("items"), "baskets"))
         if grows:
             stem = [*stem, f"stem_{size - 1}"]
-            kept = lookup(search.occurrences, frequent, search.pair, "left_semi")
+            sizes = frequent.withColumnRenamed("baskets", "count")
+            kept = _lookup(search.occurrences, frequent, search.pair, "left_semi", key_counts=sizes)
             members = materialize(kept.select(*search.pair, "basket").toDF(*stem, "item", "basket"))
             # A basket of extensions is never wider than the basket that it came from.
             all_narrow = not search.wide_baskets
@@ -116,7 +120,7 @@ class _PairSearch:
     def _filter_by_prefix(self, members: DataFrame, wide: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Count pairs outside the baskets that their items set aside, then look those up."""
         basket, min_baskets = self._basket, self._min_baskets
-        in_wide = materialize(lookup(members, wide, basket).distinct())
+        in_wide = materialize(_lookup(members, wide, basket).distinct())
         widest_first = Window.partitionBy(*self._stem, "item").orderBy(F.desc("width"), "basket")
         aside = materialize(
             in_wide.withColumn("place", F.row_number().over(widest_first))
@@ -125,7 +129,7 @@ class _PairSearch:
         )
         kept = materialize(in_wide.drop("width").join(aside, [*basket, "item"], "left_anti"))
 
-        in_narrow = lookup(members, wide, basket, "left_anti")
+        in_narrow = _lookup(members, wide, basket, "left_anti")
         listed = self._pairs_of_narrow_baskets(in_narrow).unionByName(self._pairs_by_tile(kept))
         most_missed = min(min_baskets - 1, self.wide_baskets)
         candidates = materialize(self._at_least(listed, min_baskets - most_missed))
@@ -151,7 +155,7 @@ class _PairSearch:
         basket = self._basket
         strips = members.groupBy(*basket).agg(F.ceil(F.count("*") / BASKET_WIDTH).alias("strips"))
         pieces = (
-            lookup(members, strips, basket)
+            _lookup(members, strips, basket)
             .groupBy(*basket, "strips", F.pmod(F.xxhash64("item"), F.col("strips")).alias("strip"))
             .agg(F.collect_list("item").alias("items"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
@@ -172,6 +176,6 @@ class _PairSearch:
     ) -> DataFrame:
         """The baskets that one item of a candidate set aside and that hold its partner too."""
         set_aside = aside.withColumnRenamed("item", item)
-        probes = lookup(candidates.drop("baskets"), set_aside, [*self._stem, item])
+        probes = materialize(_lookup(candidates.drop("baskets"), set_aside, [*self._stem, item]))
         holders = members.withColumnRenamed("item", partner)
-        return lookup(probes, holders, [*self._basket, partner], "left_semi")
+        return _lookup(probes, holders, [*self._basket, partner], "left_semi")

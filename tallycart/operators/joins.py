@@ -1,8 +1,10 @@
 """Joins for hot keys and for labels that may be null."""
 
 from collections.abc import Sequence
+from threading import Lock
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.operators.sizes import (
@@ -19,8 +21,11 @@ SAMPLE_BYTES_PER_PARTITION = 8192
 MIN_SAMPLE_FRACTION = 0.0001
 # Fewer sampled rows than this may be chance.
 MIN_SAMPLED_ROWS = 10
-# The largest keys are the ones spread. Any other key holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# Several joins of one job use these columns of a table, so one sample looks at them all.
+SHARED_KEYS = ("order_id", "customer_id", "product_id")
+
+# For each frame that is still in use: a lock, and the hot keys found in it so far.
+_SAMPLED: WeakKeyDictionary[DataFrame, tuple] = WeakKeyDictionary()
 
 
 def lookup(
@@ -29,19 +34,24 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
+    spread_by: Sequence[str] = SHARED_KEYS,
     keys_from: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
     copies_from: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(dimension, on, how)``, without sending all rows of a hot key to one task.
 
     A guest account or a best seller can hold a third of a table. A dimension within the session's
-    broadcast limit is broadcast, so the facts are not shuffled at all. Otherwise a sample finds the
-    hot keys, their facts are dealt out over lanes, and their dimension rows are copied to every
-    lane. The sample decides only how the work is spread, never the result.
+    broadcast limit is broadcast, so the facts are not shuffled at all. Otherwise the facts of the
+    hot keys are dealt out over lanes, by their partition and by those of the columns ``spread_by``
+    that they have, and their dimension rows are copied to every lane.
+
+    A sample finds the hot keys. It decides only how the work is spread, never the result, and a
+    frame is sampled once however many lookups use it. If ``facts`` is costly to compute, pass its
+    source table as ``keys_from``, or the keys with their ``count`` as ``key_counts``.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``keys_from`` is sampled in
-    place of ``facts``; pass the source table when ``facts`` is costly to compute. If the dimension
-    of an inner join can repeat a key without bound too, pass its source table as ``copies_from``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the dimension of an inner
+    join can repeat a key without bound too, pass its source table as ``copies_from``.
     """
     allowed = ("inner", "left", "left_semi", "left_anti") if copies_from is None else ("inner",)
     if how not in allowed:
@@ -50,46 +60,80 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    source = facts if keys_from is None else keys_from
-    facts, dimension = _spread(facts, dimension, keys, source, "_fact_lane")
+    source = next(rows for rows in (key_counts, keys_from, facts) if rows is not None)
+    is_hot = _is_among(hot_key_hashes(source, keys, counted=key_counts is not None), source, keys)
+    varying = [name for name in spread_by if name in facts.columns]
+    facts, dimension = _spread(facts, dimension, is_hot, "_fact_lane", varying)
     if copies_from is not None:
-        dimension, facts = _spread(dimension, facts, keys, copies_from, "_copy_lane")
+        is_hot = _is_among(hot_key_hashes(copies_from, keys), copies_from, keys)
+        dimension, facts = _spread(dimension, facts, is_hot, "_copy_lane")
     lanes = [lane for lane in ("_fact_lane", "_copy_lane") if lane in facts.columns]
     return facts.join(dimension, [*keys, *lanes], how).drop(*lanes)
 
 
-def _spread(
-    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], source: DataFrame, lane: str
-) -> tuple[DataFrame, DataFrame]:
-    """For the hot keys of ``source``, put each dealt row in one lane and each copied row in all."""
-    hot = hot_key_hashes(source, keys)
-    if not hot:
-        return dealt, copied
+def _is_among(hashes: list[int], source: DataFrame, keys: Sequence[str]) -> Column | None:
     # Equal keys must hash alike on both sides, even if one side stores them in a wider type.
     kinds = dict(source.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(kinds[key]) for key in keys))
-    lanes = F.when(key_hash.isin(hot), shuffle_partitions(dealt.sparkSession)).otherwise(1)
-    # The partition number also separates rows that are copies of each other, and unlike a random
-    # number it is the same when a lost task is run again.
+    return key_hash.isin(hashes) if hashes else None
+
+
+def _spread(
+    dealt: DataFrame, copied: DataFrame, is_hot: Column | None, lane: str, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """For the hot keys, if there are any, put each dealt row in one lane and each copied in all."""
+    if is_hot is None:
+        return dealt, copied
+    lanes = F.when(is_hot, shuffle_partitions(dealt.sparkSession)).otherwise(1)
+    # The partition number separates copies of a row, and the hash the rows of one partition. Unlike
+    # a random number, both are the same when a lost task is run again.
+    place = F.spark_partition_id() + (F.hash(*by).cast("long") if by else 0)
     return (
-        dealt.withColumn(lane, F.spark_partition_id() % lanes),
+        dealt.withColumn(lane, F.pmod(place, lanes).cast("int")),
         copied.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1))),
     )
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each hot key. An input small enough to broadcast has none that matter."""
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], counted: bool = False) -> list[int]:
+    """The ``xxhash64`` of each hot key. If ``counted``, a row stands for ``count`` rows.
+
+    An input that is small enough to broadcast has no hot keys that matter.
+    """
+    if counted:
+        return _largest_keys(rows, [keys], F.col("count"))[0]
     size, partitions = input_bytes(rows), shuffle_partitions(rows.sparkSession)
     if size <= max(broadcast_limit(rows.sparkSession), 0):
         return []
-    fraction = max(SAMPLE_BYTES_PER_PARTITION * partitions / size, MIN_SAMPLE_FRACTION)
-    sample = rows.select(*keys).sample(min(fraction, 1.0), seed=0)
-    # The rollup's row without a key counts the whole sample, and so comes first.
-    counts = sample.rollup(F.xxhash64(*keys).alias("key")).count()
-    largest = counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1)
-    sampled = largest[0]["count"] if largest else 0
-    hot_from = max(sampled * min(HOT_KEY_SHARE, 1 / partitions), MIN_SAMPLED_ROWS)
-    return [key for key, count in largest[1:] if count >= hot_from]
+    lock, known = _SAMPLED.setdefault(rows, (Lock(), {}))
+    with lock:
+        if tuple(keys) not in known:
+            shared = [(name,) for name in SHARED_KEYS if name in rows.columns]
+            wanted = shared if tuple(keys) in shared else [tuple(keys)]
+            fraction = max(SAMPLE_BYTES_PER_PARTITION * partitions / size, MIN_SAMPLE_FRACTION)
+            sample = rows.sample(min(fraction, 1.0), seed=0)
+            known.update(zip(wanted, _largest_keys(sample, wanted, F.lit(1))))
+    return known[tuple(keys)]
+
+
+def _largest_keys(
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], weight: Column
+) -> list[list[int]]:
+    """For each set of key columns, the hashes of its hot keys, from one pass over ``rows``."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets))).alias("set", "key")
+    # Each set's row without a key counts all the rows, and so comes first.
+    counts = (
+        rows.select(weight.alias("rows"), hashes)
+        .groupingSets([["set", "key"], ["set"]], "set", "key")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    # No more keys than there are partitions can each fill one, and only ten can hold a tenth.
+    most = len(key_sets) * (max(partitions, 10) + 1)
+    largest = counts.orderBy(F.desc("rows"), "key").take(most)
+    total = largest[0].rows if largest else 0
+    hot_from = max(total * min(HOT_KEY_SHARE, 1 / partitions), MIN_SAMPLED_ROWS)
+    hot = [row for row in largest if row.key is not None and row.rows >= hot_from]
+    return [[row.key for row in hot if row.set == number] for number in range(len(key_sets))]
 
 
 def join_labels(

@@ -88,8 +88,9 @@ def parse_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     # As the output of a generator, the split is not repeated inside every filter that uses it.
     fields = F.explode(F.array(raw_fields(F.col("line_text"))))
+    data = lines.where(_is_data_line())
     return (
-        lookup(lines.where(_is_data_line()), layouts, "file_name", "left", keys_from=lines)
+        lookup(data, layouts, "file_name", "left", spread_by=["line_no"], keys_from=lines)
         .withColumn("fields", fields)
         .withColumn("reason", reason)
     )
@@ -116,7 +117,8 @@ def import_lines(lines: DataFrame, store: Store, tables: Sequence[str] | None =
     with store.transaction() as change:
         if IMPORTED_FILES in store:
             seen = store.read(IMPORTED_FILES).select("file_name")
-            lines = change.hold(lookup(lines, seen, "file_name", "left_anti"))
+            unseen = lookup(lines, seen, "file_name", "left_anti", spread_by=["line_no"])
+            lines = change.hold(unseen)
             if lines.isEmpty() and all(table in store for table in tables or CORE_TABLES):
                 return
         layouts = change.hold(file_layouts(lines))
