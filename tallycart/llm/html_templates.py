@@ -62,9 +62,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     )
     recurring = tokens.where("recurs")
     hosts = recurring.where(F.col("token") == ROOT_ROLE).select("host", F.col("pages").alias("all"))
-    frequent = materialize(
-        lookup(recurring, hosts, "host").where(F.col("pages") >= min_share * F.col("all"))
-    )
+    shares = lookup(recurring, hosts, "host", spread_by=["token"])
+    frequent = materialize(shares.where(F.col("pages") >= min_share * F.col("all")))
     fixed = _fixed_texts(seen, frequent).groupBy("host").agg(F.collect_set("token").alias("fixed"))
     slot = F.struct(F.col("slot").alias("role"), "usual", "rotates")
     slots = _slots(tokens, frequent).groupBy("host").agg(F.collect_list(slot).alias("slots"))
@@ -102,7 +101,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     )
     templates = deduce_templates(pages) if templates is None else templates
     return (
-        join_findings(sources, templates, "host", "left")
+        join_findings(sources, templates, "host", "left", spread_by=["page_id"])
         .mapInArrow(extract, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
@@ -117,8 +116,9 @@ def _fixed_texts(seen: DataFrame, frequent: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_set(F.struct("first", "token")))["token"]
     opens = F.min(F.when(~is_text, F.col("first"))).eqNullSafe(F.min("first"))
     closes = F.max(F.when(~is_text, F.col("last"))).eqNullSafe(F.max("last"))
+    members = frequent.select("host", "token", "vector")
     valid = (
-        join_findings(seen, frequent.select("host", "token", "vector"), ["host", "token"])
+        join_findings(seen, members, ["host", "token"], spread_by=["page"])
         .groupBy("host", "vector", "page")
         .agg(F.xxhash64(in_order).alias("order"), (opens & closes).alias("nested"))
         .groupBy("host", "vector")

@@ -45,6 +45,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" say what is around an element, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no)[-_][\w-]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits, and eight are out of range already.
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
@@ -73,7 +75,7 @@ class Element:
         if attributes:
             given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
             names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-            words = [word.lower() for word in _NAME_WORD.findall(names)]
+            words = [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))]
             hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
             self.is_furniture |= bool(hidden) or not FURNITURE_NAMES.isdisjoint(words)
             label = " ".join([tag, *words[:2]])

@@ -141,11 +141,11 @@ def _with_first_rows(docs: DataFrame, shingle_words: int, max_distance: int) ->
     components = components.select(F.col("node").alias("fingerprint"), "component")
     linked = materialize(distinct.join(components, "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("first").alias("group_first"))
-    moved = lookup(linked.drop("first"), firsts, "component")
+    moved = lookup(linked.drop("first"), firsts, "component", spread_by=["fingerprint"])
     by_fingerprint = distinct.join(moved, "fingerprint", "left").select(
         "fingerprint", F.coalesce("group_first", "first").alias("first")
     )
-    return lookup(rows, by_fingerprint, "fingerprint")
+    return lookup(rows, by_fingerprint, "fingerprint", spread_by=["doc_id"])
 
 
 def _bucket_entries(fingerprints: DataFrame, radius: int) -> DataFrame:
@@ -164,9 +164,8 @@ def _bucket_entries(fingerprints: DataFrame, radius: int) -> DataFrame:
     if not crowded.isEmpty():
         finer = F.expr(f"array({', '.join(_sql_array(_refine(mask, radius)) for mask in masks)})")
         chosen = F.when(F.isnull("count"), F.array("mask")).otherwise(finer[F.col("table")])
-        entries = join_findings(entries, crowded, "bucket", "left").select(
-            "fingerprint", F.explode(chosen).alias("mask")
-        )
+        marked = join_findings(entries, crowded, "bucket", "left", spread_by=["fingerprint"])
+        entries = marked.select("fingerprint", F.explode(chosen).alias("mask"))
     return entries.select(bucket, "fingerprint")
 
 

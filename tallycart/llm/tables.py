@@ -44,12 +44,16 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def join_findings(
-    rows: DataFrame, findings: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    findings: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join wide ``rows`` with ``findings``, which is computed once and then measured.
 
     Findings that are small enough are broadcast, so the rows stay where they are. Otherwise both
-    sides are shuffled, with the hot keys of ``rows`` spread over many tasks.
+    sides are shuffled, with the hot keys of ``rows`` spread over many tasks as ``lookup`` does.
     """
     findings = materialize(findings)
     keys = [on] if isinstance(on, str) else list(on)
@@ -57,7 +61,7 @@ def join_findings(
         size = findings.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
         if (size or 0) <= BROADCAST_BYTES:
             return rows.join(F.broadcast(findings), keys, how)
-    return lookup(rows, findings, keys, how)
+    return lookup(rows, findings, keys, how, spread_by=spread_by)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
