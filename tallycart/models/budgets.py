@@ -1,5 +1,7 @@
 """Diminishing returns on campaign budgets, and the split between channels that they suggest."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +67,9 @@ def _customer_value_index(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return channels.select("channel", F.when(usual > 0, index).alias("value_index"))
 
 
-def _channel_curves(marketing: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def _channel_curves(
+    marketing: DataFrame, orders: DataFrame, customers: DataFrame, elasticities: Sequence[float]
+) -> DataFrame:
     """Per channel with a budget: where it stands, and the logarithm of its next dollar's worth."""
     measured_budget = F.sum(F.when(F.isnotnull("attributed_revenue"), F.col("budget")))
     today = _campaigns(marketing).groupBy("channel").agg(
@@ -82,7 +86,7 @@ def _channel_curves(marketing: DataFrame, orders: DataFrame, customers: DataFram
         .join(_customer_value_index(orders, customers), "channel", "left")
         .select(
             *today.columns,
-            F.when(blended.isNotNull(), clip(blended, *ELASTICITY_RANGE)).alias("elasticity"),
+            F.when(blended.isNotNull(), clip(blended, *elasticities)).alias("elasticity"),
             F.coalesce("value_index", F.lit(1.0)).alias("customer_value_index"),
         )
         .withColumn("log_worth", F.when(F.isnotnull("channel") & (F.col("roi") > 0), F.log(worth)))
@@ -90,7 +94,11 @@ def _channel_curves(marketing: DataFrame, orders: DataFrame, customers: DataFram
 
 
 def marketing_budget_reallocation(
-    marketing: DataFrame, orders: DataFrame, customers: DataFrame, max_shift: float = MAX_SHIFT
+    marketing: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    max_shift: float = MAX_SHIFT,
+    elasticity_range: Sequence[float] = ELASTICITY_RANGE,
 ) -> DataFrame:
     """The split of today's total budget that earns the most, with revenue weighted by its buyers.
 
@@ -117,7 +125,7 @@ def marketing_budget_reallocation(
     over, over_next = F.col("over"), F.col("over_next")
     part_of_step = or_zero(ratio(over, over - over_next))
     proposal = (
-        _channel_curves(marketing, orders, customers)
+        _channel_curves(marketing, orders, customers, elasticity_range)
         .withColumn("lowest", F.min(log_worth).over(all_channels))
         .withColumn("highest", F.max(log_worth).over(all_channels))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(PRICE_STEPS - 1))))
@@ -146,8 +154,12 @@ def run_campaign_response_curves(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_marketing_budget_reallocation(
-    spark: SparkSession, data_dir: str, max_shift: float = MAX_SHIFT
+    spark: SparkSession,
+    data_dir: str,
+    max_shift: float = MAX_SHIFT,
+    elasticity_range: Sequence[float] = ELASTICITY_RANGE,
 ) -> DataFrame:
     """Propose how to move budget between channels without changing its total."""
     shop = open_shop(spark, data_dir)
-    return marketing_budget_reallocation(shop.marketing, shop.orders, shop.customers, max_shift)
+    tables = (shop.marketing, shop.orders, shop.customers)
+    return marketing_budget_reallocation(*tables, max_shift, elasticity_range)

@@ -9,16 +9,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.functions.money import as_double
 from tallycart.sources.scratch import materialize
 
 Features = Mapping[str, Column]
 
-# With fewer examples than this per feature, the plain mean predicts better than a fit.
-MIN_EXAMPLES_PER_FEATURE = 3
-# So many of a column's most common labels get a feature each. The others share the intercept.
-COMMON_LABELS = 12
-# Features are fitted at this resolution, so they should be scaled to vary by one or more.
-FEATURE_STEP = 0.25
 # Binomial and Poisson fits add this ridge term to the summed loss, so it fades as examples grow.
 RIDGE = 1.0
 # A Gaussian fit is a lasso that keeps the effects standing this many standard errors out of noise.
@@ -56,36 +51,29 @@ def fit(
 ) -> LinearModel:
     """Fit a model of the label or, given a positive ``exposure``, of the label per unit of it.
 
-    The examples are read once and summed into the cells of a grid over the features. The passes of
-    the fit run over those weighted cells, whose number levels off however many examples there are.
-    Without enough examples, or if their labels are all equal, the model is their mean.
+    The penalty keeps a fit on few examples modest. Only if there are none, or if their labels or
+    all their features are equal, is the model their mean.
     """
-    grid = (F.rint(_number(value) / FEATURE_STEP).alias(name) for name, value in features.items())
-    cell_weight = F.count("*") if exposure is None else F.sum(exposure)
-    cells = materialize(
-        examples.groupBy(*grid).agg(
-            F.count("*").alias("examples"),
-            cell_weight.alias("weight"),
-            (F.sum(_number(label)) / cell_weight).alias("label"),
-            F.sum(_number(label) ** 2).alias("squares"),
-        )
+    weight = F.lit(1.0) if exposure is None else exposure
+    values = (_number(value).alias(name) for name, value in features.items())
+    rows = materialize(
+        examples.select(*values, weight.alias("weight"), (_number(label) / weight).alias("label"))
     )
-    sums = ("sum(examples)", "sum(weight)", "sum(weight * label)", "sum(squares)")
+    sums = ("sum(weight)", "sum(weight * label)", "stddev_pop(label)")
     spreads = (f"max({name}) > min({name})" for name in ("label", *features))
-    rows, weight, total, squares, label_varies, *varies = cells.selectExpr(*sums, *spreads).first()
+    size, total, deviation, label_varies, *varies = rows.selectExpr(*sums, *spreads).first()
     used = [name for name, useful in zip(features, varies, strict=True) if useful]
-    if not (used and label_varies and rows >= MIN_EXAMPLES_PER_FEATURE * len(used)):
-        return LinearModel(family, _link_of_mean(family, total or 0.0, weight or 0.0), {})
+    if not (used and label_varies):
+        return LinearModel(family, _link_of_mean(family, total or 0.0, size or 0.0), {})
 
     if family == "gaussian":
-        standard_error = math.sqrt(max(squares - total**2 / rows, 0.0)) / rows
+        standard_error = deviation / math.sqrt(size)
         estimator = LinearRegression(elasticNetParam=1.0, regParam=LASSO_ERRORS * standard_error)
     else:
-        ridge = RIDGE / FEATURE_STEP**2 / weight
-        estimator = GeneralizedLinearRegression(family=family, regParam=ridge, tol=1e-3)
-    vectors = cells.withColumn("features", array_to_vector(F.array(*used)))
+        estimator = GeneralizedLinearRegression(family=family, regParam=RIDGE / size, tol=1e-3)
+    vectors = rows.withColumn("features", array_to_vector(F.array(*used)))
     model = estimator.setWeightCol("weight").fit(vectors)
-    weights = zip(used, (model.coefficients.toArray() / FEATURE_STEP).tolist(), strict=True)
+    weights = zip(used, model.coefficients.toArray().tolist(), strict=True)
     return LinearModel(family, model.intercept, {name: value for name, value in weights if value})
 
 
@@ -97,16 +85,9 @@ def _link_of_mean(family: str, total: float, weight: float) -> float:
     return math.log(mean / (1 - mean) if family == "binomial" else mean)
 
 
-def common_labels(rows: DataFrame, column: str) -> list[str]:
-    """The ``COMMON_LABELS`` most frequent non-null values of a column."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).count()
-    return [row[0] for row in counts.orderBy(F.desc("count"), column).take(COMMON_LABELS)]
+def damp(value: Column | str, scale: float) -> Column:
+    """About the value itself up to ``scale``, and growing like its logarithm beyond.
 
-
-def indicators(rows: DataFrame, *columns: str) -> dict[str, Column]:
-    """A 0/1 feature for each common label of each column."""
-    return {
-        f"{column}_{number}": F.col(column) == label
-        for column in columns
-        for number, label in enumerate(common_labels(rows, column))
-    }
+    Order is kept and nothing is cut off, but one extreme row can no longer steer a fit.
+    """
+    return scale * F.asinh(as_double(value) / scale)

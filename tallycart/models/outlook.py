@@ -12,8 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycart.functions.money import as_double, clip, mean, ratio, sum_or_zero
-from tallycart.models.linear import Features, fit, indicators
+from tallycart.functions.money import as_double, mean, ratio, sum_or_zero
+from tallycart.models.label_effects import LabelEffects
+from tallycart.models.linear import damp, fit
 from tallycart.plans.frames import customer_orders
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import open_shop
@@ -23,11 +24,11 @@ HORIZON_MONTHS = 6
 
 # A buyer's order value is estimated as if they had also placed this many orders of the usual value.
 PRIOR_ORDERS = 3
-# Features count orders up to this many. A guest account with millions would otherwise lie so far
-# from everyone else that it throws the fit off; its volume enters the forecast as exposure.
-BUSY_ORDERS = 50
-# One account's sudden surge teaches the model no more than this multiple of its earlier pace.
-MAX_SURGE = 20
+# The scales beyond which a value is damped. A guest account with millions of orders would otherwise
+# throw the fit off, as would one account's surge to a multiple of its pace, or a mistyped discount.
+ORDER_SCALE = 25
+SURGE_SCALE = 20
+DISCOUNT_SCALE = 50
 
 
 def add_months(day: date, months: int) -> date:
@@ -66,13 +67,13 @@ def _standing(as_of: date, until: date) -> Column:
 
 
 def _log_count(column: str) -> Column:
-    return F.log(clip(column, 0, BUSY_ORDERS) + 0.1)
+    return F.log(damp(column, ORDER_SCALE) + 0.1)
 
 
 def _rehearsal_and_present(
     orders: DataFrame, customers: DataFrame, cut_off: date, months: int
-) -> tuple[DataFrame, DataFrame, Features]:
-    """The buyers on both dates, from one pass over the orders, and the features that fit both."""
+) -> tuple[DataFrame, DataFrame]:
+    """The buyers on both dates, from one pass over the orders."""
     earlier = _rehearsal_date(orders, cut_off, months)
     buyers = materialize(
         customer_orders(orders, "net_amount", "discount_pct")
@@ -84,28 +85,42 @@ def _rehearsal_and_present(
         .where("present.orders > 0")
         .join(customers.select("customer_id", "acquisition_channel"), "customer_id", "left")
     )
-    rehearsal = buyers.select("acquisition_channel", "rehearsal.*").where("orders > 0")
+    rehearsal, present = (
+        buyers.select("customer_id", "acquisition_channel", f"{day}.*")
+        for day in ("rehearsal", "present")
+    )
+    return rehearsal.where("orders > 0"), present
+
+
+def _with_prediction(
+    rehearsal: DataFrame, present: DataFrame, label: Column, family: str, exposure: Column
+) -> DataFrame:
+    """``present`` with the ``prediction`` of the label for its exposure, learned in rehearsal."""
+    outcomes = {"channel_effect": label}
+    channels = LabelEffects(
+        rehearsal, "acquisition_channel", "customer_id", family, outcomes, exposure
+    )
     features = {
         "frequency": _log_count("orders"),
         "recency": F.log1p(F.col("days_since_last") / 30),
         "tenure": F.log1p(F.col("days_since_first") / 30),
         "recent_pace": _log_count("orders_lately"),
         "yearly_pace": _log_count("orders_this_year"),
-        "discount_use": clip("discount", 0, 50) / 10,
-        **indicators(rehearsal, "acquisition_channel"),
+        "discount_use": damp("discount", DISCOUNT_SCALE) / 10,
+        "channel_effect": F.col("channel_effect"),
     }
-    return rehearsal, buyers.select("customer_id", "acquisition_channel", "present.*"), features
+    model = fit(channels.add_to(rehearsal), features, label, family, exposure)
+    return channels.add_to(present).withColumn("prediction", exposure * model.predict(features))
 
 
 def customer_lapse_risk(
     orders: DataFrame, customers: DataFrame, cut_off: date = CUT_OFF, months: int = HORIZON_MONTHS
 ) -> DataFrame:
     """Each buyer's probability of placing no order in the horizon, and whether they placed none."""
-    rehearsal, present, features = _rehearsal_and_present(orders, customers, cut_off, months)
+    rehearsal, present = _rehearsal_and_present(orders, customers, cut_off, months)
     lapsed = F.col("next_orders") == 0
-    probability = fit(rehearsal, features, lapsed, "binomial").predict(features)
-    return present.select(
-        "customer_id", F.round(probability, 6).alias("lapse_probability"), lapsed.alias("lapsed")
+    return _with_prediction(rehearsal, present, lapsed, "binomial", F.lit(1.0)).select(
+        "customer_id", F.round("prediction", 6).alias("lapse_probability"), lapsed.alias("lapsed")
     )
 
 
@@ -113,14 +128,13 @@ def customer_value_forecast(
     orders: DataFrame, customers: DataFrame, cut_off: date = CUT_OFF, months: int = HORIZON_MONTHS
 ) -> DataFrame:
     """Each buyer's spend in the horizon, as expected orders times order value, and the true one."""
-    rehearsal, present, features = _rehearsal_and_present(orders, customers, cut_off, months)
+    rehearsal, present = _rehearsal_and_present(orders, customers, cut_off, months)
     pace = F.col("orders_this_year") + 1
-    next_orders = F.least("next_orders", MAX_SURGE * pace)
-    model = fit(rehearsal, features, next_orders, "poisson", exposure=pace)
-    expected_orders = pace * model.predict(features)
+    next_orders = pace * damp(F.col("next_orders") / pace, SURGE_SCALE)
+    expected_orders = F.col("prediction")
     usual_value = present.agg(ratio(F.sum("spend"), F.sum("orders"))).scalar()
     order_value = (F.col("spend") + PRIOR_ORDERS * usual_value) / (F.col("orders") + PRIOR_ORDERS)
-    return present.select(
+    return _with_prediction(rehearsal, present, next_orders, "poisson", pace).select(
         "customer_id",
         F.round(expected_orders * F.greatest(order_value, F.lit(0.0)), 2).alias("predicted_spend"),
         F.col("next_spend").alias("actual_spend"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.money import as_double, or_zero
 from tallycart.functions.rules import is_new_customer
-from tallycart.models.linear import common_labels, fit, indicators
+from tallycart.models.label_effects import LabelEffects
+from tallycart.models.linear import fit
 from tallycart.models.outlook import CUT_OFF
 from tallycart.operators.joins import lookup
 from tallycart.plans.frames import dated, unique_orders, with_product
@@ -18,15 +19,22 @@ from tallycart.sources.shop import Shop, open_shop
 PRIOR_ORDERS = 10
 PRIOR_RETURN_RATE = 0.1
 
+_CATEGORY_FEATURES = {"category_sum": F.sum, "category_mean": F.avg, "category_highest": F.max}
 
-def _categories_in_order(
-    order_items: DataFrame, products: DataFrame, categories: list[str]
-) -> DataFrame:
-    """Per order, ``categories``: bit n is set if it has a line of the n-th category."""
-    place = F.array_position(F.lit(categories).cast("array<string>"), F.col("category"))
-    bit = F.when(place > 0, F.pow(F.lit(2), place - 1).cast("int"))
-    lines = with_product(order_items, products.withColumn("bit", bit), "bit")
-    return lines.groupBy("order_id").agg(F.bit_or("bit").alias("categories"))
+
+def _category_effects(shop: Shop, orders: DataFrame) -> DataFrame:
+    """Per order, the sum, the mean and the highest of its categories' effects on returns."""
+    contents = materialize(
+        with_product(shop.order_items, shop.products, "category")
+        .groupBy("order_id")
+        .agg(F.collect_set(F.xxhash64("category")).alias("categories"))
+        .join(orders, "order_id")
+        .select("order_id", "outcome", F.explode("categories").alias("category"))
+    )
+    outcomes = {"effect": F.col("outcome")}
+    effects = LabelEffects(contents, "category", "order_id", "binomial", outcomes)
+    summaries = (summary("effect").alias(name) for name, summary in _CATEGORY_FEATURES.items())
+    return effects.add_to(contents).groupBy("order_id").agg(*summaries)
 
 
 def _customer_record() -> Column:
@@ -58,11 +66,10 @@ def order_return_risk(shop: Shop, cut_off: date = CUT_OFF) -> DataFrame:
         .agg(F.count("outcome").alias("settled"), F.sum("outcome").alias("returns"))
         .join(shop.customers.select("customer_id", "signup_date"), "customer_id", "left")
     )
-    categories = common_labels(shop.products, "category")
-    contents = _categories_in_order(shop.order_items, shop.products, categories)
-    described = materialize(
-        lookup(orders, records, "customer_id", "left").join(contents, "order_id", "left")
-    )
+    outcomes = {"channel_effect": F.col("outcome")}
+    channels = LabelEffects(orders, "channel", "order_id", "binomial", outcomes)
+    with_record = lookup(channels.add_to(orders), records, "customer_id", "left", keys_from=orders)
+    described = materialize(with_record.join(_category_effects(shop, orders), "order_id", "left"))
 
     settled = described.where(F.isnotnull("outcome"))
     discount = as_double("discount_pct")
@@ -71,8 +78,7 @@ def order_return_risk(shop: Shop, cut_off: date = CUT_OFF) -> DataFrame:
         "discount": F.when(discount.between(0, 100), discount / 20),
         "new_customer": is_new_customer(),
         "customer_record": _customer_record(),
-        **{f"category_{n}": F.getbit("categories", F.lit(n)) for n in range(len(categories))},
-        **indicators(settled, "channel"),
+        **{name: F.col(name) for name in ("channel_effect", *_CATEGORY_FEATURES)},
     }
     probability = fit(settled, features, F.col("outcome"), "binomial").predict(features)
     return described.where(later).select(

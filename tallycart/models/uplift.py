@@ -7,15 +7,18 @@ from itertools import starmap
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycart.functions.money import clip, mean
+from tallycart.functions.money import mean
 from tallycart.functions.rules import CONTROL, NEW_CUSTOMER_DAYS, TEST_START, TREATMENT, in_test
-from tallycart.models.linear import Features, LinearModel, fit, indicators
+from tallycart.models.label_effects import LabelEffects
+from tallycart.models.linear import Features, LinearModel, damp, fit
+from tallycart.models.outlook import DISCOUNT_SCALE
 from tallycart.plans.frames import customer_orders
 from tallycart.session import side_by_side
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import open_shop
 
 FOLDS = 2
+LABELS = ("region", "acquisition_channel")
 
 
 def _accounts(orders: DataFrame, customers: DataFrame, start: date) -> DataFrame:
@@ -65,30 +68,46 @@ def ab_test_personal_uplift(
         "had_ordered": F.col("earlier_orders") > 0,
         "frequency": F.log1p("earlier_orders"),
         "order_value": F.log1p(F.greatest("earlier_value", F.lit(0.0))),
-        "discount_use": clip("earlier_discount", 0, 50) / 10,
-        **indicators(customers, "region", "acquisition_channel"),
+        "discount_use": damp("earlier_discount", DISCOUNT_SCALE) / 10,
     }
-    accounts = materialize(
+    described = materialize(
         _accounts(orders, customers, start)
         .withColumns(definitions)
-        .select("customer_id", "treated", "observed_order_value", *definitions)
+        .select("customer_id", "treated", "observed_order_value", *LABELS, *definitions)
     )
-    participants = accounts.where(F.isnotnull("treated"))
-    traits = {name: F.col(name) for name in definitions}
-
-    fold = F.pmod(F.xxhash64("customer_id"), F.lit(FOLDS))
-    as_observed, outcome = _with_variant(traits, F.col("treated")), F.col("observed_order_value")
-    fits = [
-        partial(fit, participants.where(fold != k), as_observed, outcome, "gaussian")
-        for k in range(FOLDS)
-    ]
+    fold, outcome = F.pmod(F.xxhash64("customer_id"), F.lit(FOLDS)), F.col("observed_order_value")
+
+    # Each model has its own label effects under each variant, from the accounts it learns from.
+    accounts = described
+    for label in LABELS:
+        outcomes = {
+            f"{label}_{k}_{side}": F.when((fold != k) & on_side, outcome)
+            for k in range(FOLDS)
+            for side, on_side in (("a", ~F.col("treated")), ("b", F.col("treated")))
+        }
+        effects = LabelEffects(described, label, "customer_id", "gaussian", outcomes)
+        accounts = effects.add_to(accounts)
+
+    def traits(held_out: int) -> Features:
+        found = {name: F.col(name) for name in definitions}
+        for label in LABELS:
+            under_a, under_b = (F.col(f"{label}_{held_out}_{side}") for side in "ab")
+            found |= {f"{label}_level": under_a + under_b, f"{label}_gap": under_b - under_a}
+        return found
+
+    def fit_without(held_out: int) -> LinearModel:
+        participants = accounts.where(F.isnotnull("treated") & (fold != held_out))
+        features = _with_variant(traits(held_out), F.col("treated"))
+        return fit(participants, features, outcome, "gaussian")
+
+    fits = [partial(fit_without, held_out) for held_out in range(FOLDS)]
     models = side_by_side(orders.sparkSession, fits)
 
     def scored(held_out: int, model: LinearModel) -> DataFrame:
         sides = {"expected_value_a": False, "expected_value_b": True}
         return accounts.where(fold == held_out).withColumns(
             {
-                name: F.round(model.predict(_with_variant(traits, F.lit(treated))), 2)
+                name: F.round(model.predict(_with_variant(traits(held_out), F.lit(treated))), 2)
                 for name, treated in sides.items()
             }
         )
