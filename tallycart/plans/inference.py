@@ -5,11 +5,10 @@ therefore treats the customer, not the order, as the independent unit. Copies co
 """
 
 import math
-import random
-from bisect import bisect
 from datetime import date
-from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +29,9 @@ from tallycart.sources.shop import open_shop
 # The two-sided 95 percent point of the normal distribution.
 Z_95 = 1.96
 
-# A prime, so that stepping through the weight table by any stride visits each entry once.
 RESAMPLES = 2003
-# Customers are redrawn in this many random blocks. That moves the interval's width by about one
-# percent, and makes the cost of resampling the same for any number of customers.
-RESAMPLING_BLOCKS = 8192
+# A task holds the weights of this many customers at once.
+_WEIGHED_AT_ONCE = 256
 
 _SIDES = (("a", CONTROL), ("b", TREATMENT))
 _SIDE_TOTALS = ("orders_a", "sum_a", "orders_b", "sum_b")
@@ -159,12 +156,37 @@ def ab_test_pre_period_adjusted(orders: DataFrame, start: date = TEST_START) ->
     )
 
 
-def _poisson_weights(seed: int) -> Column:
-    """A shuffled array of ``RESAMPLES`` counts in the proportions of a Poisson law with mean 1."""
-    cumulative = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(20)))
-    weights = [bisect(cumulative, (place + 0.5) / RESAMPLES) for place in range(RESAMPLES)]
-    random.Random(seed).shuffle(weights)
-    return F.from_json(F.lit(str(weights)), "array<int>")
+def _resampled_sums(units: DataFrame, seed: Column, figures: list[str]) -> DataFrame:
+    """The sums of ``figures`` in each ``resample`` of the rows. Resample 0 is the rows as they are.
+
+    Each row's weights follow a Poisson law with mean 1, and come from a SplitMix64 generator that
+    starts at the row's ``seed``. A task hands on only its sums, one row for each resample.
+    """
+
+    def add_up(batches):
+        law = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+        weight_of_draw = np.searchsorted(law, (np.arange(2**16) + 0.5) / 2**16).astype(float)
+        # Every 64-bit step of the generator gives four draws of 16 bits.
+        steps = np.arange(1, RESAMPLES // 4 + 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        sums = np.zeros((len(figures), RESAMPLES + 1))
+        for batch in batches:
+            seeds, *values = (column.to_numpy() for column in batch.columns)
+            for first in range(0, len(seeds), _WEIGHED_AT_ONCE):
+                part = slice(first, first + _WEIGHED_AT_ONCE)
+                state = seeds[part, None].view(np.uint64) + steps
+                state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+                state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
+                weights = weight_of_draw[(state ^ (state >> 31)).view("<u2")[:, : RESAMPLES + 1]]
+                weights[:, 0] = 1
+                sums += np.stack([value[part] for value in values]) @ weights
+        yield pa.record_batch([np.arange(RESAMPLES + 1), *sums], ["resample", *figures])
+
+    return (
+        units.select(seed, *(as_double(name) for name in figures))
+        .mapInArrow(add_up, ", ".join(["resample long", *(f"{name} double" for name in figures)]))
+        .groupBy("resample")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+    )
 
 
 def ab_test_bootstrap_interval(
@@ -172,60 +194,33 @@ def ab_test_bootstrap_interval(
 ) -> DataFrame:
     """B's percentage uplift in mean order amount, with a 95 percent resampling interval.
 
-    This is a Poisson bootstrap: instead of redrawing rows, each resample weights every block of
-    customers by the number of times it would have been drawn. A block takes its weights from one
-    shared table, from a start and by a stride that its hash gives it, so the result depends on
-    neither partitioning nor retries. Customers under both variants are left out.
+    This is a Poisson bootstrap: instead of redrawing rows, each resample weights every customer by
+    the number of times they would have been drawn. The weights follow from the customer's id, and
+    whole cents add up exactly, so the result depends on neither partitioning nor retries. Customers
+    under both variants are left out.
     """
     test_orders = orders.where(in_test(start) & F.isnotnull("net_amount"))
-
-    def draw(purpose: str, key: str, below: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(f"{purpose}-{seed}"), key), F.lit(below)).cast("int")
-
-    blocks = (
-        customer_orders(test_orders, "ab_variant", "net_amount")
+    customers = (
+        customer_orders(test_orders, "ab_variant", (F.col("net_amount") * 100).alias("cents"))
         .groupBy("customer_id")
-        .agg(*_side_totals("net_amount"))
+        .agg(*_side_totals("cents"))
         .where(_under_one_variant())
-        .groupBy(draw("block", "customer_id", RESAMPLING_BLOCKS).alias("block"))
-        .agg(
-            *(as_double(F.sum(name)).alias(name) for name in _SIDE_TOTALS),
-            F.count_if(F.col("orders_a") > 0).alias("customers_a"),
-            F.count_if(F.col("orders_b") > 0).alias("customers_b"),
-        )
-        .withColumns(
-            {
-                "start": draw("start", "block", RESAMPLES),
-                "stride": draw("stride", "block", RESAMPLES - 1) + 1,
-            }
-        )
+        .withColumns({f"customers_{side}": F.col(f"orders_{side}") > 0 for side, _ in _SIDES})
     )
-    # Resample 0 is the sample as observed.
+    figures = [*_SIDE_TOTALS, "customers_a", "customers_b"]
+    resamples = _resampled_sums(customers, F.xxhash64(F.lit(seed), "customer_id"), figures)
+
     observed = F.col("resample") == 0
-    place = (F.col("start") + F.col("stride") * F.col("resample")) % RESAMPLES
-    resamples = (
-        blocks.repartition(orders.sparkSession.sparkContext.defaultParallelism, "block")
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(RESAMPLES))))
-        .withColumn("weight", F.when(observed, 1).otherwise(F.get(_poisson_weights(seed), place)))
-        .groupBy("resample")
-        .agg(
-            *(
-                F.sum(F.col(name) * F.col("weight")).alias(name)
-                for name in (*_SIDE_TOTALS, "customers_a", "customers_b")
-            )
-        )
-    )
     mean_a, mean_b = ratio("sum_a", "orders_a"), ratio("sum_b", "orders_b")
-    # Sums of cents that cancel out leave a speck of floating-point dust, which is no divisor.
-    uplift = F.when(F.round("sum_a", 2) != 0, percent(mean_b - mean_a, mean_a))
+    uplift = percent(mean_b - mean_a, mean_a)
     estimate = F.max(F.when(observed, uplift))
 
     def bound(share: float) -> Column:
         return F.when(estimate.isNotNull(), F.percentile(F.when(~observed, uplift), share))
 
     return resamples.agg(
-        sum_or_zero(F.when(observed, F.col("customers_a"))).alias("customers_a"),
-        sum_or_zero(F.when(observed, F.col("customers_b"))).alias("customers_b"),
+        sum_or_zero(F.when(observed, F.col("customers_a"))).cast("long").alias("customers_a"),
+        sum_or_zero(F.when(observed, F.col("customers_b"))).cast("long").alias("customers_b"),
         estimate.alias("aov_uplift_pct"),
         bound(0.025).alias("ci_low"),
         bound(0.975).alias("ci_high"),

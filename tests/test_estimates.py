@@ -9,7 +9,7 @@ import pytest
 from tallycart.plans import estimates
 from tallycart.plans.inference import run_ab_test_bootstrap_interval
 from tests.shops import order
-from tests.support import query, rows_of, write_shop
+from tests.support import large_table_paths, query, rows_of, write_shop
 
 
 @pytest.fixture(params=["large_sample_dir", "messy_dir", "blank_dir", "empty_dir"])
@@ -149,3 +149,9 @@ def test_bootstrap_has_no_interval_without_a_base(spark, tmp_path, amounts, cust
     ]
     found = run_ab_test_bootstrap_interval(spark, write_shop(tmp_path, orders=orders))
     assert rows_of(found) == [(*customers, None, None, None, 2003)]
+
+
+def test_bootstrap_does_not_depend_on_the_partitioning(spark, sample_dir):
+    in_one_task = rows_of(run_ab_test_bootstrap_interval(spark, sample_dir))
+    with large_table_paths(spark):
+        assert rows_of(run_ab_test_bootstrap_interval(spark, sample_dir)) == in_one_task
