@@ -10,10 +10,27 @@ from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 
 # A field is either quoted, with inner quotes doubled, or free of commas and quotes. Possessive
 # quantifiers keep matching linear and free of recursion however long the line is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED_TEXT}"|[^,"]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
+def opens_field(line: Column) -> Column:
+    """Whether a line, taken as the start of a record, ends within a quoted field."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{_FIELD}),)*+"{_QUOTED_TEXT}\z')
+
+
+def continues_field(line: Column) -> Column:
+    """Whether a line that starts within a quoted field is valid and ends within one."""
+    reopened = rf'",(?:(?:{_FIELD}),)*+"{_QUOTED_TEXT}'
+    return ~line.contains('"') | line.rlike(rf"\A{_QUOTED_TEXT}(?:{reopened})?\z")
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a line that starts within a quoted field is the valid end of its record."""
+    return line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"(?:,(?:{_FIELD}))*+\r?\z')
+
+
 def raw_fields(line: Column) -> Column:
     """The line's fields with their quotes still on; null if the line is not valid CSV."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)

@@ -1,6 +1,7 @@
 """Sorting, exact ranks and running totals over groups too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,18 @@ def sort_with_copies(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def with_running_totals(
-    rows: DataFrame, order: Sequence[Column | str], amount: str, by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    amount: str,
+    by: Sequence[str] = (),
+    head: Column | None = None,
 ) -> DataFrame:
     """Add ``position``, ``running_total``, ``group_rows`` and ``group_total`` within each group.
 
     ``position`` counts from 1 in ``order``, which should leave no ties. The totals sum ``amount``,
-    null counting as 0. Without ``by`` all rows are one group.
+    null counting as 0. Without ``by`` all rows are one group. ``head`` is a condition on
+    ``position`` and ``group_rows`` that holds up to some position; only those rows are returned,
+    and the slices after the last of them are not ranked at all.
 
     A plain window would sort a whole group in one task. Here the rows are cut into consecutive
     slices of about equal size, which split large groups and long runs of equal amounts alike. Each
@@ -52,10 +59,15 @@ def with_running_totals(
         )
     )
 
+    # Every slice is one file. Placing slices by number keeps two from hashing to the same task.
+    slices = max(len(sliced.inputFiles()), 1)
+    if head is not None and slices > 1:
+        firsts = shifts.withColumn("position", F.col("_earlier_rows") + 1).where(head)
+        sliced = sliced.where(F.col("_slice") <= firsts.agg(F.max("_slice")).first()[0])
+
     in_slice = Window.partitionBy(*slice_key).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Every slice is one file. Placing slices by number keeps two from hashing to the same task.
-    ranked = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice").withColumns(
+    ranked = sliced.repartitionById(slices, "_slice").withColumns(
         {
             "position": F.row_number().over(in_slice),
             "running_total": or_zero(F.sum(amount).over(so_far)),
@@ -67,4 +79,38 @@ def with_running_totals(
             "running_total": F.col("_earlier_total") + F.col("running_total"),
         }
     )
-    return shifted.drop("_slice", "_earlier_rows", "_earlier_total")
+    wanted = shifted if head is None else shifted.where(head)
+    return wanted.drop("_slice", "_earlier_rows", "_earlier_total")
+
+
+class Running(NamedTuple):
+    """``F.sum``, ``F.min`` or ``F.max`` of a value over a group's earlier or later rows."""
+
+    aggregate: Callable[[Column], Column]
+    value: Column
+    later: bool = False
+
+
+_COMBINE = {F.sum: lambda a, b: or_zero(a) + or_zero(b), F.min: F.least, F.max: F.greatest}
+
+
+def with_running(rows: DataFrame, by: str, block: str, order: str, **columns: Running) -> DataFrame:
+    """Add running aggregates, each without the row itself, within the groups ``by``.
+
+    The column ``block`` cuts a group into consecutive stretches of ``order``. Each block is scanned
+    by itself and joined with a summary of the others, so no task holds a whole group. ``rows`` is
+    read twice. A sum over no rows is 0.
+    """
+
+    def beyond(running: Running, value: Column, group: Sequence[str], key: str) -> Column:
+        # A frame that grows is updated row by row; one that shrinks would be summed anew for each.
+        ordered = Window.partitionBy(*group).orderBy(F.desc(key) if running.later else key)
+        return running.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+
+    summaries = (r.aggregate(r.value).alias(name) for name, r in columns.items())
+    others = [beyond(r, F.col(name), [by], block).alias(name) for name, r in columns.items()]
+    blocks = rows.groupBy(by, block).agg(*summaries)
+    blocks = blocks.select(by, block, F.struct(others).alias("_far"))
+    near = rows.withColumns({n: beyond(r, r.value, [by, block], order) for n, r in columns.items()})
+    combined = {n: _COMBINE[r.aggregate](F.col(n), F.col("_far")[n]) for n, r in columns.items()}
+    return near.join(blocks, [by, block]).withColumns(combined).drop("_far")

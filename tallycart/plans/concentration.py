@@ -23,8 +23,8 @@ CLASS_A_PCT = 80
 CLASS_B_PCT = 95
 
 
-def _by_spend(spends: DataFrame, *by: str) -> DataFrame:
-    return with_running_totals(spends, [F.desc("spend"), "customer_id"], "spend", by)
+def _by_spend(spends: DataFrame, *by: str, head: Column | None = None) -> DataFrame:
+    return with_running_totals(spends, [F.desc("spend"), "customer_id"], "spend", by, head)
 
 
 def _in_top(top_percent: float) -> Column:
@@ -54,8 +54,7 @@ def top_percent_customer_profile(
 ) -> DataFrame:
     """The biggest spenders by region and channel, with their share of all buyers' spend."""
     return (
-        _by_spend(buyers(orders, customers))
-        .where(_in_top(top_percent))
+        _by_spend(buyers(orders, customers), head=_in_top(top_percent))
         .groupBy("region", "acquisition_channel")
         .agg(
             F.count("*").alias("total_customers"),

@@ -1,13 +1,14 @@
-"""CSV datasets that read back exactly as they were written, and raw files as numbered lines."""
+"""CSV datasets that read back exactly as they were written, and raw files as numbered records."""
 
-from functools import reduce
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallycart.functions.csv_fields import closes_field, continues_field, opens_field
+from tallycart.operators.joins import lookup
+from tallycart.operators.ranking import Running, with_running
 from tallycart.sources.files import absolute
 from tallycart.sources.scratch import materialize
 
@@ -20,9 +21,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Up to this many files are put in order by chaining their scans, which needs no shuffle.
-MAX_CHAINED_FILES = 64
-
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, which keep the rows' order when taken in name order.
@@ -48,33 +46,33 @@ def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) ->
     return reader.schema(schema).csv(paths)
 
 
-def in_written_order(dataset: DataFrame) -> DataFrame:
-    """A dataset from ``read_csv`` in the order of its files; Spark reads the largest ones first."""
-    files = sorted(unquote(uri) for uri in dataset.inputFiles())
-    if len(files) <= 1:
-        return dataset
-    if len(files) > MAX_CHAINED_FILES:
-        name = F.col("_metadata.file_name")
-        return dataset.orderBy(F.length(name), name, F.monotonically_increasing_id())
-    scans = (read_csv(dataset.sparkSession, file, dataset.schema) for file in files)
-    return reduce(DataFrame.union, scans)
-
-
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the ``.csv`` files under ``folder`` as file_name, line_no and line_text.
+    """Every record of the ``.csv`` files under ``folder`` as file_name, line_no and line_text.
+
+    File names are relative to ``folder``. Lines end with a line feed and count from 1. A record
+    with line breaks in quoted fields is one row, under the number of its first line. A quote that
+    is never validly closed joins nothing, so only its own line is left to be rejected.
 
-    File names are relative to ``folder`` and lines count from 1. A large file is read in blocks by
-    many tasks; each block's lines are numbered on from the lines in the blocks before it.
+    A large file is read in blocks by many tasks, and stays spread over them.
     """
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
     lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        files.select(
             F.substr(path, F.lit(len(absolute(spark, folder)) + 2)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("read_order"),
             F.col("value").alias("line_text"),
+            opens_field(F.col("value")).alias("opens"),
         )
     )
+    records = _numbered(lines) if lines.where("opens").isEmpty() else _joined_records(lines)
+    without_return = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
+    return records.select("file_name", "line_no", without_return)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Each block's lines, with a ``line_no`` that goes on from the blocks before it."""
     so_far = Window.partitionBy("file_name").orderBy("block")
     earlier_lines = F.sum("lines").over(so_far) - F.col("lines")
     blocks = (
@@ -82,6 +80,48 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
         .select("file_name", "block", (earlier_lines + 1 - F.col("first_read")).alias("shift"))
     )
-    return lines.join(blocks, ["file_name", "block"]).select(
-        "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
+    line_no = F.col("read_order") + F.col("shift")
+    return lines.join(blocks, ["file_name", "block"]).withColumn("line_no", line_no)
+
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """The numbered lines, with those of one record joined.
+
+    Whether a line starts within a quoted field follows from running aggregates. A line that could
+    open as well as close a field flips that state. Any other line either leaves it as it is, or
+    sets it whatever it was. So the state is the last one set, flipped by the parity of the flips
+    since.
+    """
+    line_no, opens, closes = F.col("line_no"), F.col("opens"), F.col("closes")
+    flips, continues = (opens & closes).cast("int"), continues_field(F.col("line_text"))
+    in_order = ("file_name", "block", "line_no")
+
+    lines = _numbered(lines).withColumn("closes", closes_field(F.col("line_text")))
+    lines = with_running(lines, *in_order, flipped=Running(F.sum, flips))
+    parity = (opens.cast("int") + F.col("flipped")).alias("parity")
+    setting = F.when((flips == 0) & (opens | ~continues), F.struct(line_no, parity))
+    opener = Running(F.max, F.when(opens, line_no))
+    lines = with_running(lines, *in_order, last=Running(F.max, setting), opener=opener)
+    within = (F.col("last.parity") + F.col("flipped")) % 2 == 1
+    first_line = F.when(within & (continues | closes), F.col("opener")).when(opens, line_no)
+    lines = materialize(
+        lines.select(
+            "file_name",
+            "line_no",
+            "line_text",
+            first_line.alias("record"),
+            (within & closes).alias("completes"),
+        )
+    )
+
+    record = ["file_name", "record"]
+    parts, complete = lines.where(F.isnotnull("record")), lines.where("completes").select(record)
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    joined = (
+        lookup(parts, complete, record, "left_semi", spread_by=["line_no"])
+        .groupBy("file_name", F.col("record").alias("line_no"))
+        .agg(F.array_join(texts, "\n").alias("line_text"))
     )
+    unclosed = lookup(parts, complete, record, "left_anti", spread_by=["line_no"])
+    alone = lines.where(F.isnull("record")).unionByName(unclosed)
+    return materialize(joined.union(alone.select(joined.columns)))

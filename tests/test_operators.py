@@ -5,15 +5,16 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallycart.operators import itemsets
 from tallycart.operators.components import connected_components
 from tallycart.operators.distinct import count_ids
 from tallycart.operators.joins import join_labels, lookup
-from tallycart.operators.ranking import sort_with_copies, with_running_totals
+from tallycart.operators.ranking import Running, sort_with_copies, with_running, with_running_totals
 from tallycart.sources.scratch import materialize
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -48,6 +49,30 @@ def test_lookup_spreads_identical_rows_of_one_key(spark):
     assert largest_partition_share(lookup(copies, dimension, "key")) <= 0.5
 
 
+def test_lookup_spreads_a_hot_key_within_one_partition(spark):
+    lines = spark.range(0, 4000, numPartitions=1).selectExpr("id AS order_id", "0L AS product_id")
+    products = spark.range(10).toDF("product_id")
+    counts = spark.createDataFrame([(0, 4000)], "product_id long, count long")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        for known in (None, counts):
+            joined = lookup(materialize(lines), products, "product_id", key_counts=known)
+            assert largest_partition_share(joined) < 0.3
+
+
+def test_running_aggregates_in_blocks_equal_a_plain_window(spark):
+    rows = spark.range(200).selectExpr(
+        "id % 3 AS key", "id div 20 AS block", "id", "nullif(id * 7 % 11, 3) AS value"
+    )
+    group, value = Window.partitionBy("key").orderBy("id"), F.col("value")
+    earlier, later = group.rowsBetween(-200, -1), group.rowsBetween(1, 200)
+    expected = rows.select(
+        "*", F.coalesce(F.sum(value).over(earlier), F.lit(0)), F.min(value).over(later)
+    )
+    columns = {"total": Running(F.sum, value), "least": Running(F.min, value, later=True)}
+    found = with_running(rows, "key", "block", "id", **columns)
+    assert_same_rows(rows_of(found), rows_of(expected))
+
+
 def test_lookup_spreads_copies_on_the_dimension_side_too(spark):
     copies = materialize(spark.range(0, 4000, numPartitions=4).selectExpr("id * 0 AS key"))
     assert largest_partition_share(
