@@ -7,7 +7,7 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -28,6 +28,8 @@ def _add_job(commands, name: str, job: Callable) -> None:
     parser = commands.add_parser(name, help=summary, description=summary)
     parser.add_argument("data_dir", help="the folder that holds the source tables")
     parser.add_argument("--output-dir", help="the store to write to")
+    if "output_dir" not in inspect.signature(job).parameters:
+        parser.add_argument("--format", choices=["parquet", "csv"], help="default: parquet")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     for option in list(inspect.signature(job).parameters.values())[2:]:
         flag = "--" + option.name.replace("_", "-")
@@ -49,9 +51,16 @@ def _prepare(spark: SparkSession, data_dir: str) -> None:
     size_shuffles(spark, max(sizes, default=0))
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and print the first rows of its result. Unusable input gives exit status 1."""
-    known = jobs()
+def main(
+    arguments: Sequence[str] | None = None,
+    known: Mapping[str, Callable] | None = None,
+    prepare: Callable[[SparkSession, str], None] = _prepare,
+) -> int:
+    """Run one job and print the first rows of its result. Unusable input gives exit status 1.
+
+    By default the ``known`` jobs are the shop's, and ``prepare`` checks the shop's tables.
+    """
+    known = known or jobs()
     parser = argparse.ArgumentParser(prog="tallycart", description="Shop analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in known.items():
@@ -60,10 +69,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     name, rows_to_show = options.pop("job"), options.pop("show")
     stores_itself = "output_dir" in inspect.signature(known[name]).parameters
     result_dir = None if stores_itself else options.pop("output_dir")
+    as_csv = options.pop("format", None) == "csv"
 
     spark = build_session()
     try:
-        _prepare(spark, options["data_dir"])
+        prepare(spark, options["data_dir"])
         result = known[name](spark, **options)
     except CheckFailed as failure:
         print("\n".join(failure.problems), file=sys.stderr)
@@ -74,7 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(failure, file=sys.stderr)
         return 1
     if result_dir:
-        result = publish(result, name, result_dir)
+        result = publish(result, name, result_dir, as_csv)
     if rows_to_show:
         result.show(rows_to_show, truncate=40)
     return 0

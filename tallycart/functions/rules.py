@@ -1,5 +1,6 @@
 """The business definitions that several reports share, each stated once."""
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -22,14 +23,14 @@ def is_returned() -> Column:
     return F.col("is_returned").eqNullSafe(1)
 
 
-def has_variant() -> Column:
+def has_variant(variants: Sequence[str] = VARIANTS) -> Column:
     """Whether the order carries one of the test's variants, spelled exactly."""
-    return F.col("ab_variant").isin(*VARIANTS)
+    return F.col("ab_variant").isin(list(variants))
 
 
-def in_test(start: date = TEST_START) -> Column:
+def in_test(start: date = TEST_START, variants: Sequence[str] = VARIANTS) -> Column:
     """Whether the order takes part in the checkout test."""
-    return (F.col("order_date") >= F.lit(start)) & has_variant()
+    return (F.col("order_date") >= F.lit(start)) & has_variant(variants)
 
 
 def days_since_signup() -> Column:

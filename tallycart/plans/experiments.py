@@ -1,5 +1,6 @@
 """What happened in the checkout test: results by variant, segment and day, and the assignment."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from tallycart.functions.rules import (
     NEW_CUSTOMER_DAYS,
     TEST_START,
     TREATMENT,
+    VARIANTS,
     customer_type,
     has_variant,
     in_test,
@@ -61,16 +63,19 @@ def typed_test_orders(
     customers: DataFrame,
     start: date = TEST_START,
     new_days: int = NEW_CUSTOMER_DAYS,
+    variants: Sequence[str] = VARIANTS,
 ) -> DataFrame:
     """The test's order rows from known customers, each with its ``customer_type``."""
-    known = with_customer(orders.where(in_test(start)), customers, "signup_date")
+    known = with_customer(orders.where(in_test(start, variants)), customers, "signup_date")
     return known.withColumn("customer_type", customer_type(new_days))
 
 
-def ab_test_overall(orders: DataFrame, start: date = TEST_START) -> DataFrame:
+def ab_test_overall(
+    orders: DataFrame, start: date = TEST_START, variants: Sequence[str] = VARIANTS
+) -> DataFrame:
     """Orders, customers, revenue and order value per variant, from the rows as loaded."""
     return (
-        _variant_totals(orders.where(in_test(start)))
+        _variant_totals(orders.where(in_test(start, variants)))
         .select("ab_variant", *variant_measures())
         .orderBy("ab_variant")
     )
@@ -81,10 +86,12 @@ def ab_test_by_customer_type(
     customers: DataFrame,
     start: date = TEST_START,
     new_days: int = NEW_CUSTOMER_DAYS,
+    variants: Sequence[str] = VARIANTS,
 ) -> DataFrame:
     """``ab_test_overall`` of known customers, split per order into new and repeat customers."""
+    typed = typed_test_orders(orders, customers, start, new_days, variants)
     return (
-        _variant_totals(typed_test_orders(orders, customers, start, new_days), "customer_type")
+        _variant_totals(typed, "customer_type")
         .select("ab_variant", "customer_type", *variant_measures())
         .orderBy("customer_type", "ab_variant")
     )
@@ -97,11 +104,12 @@ def ab_test_uplift(
     new_days: int = NEW_CUSTOMER_DAYS,
 ) -> DataFrame:
     """B against A overall and per customer type, so that the total cannot hide opposite effects."""
-    overall = _variant_totals(orders.where(in_test(start))).withColumn("segment", F.lit("Overall"))
-    typed = typed_test_orders(orders, customers, start, new_days)
-    by_type = _variant_totals(typed.withColumnRenamed("customer_type", "segment"), "segment")
+    details = ("signup_date", F.lit(True).alias("is_known"))
+    rows = with_customer(orders.where(in_test(start)), customers, *details, how="left")
+    segments = F.array(F.lit("Overall"), F.when(F.col("is_known"), customer_type(new_days)))
+    segmented = rows.withColumn("segment", F.explode(segments)).where(F.isnotnull("segment"))
     sides = (
-        overall.unionByName(by_type)
+        _variant_totals(segmented, "segment")
         .groupBy("segment")
         .agg(
             *(

@@ -54,3 +54,11 @@ def create_whole(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if storage.exists(target) or not storage.rename(draft, target):
         raise FileExistsError(f"{path} was written by another job in the meantime")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another path, at which there must be nothing yet."""
+    storage, location = locate(spark, target)
+    storage.mkdirs(location.getParent())
+    if storage.exists(location) or not storage.rename(locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be moved to {target}")

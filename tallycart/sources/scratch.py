@@ -4,24 +4,26 @@ A written table outlives the executors that made it, cuts the lineage of what fo
 the optimizer a measured size instead of an estimate.
 """
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycart.sources.files import locate
+from tallycart.sources.files import absolute, locate
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach: the session's, else one on its default file system.
+
+    A cluster whose default file system is each machine's own disk has to name the folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    folder = absolute(spark, f"/tmp/tallycart-{context.sparkUser()}")
+    if folder.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallycart-"))
-    return context.getCheckpointDir()
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -53,6 +55,14 @@ class Scratch:
         storage.deleteOnExit(location)
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Compute sorted ``rows`` once. Unlike a written table, a checkpoint reads back in order."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them readable for as long as the application runs."""
     scratch = Scratch(rows.sparkSession)

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallycart.errors import SchemaMismatch
+from tallycart.operators.sizes import input_bytes
 from tallycart.sources.files import exists
 from tallycart.sources.schemas import CORE_TABLES, TABLES, spellings
 
 # A micro-batch takes about this much input for each core of the cluster.
 STREAM_BYTES_PER_CORE = 128 * 2**20
 
+# The size of each table, by its folder and name, when its columns were last checked.
+_CHECKED_SIZES: dict[tuple[str, str], int] = {}
+
 
 class Shop:
     """The source tables, each opened on first use by ``load``, a function of the table's name."""
@@ -70,13 +74,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one table with its declared schema, under full column names.
 
     A column is read under each of its spellings, so files with cut-off and with full names can
-    lie side by side.
+    lie side by side. Spark would read an absent column as nulls, so a table that is new to this
+    process, or whose size has changed, is checked first and may raise ``SchemaMismatch``.
     """
     declared = TABLES[table]
     stored = StructType(
         [StructField(name, field.dataType) for field in declared for name in spellings(field.name)]
     )
     rows = spark.read.schema(stored).parquet(f"{data_dir}/{_file_name(table)}")
+    size = input_bytes(rows)
+    if size and _CHECKED_SIZES.get((data_dir, table)) != size:
+        check_tables(spark, data_dir, [table])
+        _CHECKED_SIZES[data_dir, table] = size
     if stored == declared:
         return rows
     return rows.select(*(F.coalesce(*spellings(name)).alias(name) for name in declared.names))

@@ -7,6 +7,12 @@ see the files of a job that stopped halfway, and nothing is overwritten or delet
     <root>/v000002-1f3a9c07/<table>/part-*.parquet
     <root>/_commits/000000000002.json
 
+A dashboard cannot follow commits, so a committed CSV dataset is then renamed to a fixed place,
+after the one it replaces was renamed out of it. The next transaction finishes a move that was
+stopped::
+
+    <root>/datasets/<table>/part-*.csv
+
 A store takes one writing job at a time.
 """
 
@@ -19,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallycart.sources.csv_files import read_csv, write_csv
-from tallycart.sources.files import create_whole, names_matching, read_last
-from tallycart.sources.scratch import Scratch, new_folder
+from tallycart.sources.files import create_whole, exists, move, names_matching, read_last
+from tallycart.sources.scratch import Scratch, in_fixed_order, new_folder
 
 
 class Store:
@@ -70,6 +76,7 @@ class Store:
     @contextmanager
     def transaction(self, **notes) -> Iterator["Transaction"]:
         """Commit the block's writes and ``notes``, unless it raises or changes nothing."""
+        self.place_datasets()
         change = Transaction(self, dict(self._commit["tables"]))
         try:
             yield change
@@ -81,9 +88,26 @@ class Store:
             path = f"{self.root}/_commits/{commit['version']:012d}.json"
             create_whole(self.spark, path, json.dumps(commit))
             self._commit = commit
+            self.place_datasets()
+
+    def dataset_path(self, table: str) -> str:
+        """The fixed place of a CSV dataset."""
+        return f"{self.root}/datasets/{table}"
+
+    def place_datasets(self) -> None:
+        """Move the committed CSV datasets that are not yet in their fixed places."""
+        for table, entry in self._commit["tables"].items():
+            place = self.dataset_path(table)
+            if entry["format"] == "csv" and (written := self._paths(entry)[0]) != place:
+                if exists(self.spark, place):
+                    move(self.spark, place, f"{written}.replaced")
+                move(self.spark, written, place)
 
     def _paths(self, entry: dict) -> list[str]:
-        return [f"{self.root}/{folder}" for folder in entry["folders"]]
+        paths = [f"{self.root}/{folder}" for folder in entry["folders"]]
+        if entry["format"] == "csv" and not exists(self.spark, paths[0]):
+            return [self.dataset_path(paths[0].rpartition("/")[2])]
+        return paths
 
     def _read(self, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
@@ -104,6 +128,11 @@ class Transaction:
         self.scratch = Scratch(store.spark)
         self._folder = f"v{store.version + 1:06d}-{uuid4().hex[:8]}"
 
+    @property
+    def folder(self) -> str:
+        """The folder under which this transaction writes each table."""
+        return f"{self.store.root}/{self._folder}"
+
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and keep them readable until the transaction ends."""
         return self.scratch.hold(rows)
@@ -118,7 +147,10 @@ class Transaction:
         return self._record(table, rows, "parquet", [])
 
     def replace_csv(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, as CSV files with headers, in the rows' order."""
+        """Make ``rows`` the whole table, as CSV files with headers, in the rows' order.
+
+        The files move at the commit; after that, read them through the store.
+        """
         write_csv(rows, self._path(table))
         return self._record(table, rows, "csv", [])
 
@@ -132,7 +164,7 @@ class Transaction:
         self.entries.pop(table, None)
 
     def _path(self, table: str) -> str:
-        return f"{self.store.root}/{self._folder}/{table}"
+        return f"{self.folder}/{table}"
 
     def _record(self, table: str, rows: DataFrame, kind: str, earlier: list[str]) -> DataFrame:
         folder = f"{self._folder}/{table}"
@@ -141,7 +173,16 @@ class Transaction:
         return self.store._read(written)
 
 
-def publish(rows: DataFrame, table: str, output_dir: str | None = None) -> DataFrame:
-    """Replace one table of the store in ``output_dir`` and return it as it reads back."""
+def publish(
+    rows: DataFrame, table: str, output_dir: str | None = None, as_csv: bool = False
+) -> DataFrame:
+    """Replace one table of the store in ``output_dir``, and return the rows that were written.
+
+    CSV keeps the rows' order, and so does the returned frame, without sorting them a second time.
+    """
     with Store(rows.sparkSession, output_dir).transaction() as change:
-        return change.replace(table, rows)
+        if not as_csv:
+            return change.replace(table, rows)
+        rows = in_fixed_order(rows)
+        change.replace_csv(table, rows)
+        return rows

@@ -27,12 +27,12 @@ def store_core_reports(shop: Shop, store: Store, **notes) -> None:
 
 def publish_validated_orders(orders: DataFrame, customers: DataFrame, store: Store) -> None:
     """Replace the published and the quarantined orders in one commit; each order is in one."""
-    checked = validate_orders(orders, customers)
-    outputs = {
-        PUBLISHED_ORDERS: checked.where(F.isnull("reason")).drop("reason"),
-        QUARANTINED_ORDERS: checked.where(F.isnotnull("reason")),
-    }
     with store.transaction() as change:
+        checked = change.hold(validate_orders(orders, customers))
+        outputs = {
+            PUBLISHED_ORDERS: checked.where(F.isnull("reason")).drop("reason"),
+            QUARANTINED_ORDERS: checked.where(F.isnotnull("reason")),
+        }
         side_by_side(store.spark, (partial(change.replace, *output) for output in outputs.items()))
 
 

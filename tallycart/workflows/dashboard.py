@@ -1,9 +1,11 @@
-"""Export the dashboard's seven datasets as CSV, all together or one at a time.
+"""Export the dashboard's datasets as CSV, all together or one at a time.
 
 The datasets differ in what a row stands for, so each is a data source of its own and they are not
-meant to be joined. A job that exports a single dataset returns its rows as they read back.
+meant to be joined. Each lies at ``<output folder>/datasets/<name>`` after every run. A job that
+exports a single dataset returns its rows.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -11,28 +13,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycart.functions.money import as_double
-from tallycart.functions.rules import HIGH_DISCOUNT_PCT, NEW_CUSTOMER_DAYS, TEST_START
+from tallycart.functions.rules import HIGH_DISCOUNT_PCT, NEW_CUSTOMER_DAYS, TEST_START, VARIANTS
 from tallycart.plans.revenue import check_control_totals, monthly_revenue_control_totals
 from tallycart.session import side_by_side
-from tallycart.sources.csv_files import in_written_order
 from tallycart.sources.shop import Shop, check_tables, open_shop
-from tallycart.sources.store import Store
+from tallycart.sources.store import Store, publish
 from tallycart.workflows import reports
-from tallycart.workflows.reports import DASHBOARD_DATASETS, EXACT_AMOUNT, Report, describe_stored
-
-
-def export_datasets(shop: Shop, store: Store, **notes) -> None:
-    """Replace all seven datasets in one commit, if the monthly one matches the control totals."""
+from tallycart.workflows.reports import (
+    DASHBOARD_DATASETS,
+    EXACT_AMOUNT,
+    RELEASED_DATASETS,
+    Report,
+    describe_stored,
+)
+
+
+def checked_totals(shop: Shop, expected: Mapping[str, object] | None) -> dict[str, object]:
+    """The load's control totals. ``TotalsMismatch`` names those that are not as ``expected``."""
+    totals = monthly_revenue_control_totals(shop.orders).first().asDict()
+    check_control_totals(totals, expected or {})
+    return totals
+
+
+def export_datasets(
+    shop: Shop,
+    store: Store,
+    datasets: Sequence[Report],
+    totals: Mapping[str, object],
+    options: Mapping[str, object],
+    **notes,
+) -> None:
+    """Replace the datasets in one commit, if the monthly one reads back with the load's totals."""
     with store.transaction(**notes) as change:
 
         def write(report: Report) -> None:
-            change.replace_csv(report.stored_as, report.build(shop))
+            change.replace_csv(report.stored_as, report.build(shop, **options))
 
-        writes = [partial(write, report) for report in DASHBOARD_DATASETS]
-        control = monthly_revenue_control_totals(shop.orders)
-        expected, *_ = side_by_side(store.spark, [control.first, *writes])
+        side_by_side(store.spark, (partial(write, report) for report in datasets))
         exported = _exported_totals(change.read(reports.BY_MONTH.stored_as))
-        check_control_totals(exported.first().asDict(), expected.asDict())
+        check_control_totals(exported.first().asDict(), totals)
 
 
 def _exported_totals(months: DataFrame) -> DataFrame:
@@ -48,22 +67,57 @@ def _exported_totals(months: DataFrame) -> DataFrame:
 def _export(
     spark: SparkSession, data_dir: str, output_dir: str | None, report: Report, **options
 ) -> DataFrame:
-    store = Store(spark, output_dir)
-    with store.transaction() as change:
-        change.replace_csv(report.stored_as, report.build(open_shop(spark, data_dir), **options))
-    return in_written_order(store.read(report.stored_as))
+    rows = report.build(open_shop(spark, data_dir), **options)
+    return publish(rows, report.stored_as, output_dir, as_csv=True)
+
+
+def _export_all(
+    store: Store,
+    data_dir: str,
+    datasets: Sequence[Report],
+    expected: Mapping[str, object] | None,
+    options: Mapping[str, object],
+) -> DataFrame:
+    check_tables(store.spark, data_dir, sorted({t for report in datasets for t in report.tables}))
+    shop = open_shop(store.spark, data_dir)
+    export_datasets(shop, store, datasets, checked_totals(shop, expected), options)
+    return describe_stored(store, datasets, "dataset")
 
 
 def run_export_csv_datasets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    expected: Mapping[str, object] | None = None,
+    start: date = TEST_START,
+    variants: Sequence[str] = VARIANTS,
+    new_days: int = NEW_CUSTOMER_DAYS,
+    threshold: float = HIGH_DISCOUNT_PCT,
 ) -> DataFrame:
     """Export the seven dashboard datasets, checked against control totals, and describe them."""
-    check_tables(
-        spark, data_dir, sorted({t for report in DASHBOARD_DATASETS for t in report.tables})
-    )
+    options = {"start": start, "variants": variants, "new_days": new_days, "threshold": threshold}
+    return _export_all(Store(spark, output_dir), data_dir, DASHBOARD_DATASETS, expected, options)
+
+
+def run_dashboard_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    expected: Mapping[str, object] | None = None,
+    start: date = TEST_START,
+    variants: Sequence[str] = VARIANTS,
+    new_days: int = NEW_CUSTOMER_DAYS,
+    threshold: float = HIGH_DISCOUNT_PCT,
+) -> DataFrame:
+    """Release every CSV source of the dashboard, the regional chart's too, and list their paths.
+
+    ``expected`` holds any of the control totals as the system that sent the load counts them. If
+    the load misses one, nothing is written and the error names each with both values.
+    """
     store = Store(spark, output_dir)
-    export_datasets(open_shop(spark, data_dir), store)
-    return describe_stored(store, DASHBOARD_DATASETS, "dataset")
+    options = {"start": start, "variants": variants, "new_days": new_days, "threshold": threshold}
+    released = _export_all(store, data_dir, RELEASED_DATASETS, expected, options)
+    return released.withColumn("path", F.concat(F.lit(store.dataset_path("")), "dataset"))
 
 
 def run_monthly_revenue(
@@ -91,10 +145,14 @@ def run_discount_segments(
 
 
 def run_ab_test_overall(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = TEST_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = TEST_START,
+    variants: Sequence[str] = VARIANTS,
 ) -> DataFrame:
     """Export the checkout test's results per variant."""
-    return _export(spark, data_dir, output_dir, reports.BY_VARIANT, start=start)
+    return _export(spark, data_dir, output_dir, reports.BY_VARIANT, start=start, variants=variants)
 
 
 def run_ab_test_by_customer_type(
@@ -103,10 +161,11 @@ def run_ab_test_by_customer_type(
     output_dir: str | None = None,
     start: date = TEST_START,
     new_days: int = NEW_CUSTOMER_DAYS,
+    variants: Sequence[str] = VARIANTS,
 ) -> DataFrame:
     """Export the checkout test's results for new and for repeat customers."""
-    report = reports.BY_VARIANT_AND_TYPE
-    return _export(spark, data_dir, output_dir, report, start=start, new_days=new_days)
+    options = {"start": start, "new_days": new_days, "variants": variants}
+    return _export(spark, data_dir, output_dir, reports.BY_VARIANT_AND_TYPE, **options)
 
 
 def run_customer_value_by_channel(

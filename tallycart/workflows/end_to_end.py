@@ -1,24 +1,32 @@
 """The whole job, from raw CSV lines to stored reports and dashboard datasets."""
 
+import json
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycart.functions.rules import HIGH_DISCOUNT_PCT, NEW_CUSTOMER_DAYS, TEST_START, VARIANTS
 from tallycart.session import side_by_side
 from tallycart.sources.scratch import new_folder
 from tallycart.sources.shop import Shop
 from tallycart.sources.store import Store
 from tallycart.workflows.core_reports import store_core_reports
 from tallycart.workflows.csv_import import awaiting_import, import_lines
-from tallycart.workflows.dashboard import export_datasets
+from tallycart.workflows.dashboard import checked_totals, export_datasets
 from tallycart.workflows.reports import CORE_REPORTS, DASHBOARD_DATASETS, describe_stored
 
 
-def csv_to_dashboard(lines: DataFrame, output_dir: str) -> DataFrame:
+def csv_to_dashboard(
+    lines: DataFrame, output_dir: str, expected: Mapping[str, object] | None = None, **options
+) -> DataFrame:
     """Fill the stores ``tables``, ``reports`` and ``dashboard``, and describe the twelve outputs.
 
     Reports and datasets record the version of the imported tables that they were built from. A
     restart therefore repeats only the steps that had not finished, and new files rerun them all.
+    Other ``options`` rerun the export. If the imported orders miss an ``expected`` control total,
+    reports and datasets stay as they were.
     """
     spark = lines.sparkSession
     tables, reports, dashboard = (
@@ -27,22 +35,34 @@ def csv_to_dashboard(lines: DataFrame, output_dir: str) -> DataFrame:
     import_lines(lines, tables)
 
     shop = Shop(lambda table: tables.read(table).drop("file_name", "line_no"))
-    side_by_side(
-        spark,
-        (
-            partial(step, shop, store, tables_version=tables.version)
-            for step, store in ((store_core_reports, reports), (export_datasets, dashboard))
-            if store.notes.get("tables_version") != tables.version
-        ),
-    )
+    totals = checked_totals(shop, expected)
+    version = {"tables_version": tables.version}
+    settings = {**version, "settings": json.dumps(options, sort_keys=True, default=str)}
+    steps = []
+    if reports.notes != version:
+        steps.append(partial(store_core_reports, shop, reports, **version))
+    if dashboard.notes != settings:
+        arguments = (shop, dashboard, DASHBOARD_DATASETS, totals, options)
+        steps.append(partial(export_datasets, *arguments, **settings))
+    side_by_side(spark, steps)
+    dashboard.place_datasets()
     return describe_stored(reports, CORE_REPORTS, "output_name").union(
         describe_stored(dashboard, DASHBOARD_DATASETS, "output_name")
     )
 
 
 def run_csv_to_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, raw_files: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    raw_files: bool = False,
+    expected: Mapping[str, object] | None = None,
+    start: date = TEST_START,
+    variants: Sequence[str] = VARIANTS,
+    new_days: int = NEW_CUSTOMER_DAYS,
+    threshold: float = HIGH_DISCOUNT_PCT,
 ) -> DataFrame:
     """Import the CSV files, store the core reports and export the dashboard datasets."""
     lines = awaiting_import(spark, data_dir, raw_files)
-    return csv_to_dashboard(lines, output_dir or new_folder(spark, "output"))
+    options = {"start": start, "variants": variants, "new_days": new_days, "threshold": threshold}
+    return csv_to_dashboard(lines, output_dir or new_folder(spark, "output"), expected, **options)

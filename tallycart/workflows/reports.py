@@ -1,5 +1,6 @@
 """The reports that the workflows publish, and how to total up what they hold."""
 
+import inspect
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -36,8 +37,10 @@ class Report:
         return self.dataset or self.name
 
     def build(self, shop: Shop, **options) -> DataFrame:
-        """The report's rows."""
-        return self.compute(*(getattr(shop, table) for table in self.tables), **options)
+        """The report's rows, under those of the options that it has."""
+        accepted = inspect.signature(self.compute).parameters
+        own = {name: value for name, value in options.items() if name in accepted}
+        return self.compute(*(getattr(shop, table) for table in self.tables), **own)
 
     def totals(self, rows: DataFrame) -> DataFrame:
         """One row: the ``row_count`` and the exact ``revenue`` of this report's ``rows``."""
@@ -92,6 +95,7 @@ DASHBOARD_DATASETS = (
     BY_CHANNEL,
     BY_LINE,
 )
+RELEASED_DATASETS = (*DASHBOARD_DATASETS, BY_REGION)
 
 
 def describe_stored(store: Store, reports: Iterable[Report], name_column: str) -> DataFrame:

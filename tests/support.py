@@ -3,12 +3,14 @@
 import math
 import re
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallycart.catalog import plain_sql
@@ -62,7 +64,17 @@ def query(data_dir, sql):
 
 
 def rows_of(frame):
-    return [tuple(row) for row in frame.collect()]
+    """The rows as tuples, with instants as UTC times."""
+
+    def plain(value):
+        return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) else value
+
+    return [tuple(map(plain, row)) for row in frame.collect()]
+
+
+def in_file_order(dataset):
+    """The rows of a CSV dataset as a reader gets them that takes its files by name."""
+    return dataset.orderBy(F.col("_metadata.file_name"), F.monotonically_increasing_id())
 
 
 def _sort_key(row):

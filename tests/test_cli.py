@@ -29,6 +29,20 @@ def test_a_job_that_stores_its_own_outputs_is_given_the_folder(spark, worked_dir
     assert Store(spark, tmp_path).read("tableau_a5_ab_overall").count() == 1
 
 
+def test_a_report_can_be_stored_as_csv(spark, worked_dir, tmp_path):
+    arguments = [worked_dir, "--output-dir", str(tmp_path), "--format", "csv"]
+    assert main(["revenue_by_region_year", *arguments]) == 0
+    (file,) = tmp_path.glob("datasets/revenue_by_region_year/*.csv")
+    assert file.read_text().splitlines()[1] == "North,2022,100.0,1,100.0"
+
+
+def test_the_export_takes_variants_and_expected_totals(spark, worked_dir, tmp_path):
+    export = ["export_csv_datasets", worked_dir, "--output-dir", str(tmp_path), "--show", "0"]
+    assert main([*export, "--expected", '{"last_month": "2024-12"}']) == 1
+    assert main([*export, "--expected", '{"last_month": "2024-09"}', "--variants", '["C"]']) == 0
+    assert Store(spark, tmp_path).read("tableau_a5_ab_overall").collect() == [("C", 1, 1, 20, 20)]
+
+
 def test_a_failed_check_is_explained_and_fails_the_command(spark, worked_dir, capsys):
     assert main(
         ["monthly_revenue_control_totals", worked_dir, "--expected", '{"total_orders": 13}']

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallycart.catalog import jobs
 from tallycart.operators.joins import hot_key_hashes
@@ -44,7 +45,17 @@ def plans_of(spark, messy_dir, monkeypatch):
             write(writer, path)
 
         monkeypatch.setattr(DataFrameWriter, name, recording)
-    return lambda job: "\n".join(map(plan_of, [JOBS[job](spark, messy_dir), *plans]))
+
+    def recording_checkpoint(frame, checkpoint=DataFrame.checkpoint):
+        plans.append(frame.select("*"))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recording_checkpoint)
+
+    def run(job, *options):
+        return "\n".join(map(plan_of, [JOBS[job](spark, messy_dir, *options), *plans]))
+
+    return run
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -94,3 +105,37 @@ def test_a_sample_finds_the_hot_keys_and_no_others(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert hot_key_hashes(keys, ["key"]) == [hot_hash]
         assert hot_key_hashes(keys.where("key >= 0"), ["key"]) == []
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_export_of_many_files_is_sorted_once(spark, plans_of, tmp_path):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "70"}):
+        plans = plans_of("order_line_dataset", tmp_path)
+    assert len(list(tmp_path.glob("datasets/*/*.csv"))) > 64
+    assert plans.count("Exchange rangepartitioning") == 1 and "FileScan csv" not in plans
+
+
+@pytest.fixture
+def sampled(monkeypatch, as_if_large):
+    """The plans of the frames that are sampled for their hot keys."""
+    plans = []
+
+    def recording(frame, fraction, seed, sample=DataFrame.sample):
+        plans.append(plan_of(frame))
+        return sample(frame, fraction, seed=seed)
+
+    monkeypatch.setattr(DataFrame, "sample", recording)
+    return plans
+
+
+@pytest.mark.parametrize("job, tables", [("category_performance", 1), ("order_line_dataset", 2)])
+def test_a_job_samples_each_table_once(spark, messy_dir, sampled, job, tables):
+    JOBS[job](spark, messy_dir)
+    assert len(sampled) == tables
+
+
+def test_no_exploded_frame_is_computed_only_to_be_sampled(spark, worked_dir, sampled):
+    JOBS["frequent_product_bundles"](spark, worked_dir)
+    assert sampled == []
+    JOBS["product_recommendations"](spark, worked_dir)
+    assert sampled and not any("Generate" in plan for plan in sampled)

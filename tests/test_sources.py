@@ -1,8 +1,11 @@
 """Reading the source tables, and storing results so that they read back whole."""
 
 import csv
+import random
+import re
 from datetime import date
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,10 +14,19 @@ from pyspark.sql import functions as F
 
 from tallycart import Store, open_shop
 from tallycart.errors import SchemaMismatch
-from tallycart.sources import csv_files
+from tallycart.sources import csv_files, files
 from tallycart.sources.scratch import materialize, shared_folder
 from tallycart.sources.shop import check_tables
-from tests.support import assert_same_rows, rows_of, session_settings, write_shop
+from tallycart.sources.store import publish
+from tests.shops import order
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    in_file_order,
+    rows_of,
+    session_settings,
+    write_shop,
+)
 
 # Made-up values that are awkward to write as CSV.
 AWKWARD_TEXT = [
@@ -78,31 +90,99 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     assert [r["b"] for r in records[3:6]] == ["12345678.9", "10000000.0", "-98765432109.87"]
 
 
-@pytest.mark.parametrize("chained_files", [2, 64])
-def test_csv_reads_back_in_written_order(spark, tmp_path, monkeypatch, chained_files):
-    monkeypatch.setattr(csv_files, "MAX_CHAINED_FILES", chained_files)
-    # Later files are larger, so Spark by itself would read them first.
-    frame = spark.range(0, 60, numPartitions=6).selectExpr(
-        "id * 37 % 60 AS n", "repeat('x', id) AS pad"
-    )
-    path = f"{tmp_path}/100% a+b"
-    csv_files.write_csv(frame, path)
-    found = csv_files.in_written_order(csv_files.read_csv(spark, path, frame.schema))
-    assert rows_of(found) == rows_of(frame)
+def test_a_missing_column_is_not_read_as_null(spark, tmp_path):
+    add_file(tmp_path, "orders", [order(1, 1, "2024-01-01", 5)])
+    renamed = open_shop(spark, str(tmp_path)).orders.withColumnRenamed("net_amount", "amount")
+    materialize(renamed).write.mode("overwrite").parquet(f"{tmp_path}/shop_orders.parquet")
+    with pytest.raises(SchemaMismatch, match="orders.net_amount is missing"):
+        open_shop(spark, str(tmp_path)).orders.collect()
+
+
+def test_a_csv_dataset_keeps_its_order_and_its_place(spark, tmp_path):
+    root = f"{tmp_path}/100% a+b"
+    for size in (30, 60):
+        # Later files are larger, so Spark by itself would read them first.
+        frame = spark.range(0, size, numPartitions=6).selectExpr(
+            "id * 37 % 60 AS n", "repeat('x', id) AS pad"
+        )
+        assert rows_of(publish(frame, "rows", root, as_csv=True)) == rows_of(frame)
+        found = csv_files.read_csv(spark, f"{root}/datasets/rows", frame.schema)
+        assert rows_of(in_file_order(found)) == rows_of(frame)
+
+
+@pytest.mark.parametrize("moves_done", range(4))
+def test_a_stop_among_the_moves_leaves_whole_datasets(spark, tmp_path, monkeypatch, moves_done):
+    def release(size):
+        with Store(spark, tmp_path).transaction() as change:
+            for name in ("left", "right"):
+                change.replace_csv(name, spark.range(0, size, numPartitions=2))
+
+    def placed():
+        return [spark.read.csv(str(p), header=True).count() for p in tmp_path.glob("datasets/*")]
+
+    def failing(*arguments):
+        if next(moves) == moves_done:
+            raise RuntimeError("simulated stop")
+        files.move(*arguments)
+
+    release(2)
+    moves = count()
+    monkeypatch.setattr("tallycart.sources.store.move", failing)
+    with pytest.raises(RuntimeError):
+        release(4)
+    stopped = Store(spark, tmp_path)
+    assert set(placed()) <= {2, 4}
+    assert [stopped.read(name).count() for name in stopped.tables] == [4, 4]
+    release(6)
+    assert placed() == [6, 6]
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
-    files = {
+    contents = {
         "orders/big 1+2%.csv": [f"line {n}" * (n % 3) for n in range(500)],
         "top.csv": ["only"],
     }
-    for name, lines in files.items():
+    for name, lines in contents.items():
         path = tmp_path / "in box" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         found = rows_of(csv_files.read_numbered_lines(spark, f"{tmp_path}/in box/"))
-    expected = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    expected = [(name, *line) for name, lines in contents.items() for line in enumerate(lines, 1)]
+    assert_same_rows(found, expected)
+
+
+def plain_records(lines):
+    """From each line on, the shortest run of lines that is a valid record, or else the line."""
+    field = r'"(?:[^"]|"")*"|[^,"\n]*'
+    is_record, start = re.compile(rf"(?:{field})(?:,(?:{field}))*\r?").fullmatch, 0
+    while start < len(lines):
+        stops = range(start + 1, len(lines) + 1)
+        stop = next((n for n in stops if is_record("\n".join(lines[start:n]))), start + 1)
+        yield start + 1, "\n".join(lines[start:stop]).removesuffix("\r")
+        start = stop
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_quoted_line_breaks_join_lines_across_blocks_and_broken_quotes_do_not(spark, tmp_path):
+    # Made-up records, and deliberately corrupted ones.
+    whole = ["1,a", '2,"a,b"', '3,"x\n7,Fake\n"', '"\n\n""\r\n",4\r', '5,"a\nb","\n,"', ""]
+    draw = random.Random(0)
+    contents = {
+        "whole.csv": draw.choices(whole, k=150),
+        "broken.csv": draw.choices([*whole, '6,32" screen', '8,"never closed'], k=150),
+        "long.csv": ['1,"' + "line\n" * 200 + '"', '2,"open', *["3,plain"] * 100],
+    }
+    for name, records in contents.items():
+        (tmp_path / name).write_bytes("".join(f"{record}\n" for record in records).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        found = rows_of(csv_files.read_numbered_lines(spark, str(tmp_path)))
+    expected = [
+        (name, *record)
+        for name, records in contents.items()
+        for record in plain_records("\n".join(records).split("\n"))
+    ]
+    assert sum(name != "broken.csv" for name, *_ in expected) == 150 + 102
     assert_same_rows(found, expected)
 
 
@@ -144,10 +224,10 @@ def test_a_transaction_removes_only_its_own_intermediate_files(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("not ours")
     with Store(spark, tmp_path).transaction() as change:
         held = change.hold(spark.range(3))
-        files = [Path(uri.removeprefix("file://")) for uri in held.inputFiles()]
-        assert files and all(path.exists() for path in files)
+        paths = [Path(uri.removeprefix("file://")) for uri in held.inputFiles()]
+        assert paths and all(path.exists() for path in paths)
         change.replace("table", held)
-    assert not any(path.exists() for path in files)
+    assert not any(path.exists() for path in paths)
     assert (tmp_path / "keep.txt").exists()
 
 
@@ -156,7 +236,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared in uri for uri in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_has_to_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+@pytest.mark.parametrize("master", ["yarn", "local"])
+@pytest.mark.parametrize("default", ["file:", "hdfs:"])
+def test_a_cluster_needs_a_folder_that_is_shared(monkeypatch, master, default):
+    monkeypatch.setattr("tallycart.sources.scratch.absolute", lambda spark, path: default + path)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, sparkUser=lambda: "me")
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    if (master, default) == ("yarn", "file:"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session)
+    else:
+        assert shared_folder(session) == f"{default}/tmp/tallycart-me"
