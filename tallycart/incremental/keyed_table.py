@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.operators.joins import lookup
+from tallycart.operators.key_ranges import clustered, near_keys
 from tallycart.operators.sizes import input_bytes
 from tallycart.sources.store import Store, Transaction
 
@@ -17,17 +18,18 @@ class KeyedTable:
     """A base table and its patches. The latest patch that names a key holds all the key's rows.
 
     Changes land all over a table, so rewriting the files that they touch would mean rewriting
-    nearly all of it. A patch costs only as much as the rows that changed.
+    nearly all of it. A patch costs only as much as the rows that changed. Files are written in key
+    order, so reading some keys costs only as much as the ranges that they lie in.
 
-    Pass ``skewed`` if there is no bound on the rows of one key, so that reads look for hot keys.
+    If there is no bound on the rows of one key, name the ``row_id`` that can split them.
     """
 
-    def __init__(self, store: Store, name: str, key: str, skewed: bool = False):
+    def __init__(self, store: Store, name: str, key: str, row_id: str | None = None):
         self._store = store
         self._name = name
         self._patches = f"{name}_patches"
         self._key = key
-        self._skewed = skewed
+        self._row_id = [row_id] if row_id else []
 
     def exists(self) -> bool:
         """Whether the table has been committed."""
@@ -35,10 +37,12 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The committed rows: all of them, or those whose key occurs in ``keys``."""
+        keys = None if keys is None else keys.select(self._key)
+        near = None if keys is None else near_keys(keys, self._key)
 
         def stored(table: str) -> DataFrame:
             rows = self._store.read(table)
-            return rows if keys is None else self._sift(rows, keys.select(self._key), "left_semi")
+            return rows if keys is None else self._sift(near(rows), keys, "left_semi")
 
         if self._patches not in self._store:
             return stored(self._name)
@@ -47,17 +51,10 @@ class KeyedTable:
             patches = self._latest(patches)
         return self._overlay(stored(self._name), patches)
 
-    def read_with_replaced(self) -> DataFrame:
-        """The committed rows and some that they replaced, which takes no join to read."""
-        base = self._store.read(self._name)
-        if self._patches not in self._store:
-            return base
-        return base.union(self._store.read(self._patches).where("_is_row").select(base.columns))
-
     def write(self, change: Transaction, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys, and remove those of other ``cleared`` keys."""
         if not self.exists():
-            change.replace(self._name, rows)
+            change.replace(self._name, self._in_key_order(rows))
             return
         patch = rows.withColumn("_is_row", F.lit(True))
         if cleared is not None:
@@ -66,19 +63,24 @@ class KeyedTable:
 
         folders = self._store.paths(self._patches) if self._patches in self._store else []
         if len(folders) < MAX_PATCH_FOLDERS:
-            change.append(self._patches, patch)
+            change.append(self._patches, patch.sortWithinPartitions(self._key))
             return
         base, earlier = self._store.read(self._name), self._store.read(self._patches)
         merged = self._latest(change.hold(earlier.unionByName(patch)))
         if input_bytes(earlier) < FOLD_AT_SHARE * input_bytes(base):
-            change.replace(self._patches, merged)
+            change.replace(self._patches, self._in_key_order(merged))
         else:
-            change.replace(self._name, self._overlay(base, merged))
+            change.replace(self._name, self._in_key_order(self._overlay(base, merged)))
             change.forget(self._patches)
 
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows, self._key, *self._row_id)
+
     def _sift(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        on = keys.columns
-        kept = lookup(rows, keys.distinct(), on, how) if self._skewed else rows.join(keys, on, how)
+        if self._row_id:
+            kept = lookup(rows, keys.distinct(), keys.columns, how, spread_by=self._row_id)
+        else:
+            kept = rows.join(keys, keys.columns, how)
         return kept.select(rows.columns)
 
     def _latest(self, patches: DataFrame) -> DataFrame:

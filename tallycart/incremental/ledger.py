@@ -87,18 +87,15 @@ class OrderLedger:
 
     def merge(self, change: Transaction, feed: DataFrame) -> Merged | None:
         """Apply the changes that are newer than what is stored. If none is, nothing is written."""
-        winners = winning_changes(feed, self._columns)
-        if self.exists():
-            # The filter lets the scan skip the starting orders on their file statistics alone.
-            applied = self._table.read_with_replaced().where(F.isnotnull("change_id"))
-            applied = applied.select(F.col("order_id").alias("id"), _version().alias("applied"))
-            outdated = (F.col("order_id") == F.col("id")) & (_version() <= F.col("applied"))
-            winners = winners.join(applied, outdated, "left_anti")
-        winners = change.hold(winners)
+        winners = change.hold(winning_changes(feed, self._columns))
+        stored = change.hold(self._table.read(winners)) if self.exists() else winners.limit(0)
+        applied = stored.select(F.col("order_id").alias("id"), _version().alias("applied"))
+        outdated = (F.col("order_id") == F.col("id")) & (_version() <= F.col("applied"))
+        winners = change.hold(winners.join(applied, outdated, "left_anti"))
         if winners.isEmpty():
             return None
         touched = winners.select("order_id")
-        before = self._table.read(touched) if self.exists() else winners.limit(0)
+        before = stored.join(touched, "order_id", "left_semi")
         self._table.write(change, winners)
         return Merged(touched, self._live(before), self._live(winners))
 

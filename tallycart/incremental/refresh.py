@@ -12,13 +12,14 @@ from tallycart.functions.money import as_double, or_zero
 from tallycart.incremental.keyed_table import KeyedTable
 from tallycart.incremental.ledger import OrderLedger, arrival_batches
 from tallycart.incremental.totals import add_up
-from tallycart.operators.joins import lookup
+from tallycart.operators.key_ranges import near_keys
 from tallycart.plans.categories import unique_order_lines
 from tallycart.sources.shop import Shop, open_shop
 from tallycart.sources.store import Store
 
 MONTHLY_TOTALS = "monthly_totals"
 ORDER_LINES = "order_lines"
+SOURCE_LINES = "source_lines"
 
 
 def upsert_orders(orders: DataFrame, feed: DataFrame, store: Store, batches: int = 1) -> DataFrame:
@@ -78,21 +79,25 @@ def restate_months(orders: DataFrame, feed: DataFrame, store: Store, batches: in
 def refresh_order_lines(shop: Shop, store: Store, batches: int = 1) -> DataFrame:
     """Rebuild the stored lines of the orders that the feed changed, and return the whole dataset.
 
-    It has one row per line: copies count once. The ledger here holds changed orders only.
+    It has one row per line: copies count once. The ledger here holds changed orders only. The
+    source lines are stored by order at the start, so that a batch can find its own without a full
+    scan.
     """
-
-    def build(order_items: DataFrame, orders: DataFrame) -> DataFrame:
-        return unique_order_lines(order_items, shop.products, orders, shop.customers)
-
-    dataset, ledger = KeyedTable(store, ORDER_LINES, "order_id", skewed=True), OrderLedger(store)
+    dataset = KeyedTable(store, ORDER_LINES, "order_id", row_id="item_id")
+    source = KeyedTable(store, SOURCE_LINES, "order_id", row_id="item_id")
+    ledger = OrderLedger(store)
     if not dataset.exists():
         with store.transaction() as change:
-            dataset.write(change, build(shop.order_items, shop.orders))
+            source.write(change, shop.order_items.distinct())
+            tables = (change.read(SOURCE_LINES), shop.products, shop.orders, shop.customers)
+            dataset.write(change, unique_order_lines(*tables))
     for batch in arrival_batches(shop.order_feed, batches):
         with store.transaction() as change:
             if merged := ledger.merge(change, batch):
-                lines = lookup(shop.order_items, merged.touched, "order_id", "left_semi")
-                rebuilt = build(change.hold(lines.distinct()), merged.after)
+                lines = change.hold(source.read(merged.touched))
+                products = near_keys(lines, "product_id")(shop.products)
+                customers = near_keys(merged.after, "customer_id")(shop.customers)
+                rebuilt = unique_order_lines(lines, products, merged.after, customers)
                 dataset.write(change, rebuilt, cleared=merged.touched)
     return dataset.read()
 

@@ -184,11 +184,14 @@ def category_dashboard_cube(
 def unique_order_lines(
     order_items: DataFrame, products: DataFrame, orders: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """The rows of ``order_line_dataset``, unsorted and once for each line."""
+    """The rows of ``order_line_dataset``, unsorted, from lines that hold no copies."""
     located = _with_dimensions(orders, customers)
     located = located.select([name for name in located.columns if name in LINE_COLUMNS]).distinct()
-    lines = sold_lines(order_items, products, located, "category", "margin_pct")
-    return lines.select(*LINE_COLUMNS).distinct()
+    lines = order_items
+    details = products.select("product_id", "category", "margin_pct")
+    for dimension, key in ((details, "product_id"), (located, "order_id")):
+        lines = lookup(lines, dimension, key, spread_by=["item_id"], keys_from=order_items)
+    return lines.select(*LINE_COLUMNS)
 
 
 def order_line_dataset(

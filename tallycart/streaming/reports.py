@@ -20,6 +20,7 @@ from tallycart.functions.rules import NEW_CUSTOMER_DAYS, TEST_START, in_test, is
 from tallycart.incremental.keyed_table import KeyedTable
 from tallycart.incremental.ledger import OrderLedger
 from tallycart.incremental.totals import add_up
+from tallycart.operators.key_ranges import near_keys
 from tallycart.plans.categories import CATEGORY_TOTALS, category_measures
 from tallycart.plans.experiments import typed_test_orders, variant_measures
 from tallycart.plans.frames import with_product
@@ -127,7 +128,9 @@ def live_ab_test_by_customer_type(
         return rows.withColumn("total_customers", F.lit(1))
 
     def update(change: Transaction, batch: DataFrame) -> None:
-        entries = typed_test_orders(change.hold(batch), customers, start, new_days).select(
+        batch = change.hold(batch)
+        accounts = near_keys(batch, "customer_id")(customers)
+        entries = typed_test_orders(batch, accounts, start, new_days).select(
             "customer_id",
             *groups,
             F.lit(1).alias("total_orders"),
@@ -172,7 +175,8 @@ def live_category_performance(
     def update(change: Transaction, batch: DataFrame) -> None:
         batch = change.hold(batch)
         is_line = F.isnotnull("item_id")
-        sales = with_product(batch.where(is_line), products, "category", "margin_pct").select(
+        sold = near_keys(batch, "product_id")(products)
+        sales = with_product(batch.where(is_line), sold, "category", "margin_pct").select(
             "order_id",
             "category",
             F.lit(1).alias("lines"),
@@ -215,11 +219,11 @@ def live_customer_spend(feed: DataFrame, orders: DataFrame, customers: DataFrame
             _one_if_present("net_amount").alias("amounts"),
         )
 
-    def reported(totals: DataFrame) -> DataFrame:
+    def reported(totals: DataFrame, accounts: DataFrame) -> DataFrame:
         total_spend = F.when(F.col("amounts") > 0, as_double("spend")).alias("total_spend")
         return (
             totals.where(F.col("total_orders") > 0)
-            .join(customers, "customer_id")
+            .join(accounts, "customer_id")
             .select("customer_id", "region", "acquisition_channel", total_spend, *measures)
         )
 
@@ -228,7 +232,8 @@ def live_customer_spend(feed: DataFrame, orders: DataFrame, customers: DataFrame
 
     def prepare(change: Transaction) -> None:
         starting = entries(ledger(change.store).start(change, orders))
-        table(change.store).write(change, reported(add_up(["customer_id"], measures, starting)))
+        totals = add_up(["customer_id"], measures, starting)
+        table(change.store).write(change, reported(totals, customers))
 
     def update(change: Transaction, batch: DataFrame) -> None:
         if merged := ledger(change.store).merge(change, change.hold(batch)):
@@ -239,7 +244,8 @@ def live_customer_spend(feed: DataFrame, orders: DataFrame, customers: DataFrame
                 )
             )
             totals = add_up(["customer_id"], measures, spends.read(keys=moves), moves)
-            spends.write(change, reported(totals), cleared=moves.dropna(subset="customer_id"))
+            updated = reported(totals, near_keys(moves, "customer_id")(customers))
+            spends.write(change, updated, cleared=moves.dropna(subset="customer_id"))
 
     return LiveReport(
         feed.select("change_id", "changed_at", "op", "order_id", "customer_id", "net_amount"),
