@@ -31,7 +31,7 @@ from tallycart.functions.rules import (
 from tallycart.operators.ranking import sort_with_copies
 from tallycart.plans.customers import spends_above_average
 from tallycart.plans.discounts import discount_habits
-from tallycart.plans.frames import buyers, dated, sold_lines, spend_by_customer, with_customer
+from tallycart.plans.frames import dated, sold_lines, spend_by_customer, with_customer, with_product
 from tallycart.plans.revenue import monthly_totals, revenue_by, revenue_measures, revenue_totals
 from tallycart.sources.shop import open_shop
 
@@ -200,9 +200,11 @@ def run_monthly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_buyers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each region's accounts have ordered."""
+    """How many of each region's accounts have ordered; 0 where none has."""
     shop = open_shop(spark, data_dir)
-    return buyers(shop.orders, shop.customers).groupBy("region").agg(F.count("*").alias("buyers"))
+    ordered = shop.orders.select("customer_id").distinct().withColumn("has_ordered", F.lit(True))
+    accounts = shop.customers.join(ordered, "customer_id", "left")
+    return accounts.groupBy("region").agg(F.count("has_ordered").alias("buyers"))
 
 
 def run_customers_by_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,24 +278,28 @@ def run_above_average_spenders_by_region(spark: SparkSession, data_dir: str) ->
 # Products
 
 
-def _category_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind category performance: each line with its product and its order's flag."""
     shop = open_shop(spark, data_dir)
     outcomes = shop.orders.select("order_id", "is_returned")
     return sold_lines(
         shop.order_items, shop.products, outcomes, "category", "margin_pct", copies_from=outcomes
-    )
-
-
-def run_sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows behind category performance: each line with its product and its order's flag."""
-    columns = ("item_id", "order_id", "category", "line_total", "margin_pct", "is_returned")
-    return _category_lines(spark, data_dir).select(*columns)
+    ).select("item_id", "order_id", "category", "line_total", "margin_pct", "is_returned")
 
 
 def run_orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct orders that touch each category: the base of its return rate."""
-    categories = _category_lines(spark, data_dir).groupBy("category")
-    return categories.agg(F.count_distinct("order_id").alias("total_orders"))
+    shop = open_shop(spark, data_dir)
+    lines = with_product(shop.order_items, shop.products, "category")
+    # Both sides have one row for each order, so neither copies nor a large basket multiply.
+    return (
+        lines.groupBy("order_id")
+        .agg(F.collect_set(F.struct("category")).alias("categories"))
+        .join(shop.orders.select("order_id").distinct(), "order_id")
+        .select(F.inline("categories"))
+        .groupBy("category")
+        .agg(F.count("*").alias("total_orders"))
+    )
 
 
 def run_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

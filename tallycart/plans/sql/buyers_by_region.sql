@@ -1,4 +1,4 @@
--- The accounts that have ordered, per region.
-SELECT region, count(*) AS buyers
-FROM shop_customers SEMI JOIN shop_orders USING (customer_id)
-GROUP BY ALL
+-- The accounts that have ordered, for every region that has accounts.
+SELECT region, count(*) FILTER (customer_id IN (SELECT customer_id FROM shop_orders)) AS buyers
+FROM shop_customers
+GROUP BY region
