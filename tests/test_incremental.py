@@ -1,21 +1,29 @@
 """Applying the feed piece by piece ends where applying it at once does."""
 
 import random
+from datetime import datetime
 
 import pytest
 
 from tallycart import Store
 from tallycart.catalog import jobs
 from tallycart.incremental import keyed_table
+from tallycart.incremental.history import run_order_version_history
 from tallycart.incremental.refresh import (
     ORDER_LINES,
     run_order_line_dataset_refresh,
     run_orders_upsert,
 )
+from tallycart.operators import key_ranges
 from tests.shops import WORKED_EXAMPLE, change, messy_shop, order
 from tests.support import add_file, assert_matches_sql, assert_same_rows, rows_of, write_shop
 
-FEED_JOBS = ["orders_upsert", "monthly_revenue_restatement", "order_line_dataset_refresh"]
+FEED_JOBS = [
+    "orders_upsert",
+    "monthly_revenue_restatement",
+    "order_line_dataset_refresh",
+    "order_version_history",
+]
 
 
 @pytest.mark.parametrize("name", FEED_JOBS)
@@ -90,3 +98,46 @@ def test_keyed_table_follows_a_dictionary_through_compactions(
         assert all(len(store.paths(name)) <= 2 for name in store.tables)
     wanted = [row for key in range(4) for row in expected.get(key, [])]
     assert_same_rows(rows_of(table.read(spark.range(4).toDF("key"))), wanted)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_reading_a_few_keys_scans_little_of_a_table(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    table = keyed_table.KeyedTable(store, "rows", "id")
+    with store.transaction() as transaction:
+        table.write(transaction, spark.range(1_000_000).selectExpr("id * 7 % 1000000 AS id"))
+
+    wanted = [(5,), (7,), (999_990,)]
+    keys = spark.createDataFrame([*wanted, (None,), (-1,)], "id long")
+    assert_same_rows(rows_of(table.read(keys)), wanted)
+    scan = key_ranges.near_keys(keys, "id")(store.read("rows"))
+    scan.collect()
+    metrics = scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    assert 0 < metrics.apply("numOutputRows").value() <= 50_000
+
+
+def test_a_late_change_corrects_the_history_around_it(spark, tmp_path):
+    def at(hour):
+        return datetime(2025, 1, 1, hour)
+
+    feed = [
+        change(1, "update", 1, order(1, 1, None, 10)),
+        change(2, "delete", 4, {"order_id": 1}),
+        change(4, "insert", 6, order(1, 1, None, 30)),
+        change(3, "update", 6, order(1, 1, None, 99), delay_hours=50),
+        change(5, "update", 2, order(1, 1, None, None), delay_hours=50),
+        change(6, "delete", 3, {"order_id": 2}),
+    ]
+    data_dir = write_shop(tmp_path / "in", orders=[order(1, 1, None, 10)], order_feed=feed)
+
+    def run(*columns, **options):
+        found = run_order_version_history(spark, data_dir, tmp_path / "out", **options)
+        return sorted(rows_of(found.select(*columns)))
+
+    assert run("version", "valid_from", "valid_to", "net_amount") == [
+        (1, None, at(2), 10),
+        (2, at(2), at(4), None),
+        (3, at(6), None, 30),
+    ]
+    assert run("net_amount", batches=1, as_of="2025-01-01 02:00") == [(None,)]
+    assert run("net_amount", batches=1, as_of="2025-01-01T06:00+01:00") == []

@@ -344,3 +344,91 @@ def test_of_two_equal_channels_the_one_with_better_customers_gains(spark, tmp_pa
     # With square-root curves the best budgets are in the ratio of the squared value indexes.
     assert (search.customer_value_index, social.customer_value_index) == pytest.approx((1.1, 0.9))
     assert search.proposed_budget / social.proposed_budget == pytest.approx((1.1 / 0.9) ** 2, 1e-4)
+
+
+@pytest.fixture(scope="module")
+def many_labels_dir(tmp_path_factory):
+    """A shop with 41 categories and 21 channels, in which only the last of each has an effect.
+
+    Category 40 is returned far more often. The customers of channel 20 order again and gain from B.
+    """
+    draw, customers, orders, lines = random.Random(8), [], [], []
+    for customer in range(4100):
+        channel = min(customer % 41 // 2, 20)
+        customers.append((customer, "North", f"channel {channel:02d}", "2021-01-01"))
+        variant, loyalty = draw.choice("AB"), 0.9 if channel == 20 else 0.3
+        later = [day for day in ("2023-09-01", "2024-09-01") if draw.random() < loyalty]
+        for day in ["2022-05-01", "2024-06-10", *later]:
+            category = draw.randrange(41)
+            returned = int(draw.random() < (0.8 if category == 40 else 0.05))
+            gain = 60 * (channel == 20 and variant == "B" and day > "2024")
+            amount = round(draw.gauss(100, 10) + gain, 2)
+            lines.append((len(lines), len(orders), category, 1))
+            orders.append(
+                order(len(orders), customer, day, amount, is_returned=returned, ab_variant=variant)
+            )
+    products = [(n, f"category {n % 41:02d}") for n in range(81)]
+    tables = {"customers": customers, "orders": orders, "order_items": lines, "products": products}
+    return write_shop(tmp_path_factory.mktemp("labels"), **tables)
+
+
+@pytest.mark.parametrize(
+    "name, column, planted, others",
+    [
+        ("order_return_risk", "return_probability", 0.8, 0.05),
+        # The other folds hold 80 of the channel's customers, and smoothing adds 20 usual ones.
+        ("customer_lapse_risk", "lapse_probability", 0.8 * 0.1 + 0.2 * 0.7, 0.7),
+        ("ab_test_personal_uplift", "expected_uplift", 60, 0),
+    ],
+)
+def test_an_effect_in_the_rarest_of_many_labels_is_recovered(
+    spark, many_labels_dir, name, column, planted, others
+):
+    found, is_planted = JOBS[name](spark, many_labels_dir), F.col("customer_id") % 41 == 40
+    if "order_id" in found.columns:
+        found = found.join(open_shop(spark, many_labels_dir).order_items, "order_id")
+        is_planted = F.col("product_id") == 40
+    means = dict(found.groupBy(is_planted).avg(column).collect())
+    assert means == pytest.approx({True: planted, False: others}, abs=0.15 * abs(planted - others))
+
+
+def test_the_value_forecast_knows_the_rarest_channel(spark, many_labels_dir):
+    found = JOBS["customer_value_forecast"](spark, many_labels_dir)
+    means = dict(found.groupBy(F.col("customer_id") % 41 == 40).avg("predicted_spend").collect())
+    assert means[True] / means[False] == pytest.approx(0.9 / 0.3, rel=0.2)
+
+
+def test_discount_slopes_equal_least_squares_with_every_level(spark, messy_dir):
+    customers, months, *numbers = zip(
+        *query(
+            messy_dir,
+            "SELECT customer_id, strftime(order_date, '%Y-%m'), discount_pct, net_amount,"
+            " if(is_returned = 1, 100, 0) FROM (SELECT DISTINCT * FROM shop_orders)"
+            " WHERE discount_pct BETWEEN 0 AND 100 AND customer_id IS NOT NULL"
+            " AND order_date IS NOT NULL AND net_amount IS NOT NULL",
+        )
+    )
+    discount, *outcomes = np.array(numbers, float)
+    levels = [np.array(kind) == level for kind in (customers, months) for level in set(kind)]
+
+    def slope(outcome, others):
+        return np.linalg.lstsq(np.column_stack([discount, *others]), outcome, rcond=1e-10)[0][0]
+
+    found = rows_of(JOBS["discount_effect_within_customer"](spark, messy_dir))
+    for row, outcome in zip(found, outcomes, strict=True):
+        slopes = slope(outcome, [np.ones(len(outcome))]), slope(outcome, levels)
+        assert row[1:] == pytest.approx((len(outcome), len(set(customers)), *slopes), rel=1e-9)
+
+
+def test_a_discount_that_only_follows_customer_and_month_has_no_adjusted_slope(
+    spark, tmp_path, empty_dir
+):
+    cells = [(c, m) for c in range(1, 8) for m in range(1, 12) if (c + m) % 3]
+    orders = [
+        order(n, c, date(2024, m, 1), 2 * (c + 3 * m), discount_pct=c + 3 * m)
+        for n, (c, m) in enumerate(cells)
+    ]
+    job = JOBS["discount_effect_within_customer"]
+    found = rows_of(job(spark, write_shop(tmp_path, orders=orders)))
+    assert found == [("order_value", 51, 7, 2.0, None), ("return_rate", 51, 7, 0.0, None)]
+    assert [row[1:] for row in rows_of(job(spark, empty_dir))] == [(0, 0, None, None)] * 2

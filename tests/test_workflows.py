@@ -1,7 +1,9 @@
 """The workflows store what the reports compute, check it first and survive a stop."""
 
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -9,13 +11,20 @@ from tallycart import Store
 from tallycart.catalog import plain_sql
 from tallycart.errors import SchemaMismatch, TotalsMismatch
 from tallycart.plans import customers, revenue
-from tallycart.sources.csv_files import in_written_order
 from tallycart.sources.schemas import CORE_TABLES
-from tallycart.workflows import core_reports, dashboard, reconciliation, reports
+from tallycart.workflows import core_reports, dashboard, handover, reconciliation, reports
 from tallycart.workflows.end_to_end import run_csv_to_dashboard
 from tallycart.workflows.reports import CORE_REPORTS, DASHBOARD_DATASETS
 from tests import plain_import, shops
-from tests.support import add_file, assert_matches_sql, assert_same_rows, query, rows_of, write_shop
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    in_file_order,
+    query,
+    rows_of,
+    write_shop,
+)
 
 
 def expected_description(data_dir, stored_reports):
@@ -49,7 +58,7 @@ def test_datasets_are_exported_in_order_and_described(spark, request, tmp_path,
     found = dashboard.run_export_csv_datasets(spark, data_dir, tmp_path)
     assert rows_of(found) == expected_description(data_dir, DASHBOARD_DATASETS)
     for report in DASHBOARD_DATASETS:
-        exported = in_written_order(Store(spark, tmp_path).read(report.stored_as))
+        exported = in_file_order(Store(spark, tmp_path).read(report.stored_as))
         assert_matches_sql(exported, report.name, data_dir)
 
 
@@ -92,6 +101,47 @@ def test_an_export_that_misses_its_control_totals_is_not_published(
     assert Store(spark, tmp_path).tables == []
 
 
+def test_a_release_keeps_its_paths_takes_options_and_refuses_a_short_load(
+    spark, worked_dir, tmp_path
+):
+    expected, out = {"total_orders": 12, "total_net_revenue": 480}, tmp_path / "out"
+    options = {"start": date(2024, 7, 1), "variants": ["B", "C"], "new_days": 999, "threshold": 30}
+    release = partial(dashboard.run_dashboard_release, spark, output_dir=out, expected=expected)
+    released = release(worked_dir, **options).collect()
+    assert {row.path for row in released} == set(map(str, out.glob("datasets/*")))
+    assert len(released) == 8 and released[-1][:3] == ("revenue_by_region_year", 5, 440.01)
+
+    def stored(report):
+        return sorted(row[:2] for row in rows_of(Store(spark, out).read(report.stored_as)))
+
+    assert stored(reports.BY_VARIANT_AND_TYPE) == [("B", "New"), ("B", "Repeat"), ("C", "New")]
+    assert stored(reports.BY_DISCOUNT)[0] == ("High Discount (>30%)", 1)
+
+    before = sorted(out.rglob("*"))
+    short = write_shop(tmp_path / "in", orders=shops.WORKED_EXAMPLE["orders"][1:])
+    with pytest.raises(TotalsMismatch) as refusal:
+        release(short)
+    assert refusal.value.problems == [
+        "total_orders is 11, expected 12",
+        "total_net_revenue is 380.0, expected 480",
+    ]
+    assert sorted(out.rglob("*")) == before
+
+
+def test_the_whole_run_publishes_nothing_from_a_short_import(spark, empty_dir, tmp_path):
+    with pytest.raises(TotalsMismatch, match="total_months is 0, expected 36"):
+        run_csv_to_dashboard(spark, empty_dir, tmp_path, expected={"total_months": 36})
+    assert [path.name for path in tmp_path.iterdir()] == ["tables"]
+
+
+def test_a_handover_that_alters_a_value_is_not_published(spark, worked_dir, tmp_path, monkeypatch):
+    typed = handover.typed_rows
+    monkeypatch.setattr(handover, "typed_rows", lambda *given: typed(*given).replace("Toys", "Toy"))
+    with pytest.raises(TotalsMismatch, match="^products does not load as it was written$"):
+        handover.run_source_csv_round_trip(spark, worked_dir, tmp_path)
+    assert not (tmp_path / "datasets").exists()
+
+
 def test_reconciliation_fails_when_reports_lose_revenue(spark, worked_dir, monkeypatch):
     months, buyers = revenue.monthly_totals, customers.buyers
     monkeypatch.setattr(
