@@ -71,10 +71,10 @@ def main(
     result_dir = None if stores_itself else options.pop("output_dir")
     as_csv = options.pop("format", None) == "csv"
 
-    spark = build_session()
+    spark, data_dir = build_session(), options.pop("data_dir")
     try:
-        prepare(spark, options["data_dir"])
-        result = known[name](spark, **options)
+        prepare(spark, data_dir)
+        result = known[name](spark, data_dir, **options)
     except CheckFailed as failure:
         print("\n".join(failure.problems), file=sys.stderr)
         return 1

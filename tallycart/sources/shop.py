@@ -95,6 +95,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the orders, the order lines or the feed as a stream of the files that arrive."""
+    if exists(spark, f"{data_dir}/{_file_name(table)}"):
+        # Opening the files that are already there checks their columns.
+        read_table(spark, data_dir, table)
     # By default Spark ignores a new file that is dated a week before the newest one it has seen.
     reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", "36500d")
     if files_per_batch:
