@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from functools import reduce
 from heapq import nlargest
+from math import sqrt
 from operator import xor
 
 import numpy as np
@@ -28,6 +29,8 @@ from tallycart.llm.url_filter import url_host
 from tallycart.operators.joins import lookup
 from tallycart.sources.scratch import materialize
 
+# A slot that holds the headline, or is marked as the main one, counts as so many times its size.
+HEADLINE_LEAD = 2
 # Slots like the largest one, or around it, join the article from this share of its text.
 PART_SHARE = 1 / 3
 # Elements of one kind are a menu if links make up more than this share of their text.
@@ -210,7 +213,13 @@ def _article_slots(page: Page, blocks: list[Block], slots: Mapping[int, Mapping]
     }
     if not usual:
         return []
-    core = max(usual, key=lambda e: usual[e] * (prose[e] + usual[e] / 10))
+    headed = {block.element.container for block in blocks if block.element.tag == "h1"}
+
+    def size(slot: Element) -> float:
+        lead = HEADLINE_LEAD if slot in headed or slot.tag == "main" else 1
+        return lead * sqrt(usual[slot] * (prose[slot] + usual[slot] / 10))
+
+    core = max(usual, key=size)
     enough = PART_SHARE * usual[core]
     shared = _wider(core)
     alike = [e for e in usual if e.kind == core.kind and e is not core and _wider(e) is shared]

@@ -19,10 +19,10 @@ FURNITURE_TAGS = frozenset(
 FURNITURE_NAMES = frozenset(
     """
     nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner topbar
-    footer contentinfo copyright sidebar aside complementary widget related share social
-    notice cookie cookies consent alert popup modal newsletter subscribe
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies discussion
+    toolbar footer contentinfo copyright sidebar aside complementary widget related share social
+    notice disclaimer cookie cookies consent gdpr alert popup modal newsletter subscribe login
+    ad ads adslot advert adverts advertisement advertising sponsor sponsored promo
+    comment comments commentlist reply replies responses discussion
     """.split()
 )
 

@@ -73,7 +73,7 @@ def run_sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds text of the benchmark, and where."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_benchmark_text(docs, benchmark)
+    return find_benchmark_text(docs, benchmark).withColumn("n_matches", F.size("matches"))
 
 
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallycart.operators.joins import lookup
 from tallycart.operators.sizes import input_bytes
+from tallycart.session import size_shuffles
+from tallycart.sources.files import exists
 from tallycart.sources.scratch import materialize
 
 # Findings up to this size, measured as JSON, are broadcast. Larger ones are joined by a shuffle.
@@ -20,6 +22,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def size_shuffles_for_corpus(spark: SparkSession, data_dir: str) -> None:
+    """Size the session's shuffles for the larger of the folder's documents and pages."""
+    names = ("documents", "pages")
+    present = [name for name in names if exists(spark, f"{data_dir}/{name}.parquet")]
+    sizes = (input_bytes(read_table(spark, data_dir, name)) for name in present)
+    size_shuffles(spark, max(sizes, default=0))
+
+
 def whole_text(column: Column | str = "text") -> Column:
     """A text as the operators see it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
@@ -32,10 +42,7 @@ def is_held_out() -> Column:
 
 def row_key() -> list[Column]:
     """The columns ``ROW_KEY``, which tell documents apart even if their ids are null or repeat."""
-    return [
-        F.xxhash64(F.col("doc_id").cast("long")).alias("id_hash"),
-        F.xxhash64("text").alias("text_hash"),
-    ]
+    return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
@@ -70,16 +77,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     The documents are chosen by a hash of their id. An id that repeats gives one row, and an id with
     both labels gives none.
     """
-    chosen = (
+    labelled = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("other"))
         .where("label = other")
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
     )
+    present = lookup(docs.select("doc_id"), labelled, "doc_id").distinct()
+    chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     return materialize(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")

@@ -105,6 +105,7 @@ def test_no_rows_give_no_rows(spark):
         ("<article><p>shown text<p hidden>x<div style='display: none'>y", "shown text"),
         ("<div class=s><p>part one</div><div class=s><p>part two</div>", "part one\npart two"),
         ("<article><p>data here<table><tr><td>a<td>b</table></article>", "data here\na\nb"),
+        ("<div><h1>Brief</h1><p>news</div><div class=z>a longer remark", "Brief\nnews"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
         ("<p>cut off <a href='x", "cut off"),
         ("<p>big &#" + "9" * 5000 + ";", "big \ufffd"),
