@@ -9,14 +9,17 @@ stage. No documents give no sequences. The operators say what each stage does wi
 own.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycart.cli import main
 from tallycart.llm.decontamination import drop_contaminated
 from tallycart.llm.packing import pack_documents
 from tallycart.llm.quality import drop_low_quality, train_quality_model
 from tallycart.llm.secret_scan import redact_secrets
 from tallycart.llm.simhash import drop_near_duplicates
-from tallycart.llm.tables import read_table
+from tallycart.llm.tables import read_table, size_shuffles_for_corpus
 from tallycart.llm.tokenizing import load_vocabulary
 from tallycart.sources.scratch import materialize
 
@@ -62,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(["pipeline", *sys.argv[1:]], {"pipeline": run}, size_shuffles_for_corpus))
