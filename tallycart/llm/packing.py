@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallycart.llm.tables import whole_text
 from tallycart.llm.tokenizing import Vocabulary, encode_documents, encoding_tasks
 
+_BATCH_PIECES = 256
 _PLACED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -61,7 +62,9 @@ def pack_documents(
         while window := sorted(islice(pieces, lookahead), key=lambda piece: -piece["length"]):
             for piece in window:
                 piece["sequence_id"], piece["offset"] = bins.place(piece["length"])
-            yield pa.RecordBatch.from_pylist(window, _PLACED)
+            while window:
+                yield pa.RecordBatch.from_pylist(window[:_BATCH_PIECES], _PLACED)
+                del window[:_BATCH_PIECES]
 
     task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
     return (

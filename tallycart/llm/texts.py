@@ -25,9 +25,12 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Consecutive index ranges, each of one element plus less than ``limit`` in size."""
-    changes = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
-    return pairwise([0, *changes.tolist(), len(sizes)] if len(sizes) else [])
+    """Consecutive index ranges of about ``limit`` in size, or more by their first element."""
+    if not len(sizes):
+        return iter(())
+    ends = np.cumsum(sizes, dtype=np.int64)
+    even = ends[-1] // max(round(ends[-1] / limit), 1) + 1
+    return pairwise([0, *(np.flatnonzero(np.diff(ends // even)) + 1).tolist(), len(sizes)])
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -21,14 +21,15 @@ from tallycart.llm.texts import SPACE, cuts, slices
 from tallycart.operators.sizes import input_bytes
 from tallycart.session import MAX_SHUFFLE_PARTITIONS
 
-# The number of pieces whose ids a task remembers. Further pieces are encoded once in each slice.
-REMEMBERED_PIECES = 1_500_000
+# A task remembers pieces and their ids up to this size. Others are encoded once in each slice.
+REMEMBERED_BYTES = 48 * 2**20
 # Loading the tokenizer and learning the common words pays off only in tasks of some size.
 MIN_TASK_BYTES = 2 * 2**20
 TASK_BYTES = 128 * 2**20
 
 _SLICE_BYTES = 4 * 2**20
 _CALL_BYTES = 2**12
+_IDS = pa.list_(pa.uint32())
 # The next to last UTF-8 byte of the white space beyond ASCII: U+0085, U+00A0, U+1680, U+180E,
 # U+2000 to U+205F and U+3000.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0xA0, 0x80, 0x81)
@@ -71,6 +72,7 @@ def encode_documents(
         encoder = encoder or Encoder(vocabulary)
         ids, ends = encoder.encode(part["text"])
         ids = np.insert(ids, ends, vocabulary.end_id).astype("<u4", copy=False)
+        pa.default_memory_pool().release_unused()
         ends = ends + np.arange(1, len(ends) + 1)
         yield from zip(part["doc_id"].to_pylist(), np.split(ids, ends[:-1]))
 
@@ -83,8 +85,8 @@ class Encoder:
         self._tokenizer.encode_special_tokens = vocabulary.plain_special_tokens
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._pieces = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._pieces = pa.chunked_array([], pa.string())
+        self._ids = pa.chunked_array([], _IDS)
 
         special = "".join(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
         self._ends_word = np.zeros(256, bool)
@@ -97,7 +99,7 @@ class Encoder:
         """The ids of all the texts end to end, and where each text's ids end."""
         pieces, last_pieces = self._cut(texts)
         numbered = pieces.dictionary_encode()
-        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        ids = self._look_up(numbered.dictionary.cast(pa.string())).take(numbered.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[last_pieces]
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -120,20 +122,23 @@ class Encoder:
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         """The ids of each of the distinct pieces."""
-        places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
-        rows = np.full(len(distinct), -1)
-        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._pieces) + np.arange(len(new))
-
+        places = pc.index_in(self._pieces, distinct)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[known] = False
+        new = distinct.filter(is_new)
         calls = cuts(pc.binary_length(new).to_numpy(), _CALL_BYTES)
-        ids = pa.concat_arrays([self._ids, *(self._encode_apart(new[i:j]) for i, j in calls)])
-        self._pieces = pa.concat_arrays([self._pieces, new])[:REMEMBERED_PIECES]
-        self._ids = ids[:REMEMBERED_PIECES]
-        return ids.take(rows)
+        new_ids = pa.chunked_array([self._encode_apart(new[i:j]) for i, j in calls], _IDS)
+        new_ids = new_ids.combine_chunks()
+        ids = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, new_ids])
+
+        # What is remembered grows by chunks, and so is never copied.
+        if len(new) and self._pieces.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
+            self._pieces = pa.chunked_array([*self._pieces.chunks, new])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
 
     def _encode_apart(self, pieces: pa.Array) -> pa.Array:
         words = pieces.to_numpy(zero_copy_only=False).tolist()
         found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(offsets, pa.array(found.ids, pa.uint32()))
+        return pa.ListArray.from_arrays(offsets, pa.array(found.ids, pa.uint32()))

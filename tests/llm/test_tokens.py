@@ -57,7 +57,7 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(file, texts):
 
 
 def test_a_full_memory_and_a_tokenizer_that_cannot_be_cut_change_no_ids(monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_PIECES", 30)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 600)
     usual = load_vocabulary(BYTES, 0)
     spacing = Tokenizer.from_str(usual.definition)
     spacing.pre_tokenizer.add_prefix_space = True
