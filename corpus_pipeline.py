@@ -23,20 +23,32 @@ from tallycart.llm.tables import read_table, size_shuffles_for_corpus
 from tallycart.llm.tokenizing import load_vocabulary
 from tallycart.sources.scratch import materialize
 
+# Texts go to Python in batches of this size, unless the session has chosen one. The buffers of
+# Spark's far larger default would stay in the executors through all the stages that follow.
+ARROW_BATCH_SETTING, ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rules reject, or the classifier that the folder's labels train."""
+    _use_small_batches(spark)
     labelled, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_low_quality(docs, train_quality_model(labelled, labels))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -47,6 +59,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids as pieces, each with its place in a sequence of 2,048 tokens."""
+    _use_small_batches(spark)
     return pack_documents(docs, load_vocabulary("byte_bpe_50k.json", end_id=0), capacity=2048)
 
 
