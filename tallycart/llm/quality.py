@@ -54,6 +54,8 @@ _CLASS_SYMBOLS = np.array(
     ],
     np.uint32,
 )
+# Sorting all the n-grams of a slice takes several times the memory that scoring them does.
+_EXAMPLE_BYTES = 2**16
 _ASSESSMENT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, probability double, grade string"
@@ -135,7 +137,7 @@ def _assessment(model: QualityModel) -> Column:
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The labelled rows, with a sparse vector of features in place of the text."""
-    for part in slices(batches):
+    for part in slices(batches, _EXAMPLE_BYTES):
         families = list(_Parsed(part["text"]).features())
         cells = np.concatenate([rows << FEATURE_BITS | buckets for rows, buckets, _ in families])
         shares = np.concatenate([1 / sizes[rows] for rows, _, sizes in families])

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2**19
+SLICE_BYTES = 2**18
 SPACE = ord(" ")
 
 # What a row adds to a slice besides its text, which bounds the rows of a slice of empty texts.

@@ -75,6 +75,9 @@ def encode_documents(
         pa.default_memory_pool().release_unused()
         ends = ends + np.arange(1, len(ends) + 1)
         yield from zip(part["doc_id"].to_pylist(), np.split(ids, ends[:-1]))
+    # The worker lives on for other tasks, which could not use what Arrow's pool keeps.
+    del encoder
+    pa.default_memory_pool().release_unused()
 
 
 class Encoder:
