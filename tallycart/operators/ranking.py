@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycart.functions.money import or_zero
-from tallycart.operators.joins import join_labels
 from tallycart.sources.scratch import materialize
 
 
@@ -65,22 +64,28 @@ def with_running_totals(
         firsts = shifts.withColumn("position", F.col("_earlier_rows") + 1).where(head)
         sliced = sliced.where(F.col("_slice") <= firsts.agg(F.max("_slice")).first()[0])
 
-    in_slice = Window.partitionBy(*slice_key).orderBy(*order)
+    # A slice's shift travels with it as its first row, which spares the ranked rows a join.
+    is_data = F.isnull("_earlier_rows")
+    in_slice = Window.partitionBy(*slice_key).orderBy(is_data, *order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = sliced.repartitionById(slices, "_slice").withColumns(
-        {
-            "position": F.row_number().over(in_slice),
-            "running_total": or_zero(F.sum(amount).over(so_far)),
-        }
-    )
-    shifted = join_labels(ranked, shifts, slice_key).withColumns(
-        {
-            "position": F.col("_earlier_rows") + F.col("position"),
-            "running_total": F.col("_earlier_total") + F.col("running_total"),
-        }
+
+    def of_slice(name: str) -> Column:
+        return F.first(name).over(so_far)
+
+    ranked = (
+        sliced.unionByName(shifts, allowMissingColumns=True)
+        .repartitionById(slices, "_slice")
+        .withColumns(
+            {
+                "position": of_slice("_earlier_rows") + F.row_number().over(in_slice) - 1,
+                "running_total": of_slice("_earlier_total") + or_zero(F.sum(amount).over(so_far)),
+                "group_rows": of_slice("group_rows"),
+                "group_total": of_slice("group_total"),
+            }
+        )
+        .where(is_data if head is None else is_data & head)
     )
-    wanted = shifted if head is None else shifted.where(head)
-    return wanted.drop("_slice", "_earlier_rows", "_earlier_total")
+    return ranked.select(*rows.columns, "position", "running_total", "group_rows", "group_total")
 
 
 class Running(NamedTuple):
