@@ -6,21 +6,24 @@ shared q-grams are counted in overlapping bands of diagonals, and only the regio
 bound are aligned, within their band. The filter loses no match (Rasmussen, Stoye and Myers,
 "Efficient q-gram filters for finding all epsilon-matches over a given length", 2006).
 
-The benchmark goes to the tasks in blocks of bounded size, and the documents are never shuffled.
+The benchmark goes to the tasks in blocks of bounded size. The first is searched for as the
+documents are read, so a benchmark of one block costs one scan and no shuffle. Each further block is
+a pass of its own, whose matches are written before the next block is fetched, and then joined back.
 """
 
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.llm.tables import ROW_KEY, join_findings, keyed_rows, row_key, whole_text
 from tallycart.llm.texts import cuts, fold, high_bits, ranges, rolling_hashes, slices
+from tallycart.sources.scratch import materialize
 
 # The benchmark characters that one pass over the documents searches for.
 BLOCK_CHARS = 2**20
@@ -31,6 +34,7 @@ REGIONS_AT_ONCE = 2**12
 # Letters, marks and digits count; case, punctuation and the kind of white space do not.
 _CATEGORIES = "LMN"
 _LOW_HALF = 2**32 - 1
+_MATCHES = "array<struct<start long, end long, item_id long, edits long>>"
 
 
 @dataclass(frozen=True)
@@ -74,13 +78,8 @@ def find_benchmark_text(
     by their own text, and repeated items count once. Other columns are ignored. No documents give
     no rows, and an empty benchmark gives no matches.
     """
-    match = F.struct("start", "end", "item_id", "edits")
-    found = _matches(docs, benchmark, rule).groupBy(*ROW_KEY)
-    found = found.agg(F.sort_array(F.collect_set(match)).alias("matches"))
-    return join_findings(docs.select("doc_id", *row_key()), found, ROW_KEY, "left").select(
-        "doc_id",
-        F.isnotnull("matches").alias("contaminated"),
-        F.coalesce("matches", F.array()).alias("matches"),
+    return _with_matches(docs, benchmark, rule).select(
+        "row.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches"
     )
 
 
@@ -88,24 +87,34 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
     """The rows in which ``find_benchmark_text`` finds nothing, with all their columns."""
-    found = _matches(docs, benchmark, rule).select(*ROW_KEY).distinct()
-    return join_findings(keyed_rows(docs), found, ROW_KEY, "left_anti").select("row.*")
-
-
-def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    def search(item_ids, items, batches):
-        index, item_ids = PassageIndex(items, rule), pa.array(item_ids, pa.int64())
-        for part in slices(batches):
-            row, item, start, end, edits = index.search(part["text"].to_pylist())
-            keys = {name: part[name].take(row) for name in ROW_KEY}
-            yield pa.record_batch(
-                {**keys, "item_id": item_ids.take(item), "start": start, "end": end, "edits": edits}
-            )
-
-    texts = docs.select(*row_key(), whole_text().alias("text"))
-    columns = "id_hash long, text_hash long, item_id long, start long, end long, edits long"
-    passes = (texts.mapInArrow(partial(search, *block), columns) for block in _blocks(benchmark))
-    return reduce(DataFrame.unionByName, passes)
+    return _with_matches(docs, benchmark, rule).where(F.size("matches") == 0).select("row.*")
+
+
+def _with_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """``row`` (a struct of all the columns) and its ``matches`` in order."""
+    searches = (_search(*block, rule) for block in _blocks(benchmark))
+    rows, matches = keyed_rows(docs), next(searches)
+    passes = [materialize(rows.select(*ROW_KEY, F.explode(s).alias("match"))) for s in searches]
+    if passes:
+        found = reduce(DataFrame.unionByName, passes).groupBy(*ROW_KEY)
+        rows = join_findings(rows, found.agg(F.collect_set("match").alias("more")), ROW_KEY, "left")
+        matches = F.concat(matches, F.coalesce("more", F.array()))
+    return rows.select("row", F.sort_array(F.array_distinct(matches)).alias("matches"))
+
+
+def _search(item_ids: Sequence[int | None], items: Sequence[str], rule: MatchRule) -> Column:
+    """The matches of one block of items in the column ``row.text``."""
+
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index, ids = PassageIndex(items, rule), pa.array(item_ids, pa.int64())
+        for part in slices(pa.record_batch({"text": texts}) for texts in batches):
+            found = index.search(part["text"].to_pylist())
+            row, item, start, end, edits = found.take(np.argsort(found[0]), axis=1)
+            fields = {"start": start, "end": end, "item_id": ids.take(item), "edits": edits}
+            offsets = np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32)
+            yield pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+
+    return F.arrow_udf(search, _MATCHES)(whole_text("row.text"))
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:

@@ -73,8 +73,9 @@ def test_a_match_does_not_run_from_one_text_into_the_next():
     assert PassageIndex([QUESTION], MatchRule()).search([QUESTION[:43], QUESTION[43:]]).size == 0
 
 
-def test_planted_items_are_located_among_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 50)
+@pytest.mark.parametrize("block_chars", [50, decontamination.BLOCK_CHARS])
+def test_planted_items_are_located_among_odd_rows(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
     other = "Name the longest river that flows through the imaginary province of Upper Zandia"
     items = [(1, QUESTION), (1, QUESTION), (None, other), (3, None), (4, ""), (5, "one")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -99,6 +100,13 @@ def test_planted_items_are_located_among_odd_rows(spark, monkeypatch):
     assert in_order(kept.select("doc_id", "text").collect()) == in_order(ODD_ROWS)
 
 
+@pytest.mark.parametrize("operator", [find_benchmark_text, drop_contaminated])
+def test_a_benchmark_of_one_block_costs_one_scan_and_no_shuffle(spark, sample_dir, operator):
+    docs, benchmark = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    plan = operator(docs, benchmark)._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(step) for step in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
+
+
 def test_empty_tables_match_nothing(spark):
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     assert find_benchmark_text(documents(spark, []), benchmark).collect() == []
