@@ -1,6 +1,7 @@
 """Exact counts of the item sets that occur in many baskets, whatever the size of the baskets.
 
-The input has one row per ``basket`` and ``item``, neither null; repeated rows do not matter.
+The input has one row per ``basket`` and ``item``, neither null; repeated rows do not matter. Items
+that are too rare to be in a frequent set, the long tail of a catalogue, are dropped first.
 
 A narrow basket, of at most ``BASKET_WIDTH`` rows, lists its pairs directly, which costs a bounded
 amount per row. A wide basket may hold most of the catalogue and must not. It is handled by prefix
@@ -33,6 +34,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     ``baskets`` counts those with both items, ``first_baskets`` and ``second_baskets`` those with
     each. The latter come from the same pass, as the count of an item paired with itself.
     """
+    members = _without_rare_items(members, min_baskets)
     found = materialize(_PairSearch(members, [], min_baskets, with_itself=True).frequent)
     is_single = F.col("first") == F.col("second")
     singles, pairs = found.where(is_single).select("first", "baskets"), found.where(~is_single)
@@ -46,6 +48,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     """``items``, ascending, and ``baskets`` for the frequent sets of 2 to ``max_size`` items."""
     if max_size < 2:
         raise ValueError("a set has at least two items")
+    members = _without_rare_items(members, min_baskets)
     levels, stem, all_narrow = [], [], False
     for size in range(2, max_size + 1):
         grows = size < max_size
@@ -62,6 +65,12 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     return reduce(DataFrame.union, levels)
 
 
+def _without_rare_items(members: DataFrame, min_baskets: int) -> DataFrame:
+    """The rows of the items that have ``min_baskets`` rows, and so may have as many baskets."""
+    common = materialize(members.groupBy("item").count().where(F.col("count") >= min_baskets))
+    return materialize(_lookup(members, common, "item", "left_semi", key_counts=common))
+
+
 class _PairSearch:
     """One search for the frequent pairs of items that share a stem.
 

@@ -177,6 +177,26 @@ def test_baskets_that_hold_the_whole_catalogue_list_no_pairs(spark):
     assert_same_rows(found, [(1, 2, 4, 4, 5), (2, 3, 3, 5, 3)])
 
 
+def test_a_whole_catalogue_of_items_that_are_not_rare_lists_no_pairs_either(spark):
+    giants = spark.range(200_000).selectExpr("-1 - id % 2 AS basket", "id div 2 AS item")
+    sold_alone = spark.range(100_000).selectExpr("-3 - id AS basket", "id AS item")
+    members = giants.union(sold_alone).union(members_frame(spark, [[1, 2]]))
+    assert_same_rows(rows_of(itemsets.frequent_pairs(members, 3)), [(1, 2, 3, 4, 4)])
+
+
+def test_rare_items_are_dropped_before_their_pairs_are_listed(spark, monkeypatch):
+    searched, search = [], itemsets._PairSearch
+
+    def recording(members, *arguments, **options):
+        searched.extend(row.item for row in members.collect())
+        return search(members, *arguments, **options)
+
+    monkeypatch.setattr(itemsets, "_PairSearch", recording)
+    members = members_frame(spark, [[1, 2, 7], [1, 2, 8], [1, 2, 8, 9]])
+    assert_same_rows(rows_of(itemsets.frequent_sets(members, 3, 2)), [([1, 2], 3)])
+    assert set(searched) == {1, 2}
+
+
 def components_by_search(edges):
     neighbours = defaultdict(set)
     for a, b in edges:
