@@ -28,13 +28,15 @@ class SecretRule:
     """A kind of secret: the leftmost matches of ``pattern`` that do not overlap.
 
     The secret is the capture ``group``, which must end where the match ends. A match whose secret
-    is shorter than ``min_chars`` is dropped. The pattern must not match the empty string.
+    is shorter than ``min_chars`` is dropped. The pattern must not match the empty string. The span
+    is that of the secret, or with ``whole_match`` that of the match, such as a name and its value.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -132,18 +134,22 @@ def _with_spans(
 def _matches(rule: SecretRule, rank: int) -> Column:
     """The rule's spans in the column ``text``, as structs that sort by start and then ``rank``."""
 
-    def span(end: Column, secret: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
+    def width(match: Column, secret: Column) -> Column:
+        counts = (F.length(secret) >= rule.min_chars) & (secret != REDACTED)
+        return F.when(counts, F.length(match if rule.whole_match else secret))
+
+    def span(end: Column, size: Column) -> Column:
+        start = (end - size).alias("start")
         kind = F.lit(rule.kind).alias("kind")
         found = F.struct(start, F.lit(rank).alias("rank"), end.alias("end"), kind)
-        return F.when((F.length(secret) >= rule.min_chars) & (secret != REDACTED), found)
+        return F.when(F.isnotnull(size), found)
 
     # Spark gives no places of matches, but they follow from the lengths of the matches and gaps.
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split("text", rule.pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
         secrets = extract(rule.group) if rule.group else matches
-        spans = F.array_compact(F.zip_with(ends, secrets, span))
+        spans = F.array_compact(F.zip_with(ends, F.zip_with(matches, secrets, width), span))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     def extract(group: int) -> Column:

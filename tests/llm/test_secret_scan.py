@@ -40,9 +40,9 @@ def in_python(pattern):
     return pattern.replace(r"\w", "0-9A-Za-z_").replace("(?i)", "(?ai)")
 
 
-def plain_spans(text, rules=RULES):
+def plain_spans(text, rules=RULES, whole=()):
     found = [
-        (match.start(rule.group), rank, match.end(rule.group), rule.kind)
+        (match.start(0 if rule in whole else rule.group), rank, match.end(rule.group), rule.kind)
         for rank, rule in enumerate(rules)
         for match in re.finditer(in_python(rule.pattern), text or "")
         if len(match[rule.group]) >= rule.min_chars
@@ -115,11 +115,20 @@ def test_the_report_on_the_sample_runs_no_python(spark, sample_dir, capsys):
 
     expected = []
     for row in tables.read_table(spark, sample_dir, "documents").collect():
-        base = plain_spans(row.text, RULES[:3])
+        base = plain_spans(row.text, RULES[:3], whole=RULES[:3])
         counts = [sum(span[0] == rule.kind for span in base) for rule in RULES[:3]]
         digest = hashlib.sha256(listed(base).encode()).hexdigest()
-        expected.append((row.doc_id, *counts, digest, listed(plain_spans(row.text))))
+        spans = listed(plain_spans(row.text, whole=RULES[:3]))
+        expected.append((row.doc_id, *counts, digest, spans))
     report = run_secret_scan(spark, sample_dir)
     assert any(row[-1] for row in expected) and in_order(report.collect()) == in_order(expected)
     report.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_the_report_starts_an_assignment_at_its_name(spark, tmp_path):
+    docs = documents(spark, [(1, f'😀 Token = "{"0af" * 8}" secret=short')])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert run_secret_scan(spark, str(tmp_path)).collect() == [(1, 1, 0, 1, digest, spans)]
