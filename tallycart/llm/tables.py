@@ -84,7 +84,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .agg(F.min("label").alias("label"), F.max("label").alias("other"))
         .where("label = other")
     )
-    present = lookup(docs.select("doc_id"), labelled, "doc_id").distinct()
+    present = lookup(docs.select("doc_id"), labelled, "doc_id", size_from=labels).distinct()
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     return materialize(
         docs.select("doc_id", "text")

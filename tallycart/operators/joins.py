@@ -11,6 +11,7 @@ from tallycart.operators.sizes import (
     broadcast_limit,
     fits_broadcast,
     input_bytes,
+    partitions_for,
     shuffle_partitions,
 )
 
@@ -24,6 +25,8 @@ MIN_SAMPLED_ROWS = 10
 # Several joins of one job use these columns of a table, so one sample looks at them all.
 SHARED_KEYS = ("order_id", "customer_id", "product_id")
 
+# The ``xxhash64`` of a null key is the function's seed.
+_NULL_HASH = 42
 # For each frame that is still in use: a lock, and the hot keys found in it so far.
 _SAMPLED: WeakKeyDictionary[DataFrame, tuple] = WeakKeyDictionary()
 
@@ -38,6 +41,7 @@ def lookup(
     keys_from: DataFrame | None = None,
     key_counts: DataFrame | None = None,
     copies_from: DataFrame | None = None,
+    size_from: DataFrame | None = None,
 ) -> DataFrame:
     """``facts.join(dimension, on, how)``, without sending all rows of a hot key to one task.
 
@@ -50,6 +54,10 @@ def lookup(
     frame is sampled once however many lookups use it. If ``facts`` is costly to compute, pass its
     source table as ``keys_from``, or the keys with their ``count`` as ``key_counts``.
 
+    The join has more partitions the larger its sides' files are, so that neither it nor the steps
+    that follow in its tasks need more memory for more rows. If the sides read only a sliver of
+    their files, pass a table that tells their size better as ``size_from``.
+
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the dimension of an inner
     join can repeat a key without bound too, pass its source table as ``copies_from``.
     """
@@ -60,14 +68,25 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
+    sized = partitions_for(facts, dimension) if size_from is None else partitions_for(size_from)
+    partitions = sized or shuffle_partitions(facts.sparkSession)
+
+    def hot_in(rows: DataFrame, counted: bool = False) -> Column | None:
+        hashes = hot_key_hashes(rows, keys, counted, partitions)
+        if how in ("inner", "left_semi"):
+            # These joins drop null keys before the shuffle.
+            hashes = [key for key in hashes if key != _NULL_HASH]
+        return _is_among(hashes, rows, keys)
+
     source = next(rows for rows in (key_counts, keys_from, facts) if rows is not None)
-    is_hot = _is_among(hot_key_hashes(source, keys, counted=key_counts is not None), source, keys)
+    is_hot = hot_in(source, counted=key_counts is not None)
     varying = [name for name in spread_by if name in facts.columns]
-    facts, dimension = _spread(facts, dimension, is_hot, "_fact_lane", varying)
+    facts, dimension = _spread(facts, dimension, is_hot, "_fact_lane", partitions, varying)
     if copies_from is not None:
-        is_hot = _is_among(hot_key_hashes(copies_from, keys), copies_from, keys)
-        dimension, facts = _spread(dimension, facts, is_hot, "_copy_lane")
+        dimension, facts = _spread(dimension, facts, hot_in(copies_from), "_copy_lane", partitions)
     lanes = [lane for lane in ("_fact_lane", "_copy_lane") if lane in facts.columns]
+    if sized:
+        facts, dimension = (side.repartition(sized, *keys, *lanes) for side in (facts, dimension))
     return facts.join(dimension, [*keys, *lanes], how).drop(*lanes)
 
 
@@ -79,12 +98,17 @@ def _is_among(hashes: list[int], source: DataFrame, keys: Sequence[str]) -> Colu
 
 
 def _spread(
-    dealt: DataFrame, copied: DataFrame, is_hot: Column | None, lane: str, by: Sequence[str] = ()
+    dealt: DataFrame,
+    copied: DataFrame,
+    is_hot: Column | None,
+    lane: str,
+    partitions: int,
+    by: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """For the hot keys, if there are any, put each dealt row in one lane and each copied in all."""
     if is_hot is None:
         return dealt, copied
-    lanes = F.when(is_hot, shuffle_partitions(dealt.sparkSession)).otherwise(1)
+    lanes = F.when(is_hot, partitions).otherwise(1)
     # The partition number separates copies of a row, and the hash the rows of one partition. Unlike
     # a random number, both are the same when a lost task is run again.
     place = F.spark_partition_id() + (F.hash(*by).cast("long") if by else 0)
@@ -94,14 +118,18 @@ def _spread(
     )
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], counted: bool = False) -> list[int]:
+def hot_key_hashes(
+    rows: DataFrame, keys: Sequence[str], counted: bool = False, partitions: int | None = None
+) -> list[int]:
     """The ``xxhash64`` of each hot key. If ``counted``, a row stands for ``count`` rows.
 
-    An input that is small enough to broadcast has no hot keys that matter.
+    ``partitions`` is that of the shuffle ahead, by default the session's. An input that is small
+    enough to broadcast has no hot keys that matter.
     """
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     if counted:
-        return _largest_keys(rows, [keys], F.col("count"))[0]
-    size, partitions = input_bytes(rows), shuffle_partitions(rows.sparkSession)
+        return _largest_keys(rows, [keys], F.col("count"), partitions)[0]
+    size = input_bytes(rows)
     if size <= max(broadcast_limit(rows.sparkSession), 0):
         return []
     lock, known = _SAMPLED.setdefault(rows, (Lock(), {}))
@@ -111,15 +139,14 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str], counted: bool = False)
             wanted = shared if tuple(keys) in shared else [tuple(keys)]
             fraction = max(SAMPLE_BYTES_PER_PARTITION * partitions / size, MIN_SAMPLE_FRACTION)
             sample = rows.sample(min(fraction, 1.0), seed=0)
-            known.update(zip(wanted, _largest_keys(sample, wanted, F.lit(1))))
+            known.update(zip(wanted, _largest_keys(sample, wanted, F.lit(1), partitions)))
     return known[tuple(keys)]
 
 
 def _largest_keys(
-    rows: DataFrame, key_sets: Sequence[Sequence[str]], weight: Column
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], weight: Column, partitions: int
 ) -> list[list[int]]:
     """For each set of key columns, the hashes of its hot keys, from one pass over ``rows``."""
-    partitions = shuffle_partitions(rows.sparkSession)
     hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets))).alias("set", "key")
     # Each set's row without a key counts all the rows, and so comes first.
     counts = (

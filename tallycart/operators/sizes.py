@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycart.session import MAX_SHUFFLE_PARTITIONS
+
+# Rows of ids and amounts take 40 to 60 times their Parquet size in a task that joins and sums them.
+INPUT_BYTES_PER_TASK = 4 * 2**20
+
+
+def _source_sizes(rows: DataFrame) -> list[int]:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size())]
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files, or other sources, that ``rows`` is computed from."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
+    return sum(_source_sizes(rows))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -23,3 +32,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def partitions_for(*frames: DataFrame) -> int | None:
+    """How many partitions give each task a bounded part of the frames; ``None`` if Spark's own do.
+
+    Spark starts from a fixed number and merges partitions by their compressed size, down to one
+    for each core. Neither follows what the rows take in memory.
+    """
+    spark = frames[0].sparkSession
+    # A source without statistics, such as an RDD, reports this size and is left out.
+    unknown = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    size = sum(size for rows in frames for size in _source_sizes(rows) if size != unknown)
+    needed = min(size // INPUT_BYTES_PER_TASK, MAX_SHUFFLE_PARTITIONS)
+    assured = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return needed if needed > assured else None
