@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallycart.operators.joins import lookup
 from tallycart.operators.key_ranges import clustered, near_keys
-from tallycart.operators.sizes import input_bytes
+from tallycart.operators.sizes import fits_broadcast, input_bytes, partitions_for
 from tallycart.sources.store import Store, Transaction
 
 # Patches are merged into one when there are this many folders of them.
@@ -80,6 +80,8 @@ class KeyedTable:
         if self._row_id:
             kept = lookup(rows, keys.distinct(), keys.columns, how, spread_by=self._row_id)
         else:
+            if not fits_broadcast(keys) and (sized := partitions_for(rows, keys)):
+                rows, keys = [side.repartition(sized, *keys.columns) for side in (rows, keys)]
             kept = rows.join(keys, keys.columns, how)
         return kept.select(rows.columns)
 

@@ -1,6 +1,6 @@
 """Joins for hot keys and for labels that may be null."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from threading import Lock
 from weakref import WeakKeyDictionary
 
@@ -90,6 +90,28 @@ def lookup(
     return facts.join(dimension, [*keys, *lanes], how).drop(*lanes)
 
 
+def fold(
+    rows: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame],
+    keys_from: DataFrame,
+) -> DataFrame:
+    """``combine(rows, keys)`` in tasks of bounded size, for groups about as many as the rows.
+
+    ``combine`` aggregates by the given columns and must accept its own output. The hot values of
+    the first key, which a sample of ``keys_from`` finds, are combined in lanes beforehand.
+    """
+    partitions = partitions_for(rows)
+    if not partitions:
+        return combine(rows, keys)
+    first = keys[:1]
+    is_hot = _is_among(hot_key_hashes(keys_from, first, partitions=partitions), keys_from, first)
+    if is_hot is not None:
+        laned = rows.withColumn("_lane", F.when(is_hot, F.spark_partition_id()))
+        rows = combine(laned.repartition(partitions, *keys, "_lane"), [*keys, "_lane"])
+    return combine(rows.repartition(partitions, *keys), keys)
+
+
 def _is_among(hashes: list[int], source: DataFrame, keys: Sequence[str]) -> Column | None:
     # Equal keys must hash alike on both sides, even if one side stores them in a wider type.
     kinds = dict(source.dtypes)

@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.operators.sizes import fits_broadcast
+from tallycart.operators.sizes import fits_broadcast, partitions_for
 
 # A filter has at most this many ranges. More keys share ranges, which reads more but loses nothing.
 MAX_RANGES = 256
@@ -18,7 +18,9 @@ MAX_RANGES = 256
 
 def clustered(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` in the order of ``keys``, so that each written file holds a range of its own."""
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    sized = partitions_for(rows)
+    ranges = rows.repartitionByRange(sized, *keys) if sized else rows.repartitionByRange(*keys)
+    return ranges.sortWithinPartitions(*keys)
 
 
 def near_keys(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

@@ -47,3 +47,9 @@ def partitions_for(*frames: DataFrame) -> int | None:
     needed = min(size // INPUT_BYTES_PER_TASK, MAX_SHUFFLE_PARTITIONS)
     assured = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return needed if needed > assured else None
+
+
+def regrouped(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` into tasks of bounded size, for a step over many small groups."""
+    partitions = partitions_for(rows)
+    return rows.repartition(partitions, *keys) if partitions else rows

@@ -20,7 +20,9 @@ from tallycart.functions.rules import NEW_CUSTOMER_DAYS, TEST_START, in_test, is
 from tallycart.incremental.keyed_table import KeyedTable
 from tallycart.incremental.ledger import OrderLedger
 from tallycart.incremental.totals import add_up
+from tallycart.operators.joins import fold
 from tallycart.operators.key_ranges import near_keys
+from tallycart.operators.sizes import regrouped
 from tallycart.plans.categories import CATEGORY_TOTALS, category_measures
 from tallycart.plans.experiments import typed_test_orders, variant_measures
 from tallycart.plans.frames import with_product
@@ -87,22 +89,23 @@ def _advance(
     change: Transaction,
     detail_table: str,
     keys: Sequence[str],
+    batch: DataFrame,
     entries: DataFrame,
     contribution: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Add ``entries`` to a detail table that sums their other columns by ``keys``.
+    """Add the ``entries`` of a batch to a detail table that sums their other columns by ``keys``.
 
     Returns what the rows that share the first key with an entry contribute now, and did before.
     """
     detail = KeyedTable(change.store, detail_table, keys[0])
     measures = [name for name in entries.columns if name not in keys]
-    added = add_up(keys, measures, entries)
+    added = fold(entries, keys, lambda rows, by: add_up(by, measures, rows), keys_from=batch)
     if not detail.exists():
         detail.write(change, added)
         return contribution(change.read(detail_table)), None
     added = change.hold(added)
     before = change.hold(detail.read(keys=added))
-    after = change.hold(add_up(keys, measures, before, added))
+    after = change.hold(add_up(keys, measures, regrouped(before.unionByName(added), *keys)))
     detail.write(change, after)
     return contribution(after), contribution(before)
 
@@ -138,7 +141,7 @@ def live_ab_test_by_customer_type(
             _one_if_present("net_amount").alias("amounts"),
         )
         keys = ["customer_id", *groups]
-        now, before = _advance(change, "test_customers", keys, entries, count_customers)
+        now, before = _advance(change, "test_customers", keys, batch, entries, count_customers)
         totals = add_up(groups, measures, now, *_stored(change, table), minus=before)
         change.replace(table, totals.select(*groups, *variant_measures(), "revenue", "amounts"))
 
@@ -159,7 +162,8 @@ def _sales_of_arrived_orders(detail: DataFrame) -> DataFrame:
         "total_orders": (F.sum("arrivals").over(order) > 0).cast("long"),
         "returned_orders": (F.sum("returns").over(order) > 0).cast("long"),
     }
-    return detail.withColumns(flags).where((F.col("total_orders") == 1) & (F.col("lines") > 0))
+    flagged = regrouped(detail, "order_id").withColumns(flags)
+    return flagged.where((F.col("total_orders") == 1) & (F.col("lines") > 0))
 
 
 def live_category_performance(
@@ -187,7 +191,9 @@ def live_category_performance(
         arrivals = batch.where(~is_line).select("order_id", F.lit(1).alias("arrivals"), "returns")
         entries = sales.unionByName(arrivals, allowMissingColumns=True)
         keys = ["order_id", "category"]
-        now, before = _advance(change, "order_categories", keys, entries, _sales_of_arrived_orders)
+        now, before = _advance(
+            change, "order_categories", keys, batch, entries, _sales_of_arrived_orders
+        )
         totals = add_up(["category"], CATEGORY_TOTALS, now, *_stored(change, table), minus=before)
         change.replace(table, totals.withColumns(category_measures()))
 

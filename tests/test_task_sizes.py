@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 
 from tallycart.catalog import jobs
 from tallycart.operators import sizes
-from tallycart.operators.joins import lookup
+from tallycart.operators.joins import fold, lookup
 from tallycart.sources.scratch import materialize
-from tests.support import assert_matches_sql, session_settings
+from tests.shops import messy_shop
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    session_settings,
+    write_shop,
+)
 
 SESSION_PARTITIONS = 2
 
@@ -77,3 +85,32 @@ def test_lines_meet_their_orders_in_as_many_tasks_as_they_need(run, messy_dir, j
     result, partitions = run(job)
     assert partitions["hash", "order_id"] > SESSION_PARTITIONS
     assert_matches_sql(result, job, messy_dir)
+
+
+def test_folding_equals_a_plain_aggregate_and_spreads_a_hot_key(spark):
+    def combine(rows, by):
+        steps.append(rows)
+        return rows.groupBy(*by).agg(F.sum("amount").alias("amount"))
+
+    steps, ids = [], spark.range(0, 8000, numPartitions=8)
+    rows = materialize(ids.selectExpr("if(id % 2 = 0, 0, nullif(id, 1)) AS key", "id AS amount"))
+    found = fold(rows, ["key"], combine, keys_from=rows)
+    assert_same_rows(rows_of(found), rows_of(rows.groupBy("key").sum("amount")))
+    assert max(map(largest_task, steps)) < 2500
+
+
+def test_the_category_stream_sums_and_sorts_in_as_many_tasks_as_it_needs(run, messy_dir):
+    result, partitions = run("stream_category_performance")
+    assert partitions["hash", "order_id"] > SESSION_PARTITIONS
+    assert partitions["range", "order_id"] > SESSION_PARTITIONS
+    assert_matches_sql(result, "stream_category_performance", messy_dir)
+
+
+def test_a_later_batch_of_the_category_stream_adds_up_in_small_tasks_too(spark, tmp_path):
+    job, tables = "stream_category_performance", messy_shop(seed=3, orders=600)
+    streamed = {table: tables.pop(table) for table in ("orders", "order_items")}
+    data_dir = write_shop(tmp_path / "in", **tables)
+    for part in range(2):
+        for table, rows in streamed.items():
+            add_file(data_dir, table, rows[part::2])
+        assert_matches_sql(jobs()[job](spark, data_dir, tmp_path / "out"), job, data_dir)
