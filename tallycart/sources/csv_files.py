@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycart.functions.csv_fields import closes_field, continues_field, opens_field
-from tallycart.operators.joins import lookup
 from tallycart.operators.ranking import Running, with_running
 from tallycart.sources.files import absolute
 from tallycart.sources.scratch import materialize
@@ -66,62 +65,73 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
             opens_field(F.col("value")).alias("opens"),
         )
     )
-    records = _numbered(lines) if lines.where("opens").isEmpty() else _joined_records(lines)
+    blocks = materialize(_blocks(lines))
+    records = _numbered(lines, blocks.where(~F.col("file_opens")))
+    if not (opening := blocks.where("file_opens")).isEmpty():
+        joined = _joined_records(_numbered(lines, opening))
+        records = joined.union(records.select(joined.columns))
     without_return = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
     return records.select("file_name", "line_no", without_return)
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Each block's lines, with a ``line_no`` that goes on from the blocks before it."""
-    so_far = Window.partitionBy("file_name").orderBy("block")
-    earlier_lines = F.sum("lines").over(so_far) - F.col("lines")
-    blocks = (
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: the ``shift`` that numbers its lines, and whether its file leaves a field open."""
+    file = Window.partitionBy("file_name")
+    earlier_lines = F.sum("lines").over(file.orderBy("block")) - F.col("lines")
+    return (
         lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
-        .select("file_name", "block", (earlier_lines + 1 - F.col("first_read")).alias("shift"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("read_order").alias("first_read"),
+            F.bool_or("opens").alias("opens"),
+        )
+        .select(
+            "file_name",
+            "block",
+            (earlier_lines + 1 - F.col("first_read")).alias("shift"),
+            F.bool_or("opens").over(file).alias("file_opens"),
+        )
     )
+
+
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines of ``blocks``, with a ``line_no`` that goes on from the blocks before them."""
     line_no = F.col("read_order") + F.col("shift")
     return lines.join(blocks, ["file_name", "block"]).withColumn("line_no", line_no)
 
 
-def _joined_records(lines: DataFrame) -> DataFrame:
-    """The numbered lines, with those of one record joined.
+def _long_records(lines: DataFrame) -> DataFrame:
+    """The first line (``record``) and the ``last_line`` of each record that has several.
 
     Whether a line starts within a quoted field follows from running aggregates. A line that could
     open as well as close a field flips that state. Any other line either leaves it as it is, or
     sets it whatever it was. So the state is the last one set, flipped by the parity of the flips
-    since.
+    since. Only the lines that set or flip it are shuffled, and without their text.
     """
     line_no, opens, closes = F.col("line_no"), F.col("opens"), F.col("closes")
-    flips, continues = (opens & closes).cast("int"), continues_field(F.col("line_text"))
+    flips, text = (opens & closes).cast("int"), F.col("line_text")
     in_order = ("file_name", "block", "line_no")
 
-    lines = _numbered(lines).withColumn("closes", closes_field(F.col("line_text")))
-    lines = with_running(lines, *in_order, flipped=Running(F.sum, flips))
+    marks = lines.where(~continues_field(text))
+    marks = materialize(marks.select(*in_order, opens, closes_field(text).alias("closes")))
+    marks = with_running(marks, *in_order, flipped=Running(F.sum, flips))
     parity = (opens.cast("int") + F.col("flipped")).alias("parity")
-    setting = F.when((flips == 0) & (opens | ~continues), F.struct(line_no, parity))
+    setting = F.when(flips == 0, F.struct(line_no, parity))
     opener = Running(F.max, F.when(opens, line_no))
-    lines = with_running(lines, *in_order, last=Running(F.max, setting), opener=opener)
+    marks = with_running(marks, *in_order, last=Running(F.max, setting), record=opener)
     within = (F.col("last.parity") + F.col("flipped")) % 2 == 1
-    first_line = F.when(within & (continues | closes), F.col("opener")).when(opens, line_no)
-    lines = materialize(
-        lines.select(
-            "file_name",
-            "line_no",
-            "line_text",
-            first_line.alias("record"),
-            (within & closes).alias("completes"),
-        )
-    )
+    return marks.where(within & closes).select("file_name", "record", line_no.alias("last_line"))
+
 
-    record = ["file_name", "record"]
-    parts, complete = lines.where(F.isnotnull("record")), lines.where("completes").select(record)
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """The numbered lines, with those of one record joined."""
+    members = F.explode(F.sequence("record", "last_line")).alias("line_no")
+    parts = materialize(_long_records(lines).select("file_name", "record", members))
+    line = ["file_name", "line_no"]
     texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     joined = (
-        lookup(parts, complete, record, "left_semi", spread_by=["line_no"])
+        lines.join(parts, line)
         .groupBy("file_name", F.col("record").alias("line_no"))
         .agg(F.array_join(texts, "\n").alias("line_text"))
     )
-    unclosed = lookup(parts, complete, record, "left_anti", spread_by=["line_no"])
-    alone = lines.where(F.isnull("record")).unionByName(unclosed)
-    return materialize(joined.union(alone.select(joined.columns)))
+    return materialize(joined.union(lines.join(parts, line, "left_anti").select(joined.columns)))

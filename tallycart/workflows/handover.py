@@ -4,12 +4,14 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tallycart.errors import TotalsMismatch
 from tallycart.functions.money import sum_or_zero
+from tallycart.operators.distinct import count_ids
 from tallycart.session import side_by_side
 from tallycart.sources.csv_files import read_numbered_lines
-from tallycart.sources.schemas import CORE_TABLES, TEXT
+from tallycart.sources.schemas import CORE_TABLES, ID, TEXT
 from tallycart.sources.shop import Shop, open_shop
 from tallycart.sources.store import Store
 from tallycart.workflows.csv_import import file_layouts, parse_lines, typed_rows
@@ -50,21 +52,35 @@ def _checksum(rows: DataFrame) -> Row:
 
 
 def column_profile(rows: DataFrame, table: str) -> DataFrame:
-    """For each column: its rows, nulls and distinct values, and the characters of its text."""
-    columns = [
-        F.struct(
+    """For each column: its rows, nulls and distinct values, and the characters of its text.
+
+    Columns are counted one by one. Counted together, each value would travel in a row as wide as
+    the table.
+    """
+
+    def profile(field: StructField) -> DataFrame:
+        value = F.col("value")
+        values = rows.select(F.col(field.name).alias("value"))
+        if field.dataType == ID:
+            counts = count_ids(values, "value", held=F.count("*"), filled=F.count(value))
+            distinct = F.col("ids")
+        else:
+            counts = values.groupBy(value).agg(
+                F.count("*").alias("held"), F.count(value).alias("filled")
+            )
+            distinct = F.isnotnull(value).cast("long")
+        is_text = field.dataType == TEXT
+        characters = sum_or_zero(F.length(value) * F.col("held")) if is_text else F.lit(None)
+        return counts.agg(
+            F.lit(table).alias("table_name"),
             F.lit(field.name).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            F.count_if(F.isnull(field.name)).alias("null_values"),
-            F.count_distinct(field.name).alias("distinct_values"),
-            (sum_or_zero(F.length(field.name)) if field.dataType == TEXT else F.lit(None))
-            .cast("long")
-            .alias("total_characters"),
+            sum_or_zero("held").alias("total_rows"),
+            sum_or_zero(F.col("held") - F.col("filled")).alias("null_values"),
+            sum_or_zero(distinct).alias("distinct_values"),
+            characters.cast("long").alias("total_characters"),
         )
-        for field in rows.schema
-    ]
-    profile = rows.agg(F.array(*columns).alias("columns"))
-    return profile.select(F.lit(table).alias("table_name"), F.inline("columns"))
+
+    return reduce(DataFrame.union, map(profile, rows.schema))
 
 
 def run_source_csv_round_trip(

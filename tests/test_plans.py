@@ -9,7 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tallycart.catalog import jobs
 from tallycart.operators.joins import hot_key_hashes
 from tallycart.sources.scratch import materialize
-from tests.support import session_settings
+from tests.support import assert_matches_sql, session_settings, write_shop
 
 JOBS = jobs()
 
@@ -139,3 +139,25 @@ def test_no_exploded_frame_is_computed_only_to_be_sampled(spark, worked_dir, sam
     assert sampled == []
     JOBS["product_recommendations"](spark, worked_dir)
     assert sampled and not any("Generate" in plan for plan in sampled)
+
+
+def test_csv_lines_and_loaded_values_are_not_shuffled_whole(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def note_shuffles(node):
+        if node.nodeName() == "Exchange":
+            shuffled.append(set(node.schema().fieldNames()))
+        for place in range(node.children().size()):
+            note_shuffles(node.children().apply(place))
+
+    def recording(writer, path, write=DataFrameWriter.parquet):
+        note_shuffles(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    data_dir = write_shop(tmp_path, products=[(1, "Toys", 5, "two\nlines"), (2, "Toys", 5, "one")])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        profile = JOBS["source_csv_round_trip"](spark, data_dir)
+    assert shuffled and not any({"line_text", "block"} <= columns for columns in shuffled)
+    assert "Expand" not in plan_of(profile)
+    assert_matches_sql(profile, "source_csv_round_trip", data_dir)
