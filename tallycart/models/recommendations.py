@@ -16,7 +16,7 @@ from tallycart.functions.money import or_zero, ratio
 from tallycart.models.outlook import CUT_OFF
 from tallycart.operators.joins import lookup
 from tallycart.operators.ranking import with_running_totals
-from tallycart.operators.sizes import shuffle_partitions
+from tallycart.operators.sizes import partitions_for, regrouped, shuffle_partitions
 from tallycart.plans.baskets import product_pairs
 from tallycart.plans.frames import order_owners, sold_lines
 from tallycart.session import side_by_side
@@ -63,10 +63,15 @@ def _charts(owned: DataFrame) -> DataFrame:
     return materialize(ranked.select("position", "product_id", "buyers"))
 
 
-def _popular_candidates(buyers: DataFrame, charts: DataFrame, count: int) -> DataFrame:
-    """For each customer, enough of the top of the charts to hold ``count`` products they lack."""
+def _popular_candidates(
+    buyers: DataFrame, charts: DataFrame, count: int, owned: DataFrame
+) -> DataFrame:
+    """For each customer, enough of the top of the charts to hold ``count`` products they lack.
+
+    The candidates grow with the rows of ``owned``, so its size sets the number of tasks.
+    """
     depth, start = F.col("products") + count, F.col("start")
-    partitions = shuffle_partitions(buyers.sparkSession)
+    partitions = partitions_for(owned) or shuffle_partitions(buyers.sparkSession)
     in_block = F.sequence(start, F.least(depth, start + CANDIDATE_BLOCK - 1))
     positions = (
         buyers.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(CANDIDATE_BLOCK))))
@@ -76,7 +81,7 @@ def _popular_candidates(buyers: DataFrame, charts: DataFrame, count: int) -> Dat
     # No position is listed more often than the one before it, so only the first ones can be hot.
     first_ones = F.explode(F.sequence(F.lit(1), F.least(depth, F.lit(partitions))))
     counts = buyers.groupBy("products").count().select("count", first_ones.alias("position"))
-    return lookup(positions, charts, "position", key_counts=counts).drop("position")
+    return lookup(positions, charts, "position", key_counts=counts, size_from=owned).drop("position")
 
 
 def product_recommendations(
@@ -99,10 +104,11 @@ def product_recommendations(
 
     score = or_zero("strength") + ratio("buyers", F.lit(buyers.count())) * SCORE_UNIT
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    popular = _popular_candidates(buyers, charts, count, owned)
+    offers = linked.unionByName(popular, allowMissingColumns=True)
     # Only the rows of owned products come without a number of buyers.
     return (
-        linked.unionByName(_popular_candidates(buyers, charts, count), allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
+        regrouped(offers.unionByName(owned, allowMissingColumns=True), "customer_id", "product_id")
         .groupBy("customer_id", "product_id")
         .agg(
             F.sum("strength").alias("strength"),

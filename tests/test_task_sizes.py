@@ -115,3 +115,13 @@ def test_a_later_batch_of_the_category_stream_adds_up_in_small_tasks_too(spark,
         for table, rows in streamed.items():
             add_file(data_dir, table, rows[part::2])
         assert_matches_sql(jobs()[job](spark, data_dir, tmp_path / "out"), job, data_dir)
+
+
+def test_recommendations_are_scored_in_as_many_tasks_as_they_need(run, monkeypatch):
+    result, partitions = run("product_recommendations")
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    (scoring,) = re.findall(r"hashpartitioning\(customer_id#\w+, product_id#\w+, (\d+)\)", plan)
+    assert int(scoring) > SESSION_PARTITIONS
+    assert partitions["hash", "order_id"] > SESSION_PARTITIONS
+    monkeypatch.setattr(sizes, "INPUT_BYTES_PER_TASK", 2**40)
+    assert_same_rows(rows_of(result), rows_of(run("product_recommendations")[0]))
