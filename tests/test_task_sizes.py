@@ -126,3 +126,10 @@ def test_recommendations_are_scored_in_as_many_tasks_as_they_need(run, monkeypat
     assert partitions["hash", "order_id"] > SESSION_PARTITIONS
     monkeypatch.setattr(sizes, "INPUT_BYTES_PER_TASK", 2**40)
     assert_same_rows(rows_of(result), rows_of(run("product_recommendations")[0]))
+
+
+def test_the_core_reports_join_lines_in_as_many_tasks_as_they_need(run, monkeypatch):
+    result, partitions = run("core_reports")
+    assert partitions["hash", "order_id"] > SESSION_PARTITIONS
+    monkeypatch.setattr(sizes, "INPUT_BYTES_PER_TASK", 2**40)
+    assert_same_rows(rows_of(result), rows_of(run("core_reports")[0]))
