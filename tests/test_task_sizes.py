@@ -83,6 +83,7 @@ def test_a_source_of_unknown_size_keeps_the_partitions_of_the_session(spark):
         "category_performance",
         "report_reconciliation",
         "category_profit_after_returns",
+        "category_dashboard_cube",
     ],
 )
 def test_lines_meet_their_orders_in_as_many_tasks_as_they_need(run, messy_dir, job):
