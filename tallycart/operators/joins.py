@@ -1,6 +1,7 @@
 """Joins for hot keys and for labels that may be null."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from threading import Lock
 from weakref import WeakKeyDictionary
 
@@ -95,21 +96,64 @@ def fold(
     keys: Sequence[str],
     combine: Callable[[DataFrame, Sequence[str]], DataFrame],
     keys_from: DataFrame,
+    together: bool = False,
 ) -> DataFrame:
     """``combine(rows, keys)`` in tasks of bounded size, for groups about as many as the rows.
 
     ``combine`` aggregates by the given columns and must accept its own output. The hot values of
-    the first key, which a sample of ``keys_from`` finds, are combined in lanes beforehand.
+    the first key, which a sample of ``keys_from`` finds, are combined in lanes beforehand. If
+    ``together``, all groups of a value of the first key end in one task, so they should be few.
     """
     partitions = partitions_for(rows)
     if not partitions:
         return combine(rows, keys)
     first = keys[:1]
+    dealt_by = first if together else keys
     is_hot = _is_among(hot_key_hashes(keys_from, first, partitions=partitions), keys_from, first)
     if is_hot is not None:
         laned = rows.withColumn("_lane", F.when(is_hot, F.spark_partition_id()))
-        rows = combine(laned.repartition(partitions, *keys, "_lane"), [*keys, "_lane"])
-    return combine(rows.repartition(partitions, *keys), keys)
+        rows = combine(laned.repartition(partitions, *dealt_by, "_lane"), [*keys, "_lane"])
+    return combine(rows.repartition(partitions, *dealt_by), keys)
+
+
+def per_key(
+    rows: DataFrame,
+    key: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    *,
+    keys_from: DataFrame | None = None,
+    has_nulls: bool = True,
+) -> DataFrame:
+    """``summarise(rows)`` in more tasks the more rows there are. Its groups must include ``key``.
+
+    The rows are shuffled once, or not at all if they come from a large ``lookup`` on ``key``. Those
+    of hot keys are read a second time and left to Spark's own plan, which combines them before it
+    shuffles. A sample of ``keys_from``, by default ``rows``, finds these keys. Null is not among
+    them if ``has_nulls`` is false, as after an inner join.
+    """
+    partitions = partitions_for(rows)
+    if not partitions:
+        return summarise(rows)
+    source = rows if keys_from is None else keys_from
+    hashes = hot_key_hashes(source, [key], partitions=partitions)
+    is_hot = _is_among([hot for hot in hashes if has_nulls or hot != _NULL_HASH], source, [key])
+    if is_hot is None:
+        return summarise(rows.repartition(partitions, key))
+    usual = summarise(rows.where(~is_hot).repartition(partitions, key))
+    return usual.unionByName(summarise(rows.where(is_hot)))
+
+
+def join_aligned(
+    sides: Sequence[DataFrame], key: str, how: str = "inner", *, size_from: Sequence[DataFrame]
+) -> DataFrame:
+    """Join frames of about one row per ``key``, in partitions sized by the tables ``size_from``.
+
+    Once those tables are large no side is broadcast. Spark would judge it by its compressed files,
+    and a few megabytes of those can be millions of rows.
+    """
+    if partitions := partitions_for(*size_from):
+        sides = [side.repartition(partitions, key).hint("merge") for side in sides]
+    return reduce(lambda left, right: left.join(right, key, how), sides)
 
 
 def _is_among(hashes: list[int], source: DataFrame, keys: Sequence[str]) -> Column | None:

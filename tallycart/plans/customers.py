@@ -1,5 +1,7 @@
 """What customers spend, one by one and by the channel that won them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,14 @@ from tallycart.functions.money import (
     sum_or_zero,
 )
 from tallycart.functions.rules import is_returned
+from tallycart.operators.joins import fold, join_aligned, per_key
 from tallycart.plans.frames import (
     buyers,
     order_owners,
     sold_lines,
     spend_by_customer,
-    unique_lines,
     unique_orders,
+    unique_sold_lines,
 )
 from tallycart.sources.shop import open_shop
 from tallycart.sources.store import publish
@@ -89,22 +92,23 @@ def favourite_categories(
     orders: DataFrame, order_items: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Each customer's ``top_category`` by line revenue; ties go to the first name."""
+
+    def add_up(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*by).agg(sum_or_zero("revenue").alias("revenue"))
+
     categorised = products.where(F.isnotnull("category"))
     lines = sold_lines(order_items, categorised, order_owners(orders), "category")
+    lines = unique_sold_lines(lines, order_items, "customer_id", "category", "line_total")
+    sales = lines.withColumnRenamed("line_total", "revenue")
     return (
-        unique_lines(lines, "order_id", "customer_id", "category", "line_total")
-        .groupBy("customer_id", "category")
-        .agg(sum_or_zero("line_total").alias("revenue"))
+        fold(sales, ["customer_id", "category"], add_up, keys_from=orders, together=True)
         .groupBy("customer_id")
         .agg(F.min(F.struct(-F.col("revenue"), "category"))["category"].alias("top_category"))
     )
 
 
-def customer_profiles(
-    customers: DataFrame, orders: DataFrame, order_items: DataFrame, products: DataFrame
-) -> DataFrame:
-    """One profile per account, those that never ordered included. Copies count once."""
-    activity = (
+def _order_activity(orders: DataFrame) -> DataFrame:
+    return (
         unique_orders(
             orders, "customer_id", "order_date", "net_amount", "discount_pct", "is_returned"
         )
@@ -118,21 +122,28 @@ def customer_profiles(
             F.max("order_date").alias("last_order_date"),
         )
     )
-    return (
-        customers.join(activity, "customer_id", "left")
-        .join(favourite_categories(orders, order_items, products), "customer_id", "left")
-        .select(
-            "customer_id",
-            "region",
-            "acquisition_channel",
-            or_zero("orders").alias("total_orders"),
-            or_zero("returns").alias("returned_orders"),
-            as_double(or_zero("spend")).alias("total_spend"),
-            "average_discount_pct",
-            "first_order_date",
-            "last_order_date",
-            "top_category",
-        )
+
+
+def customer_profiles(
+    customers: DataFrame, orders: DataFrame, order_items: DataFrame, products: DataFrame
+) -> DataFrame:
+    """One profile per account, those that never ordered included. Copies count once."""
+    parts = [
+        customers,
+        per_key(orders, "customer_id", _order_activity),
+        favourite_categories(orders, order_items, products),
+    ]
+    return join_aligned(parts, "customer_id", "left", size_from=[customers, orders]).select(
+        "customer_id",
+        "region",
+        "acquisition_channel",
+        or_zero("orders").alias("total_orders"),
+        or_zero("returns").alias("returned_orders"),
+        as_double(or_zero("spend")).alias("total_spend"),
+        "average_discount_pct",
+        "first_order_date",
+        "last_order_date",
+        "top_category",
     )
 
 

@@ -5,11 +5,13 @@ reports take the tables as loaded: a copy adds to sums again but not to distinct
 analyses count it once. Each report says which it does.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.dates import month_start
-from tallycart.operators.joins import lookup
+from tallycart.operators.joins import lookup, per_key
 
 
 def unique_orders(orders: DataFrame, *columns: Column | str) -> DataFrame:
@@ -60,10 +62,29 @@ def sold_lines(
     return lookup(lines, orders, "order_id", keys_from=order_items, copies_from=copies_from)
 
 
+def within_orders(
+    lines: DataFrame, order_items: DataFrame, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``summarise(lines)``, order by order, for rows of ``order_items`` that found their order."""
+    return per_key(lines, "order_id", summarise, keys_from=order_items, has_nulls=False)
+
+
+def unique_sold_lines(lines: DataFrame, order_items: DataFrame, *columns: str) -> DataFrame:
+    """``unique_lines``, with ``order_id``, for rows of ``order_items`` that found their order."""
+    return within_orders(lines, order_items, lambda rows: unique_lines(rows, "order_id", *columns))
+
+
+def once_per_order(details: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row for each ``order_id`` in ``details``, which are taken from ``orders``."""
+    return per_key(
+        details, "order_id", lambda rows: rows.dropDuplicates(["order_id"]), keys_from=orders
+    )
+
+
 def order_owners(orders: DataFrame) -> DataFrame:
     """``order_id`` and ``customer_id``, once for each order that names a customer."""
     named = orders.where(F.isnotnull("customer_id")).select("order_id", "customer_id")
-    return named.dropDuplicates(["order_id"])
+    return once_per_order(named, orders)
 
 
 def unique_spend_by_customer(orders: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallycart.catalog import jobs
 from tallycart.operators import sizes
-from tallycart.operators.joins import fold, lookup
+from tallycart.operators.joins import fold, lookup, per_key
 from tallycart.sources.scratch import materialize
 from tests.shops import messy_shop
 from tests.support import (
@@ -22,6 +22,11 @@ from tests.support import (
 
 SESSION_PARTITIONS = 2
 
+# Jobs with steps that keep a group for every line, order or customer.
+GROUPING_JOBS = [
+    "customer_profile_table",
+]
+
 
 @pytest.fixture(autouse=True)
 def small_tasks(spark, monkeypatch):
@@ -136,3 +141,69 @@ def test_the_core_reports_join_lines_in_as_many_tasks_as_they_need(run, monkeypa
     assert partitions["hash", "order_id"] > SESSION_PARTITIONS
     monkeypatch.setattr(sizes, "INPUT_BYTES_PER_TASK", 2**40)
     assert_same_rows(rows_of(result), rows_of(run("core_reports")[0]))
+
+
+@pytest.fixture(scope="module")
+def even_tables():
+    """A shop without hot keys."""
+    return {
+        "customers": [(i, f"region {i % 3}", "search", "2023-01-01") for i in range(300)],
+        "products": [(i, f"category {i % 7}", 10 + i % 9, "toy") for i in range(400)],
+        "orders": [
+            (i, i % 290, "2024-07-01", 2024, 7, i, i % 40, i % 2, "AB"[i % 2], "mobile", "web")
+            for i in range(800)
+        ],
+        "order_items": [(i, i // 2, i % 400, i % 50) for i in range(1600)],
+    }
+
+
+@pytest.fixture(scope="module")
+def even_dir(tmp_path_factory, even_tables):
+    return write_shop(tmp_path_factory.mktemp("even"), **even_tables)
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(tmp_path_factory, even_tables):
+    """That shop with a guest account, nameless orders, a much reloaded order and a huge basket."""
+    orders, lines = even_tables["orders"], even_tables["order_items"]
+    crowd = [(1000 + i, 5 if i % 2 else None, *orders[i][2:]) for i in range(600)]
+    basket = [(2000 + i % 300, 9, i % 300, i % 5 or None) for i in range(500)]
+    skewed = {"orders": orders + crowd + [orders[7]] * 300, "order_items": lines + basket}
+    return write_shop(tmp_path_factory.mktemp("skewed"), **even_tables | skewed)
+
+
+@pytest.mark.parametrize("job", GROUPING_JOBS)
+def test_no_shuffle_by_id_is_left_to_the_session(spark, even_dir, monkeypatch, job):
+    frames = []
+
+    def recording(writer, path, write=DataFrameWriter.parquet):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    frames.append(jobs()[job](spark, even_dir))
+    plans = "\n".join(frame._jdf.queryExecution().executedPlan().toString() for frame in frames)
+    by_id = r"Exchange hashpartitioning\(.*\b(?:item|order|customer)_id#.*, (\d+)\), "
+    assert min(map(int, re.findall(by_id, plans))) > SESSION_PARTITIONS
+
+
+@pytest.mark.parametrize("job", GROUPING_JOBS)
+def test_small_tasks_give_the_same_rows_with_hot_keys(spark, skewed_dir, monkeypatch, job):
+    found = jobs()[job](spark, skewed_dir)
+    monkeypatch.setattr(sizes, "INPUT_BYTES_PER_TASK", 2**40)
+    expected = jobs()[job](spark, skewed_dir)
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(rows_of(found), rows_of(expected))
+
+
+@pytest.mark.parametrize("hot", ["0", "null"])
+def test_summing_per_key_keeps_a_hot_key_out_of_one_task(spark, hot):
+    def summarise(rows):
+        steps.append(rows)
+        return rows.groupBy("key").agg(F.count_distinct("amount"), F.avg("amount"))
+
+    steps, ids = [], spark.range(0, 8000, numPartitions=8)
+    rows = materialize(ids.selectExpr(f"if(id % 2 = 0, {hot}, id div 4) AS key", "id AS amount"))
+    found = per_key(rows, "key", summarise)
+    assert max(map(largest_task, steps)) < 2500
+    assert_same_rows(rows_of(found), rows_of(summarise(rows)))
