@@ -16,9 +16,9 @@ from tallycart.functions.money import (
     sum_or_zero,
 )
 from tallycart.functions.rules import is_returned
-from tallycart.operators.joins import join_labels, lookup
+from tallycart.operators.joins import join_labels, lookup, per_key
 from tallycart.operators.ranking import sort_with_copies
-from tallycart.plans.frames import sold_lines, unique_lines, with_customer
+from tallycart.plans.frames import sold_lines, unique_lines, with_customer, within_orders
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import open_shop
 from tallycart.sources.store import publish
@@ -73,18 +73,22 @@ def _category_totals(
     Each line row counts once for every row of its order. Those rows are collapsed into a weight
     first, so that an order loaded many times does not multiply the join.
     """
-    weighted_orders = orders.groupBy("order_id", *by).agg(
-        F.count("*").alias("copies"), F.bool_or(is_returned()).alias("returned")
-    )
-    per_order = (
-        sold_lines(order_items, products, weighted_orders, "category", "margin_pct")
-        .groupBy("order_id", *by, "category", "copies", "returned")
-        .agg(
+
+    def weigh(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id", *by).agg(
+            F.count("*").alias("copies"), F.bool_or(is_returned()).alias("returned")
+        )
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id", *by, "category", "copies", "returned").agg(
             F.sum("line_total").alias("revenue"),
             F.sum("margin_pct").alias("margin_sum"),
             F.count("margin_pct").alias("margins"),
         )
-    )
+
+    weighted_orders = per_key(orders, "order_id", weigh)
+    lines = sold_lines(order_items, products, weighted_orders, "category", "margin_pct")
+    per_order = within_orders(lines, order_items, add_up)
     weighted = ("revenue", "margin_sum", "margins")
     return per_order.groupBy(*by, "category").agg(
         *(F.sum(F.col(name) * F.col("copies")).alias(name) for name in weighted),

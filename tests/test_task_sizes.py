@@ -25,6 +25,7 @@ SESSION_PARTITIONS = 2
 # Jobs with steps that keep a group for every line, order or customer.
 GROUPING_JOBS = [
     "customer_profile_table",
+    "category_performance",
 ]
 
 
@@ -207,3 +208,10 @@ def test_summing_per_key_keeps_a_hot_key_out_of_one_task(spark, hot):
     found = per_key(rows, "key", summarise)
     assert max(map(largest_task, steps)) < 2500
     assert_same_rows(rows_of(found), rows_of(summarise(rows)))
+
+
+def test_lines_are_summed_in_the_tasks_that_join_them_to_their_orders(spark, even_dir):
+    result = jobs()["category_performance"](spark, even_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    after_join, join, _ = plan.partition("SortMergeJoin [order_id")
+    assert join and "hashpartitioning(order_id" not in after_join
