@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.dates import month_start
-from tallycart.operators.joins import lookup, per_key
+from tallycart.operators.joins import join_aligned, lookup, per_key
 
 
 def unique_orders(orders: DataFrame, *columns: Column | str) -> DataFrame:
@@ -95,9 +95,13 @@ def unique_spend_by_customer(orders: DataFrame) -> DataFrame:
 
 def spend_by_customer(orders: DataFrame) -> DataFrame:
     """``spend`` and ``total_orders`` per ``customer_id`` as loaded; null ids are one customer."""
-    return orders.groupBy("customer_id").agg(
-        F.sum("net_amount").alias("spend"), F.count_distinct("order_id").alias("total_orders")
-    )
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(
+            F.sum("net_amount").alias("spend"), F.count_distinct("order_id").alias("total_orders")
+        )
+
+    return per_key(orders, "customer_id", add_up)
 
 
 def buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -107,9 +111,9 @@ def buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     an account twice, which doubles its spend as a repeated order does; the last step folds such
     rows together, within the partitions that the join leaves.
     """
+    sides = [spend_by_customer(orders), customers]
     return (
-        spend_by_customer(orders)
-        .join(customers, "customer_id")
+        join_aligned(sides, "customer_id", size_from=[orders, customers])
         .groupBy("customer_id", "region", "acquisition_channel")
         .agg(F.sum("spend").alias("spend"), F.max("total_orders").alias("total_orders"))
     )

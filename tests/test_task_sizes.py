@@ -26,6 +26,7 @@ SESSION_PARTITIONS = 2
 GROUPING_JOBS = [
     "customer_profile_table",
     "category_performance",
+    "core_reports",
 ]
 
 
@@ -215,3 +216,10 @@ def test_lines_are_summed_in_the_tasks_that_join_them_to_their_orders(spark, eve
     plan = result._jdf.queryExecution().executedPlan().toString()
     after_join, join, _ = plan.partition("SortMergeJoin [order_id")
     assert join and "hashpartitioning(order_id" not in after_join
+
+
+def test_the_accounts_of_a_large_shop_are_not_broadcast_to_its_buyers(spark, skewed_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        result = jobs()["top_customers_by_spend"](spark, skewed_dir)
+        assert_matches_sql(result, "top_customers_by_spend", skewed_dir)
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
