@@ -19,6 +19,7 @@ from tallycart.functions.rules import (
     discount_segment,
     is_returned,
 )
+from tallycart.operators.joins import per_key
 from tallycart.plans.frames import customer_orders, unique_orders
 from tallycart.sources.shop import open_shop
 
@@ -28,12 +29,16 @@ DISCOUNT_BANDS = ((0, 10), (10, 20), (20, 30), (30, 100))
 
 def discount_habits(orders: DataFrame, threshold: float = HIGH_DISCOUNT_PCT) -> DataFrame:
     """Segment, ``mean_discount``, orders and ``spend`` per ``customer_id``, as loaded."""
-    return orders.groupBy("customer_id").agg(
-        discount_segment(threshold).alias("discount_segment"),
-        precise_mean("discount_pct").alias("mean_discount"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("net_amount").alias("spend"),
-    )
+
+    def habits(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(
+            discount_segment(threshold).alias("discount_segment"),
+            precise_mean("discount_pct").alias("mean_discount"),
+            F.count_distinct("order_id").alias("total_orders"),
+            F.sum("net_amount").alias("spend"),
+        )
+
+    return per_key(orders, "customer_id", habits)
 
 
 def discount_segments(orders: DataFrame, threshold: float = HIGH_DISCOUNT_PCT) -> DataFrame:
