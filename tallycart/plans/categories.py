@@ -18,7 +18,13 @@ from tallycart.functions.money import (
 from tallycart.functions.rules import is_returned
 from tallycart.operators.joins import join_labels, lookup, per_key
 from tallycart.operators.ranking import sort_with_copies
-from tallycart.plans.frames import sold_lines, unique_lines, with_customer, within_orders
+from tallycart.plans.frames import (
+    once_per_order,
+    sold_lines,
+    unique_sold_lines,
+    with_customer,
+    within_orders,
+)
 from tallycart.sources.scratch import materialize
 from tallycart.sources.shop import open_shop
 from tallycart.sources.store import publish
@@ -217,10 +223,10 @@ def category_profit_after_returns(
     """Kept revenue and the profit on it per category and stored year. Copies count once."""
     priced = order_items.where(F.isnotnull("line_total"))
     outcomes = orders.select("order_id", "order_year", is_returned().alias("returned"))
-    outcomes = outcomes.dropDuplicates(["order_id"])
+    outcomes = once_per_order(outcomes, orders)
     lines = sold_lines(priced, products, outcomes, "category", "margin_pct")
-    lines = unique_lines(
-        lines, "order_id", "order_year", "returned", "category", "margin_pct", "line_total"
+    lines = unique_sold_lines(
+        lines, priced, "order_year", "returned", "category", "margin_pct", "line_total"
     )
     kept = F.when(~F.col("returned"), F.col("line_total"))
     profit_cents = sum_or_zero(kept * F.col("margin_pct"))
@@ -239,9 +245,9 @@ def top_products_per_category(
 ) -> DataFrame:
     """Each category's highest-earning products, with their share of it. Copies count once."""
     outcomes = orders.select("order_id", is_returned().alias("returned"))
-    lines = lookup(order_items, outcomes.dropDuplicates(["order_id"]), "order_id")
+    lines = lookup(order_items, once_per_order(outcomes, orders), "order_id")
     sales = materialize(
-        unique_lines(lines, "order_id", "product_id", "returned", "line_total")
+        unique_sold_lines(lines, order_items, "product_id", "returned", "line_total")
         .groupBy("order_id", "product_id", "returned")
         .agg(F.sum("line_total").alias("revenue"))
         .groupBy("product_id")
