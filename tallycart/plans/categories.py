@@ -72,12 +72,17 @@ def category_measures() -> dict[str, Column]:
 
 
 def _category_totals(
-    order_items: DataFrame, products: DataFrame, orders: DataFrame, by: Sequence[str] = ()
+    order_items: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    by: Sequence[str] = (),
+    orders_from: DataFrame | None = None,
 ) -> DataFrame:
     """``CATEGORY_TOTALS`` per category and ``by`` columns of the orders, from the rows as loaded.
 
     Each line row counts once for every row of its order. Those rows are collapsed into a weight
-    first, so that an order loaded many times does not multiply the join.
+    first, so that an order loaded many times does not multiply the join. If ``orders`` is costly to
+    compute, pass its source table as ``orders_from``.
     """
 
     def weigh(rows: DataFrame) -> DataFrame:
@@ -92,7 +97,7 @@ def _category_totals(
             F.count("margin_pct").alias("margins"),
         )
 
-    weighted_orders = per_key(orders, "order_id", weigh)
+    weighted_orders = per_key(orders, "order_id", weigh, keys_from=orders_from)
     lines = sold_lines(order_items, products, weighted_orders, "category", "margin_pct")
     per_order = within_orders(lines, order_items, add_up)
     weighted = ("revenue", "margin_sum", "margins")
@@ -137,12 +142,10 @@ def category_performance_slice(
     filters = filters or {}
     if unknown := sorted({*by, *filters} - set(DIMENSIONS)):
         raise ValueError(f"not among {', '.join(DIMENSIONS)}: {', '.join(unknown)}")
-    chosen = _with_dimensions(
-        _matching(orders.withColumnRenamed("channel", "sales_channel"), filters),
-        _matching(customers, filters),
-    )
+    chosen = _matching(orders.withColumnRenamed("channel", "sales_channel"), filters)
+    located = _with_dimensions(chosen, _matching(customers, filters))
     return (
-        _category_totals(order_items, products, chosen, by)
+        _category_totals(order_items, products, located, by, orders_from=chosen)
         .withColumns(category_measures())
         .drop(*CATEGORY_TOTALS)
     )
@@ -167,7 +170,8 @@ def category_dashboard_cube(
     An order has one value in each dimension, so its distinct counts add up along them, though not
     across categories. Only the finest cells come from the lines; the cube is built from the cells.
     """
-    cells = _category_totals(order_items, products, _with_dimensions(orders, customers), DIMENSIONS)
+    located = _with_dimensions(orders, customers)
+    cells = _category_totals(order_items, products, located, DIMENSIONS, orders_from=orders)
     subsets = [
         ["category", *(name for bit, name in enumerate(DIMENSIONS) if chosen >> bit & 1)]
         for chosen in range(2 ** len(DIMENSIONS))

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallycart.catalog import jobs
 from tallycart.operators import sizes
@@ -30,6 +31,7 @@ GROUPING_JOBS = [
     "report_reconciliation",
     "category_profit_after_returns",
     "top_products_per_category",
+    "category_dashboard_cube",
 ]
 
 
@@ -226,3 +228,16 @@ def test_the_accounts_of_a_large_shop_are_not_broadcast_to_its_buyers(spark, ske
         result = jobs()["top_customers_by_spend"](spark, skewed_dir)
         assert_matches_sql(result, "top_customers_by_spend", skewed_dir)
         assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", ["category_dashboard_cube", "category_performance_slice"])
+def test_orders_do_not_meet_their_customers_only_to_be_sampled(spark, even_dir, monkeypatch, job):
+    sampled = []
+
+    def recording(frame, fraction, seed, sample=DataFrame.sample):
+        sampled.append(frame._jdf.queryExecution().analyzed().toString())
+        return sample(frame, fraction, seed=seed)
+
+    monkeypatch.setattr(DataFrame, "sample", recording)
+    assert_matches_sql(jobs()[job](spark, even_dir), job, even_dir)
+    assert len(sampled) == 2 and not any("Join" in plan for plan in sampled)
