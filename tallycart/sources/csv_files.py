Cut repeated passes over the rows in source_csv_round_trip

Symptom: source_csv_round_trip read 98.6 million rows to hand over 6.2 million.
Evidence: The profile scanned a table once per column, the sources were read again for their checksums, line breaks in one table cost three passes over all files, and a third of the CPU went into splitting every line as if it were a header.
Fix: Profile a table in at most three passes, hash the source's values while it is written, join broken lines only in the range of files that have them, and split only first lines as headers.
Effect: at 1 GB of input CPU 1762 -> 1308 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 13.27 -> 8.51 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 10509 -> 6071 s, shuffle 0.69 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 79.46 -> 50.94 GB, longest task 60 -> 44 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2082 -> 1233 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 13.19 -> 8.46 GB, longest task 53 -> 42 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -67,8 +67,12 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     blocks = materialize(_blocks(lines))
     records = _numbered(lines, blocks.where(~F.col("file_opens")))
-    if not (opening := blocks.where("file_opens")).isEmpty():
-        joined = _joined_records(_numbered(lines, opening))
+    opening = blocks.where("file_opens")
+    first, last = opening.agg(F.min("file_name"), F.max("file_name")).first()
+    if first is not None:
+        # Unlike the join with their blocks, the range of these files' names reaches the scan.
+        nearby = lines.where(F.col("file_name").between(first, last))
+        joined = _joined_records(_numbered(nearby, opening))
         records = joined.union(records.select(joined.columns))
     without_return = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
     return records.select("file_name", "line_no", without_return)

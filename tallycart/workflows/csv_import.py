@@ -46,7 +46,9 @@ def _full_name(name: Column) -> Column:
 
 def file_layouts(lines: DataFrame) -> DataFrame:
     """Per file with a usable header: its ``width`` and the ``places`` of the table's columns."""
-    header = F.regexp_replace("line_text", rf"\A{BYTE_ORDER_MARK}", "")
+    # Spark may test the names before it picks the first lines. Other lines are not split for that.
+    is_header = F.col("line_no") == 1
+    header = F.when(is_header, F.regexp_replace("line_text", rf"\A{BYTE_ORDER_MARK}", ""))
     declared = F.coalesce(
         *(F.when(_belongs_to(table), ",".join(kind.names)) for table, kind in CORE_TABLES.items())
     )
@@ -58,7 +60,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         return (F.array_position("names", column) - 1).cast("int")
 
     return (
-        lines.where(F.col("line_no") == 1)
+        lines.where(is_header)
         .select(
             "file_name",
             F.transform(F.transform(raw_fields(header), field_text), _full_name).alias("names"),

@@ -1,17 +1,18 @@
 """Hand the source tables over as CSV files, with proof that they load again as they were."""
 
+from collections.abc import Iterable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DecimalType, IntegralType, StructField
 
 from tallycart.errors import TotalsMismatch
 from tallycart.functions.money import sum_or_zero
 from tallycart.operators.distinct import count_ids
 from tallycart.session import side_by_side
 from tallycart.sources.csv_files import read_numbered_lines
-from tallycart.sources.schemas import CORE_TABLES, ID, TEXT
+from tallycart.sources.schemas import CORE_TABLES, DAY, TEXT
 from tallycart.sources.shop import Shop, open_shop
 from tallycart.sources.store import Store
 from tallycart.workflows.csv_import import file_layouts, parse_lines, typed_rows
@@ -30,57 +31,101 @@ def hand_over(shop: Shop, store: Store) -> None:
     """
     spark = store.spark
     with store.transaction() as change:
-        side_by_side(spark, (partial(change.replace_csv, t, getattr(shop, t)) for t in CORE_TABLES))
+
+        def write(table: str) -> dict[str, object]:
+            source, written = getattr(shop, table), Observation()
+            change.replace_csv(table, source.observe(written, *_checksum(source)))
+            return written.get
+
+        sent = side_by_side(spark, (partial(write, table) for table in CORE_TABLES))
         records = read_numbered_lines(spark, change.folder)
         layouts = change.hold(file_layouts(records))
 
-        def survives(table: str) -> bool:
+        def load(table: str) -> dict[str, object]:
             own = records.where(F.col("file_name").startswith(f"{table}/"))
             rows = typed_rows(parse_lines(own, layouts), table).select(CORE_TABLES[table].names)
             loaded = change.replace(loaded_name(table), rows)
-            return _checksum(loaded) == _checksum(getattr(shop, table).replace("", None))
+            return loaded.agg(*_checksum(loaded)).first().asDict()
 
-        intact = side_by_side(spark, (partial(survives, table) for table in CORE_TABLES))
-        if changed := [table for table, same in zip(CORE_TABLES, intact) if not same]:
+        arrived = side_by_side(spark, (partial(load, table) for table in CORE_TABLES))
+        if changed := [table for table, was, now in zip(CORE_TABLES, sent, arrived) if was != now]:
             raise TotalsMismatch(f"{table} does not load as it was written" for table in changed)
 
 
-def _checksum(rows: DataFrame) -> Row:
-    """The number of rows and the sum of their hashes, to compare tables without a shuffle."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")
-    return rows.agg(F.count("*"), F.sum(row_hash)).first()
+def _checksum(rows: DataFrame) -> list[Column]:
+    """Aggregates that compare tables without a shuffle: the rows and the sum of their hashes.
+
+    Empty text counts as null.
+    """
+    values = [F.nullif(c.name, F.lit("")) if c.dataType == TEXT else c.name for c in rows.schema]
+    # The hash skips nulls, so without the flags a value could move to an empty column unnoticed.
+    row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20)")
+    return [F.count("*").alias("rows"), F.sum(row_hash).alias("hashes")]
+
+
+def _whole_number(field: StructField) -> Column:
+    """A number or date as an integer that no other value of its column has."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, DecimalType):
+        value = value * 10**field.dataType.scale
+    elif field.dataType == DAY:
+        value = F.unix_date(value)
+    elif not isinstance(field.dataType, IntegralType):
+        raise TypeError(f"{field.name} is neither text, an exact number nor a date")
+    return value.cast("long")
 
 
 def column_profile(rows: DataFrame, table: str) -> DataFrame:
     """For each column: its rows, nulls and distinct values, and the characters of its text.
 
-    Columns are counted one by one. Counted together, each value would travel in a row as wide as
-    the table.
+    The table's id, its first column, has the most values for a task to hold and is counted alone.
+    A second pass reads the other numbers and dates, and a third the texts. In those, a value
+    travels with the ``place`` of its column only, not in a row as wide as the table.
     """
-
-    def profile(field: StructField) -> DataFrame:
-        value = F.col("value")
-        values = rows.select(F.col(field.name).alias("value"))
-        if field.dataType == ID:
-            counts = count_ids(values, "value", held=F.count("*"), filled=F.count(value))
-            distinct = F.col("ids")
-        else:
-            counts = values.groupBy(value).agg(
-                F.count("*").alias("held"), F.count(value).alias("filled")
+    own_id, *others = rows.schema
+    numbers = [field for field in others if field.dataType != TEXT]
+    texts = [field.name for field in others if field.dataType == TEXT]
+    names = [own_id.name, *(field.name for field in numbers), *texts]
+    first_text = len(names) - len(texts)
+    place, value, held = F.col("place"), F.col("value"), F.count("*")
+    count_numbers = partial(count_ids, id_column="value", held=held, filled=F.count(value))
+
+    def stacked(columns: Iterable[Column | str], first_place: int) -> DataFrame:
+        values = rows.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+        return values.withColumn("place", place + first_place)
+
+    counts = [
+        # The columns of an empty table are listed too.
+        rows.sparkSession.range(0, len(names), numPartitions=1).selectExpr(
+            "int(id) AS place", "0L AS characters"
+        ),
+        count_numbers(rows.select(own_id.name).toDF("value")).withColumn("place", F.lit(0)),
+    ]
+    if numbers:
+        counts.append(count_numbers(stacked(map(_whole_number, numbers), 1), by=["place"]))
+    if texts:
+        per_text = stacked(texts, first_text).groupBy(place, value)
+        counts.append(
+            per_text.agg(
+                held.alias("held"),
+                F.when(F.isnotnull(value), held).otherwise(0).alias("filled"),
+                F.isnotnull(value).cast("long").alias("ids"),
+                (F.length(value) * held).alias("characters"),
             )
-            distinct = F.isnotnull(value).cast("long")
-        is_text = field.dataType == TEXT
-        characters = sum_or_zero(F.length(value) * F.col("held")) if is_text else F.lit(None)
-        return counts.agg(
+        )
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+        .groupBy(place)
+        .agg(
             F.lit(table).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
+            F.get(F.lit(names), place).alias("column_name"),
             sum_or_zero("held").alias("total_rows"),
             sum_or_zero(F.col("held") - F.col("filled")).alias("null_values"),
-            sum_or_zero(distinct).alias("distinct_values"),
-            characters.cast("long").alias("total_characters"),
+            sum_or_zero("ids").alias("distinct_values"),
+            F.when(place >= first_text, F.sum("characters")).alias("total_characters"),
         )
-
-    return reduce(DataFrame.union, map(profile, rows.schema))
+        .drop("place")
+    )
 
 
 def run_source_csv_round_trip(

@@ -5,6 +5,7 @@ import re
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -120,6 +121,21 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+def rows_read(spark, action):
+    """How many rows the tasks of ``action`` read, other than from a shuffle."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(statuses.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def large_table_paths(spark):
     """Make small tables take the paths of large ones: no broadcasts, hot keys and many tasks."""
